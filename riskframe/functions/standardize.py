@@ -169,7 +169,7 @@ def id_join_key(col: Column | str) -> Column:
 
 def std_owner(col: Column | str, suffixes: Sequence[str] = OWNER_LEGAL_SUFFIXES) -> Column:
     """``std_text`` then strip any trailing run of legal-entity words."""
-    words = "|".join(sorted(suffixes, key=len, reverse=True))
+    words = "|".join(suffixes)
     pattern = rf"(?:^| )(?:(?:{words})(?: |$))+$"
     return F.trim(F.regexp_replace(std_text(col), pattern, ""))
 

@@ -33,14 +33,18 @@ def has_table(spark: SparkSession, base_dir: str, name: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, *, out_dir: str | None = None) -> DataFrame:
+def publish(
+    spark: SparkSession, df: DataFrame, name: str, *, out_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write ``df`` as table ``name`` in a fresh run folder and read it back.
 
     Reading the written table back cuts the lineage, so later stages start
-    from stored files rather than recomputing upstream shuffles.
+    from stored files rather than recomputing upstream shuffles. With
+    ``keep_order`` the landed row order (``_ord``) is stored too, for stages
+    that take the first row per key.
     """
     path = f"{out_dir.rstrip('/')}/{name}" if out_dir else io.output_root(spark, name)
-    io.write_table(df.drop("_ord"), path)
+    io.write_table(df if keep_order else df.drop("_ord"), path)
     return spark.read.parquet(path)
 
 
