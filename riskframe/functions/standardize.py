@@ -189,15 +189,16 @@ def assemble_address(
     The first part is treated as a street number (``12.0`` becomes ``12``).
     Parts equal to a missing-value token are skipped too unless
     ``missing_tokens`` is None. Case is kept. NULL when no part remains.
+    Each part is referenced once per test, so the expression stays linear
+    in the number of parts.
     """
+    skip = [""] + list(missing_tokens or ())
     cleaned = []
     for i, p in enumerate(parts):
         v = std_street_number(p) if i == 0 else strip_ws(as_text(p))
-        if missing_tokens is not None:
-            v = F.when(v.isin(list(missing_tokens)), F.lit(None).cast("string")).otherwise(v)
-        cleaned.append(F.when(v == "", F.lit(None).cast("string")).otherwise(v))
+        cleaned.append(F.when(~v.isin(skip), v))
     joined = F.regexp_replace(F.concat_ws(" ", *cleaned), r"\s+", " ")
-    return F.when(joined == "", F.lit(None).cast("string")).otherwise(joined)
+    return F.nullif(joined, F.lit(""))
 
 
 def key_or_null(col: Column) -> Column:

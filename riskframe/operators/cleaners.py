@@ -92,9 +92,8 @@ def standardize_violation_addresses(
     df = conform_columns(df)
     parts = [_col_or_null(df, c) for c in ("violation_stno", "violation_street", "violation_suffix")]
     raw = F.coalesce(S.assemble_address(parts, missing_tokens=missing_tokens), F.lit(""))
-    out = df.withColumn("raw_address", raw)
+    out = df.withColumns({"raw_address": raw, "zip_std": S.std_zip(_col_or_null(df, "violation_zip"))})
     out = out.withColumn("address_std", S.std_address("raw_address"))
-    out = out.withColumn("zip_std", S.std_zip(_col_or_null(df, "violation_zip")))
     key = S.address_zip_key(F.col("address_std"), F.col("zip_std"))
     return out.withColumn("address_zip_key", F.when(F.col("address_std") != "", key))
 

@@ -1,10 +1,10 @@
 """Ordered de-duplication.
 
-All variants keep "the first row per key" in the table's row order. They
-reduce with ``min_by`` over a struct of the whole row, which Spark evaluates
-as a partial (map-side) aggregate followed by a final one, so a key that holds
-a third of all rows still ships at most one row per map task through the
-shuffle. NULL keys are split off before the shuffle wherever the job's
+All variants keep "the first row per key" in the table's row order with
+``row_number() = 1`` over the key, ordered by row order. Spark plans this as
+a partial ``WindowGroupLimit`` on each map task followed by a final one after
+the shuffle, so a key that holds a third of all rows still ships at most one
+row per map task through the shuffle. NULL keys are split off before the shuffle wherever the job's
 semantics keep them as a group of their own or pass them through.
 """
 
@@ -12,19 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.sources.tables import ORDER_COL
 
 
 def _first_by_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    cols = [c for c in df.columns]
-    packed = F.struct(*[F.col(c) for c in cols]).alias("_row")
-    reduced = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
-        F.min_by(packed, order).alias("_row")
-    )
-    return reduced.select("_row.*")
+    # row_number() = 1 is planned as a partial WindowGroupLimit before the
+    # shuffle (one row per key per map task) and a final one after it.
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(order)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def dedupe_keep_first(

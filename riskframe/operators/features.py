@@ -53,11 +53,17 @@ def supplement_violations(
     def col(name: str) -> Column:
         return F.col(name) if name in source.columns else F.lit(None).cast("string")
 
-    assembled = S.assemble_address([col("violation_stno"), col("violation_street"), col("violation_suffix")])
-    st = S.std_address(assembled)
-    zip_std = S.std_zip(S.null_if_missing(col("violation_zip")))
-    out = source.withColumn("violation_st", F.when(assembled.isNotNull() & (st != ""), st))
-    out = out.withColumn("violation_zip", F.when(zip_std != "", zip_std))
+    # Staged columns: each intermediate is computed once and referenced by name,
+    # so the standardisation chain is not copied into every consumer.
+    out = source.withColumns({
+        "_addr": S.assemble_address([col("violation_stno"), col("violation_street"), col("violation_suffix")]),
+        "_zip": S.null_if_missing(col("violation_zip")),
+    })
+    out = out.withColumns({"_st": S.std_address(F.col("_addr")), "_zd": S.std_zip(F.col("_zip"))})
+    out = out.withColumns({
+        "violation_st": F.when(F.col("_addr").isNotNull() & (F.col("_st") != ""), F.col("_st")),
+        "violation_zip": F.nullif(F.col("_zd"), F.lit("")),
+    }).drop("_addr", "_zip", "_st", "_zd")
     if "status_dttm" in source.columns:
         out = out.withColumn("status_dttm", S.parse_timestamp("status_dttm", source.schema["status_dttm"].dataType))
     return out

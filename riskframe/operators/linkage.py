@@ -52,6 +52,50 @@ def _usable_pairs(left: DataFrame, right: DataFrame, pairs: Sequence[KeyPair]) -
     return [(i, p) for i, p in enumerate(pairs) if p.left in left.columns and p.right in right.columns]
 
 
+def _pick_first_by_pair(
+    left: DataFrame,
+    right_long: DataFrame,
+    usable: Sequence[tuple[int, KeyPair]],
+    columns: Sequence[str],
+    names: dict[str, str],
+    key: str,
+) -> DataFrame:
+    """Resolve all pairs with one join and one aggregation, reading ``left`` once.
+
+    Each left row is unpivoted into one row per usable pair (key value only)
+    plus one sentinel row that carries the whole left row. The sentinel's
+    join key is unique per property and can never match, so it spreads
+    evenly and joins to nothing; pairs with a NULL or empty key are dropped
+    before the shuffle. After the left join on (pair, key), one
+    ``groupBy(key)`` restores the left row and picks, per column, the value
+    from the lowest pair that has one.
+    """
+    left_cols = [c for c in left.columns]
+    sentinel = F.struct(
+        F.lit(-1).alias("pair"),
+        F.concat(F.lit("\u0000"), F.col(key).cast("string")).alias("jk"),
+        F.struct(*[F.col(c) for c in left_cols]).alias("_row"),
+    )
+    row_type = left.select(F.struct(*[F.col(c) for c in left_cols]).alias("r")).schema["r"].dataType
+    probes = [
+        F.struct(F.lit(i).alias("pair"), _join_key(F.col(p.left), p.identifier).alias("jk"),
+                 F.lit(None).cast(row_type).alias("_row"))
+        for i, p in usable
+    ]
+    left_long = left.select(
+        F.col(key).alias("_key"), F.explode(F.array(sentinel, *probes)).alias("_p")
+    ).select("_key", "_p.pair", "_p.jk", "_p._row").filter(F.col("jk").isNotNull())
+    matched = left_long.join(right_long, ["pair", "jk"], "left")
+    picked = matched.groupBy("_key").agg(
+        F.first("_row", ignorenulls=True).alias("_row"),
+        *[
+            F.min_by(F.col(f"_v.{c}"), F.when(F.col(f"_v.{c}").isNotNull(), F.col("pair"))).alias(names[c])
+            for c in columns
+        ],
+    )
+    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in left_cols], *[names[c] for c in columns])
+
+
 def cascade_lookup(
     left: DataFrame,
     right: DataFrame,
@@ -89,19 +133,7 @@ def cascade_lookup(
         order.alias("_o"),
     ).select("_p.pair", "_p.jk", "_v", "_o").filter(F.col("jk").isNotNull())
     right_first = right_long.groupBy("pair", "jk").agg(F.min_by("_v", "_o").alias("_v"))
-    left_long = left.select(
-        F.col(key).alias("_key"),
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("pair"), _join_key(F.col(p.left), p.identifier).alias("jk"))
-            for i, p in usable
-        ])).alias("_p"),
-    ).select("_key", "_p.pair", "_p.jk").filter(F.col("jk").isNotNull())
-    matched = left_long.join(right_first, ["pair", "jk"], "inner")
-    picked = matched.groupBy("_key").agg(*[
-        F.min_by(F.col(f"_v.{c}"), F.when(F.col(f"_v.{c}").isNotNull(), F.col("pair"))).alias(names[c])
-        for c in cols
-    ])
-    out = left.join(picked.withColumnRenamed("_key", key), key, "left")
+    out = _pick_first_by_pair(left, right_first, usable, cols, names, key)
     for c in columns:
         if c not in cols:
             out = out.withColumn(names[c], F.lit(None).cast("string"))
@@ -134,19 +166,7 @@ def cascade_rollups(
             F.struct(*[F.col(c) for c in columns]).alias("_v"),
         ).filter(F.col("jk").isNotNull())
         right_long = part if right_long is None else right_long.unionByName(part)
-    left_long = left.select(
-        F.col(key).alias("_key"),
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("pair"), _join_key(F.col(p.left), p.identifier).alias("jk"))
-            for i, p, _ in usable
-        ])).alias("_p"),
-    ).select("_key", "_p.pair", "_p.jk").filter(F.col("jk").isNotNull())
-    matched = left_long.join(right_long, ["pair", "jk"], "inner")
-    picked = matched.groupBy("_key").agg(*[
-        F.min_by(F.col(f"_v.{c}"), F.when(F.col(f"_v.{c}").isNotNull(), F.col("pair"))).alias(c)
-        for c in columns
-    ])
-    return left.join(picked.withColumnRenamed("_key", key), key, "left")
+    return _pick_first_by_pair(left, right_long, [(i, p) for i, p, _ in usable], columns, {c: c for c in columns}, key)
 
 
 # ------------------------------------------------------------------ layers
