@@ -331,7 +331,7 @@ def floor_days_between(start: Column, end: Column) -> Column:
 
 
 def round_half_even(col: Column, digits: int) -> Column:
-    """Round to ``digits`` decimals, ties to even on the binary value (as Python's ``round``)."""
+    """Round to ``digits`` decimals, ties to even after scaling (as numpy and pandas round)."""
     scale = float(10 ** digits)
     return F.rint(col.cast("double") * F.lit(scale)) / F.lit(scale)
 
