@@ -189,14 +189,18 @@ def clean_assessments(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFrame
     for c, t in (("lu_desc", "string"), ("bldg_type", "string"), ("total_value", "bigint"), ("yr_built", "bigint")):
         if c not in out.columns:
             out = out.withColumn(c, F.lit(None).cast(t))
-    head = [
-        "pid", "gis_id", "map_par_id", "loc_id", "property_address", "address_zip_key", "address_only_key",
-        "owner_clean", "owner_available_flag", "lu_desc", "bldg_type", "total_value", "yr_built",
-    ]
+    head = list(ASSESSMENT_OUTPUT_COLUMNS)
     rest = [c for c in passthrough if c not in head]
     return out.select(*head, *rest, *_keep(out, order_col))
 
 
+# Published columns of the clean tax roll; the other attributes stay available to linkage.
+ASSESSMENT_OUTPUT_COLUMNS: tuple[str, ...] = (
+    "pid", "gis_id", "map_par_id", "loc_id", "property_address", "address_zip_key", "address_only_key",
+    "owner_clean", "owner_available_flag", "lu_desc", "bldg_type", "total_value", "yr_built",
+)
+
+
 # ------------------------------------------------------------------ parcels
 
 def clean_parcels(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFrame:

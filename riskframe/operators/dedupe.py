@@ -100,15 +100,15 @@ def distinct_rows(df: DataFrame, *, order_col: str | None = ORDER_COL) -> DataFr
     """Whole-row distinct (NULL equals NULL), keeping the earliest row order.
 
     Raises when the result is empty, which means the export held no rows.
+    The distinct rows are empty exactly when the input is, so the check
+    reads one input row instead of running the de-duplication twice.
     """
     value_cols = [c for c in df.columns if c != order_col]
-    if order_col and order_col in df.columns:
-        out = df.groupBy(*value_cols).agg(F.min(order_col).alias(order_col))
-    else:
-        out = df.distinct()
-    if out.isEmpty():
+    if df.isEmpty():
         raise ValueError("distinct export is empty")
-    return out
+    if order_col and order_col in df.columns:
+        return df.groupBy(*value_cols).agg(F.min(order_col).alias(order_col))
+    return df.distinct()
 
 
 def union_batches(batches: Sequence[DataFrame], *, label_col: str | None = None, labels: Sequence[str] | None = None) -> DataFrame:

@@ -9,10 +9,13 @@ property features, linked layers) so every job states its plan the same way.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.operators import cleaners as C
 from riskframe.operators import features as FE
@@ -21,6 +24,28 @@ from riskframe.sources import io
 from riskframe.sources.tables import read_table, table_path
 
 
+def session_timestamps(df: DataFrame) -> DataFrame:
+    """Wall-clock ``timestamp_ntz`` columns as session-time-zone ``timestamp`` columns.
+
+    The landed tables carry naive timestamps; jobs publish plain
+    ``timestamp`` columns, which read back as the same wall-clock values in
+    the session time zone.
+    """
+    casts = {f.name: F.col(f.name).cast("timestamp") for f in df.schema.fields
+             if isinstance(f.dataType, T.TimestampNTZType)}
+    return df.withColumns(casts) if casts else df
+
+
+def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a ``(spark, base_dir)`` job; its result carries published column types."""
+
+    @functools.wraps(fn)
+    def run(*args, **kwargs) -> DataFrame:
+        return session_timestamps(fn(*args, **kwargs))
+
+    return run
+
+
 def load(spark: SparkSession, base_dir: str, name: str, *, ordered: bool = True) -> DataFrame:
     """Table ``name`` from ``base_dir``, with the row-order column unless ``ordered`` is False."""
     return read_table(spark, table_path(base_dir, name), order_col="_ord" if ordered else None)

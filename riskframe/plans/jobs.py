@@ -23,49 +23,62 @@ from riskframe.operators import model as M
 from riskframe.operators import quality as Q
 from riskframe.plans import context as X
 
+# Columns of the de-duplicated rental registry report (rows are distinct over all columns).
+RENTAL_HISTORY_REPORT_COLUMNS = (
+    "full_address", "address", "zip_code", "owner", "sam_id", "parcel", "date", "type", "description",
+)
+
 # ------------------------------------------------------------------ cleaners
 
 
+@X.job
 def clean_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Address master with both address keys, one row per address-ZIP key; published."""
     df = C.clean_addresses(X.load(spark, base_dir, "addresses"))
     return X.publish(spark, df, "clean_addresses")
 
 
+@X.job
 def clean_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tax roll with normalised ids, owner name and flag, address keys; published."""
     df = C.clean_assessments(X.load(spark, base_dir, "assessments"))
-    return X.publish(spark, df, "clean_assessments")
+    return X.publish(spark, X.select_cols(df, C.ASSESSMENT_OUTPUT_COLUMNS), "clean_assessments")
 
 
+@X.job
 def clean_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcels with normalised parcel and location ids; published."""
     return X.publish(spark, C.clean_parcels(X.load(spark, base_dir, "parcels")), "clean_parcels")
 
 
+@X.job
 def clean_rental_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental registry with event columns, cleaned owner, ids and keys; published."""
     df = C.clean_rental_history(X.load(spark, base_dir, "rental_history"))
     return X.publish(spark, X.select_cols(df, C.RENTAL_HISTORY_COLUMNS), "clean_rental_history")
 
 
+@X.job
 def clean_service_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both request schemas unified row by row after id de-duplication; published."""
     df = C.clean_service_requests(X.load(spark, base_dir, "service_requests"))
     return X.publish(spark, X.select_cols(df, C.SERVICE_REQUEST_COLUMNS), "clean_service_requests")
 
 
+@X.job
 def clean_permits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Permits with ids, address key, issue date and keyword flags; published."""
     df = C.clean_permits(X.load(spark, base_dir, "permits"))
     return X.publish(spark, X.select_cols(df, C.PERMIT_COLUMNS), "clean_permits")
 
 
+@X.job
 def census_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Census indicators per ZIP; published."""
     return X.publish(spark, C.census_indicators(X.load(spark, base_dir, "census_zip", ordered=False)), "census_indicators")
 
 
+@X.job
 def clean_student_housing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Student housing with standardised ZIP, year and grain; published."""
     df = C.clean_student_housing(X.load(spark, base_dir, "student_housing", ordered=False))
@@ -73,6 +86,7 @@ def clean_student_housing(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.publish(spark, X.select_cols(df, cols), "clean_student_housing")
 
 
+@X.job
 def clean_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """First row per case with normalised status, parsed date and open flag; published."""
     df = C.clean_violations(X.load(spark, base_dir, "violations"), columns=C.VIOLATION_COLUMNS)
@@ -80,6 +94,7 @@ def clean_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.publish(spark, X.select_cols(df, cols), "clean_violations")
 
 
+@X.job
 def reconcile_permit_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed permits checked against the id inventory; publish only when complete."""
     summary, _ = Q.reconcile_snapshot(
@@ -89,30 +104,37 @@ def reconcile_permit_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary
 
 
+@X.job
 def select_request_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Request rows of the new system and of the last year's batches."""
-    return D.select_request_batches(X.load(spark, base_dir, "service_requests", ordered=False))
+    """Request rows of the new system and of the last year's batches, with their batch name."""
+    kept = D.select_request_batches(X.load(spark, base_dir, "service_requests", ordered=False))
+    return kept.select("case_enquiry_id", "case_id", "source_resource_name")
 
 
+@X.job
 def distinct_rental_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental registry without whole-row repeats from overlapping export pages."""
-    return D.distinct_rows(X.load(spark, base_dir, "rental_history")).drop("_ord")
+    distinct = D.distinct_rows(X.load(spark, base_dir, "rental_history")).drop("_ord")
+    return distinct.select(*RENTAL_HISTORY_REPORT_COLUMNS)
 
 
 # ------------------------------------------------------------------ standardisation reports
 
+@X.job
 def standardize_violation_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every violation row with raw and standardised address, ZIP and key."""
     df = C.standardize_violation_addresses(X.load(spark, base_dir, "violations", ordered=False))
     return df.select("case_no", "raw_address", "address_std", "zip_std", "address_zip_key")
 
 
+@X.job
 def standardize_owner_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tax-roll owners with case, punctuation and trailing legal words removed."""
     df = X.load(spark, base_dir, "assessments", ordered=False)
     return df.select("PID", "OWNER", S.std_owner(F.col("OWNER")).alias("owner_clean"))
 
 
+@X.job
 def permit_issue_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Permit issue dates from text or epoch-millisecond digits."""
     df = X.load(spark, base_dir, "permits", ordered=False)
@@ -122,23 +144,27 @@ def permit_issue_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@X.job
 def resolve_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every violation row with its event time and calendar parts."""
     df = X.load(spark, base_dir, "violations", ordered=False)
     return Q.resolve_event_time(df).select("case_no", "event_time", "year", "month", "quarter")
 
 
+@X.job
 def classify_violation_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Severity proxy per clean case."""
     return FE.with_severity(X.clean_violations(spark, base_dir)).select("case_no", "severity")
 
 
+@X.job
 def supplement_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per clean case: standardised street address, ZIP and status date of its first raw row."""
     df = FE.supplement_violations(X.clean_violations(spark, base_dir))
     return df.select("case_no", "violation_st", "violation_zip", "status_dttm")
 
 
+@X.job
 def assign_property_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per clean case: property key and which rule produced it."""
     return X.keyed_violations(spark, base_dir).select("case_no", "property_key", "property_key_source")
@@ -146,6 +172,7 @@ def assign_property_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ features
 
+@X.job
 def property_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per property with counts, dominant values, span, rate and recency; published.
 
@@ -158,32 +185,38 @@ def property_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.publish(spark, feats.table, "features", out_dir=out)
 
 
+@X.job
 def dominant_violation_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per property, its most frequent non-empty violation description."""
     keyed = X.keyed_violations(spark, base_dir)
     return FE.dominant_values(keyed, "property_key", "description", "primary_violation_type")
 
 
+@X.job
 def severity_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per property, violations per severity class, zero-filled."""
     return FE.severity_pivot(X.keyed_violations(spark, base_dir))
 
 
+@X.job
 def key_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct keys, single-row key share and row shares per key source."""
     return A.key_diagnostics(X.keyed_violations(spark, base_dir))
 
 
+@X.job
 def top_property_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five property keys with most violation rows."""
     return A.top_property_keys(X.keyed_violations(spark, base_dir))
 
 
+@X.job
 def approx_distinct_properties_by_zip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct property keys per standardised ZIP."""
     return A.approx_distinct_by_zip(X.keyed_violations(spark, base_dir))
 
 
+@X.job
 def missingness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percent NULL per raw violations column, ranked."""
     return A.missingness_profile(X.load(spark, base_dir, "violations", ordered=False))
@@ -191,16 +224,19 @@ def missingness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ context rollups
 
+@X.job
 def service_request_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per address-ZIP key, request counts and recency."""
     return FE.service_request_rollup(C.clean_service_requests(X.load(spark, base_dir, "service_requests")))
 
 
+@X.job
 def permit_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per address-ZIP key, permit counts, flags and recency."""
     return FE.permit_rollup(C.clean_permits(X.load(spark, base_dir, "permits")))
 
 
+@X.job
 def rental_history_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per address-ZIP key, rental records, history flag and complaint indicator."""
     return FE.rental_history_rollup(C.clean_rental_history(X.load(spark, base_dir, "rental_history")))
@@ -208,6 +244,7 @@ def rental_history_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ linkage
 
+@X.job
 def link_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Address-master ids, areas and coordinates per property."""
     feats = X.features_from(spark, base_dir)
@@ -216,6 +253,7 @@ def link_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.select_cols(out, cols)
 
 
+@X.job
 def link_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tax-roll ids, land use, owner and value per property."""
     feats = X.features_from(spark, base_dir)
@@ -225,6 +263,7 @@ def link_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.select_cols(out, cols)
 
 
+@X.job
 def link_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcel polygon type, source, plan and area per property."""
     feats = X.features_from(spark, base_dir)
@@ -232,6 +271,7 @@ def link_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.select_cols(out, ["property_key", "parcel_poly_type", "parcel_source", "parcel_plan_id", "parcel_shape_area"])
 
 
+@X.job
 def link_rental_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental counts and complaint indicator per property through one table-wide key."""
     feats = X.features_from(spark, base_dir)
@@ -240,6 +280,7 @@ def link_rental_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.select_cols(out, ["property_key", *L.RENTAL_COLUMNS]).withColumn("rentsmart_join_type", F.lit(kind))
 
 
+@X.job
 def link_service_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request counts and recency per property, first matching key."""
     feats = X.features_from(spark, base_dir)
@@ -250,6 +291,7 @@ def link_service_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.select_cols(out, cols)
 
 
+@X.job
 def link_permits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Permit counts and recency per property, via parcel ids then address-ZIP key."""
     feats = X.features_from(spark, base_dir)
@@ -260,6 +302,7 @@ def link_permits(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.select_cols(out, cols)
 
 
+@X.job
 def link_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Census indicators of each property's ZIP."""
     feats = X.features_from(spark, base_dir)
@@ -269,6 +312,7 @@ def link_census(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.select_cols(out, cols)
 
 
+@X.job
 def link_students_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row-level student records joined to properties on the address-ZIP key.
 
@@ -283,6 +327,7 @@ def link_students_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.link_students_by_address(props, students)
 
 
+@X.job
 def property_risk_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Property features enriched with every context layer and coverage flags; published."""
     feats = X.features_from(spark, base_dir)
@@ -290,6 +335,7 @@ def property_risk_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.publish(spark, table, "property_risk_table")
 
 
+@X.job
 def coverage_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per property, which context layers supplied any value."""
     feats = X.features_from(spark, base_dir)
@@ -301,12 +347,14 @@ def coverage_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select(*cols)
 
 
+@X.job
 def match_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percent of properties matched by each context layer."""
     flags = coverage_flags(spark, base_dir)
     return L.match_rates(flags, [c for c in flags.columns if c.endswith("_flag")])
 
 
+@X.job
 def student_zip_context(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ZIP violation totals joined to that ZIP's student rows; published."""
     feats = X.features_from(spark, base_dir)
@@ -319,36 +367,43 @@ def student_zip_context(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ summaries
 
+@X.job
 def status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and percent of clean violations per status."""
     return A.status_distribution(X.clean_violations(spark, base_dir))
 
 
+@X.job
 def yearly_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dated clean violations per calendar year."""
     return A.yearly_counts(X.clean_violations(spark, base_dir))
 
 
+@X.job
 def monthly_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dated clean violations per month of the year."""
     return A.monthly_counts(X.clean_violations(spark, base_dir))
 
 
+@X.job
 def severity_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean violations per severity label in fixed order."""
     return A.severity_distribution(FE.with_severity(X.clean_violations(spark, base_dir)))
 
 
+@X.job
 def top_violation_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty most frequent violation descriptions."""
     return A.top_values(X.clean_violations(spark, base_dir), "description", k=20)
 
 
+@X.job
 def district_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly counts of the five busiest districts, zero-filled."""
     return A.district_trends(X.clean_violations(spark, base_dir))
 
 
+@X.job
 def rolling_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly (or yearly) counts with a trailing 12-period mean."""
     return A.rolling_trend(X.clean_violations(spark, base_dir))
@@ -359,26 +414,31 @@ def _risk_with_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.linked_assessments(spark, base_dir, feats.table)
 
 
+@X.job
 def class_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land-use classes with at least 25 properties, top 15 by violations per property."""
     return A.class_rates(_risk_with_assessments(spark, base_dir), class_cols=("assessment_lu_desc",))
 
 
+@X.job
 def top_repeat_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty properties with most violations, with address, owner and class."""
     return A.top_repeat_properties(_risk_with_assessments(spark, base_dir))
 
 
+@X.job
 def repeat_owner_portfolios(spark: SparkSession, base_dir: str) -> DataFrame:
     """Owners of several properties with violations, with totals."""
     return A.repeat_owner_portfolios(_risk_with_assessments(spark, base_dir))
 
 
+@X.job
 def owner_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of properties with a known owner."""
     return A.owner_coverage(_risk_with_assessments(spark, base_dir))
 
 
+@X.job
 def rental_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of properties in the rental registry and with a complaint indicator."""
     feats = X.features_from(spark, base_dir)
@@ -392,31 +452,37 @@ def _student_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.student_zip_rates(X.zip_totals(feats.table), X.load(spark, base_dir, "student_housing", ordered=False))
 
 
+@X.job
 def student_zip_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ZIP violations, properties, students and derived rates."""
     return _student_rates(spark, base_dir)
 
 
+@X.job
 def student_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlations of student numbers with violations over ZIPs with students."""
     return A.student_correlations(_student_rates(spark, base_dir))
 
 
+@X.job
 def linear_trend_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares line of violations per property on students per property."""
     return A.linear_trend_fit(_student_rates(spark, base_dir))
 
 
+@X.job
 def outlier_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six ZIPs furthest from the mean in both per-property rates."""
     return A.outlier_scores(_student_rates(spark, base_dir))
 
 
+@X.job
 def top_zip_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fifteen ZIPs with most violations per property among ZIPs with students."""
     return A.top_zip_intensity(_student_rates(spark, base_dir))
 
 
+@X.job
 def zip_context_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ZIP violation load beside census indicators and student numbers."""
     feats = X.features_from(spark, base_dir)
@@ -426,11 +492,13 @@ def zip_context_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ geometry
 
+@X.job
 def boundary_rings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outer rings of ZIP polygons with label points."""
     return G.boundary_rings(X.load(spark, base_dir, "zip_boundaries", ordered=False))
 
 
+@X.job
 def zip_map_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations per ZIP attached to boundary rings, min-max scaled."""
     rings = boundary_rings(spark, base_dir)
@@ -444,11 +512,13 @@ def _frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.training_frame(X.keyed_violations(spark, base_dir))
 
 
+@X.job
 def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per property with history: cutoff features and next-period high-risk label."""
     return _frame(spark, base_dir).select(*M.TRAINING_FRAME_COLUMNS)
 
 
+@X.job
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible 70/30 split preserving label proportions."""
     return M.stratified_split(_frame(spark, base_dir)).select("property_key", "label", "split")
@@ -462,6 +532,7 @@ def _split_scaled(spark: SparkSession, base_dir: str, features=M.MODEL_FEATURES)
     return M.apply_scaler(split, params), split
 
 
+@X.job
 def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median-imputed, standardised model features (training statistics only)."""
     split = M.stratified_split(_frame(spark, base_dir))
@@ -477,12 +548,14 @@ def _fitted(spark: SparkSession, base_dir: str):
     return model, split, test
 
 
+@X.job
 def risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out properties with predicted class and positive-class score."""
     _, _, test = _fitted(spark, base_dir)
     return test.select("property_key", "label", "predicted_class", "score")
 
 
+@X.job
 def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy, balanced accuracy, precision, recall, F1, ROC AUC, majority rate."""
     _, split, test = _fitted(spark, base_dir)
@@ -490,12 +563,14 @@ def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.model_metrics(spark, test, frame_rows=counts["n"], frame_positives=int(counts["p"] or 0))
 
 
+@X.job
 def feature_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardised coefficients, absolute sizes and odds ratios of the model."""
     model, _, _ = _fitted(spark, base_dir)
     return M.feature_effects(spark, model, M.MODEL_FEATURES)
 
 
+@X.job
 def baseline_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end baseline: frame, split, scale, fit, held-out metrics; published."""
     model, split, test = _fitted(spark, base_dir)

@@ -45,6 +45,7 @@ def _row_counts(tables: dict[str, DataFrame | None], out_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+@X.job
 def prepare_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one clean table per present source; return (table, rows, path)."""
     out_dir = io.output_root(spark, "prepare_data")
@@ -58,6 +59,7 @@ def _figures(section: str, df: DataFrame, metrics: list[str]) -> DataFrame:
     ])).alias("f")).select("f.*")
 
 
+@X.job
 def end_to_end_risk_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every stage, write each output, and return the figures table."""
     out = io.output_root(spark, "end_to_end")
