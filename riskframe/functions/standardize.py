@@ -107,11 +107,17 @@ def std_text(col: Column | str) -> Column:
 
 
 def abbreviate_street_words(std: Column) -> Column:
-    """Rewrite street-type words of already standardised text to short forms."""
-    out = std
-    for word, short in ADDRESS_ABBREVIATIONS:
-        out = F.regexp_replace(out, rf"\b{word}\b", short)
-    return out
+    """Rewrite street-type words of already standardised text to short forms.
+
+    Standardised text is words of ``a-z0-9`` separated by single spaces, so
+    whole-word rewriting is a lookup per word in a literal map: one split,
+    one pass and one join instead of a regular-expression pass per rule. No
+    short form is itself rewritten, so applying the rules together equals
+    applying them one after another.
+    """
+    short_forms = F.create_map(*[F.lit(x) for pair in ADDRESS_ABBREVIATIONS for x in pair])
+    words = F.transform(F.split(std, " "), lambda w: F.coalesce(F.try_element_at(short_forms, w), w))
+    return F.array_join(words, " ")
 
 
 def std_address(col: Column | str) -> Column:

@@ -241,7 +241,11 @@ def recency_rollup(
 
 
 def _keyed(df: DataFrame, key: str) -> DataFrame:
-    return df.filter(F.col(key).isNotNull() & (F.col(key) != ""))
+    """Rows with a usable key: not NULL, and not blank when the key is text."""
+    usable = F.col(key).isNotNull()
+    if dict(df.dtypes)[key] == "string":
+        usable = usable & (F.col(key) != "")
+    return df.filter(usable)
 
 
 def service_request_rollup(

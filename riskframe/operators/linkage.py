@@ -169,6 +169,53 @@ def cascade_rollups(
     return _pick_first_by_pair(left, right_long, [(i, p) for i, p, _ in usable], columns, {c: c for c in columns}, key)
 
 
+def rollups_by_pairs(
+    left: DataFrame,
+    source: DataFrame,
+    pairs: Sequence[KeyPair],
+    rollup,
+    columns: Sequence[str],
+    *,
+    key: str = "property_key",
+) -> DataFrame:
+    """``cascade_rollups`` with every rollup computed from one scan of ``source``.
+
+    Each source row is exploded into one row per distinct right-hand key it
+    carries, tagged with that key's position, and ``rollup(rows, key_col)``
+    aggregates them in a single ``groupBy`` over (position, key), so the
+    source is read and shuffled once however many keys the cascade tries.
+    Partial aggregation runs before the shuffle, so a key holding a large
+    share of the rows reaches the shuffle as one row per map task.
+    Pairs sharing a right-hand column share its rollup rows.
+    """
+    usable = [(i, p) for i, p in enumerate(pairs) if p.left in left.columns and p.right in source.columns]
+    if not usable:
+        out = left
+        for c in columns:
+            out = out.withColumn(c, F.lit(None).cast("bigint"))
+        return out
+    sources: list[tuple[str, bool]] = []
+    for _, p in usable:
+        if (p.right, p.identifier) not in sources:
+            sources.append((p.right, p.identifier))
+    keys = F.array(*[
+        F.struct(F.lit(s).alias("src"), _join_key(F.col(right), ident).alias("jk"))
+        for s, (right, ident) in enumerate(sources)
+    ])
+    rows = source.select("*", F.explode(keys).alias("_rk")).filter(F.col("_rk.jk").isNotNull())
+    rolled = rollup(rows, "_rk")
+    pair_ids = [F.array(*[F.lit(i) for i, p in usable if (p.right, p.identifier) == src]) for src in sources]
+    pairs_of_source = F.when(F.col("_rk.src") == 0, pair_ids[0])
+    for s, ids in enumerate(pair_ids[1:], start=1):
+        pairs_of_source = pairs_of_source.when(F.col("_rk.src") == s, ids)
+    right_long = rolled.select(
+        F.explode(pairs_of_source).alias("pair"),
+        F.col("_rk.jk").alias("jk"),
+        F.struct(*[F.col(c) for c in columns]).alias("_v"),
+    )
+    return _pick_first_by_pair(left, right_long, usable, columns, {c: c for c in columns}, key)
+
+
 # ------------------------------------------------------------------ layers
 
 def with_address_keys(features: DataFrame) -> DataFrame:
@@ -301,11 +348,11 @@ def link_service_requests(
     """Request rollups per key, first matching key among parcel id, location id, address-ZIP."""
     if as_of is None:
         as_of = FE.max_timestamp(requests, "service_request_open_date")
-    rollups = [
-        (p, FE.service_request_rollup(requests, key=p.right, as_of=as_of))
-        for p in SERVICE_REQUEST_PAIRS if p.right in requests.columns and p.left in properties.columns
-    ]
-    return cascade_rollups(properties, rollups, SERVICE_REQUEST_COLUMNS)
+
+    def rollup(rows: DataFrame, key: str) -> DataFrame:
+        return FE.service_request_rollup(rows, key=key, as_of=as_of)
+
+    return rollups_by_pairs(properties, requests, SERVICE_REQUEST_PAIRS, rollup, SERVICE_REQUEST_COLUMNS)
 
 
 PERMIT_PAIRS = (
@@ -324,20 +371,16 @@ PERMIT_COLUMNS = (
 def link_permits(properties: DataFrame, permits: DataFrame, *, as_of: dt.datetime | None = None) -> DataFrame:
     """Permit rollups per key, via parcel ids, then location id, then address-ZIP key.
 
-    One rollup is computed per distinct right column and shared by the pairs
-    that use it.
+    All keys' rollups come from one scan and one aggregation of the permits;
+    pairs on the same right column share its rollup rows.
     """
     if as_of is None:
         as_of = FE.max_timestamp(permits, "permit_issue_date")
-    by_right: dict[str, DataFrame] = {}
-    rollups = []
-    for p in PERMIT_PAIRS:
-        if p.right not in permits.columns or p.left not in properties.columns:
-            continue
-        if p.right not in by_right:
-            by_right[p.right] = FE.permit_rollup(permits, key=p.right, as_of=as_of)
-        rollups.append((p, by_right[p.right]))
-    return cascade_rollups(properties, rollups, PERMIT_COLUMNS)
+
+    def rollup(rows: DataFrame, key: str) -> DataFrame:
+        return FE.permit_rollup(rows, key=key, as_of=as_of)
+
+    return rollups_by_pairs(properties, permits, PERMIT_PAIRS, rollup, PERMIT_COLUMNS)
 
 
 CENSUS_COLUMNS = ("median_household_income", "median_gross_rent", "renter_share", "vacancy_rate", "young_adult_share")

@@ -219,13 +219,14 @@ FROM assessments
 """
 
 SELECT_REQUEST_BATCHES = """
-SELECT * FROM service_requests
+SELECT case_enquiry_id, case_id, source_resource_name FROM service_requests
 WHERE trim(source_resource_name) = 'NEW SYSTEM'
    OR TRY_CAST(nullif(regexp_extract(source_resource_name, '([0-9]{4})', 1), '') AS INTEGER) BETWEEN 2024 AND 2025
 """
 
 DISTINCT_RENTAL_HISTORY = """
-SELECT DISTINCT * FROM rental_history
+SELECT full_address, address, zip_code, owner, sam_id, parcel, date, type, description
+FROM (SELECT DISTINCT * FROM rental_history)
 """
 
 RECONCILE_PERMIT_SNAPSHOT = """
