@@ -98,8 +98,20 @@ def property_features(keyed: DataFrame) -> Features:
     return Features(FE.property_features(keyed, reference_date=ref), ref)
 
 
+def stored_keyed_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed violations written once, so later actions read stored rows.
+
+    The reference-date probe, the feature aggregate and any diagnostics
+    each need the keyed rows; reading them back from one written table
+    avoids repeating the case de-duplication shuffle and the address
+    standardisation for every action.
+    """
+    return publish(spark, keyed_violations(spark, base_dir), "keyed_violations", keep_order=True)
+
+
 def features_from(spark: SparkSession, base_dir: str) -> Features:
-    return property_features(keyed_violations(spark, base_dir))
+    """Property features over the stored keyed violations."""
+    return property_features(stored_keyed_violations(spark, base_dir))
 
 
 def clean_layer(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:

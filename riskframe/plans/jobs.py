@@ -178,7 +178,7 @@ def property_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Key diagnostics are published beside the table.
     """
-    keyed = X.keyed_violations(spark, base_dir)
+    keyed = X.stored_keyed_violations(spark, base_dir)
     feats = X.property_features(keyed)
     out = X.io.output_root(spark, "property_features")
     X.publish(spark, A.key_diagnostics(keyed), "key_diagnostics", out_dir=out)
@@ -512,6 +512,11 @@ def _frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.training_frame(X.keyed_violations(spark, base_dir))
 
 
+def _stored_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The training frame written once, so the split's count, histogram and cut read stored rows."""
+    return X.publish(spark, _frame(spark, base_dir), "model_frame")
+
+
 @X.job
 def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per property with history: cutoff features and next-period high-risk label."""
@@ -521,12 +526,11 @@ def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 @X.job
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible 70/30 split preserving label proportions."""
-    return M.stratified_split(_frame(spark, base_dir)).select("property_key", "label", "split")
+    return M.stratified_split(_stored_frame(spark, base_dir)).select("property_key", "label", "split")
 
 
 def _split_scaled(spark: SparkSession, base_dir: str, features=M.MODEL_FEATURES):
-    split = M.stratified_split(_frame(spark, base_dir))
-    split = X.publish(spark, split, "model_split")
+    split = X.publish(spark, M.stratified_split(_stored_frame(spark, base_dir)), "model_split")
     train = split.filter(F.col("split") == "train")
     params = M.fit_scaler(train, features)
     return M.apply_scaler(split, params), split
@@ -535,7 +539,7 @@ def _split_scaled(spark: SparkSession, base_dir: str, features=M.MODEL_FEATURES)
 @X.job
 def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median-imputed, standardised model features (training statistics only)."""
-    split = M.stratified_split(_frame(spark, base_dir))
+    split = X.publish(spark, M.stratified_split(_stored_frame(spark, base_dir)), "model_split")
     train = split.filter(F.col("split") == "train")
     params = M.fit_scaler(train, M.SCALED_FEATURES)
     return M.scaled_long(M.apply_scaler(split, params), M.SCALED_FEATURES)

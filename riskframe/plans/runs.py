@@ -97,7 +97,7 @@ def end_to_end_risk_run(spark: SparkSession, base_dir: str) -> DataFrame:
     X.publish(spark, A.top_repeat_properties(risk), "top_repeat_properties", out_dir=out)
     if "assessment_lu_desc" in risk.columns:
         X.publish(spark, A.class_rates(risk, class_cols=("assessment_lu_desc",)), "class_rates", out_dir=out)
-    frame = M.training_frame(keyed)
+    frame = X.publish(spark, M.training_frame(keyed), "training_frame", out_dir=out)
     split = X.publish(spark, M.stratified_split(frame), "model_frame", out_dir=out)
     train = split.filter(F.col("split") == "train")
     scaled = M.apply_scaler(split, M.fit_scaler(train, M.MODEL_FEATURES))
