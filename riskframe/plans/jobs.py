@@ -397,6 +397,12 @@ def top_violation_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.top_values(X.clean_violations(spark, base_dir), "description", k=20)
 
 
+@X.job
+def top_named_violation_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most frequent violation descriptions, missing and blank ones left out (the type chart's view)."""
+    return A.top_values(X.clean_violations(spark, base_dir), "description", k=10, null_label=None)
+
+
 @X.job
 def district_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly counts of the five busiest districts, zero-filled."""

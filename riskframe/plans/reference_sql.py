@@ -93,6 +93,15 @@ SELECT coalesce(description, 'unknown') AS violation_type, count(*) AS violation
 FROM clean GROUP BY 1 ORDER BY 2 DESC, 1 ASC LIMIT 20
 """
 
+# Ten most frequent descriptions; missing or blank (whitespace-only) ones left out.
+TOP_NAMED_VIOLATION_TYPES = f"""
+WITH {_CLEAN}
+SELECT description AS violation_type, count(*) AS violation_count
+FROM clean
+WHERE description IS NOT NULL AND regexp_replace(description, '^\\s+|\\s+$', '', 'g') <> ''
+GROUP BY 1 ORDER BY 2 DESC, 1 ASC LIMIT 10
+"""
+
 CLASSIFY_VIOLATION_SEVERITY = f"""
 WITH {_CLEAN}
 SELECT case_no, {_SEVERITY} AS severity FROM clean
@@ -257,6 +266,7 @@ BY_JOB: dict[str, str] = {
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,
     "monthly_violation_counts": MONTHLY_VIOLATION_COUNTS,
     "top_violation_types": TOP_VIOLATION_TYPES,
+    "top_named_violation_types": TOP_NAMED_VIOLATION_TYPES,
     "classify_violation_severity": CLASSIFY_VIOLATION_SEVERITY,
     "severity_distribution": SEVERITY_DISTRIBUTION,
     "assign_property_keys": ASSIGN_PROPERTY_KEYS,
