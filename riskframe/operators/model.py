@@ -2,10 +2,10 @@
 
 The frame is one aggregate over the dated, keyed violations; the split ranks
 properties by a seeded hash within label without a global sort; medians come
-from per-feature value-frequency tables; the model is ``pyspark.ml``
-``LogisticRegression`` (distributed gradient aggregation); ROC AUC is exact,
-computed from per-score counts with range-bucket offsets instead of a
-single-partition running sum.
+from per-feature value-frequency tables; the logistic model is fitted by
+Newton steps, each one distributed aggregate of loss, gradient and Hessian;
+ROC AUC is exact, computed from per-score counts with range-bucket offsets
+instead of a single-partition running sum.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -227,37 +228,128 @@ def balanced_weights(df: DataFrame, *, label: str = LABEL) -> DataFrame:
     return df.withColumn("weight", expr.otherwise(F.lit(1.0)))
 
 
-def fit_logistic(train: DataFrame, features: Sequence[str], *, max_iter: int = 5000, tol: float = 1e-9):
-    """L2 logistic regression with balanced class weights and C = 1.
+@dataclass(frozen=True)
+class LogisticFit:
+    """A fitted logistic model: intercept and one coefficient per feature, in order."""
 
-    With weights summing to n, the penalised likelihood ``sum(w * loss) +
-    0.5 * ||beta||^2`` equals Spark's objective with ``regParam = 1 / n`` on
-    already standardised features, intercept unpenalised.
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    weighted = balanced_weights(train)
-    n = weighted.count()
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol=LABEL, weightCol="weight", regParam=1.0 / n, elasticNetParam=0.0,
-        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-    )
-    return lr.fit(assembled.select("features", F.col(LABEL).cast("double").alias(LABEL), "weight"))
+    features: tuple[str, ...]
+    intercept: float
+    coefficients: tuple[float, ...]
+    iterations: int
+
+    def linear_term(self) -> Column:
+        """``intercept + sum(coefficient * feature)`` as a column expression."""
+        eta = F.lit(self.intercept)
+        for f, b in zip(self.features, self.coefficients):
+            eta = eta + F.lit(b) * F.col(f).cast("double")
+        return eta
 
 
-def score(model, df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Predicted class and positive-class probability per row."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+def _newton_sums(beta, d: int):
+    """Per-partition loss, gradient and Hessian upper triangle of the weighted log-loss.
+
+    Runs inside ``mapInPandas``: each task sums its rows with NumPy and
+    emits one row of partial sums, so a Newton step moves (d+1)(d+4)/2
+    numbers per partition, whatever the number of training rows.
+    """
+    import numpy as np
+    import pandas as pd
+
+    upper = np.triu_indices(d + 1)
+
+    def run(batches):
+        loss, grad, hess = 0.0, np.zeros(d + 1), np.zeros((d + 1, d + 1))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.column_stack([np.ones(len(pdf))] + [pdf[f"_x{j}"].to_numpy(dtype=float) for j in range(d)])
+            y = pdf["_y"].to_numpy(dtype=float)
+            w = pdf["_w"].to_numpy(dtype=float)
+            eta = x @ beta
+            p = 0.5 * (1.0 + np.tanh(0.5 * eta))
+            loss += float(np.sum(w * (np.logaddexp(0.0, eta) - y * eta)))
+            grad += x.T @ (w * (p - y))
+            hess += x.T @ (x * (w * p * (1.0 - p))[:, None])
+        yield pd.DataFrame([np.r_[loss, grad, hess[upper]]], columns=[f"s{k}" for k in range(1 + (d + 1) + len(upper[0]))])
+
+    return run
+
+
+def fit_logistic(
+    train: DataFrame,
+    features: Sequence[str],
+    *,
+    l2: float = 1.0,
+    max_iter: int = 100,
+    tol: float = 1e-10,
+) -> LogisticFit:
+    """L2 logistic regression with balanced class weights, fitted by Newton's method.
+
+    Minimises ``sum(w * logloss) + l2 / 2 * ||beta||^2`` with the intercept
+    unpenalised and ``w = n / (2 n_class)`` (C = 1 in the usual
+    parameterisation). Each Newton step is one distributed pass over the
+    cached training rows: every task returns its partial loss, gradient and
+    (d+1) x (d+1) Hessian, Spark sums them, and only that small matrix
+    reaches the driver, where the step is solved. The objective is strictly
+    convex, so a step that does not lower the loss is halved. Iteration
+    stops when no coefficient moves by ``tol``.
+    """
+    import numpy as np
+
+    feats = list(features)
+    d = len(feats)
+    rows = balanced_weights(train).select(
+        *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(feats)],
+        F.col(LABEL).cast("double").alias("_y"), F.col("weight").cast("double").alias("_w"),
+    ).persist()
+    upper = np.triu_indices(d + 1)
+    n_sums = 1 + (d + 1) + len(upper[0])
+    schema = ", ".join(f"s{k} double" for k in range(n_sums))
+    penalty = np.r_[0.0, np.full(d, l2)]
+
+    def stats(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        parts = rows.mapInPandas(_newton_sums(beta, d), schema)
+        # One row of partial sums per partition, merged in a tree on the executors.
+        v = parts.rdd.map(lambda r: np.array(r, dtype=float)).treeAggregate(
+            np.zeros(n_sums), lambda a, b: a + b, lambda a, b: a + b, depth=2
+        )
+        hess = np.zeros((d + 1, d + 1))
+        hess[upper] = v[d + 2:]
+        hess = hess + np.triu(hess, 1).T
+        loss = float(v[0]) + 0.5 * float(np.sum(penalty * beta * beta))
+        return loss, v[1:d + 2] + penalty * beta, hess + np.diag(penalty)
+
+    try:
+        beta = np.zeros(d + 1)
+        loss, grad, hess = stats(beta)
+        it = 0
+        for it in range(1, max_iter + 1):
+            step = np.linalg.solve(hess, grad)
+            scale = 1.0
+            while True:
+                cand = beta - scale * step
+                c_loss, c_grad, c_hess = stats(cand)
+                if c_loss <= loss + 1e-12 * abs(loss) or scale < 1e-6:
+                    break
+                scale /= 2.0
+            beta, loss, grad, hess = cand, c_loss, c_grad, c_hess
+            if float(np.max(np.abs(scale * step))) < tol:
+                break
+        return LogisticFit(tuple(feats), float(beta[0]), tuple(float(b) for b in beta[1:]), it)
+    finally:
+        rows.unpersist()
+
 
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
-    scored = model.transform(assembled)
-    return scored.withColumns({
-        "predicted_class": F.col("prediction").cast("int"),
-        "score": vector_to_array(F.col("probability"))[1],
-    }).drop("features", "rawPrediction", "probability", "prediction")
+def score(model: LogisticFit, df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Predicted class (positive when the probability exceeds one half) and positive-class probability."""
+    fit = model if tuple(features) == model.features else LogisticFit(
+        tuple(features), model.intercept, model.coefficients, model.iterations
+    )
+    eta = fit.linear_term()
+    return df.withColumns({
+        "predicted_class": (eta > 0).cast("int"),
+        "score": F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)),
+    })
 
 
 def exact_auc(scored: DataFrame, *, label: str = LABEL, score_col: str = "score", buckets: int = 1024) -> float | None:
@@ -337,7 +429,7 @@ def model_metrics(
 
 def feature_effects(spark: SparkSession, model, features: Sequence[str], *, k: int = 3) -> DataFrame:
     """Per feature: coefficient, absolute size, odds ratio; flags the k largest and smallest."""
-    coefs = [float(c) for c in model.coefficients.toArray()]
+    coefs = [float(c) for c in model.coefficients]
     df = spark.createDataFrame(
         list(zip(features, coefs)), "feature string, coefficient double"
     )
