@@ -247,6 +247,178 @@ SELECT (SELECT count(*) FROM expected) AS expected_ids, n AS landed_rows, d AS d
 FROM landed, missing
 """
 
+CLEAN_VIOLATIONS = f"""
+WITH {_CLEAN}
+SELECT case_no, status, description, code, violation_stno, violation_street, violation_suffix, violation_zip,
+       violator_name, violdttm, CASE WHEN status IN ('open', 'pending', 'active') THEN 1 ELSE 0 END AS is_open_violation
+FROM clean
+"""
+
+# Standardised text: lower case, runs outside a-z0-9 to one space, trimmed; NULL gives ''.
+_STD_TEXT = "coalesce(trim(regexp_replace(lower({x}), '[^a-z0-9]+', ' ', 'g')), '')"
+# Standardised address: standardised text with whole-word street-type abbreviations.
+_STD_ADDRESS = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+    "regexp_replace(regexp_replace(regexp_replace(" + _STD_TEXT + ", "
+    "'\\bavenue\\b', 'ave', 'g'), '\\bav\\b', 'ave', 'g'), '\\bstreet\\b', 'st', 'g'), '\\broad\\b', 'rd', 'g'), "
+    "'\\bboulevard\\b', 'blvd', 'g'), '\\bdrive\\b', 'dr', 'g'), '\\bplace\\b', 'pl', 'g'), "
+    "'\\bcourt\\b', 'ct', 'g'), '\\bterrace\\b', 'ter', 'g')"
+)
+# Five-digit ZIP: '.0' tail cut from all-digit text, other non-digits removed, first five, zero-padded.
+_STD_ZIP = (
+    "CASE WHEN regexp_replace(regexp_replace(trim(CAST({x} AS VARCHAR)), '^([0-9]+)\\.0$', '\\1'), '[^0-9]', '', 'g') = '' "
+    "OR {x} IS NULL THEN '' ELSE lpad(substr(regexp_replace(regexp_replace(trim(CAST({x} AS VARCHAR)), "
+    "'^([0-9]+)\\.0$', '\\1'), '[^0-9]', '', 'g'), 1, 5), 5, '0') END"
+)
+
+_CLEAN_PERMITS = """
+clean_permits AS (
+    SELECT objectid,
+        CASE WHEN parcel_id IS NULL THEN ''
+             WHEN parcel_id = floor(parcel_id) THEN CAST(CAST(parcel_id AS BIGINT) AS VARCHAR)
+             ELSE regexp_replace(lower(CAST(parcel_id AS VARCHAR)), '[^a-z0-9]', '', 'g') END AS map_par_id,
+        CASE WHEN property_id IS NULL THEN ''
+             WHEN regexp_matches(trim(property_id), '^[0-9]+\\.0+$') THEN regexp_extract(trim(property_id), '^([0-9]+)\\.0+$', 1)
+             ELSE regexp_replace(lower(trim(property_id)), '[^a-z0-9]', '', 'g') END AS pid,
+        address AS permit_address,
+        """ + _STD_ZIP.format(x="zip") + """ AS permit_zip,
+        CASE WHEN """ + _STD_ADDRESS.format(x="address") + """ <> ''
+             THEN concat_ws('|', """ + _STD_ADDRESS.format(x="address") + """, nullif(""" + _STD_ZIP.format(x="zip") + """, ''))
+             END AS address_zip_key,
+        CASE WHEN regexp_matches(trim(issued_date), '^[0-9]+$') THEN make_timestamp(CAST(trim(issued_date) AS BIGINT) * 1000)
+             ELSE try_strptime(trim(issued_date), '%Y-%m-%d %H:%M:%S') END AS permit_issue_date,
+        CASE WHEN regexp_matches(""" + _STD_TEXT.format(x="concat_ws(' ', worktype, permittypedescr, description, comments)") + """,
+             'addition|alteration|demolition|foundation|renovation|structural') THEN 1 ELSE 0 END AS major_permit_flag,
+        CASE WHEN regexp_matches(""" + _STD_TEXT.format(x="concat_ws(' ', worktype, permittypedescr, description, comments)") + """,
+             'certificate|dwelling|occupancy|residential|use change') THEN 1 ELSE 0 END AS occupancy_related_permit_flag,
+        1 AS permit_record_count
+    FROM permits
+)"""
+
+CLEAN_PERMITS = "WITH " + _CLEAN_PERMITS + "\nSELECT * FROM clean_permits\n"
+
+# Per address-ZIP key: counts, flags, 730-day count (no upper bound), last date, floored days to the as-of date.
+PERMIT_ROLLUP = "WITH " + _CLEAN_PERMITS + """,
+keyed AS (SELECT * FROM clean_permits WHERE address_zip_key IS NOT NULL AND address_zip_key <> ''),
+latest AS (SELECT max(permit_issue_date) AS as_of FROM keyed)
+SELECT address_zip_key,
+       count(*) AS permit_count,
+       CAST(sum(major_permit_flag) AS BIGINT) AS major_permit_count,
+       CASE WHEN sum(major_permit_flag) > 0 THEN 1 ELSE 0 END AS major_permit_flag,
+       CAST(sum(occupancy_related_permit_flag) AS BIGINT) AS occupancy_related_permit_count,
+       CASE WHEN sum(occupancy_related_permit_flag) > 0 THEN 1 ELSE 0 END AS occupancy_related_permit_flag,
+       count(*) FILTER (WHERE permit_issue_date >= as_of - INTERVAL 730 DAY) AS permits_730d,
+       max(permit_issue_date) AS last_permit_date,
+       min(CASE WHEN permit_issue_date <= as_of
+                THEN CAST(floor((epoch_us(as_of) - epoch_us(permit_issue_date)) / 86400000000.0) AS BIGINT) END)
+           AS min_days_since_permit
+FROM keyed, latest
+GROUP BY address_zip_key
+"""
+
+# Dated keyed rows split at the latest date minus 365 days: history features and a next-period label.
+TRAINING_FRAME = f"""
+WITH {_KEYED},
+dated AS (SELECT property_key, status, {_SEVERITY} AS severity, violdttm FROM keyed WHERE violdttm IS NOT NULL),
+cut AS (SELECT max(violdttm) - INTERVAL 365 DAY AS cutoff_date FROM dated),
+hist AS (
+    SELECT property_key,
+        count(*) AS total_violations,
+        count(*) FILTER (WHERE status IN ('open', 'pending', 'active')) AS open_violations,
+        count(*) FILTER (WHERE severity = 'high risk (proxy)') AS history_high_risk_violations,
+        count(*) FILTER (WHERE severity = 'medium risk (proxy)') AS history_medium_risk_violations,
+        count(*) FILTER (WHERE severity = 'low risk (proxy)') AS history_low_risk_violations
+    FROM dated, cut WHERE violdttm <= cutoff_date GROUP BY property_key
+),
+fut AS (
+    SELECT property_key, count(*) AS n, count(*) FILTER (WHERE severity = 'high risk (proxy)') AS hi
+    FROM dated, cut WHERE violdttm > cutoff_date GROUP BY property_key
+)
+SELECT h.property_key, h.total_violations, h.open_violations, h.history_high_risk_violations,
+    h.history_medium_risk_violations, h.history_low_risk_violations,
+    h.open_violations / h.total_violations AS history_open_share,
+    h.history_high_risk_violations / h.total_violations AS history_high_risk_share,
+    coalesce(f.n, 0) AS future_violation_count,
+    coalesce(f.hi, 0) AS future_high_risk_violation_count,
+    CASE WHEN coalesce(f.hi, 0) > 0 THEN 1 ELSE 0 END AS label,
+    c.cutoff_date
+FROM hist h LEFT JOIN fut f USING (property_key), cut c
+"""
+
+# Clean violations per month for the five districts with most dated rows, zero-filled over their months.
+DISTRICT_TRENDS = f"""
+WITH {_CLEAN},
+d AS (SELECT CAST(date_trunc('month', violdttm) AS TIMESTAMP) AS month, district FROM clean
+      WHERE violdttm IS NOT NULL AND district IS NOT NULL),
+top AS (SELECT district FROM d GROUP BY district ORDER BY count(*) DESC, district ASC LIMIT 5),
+kept AS (SELECT month, district, count(*) AS n FROM d WHERE district IN (SELECT district FROM top) GROUP BY 1, 2),
+months AS (SELECT DISTINCT month FROM kept)
+SELECT m.month, t.district, coalesce(k.n, 0) AS violation_count
+FROM months m, top t LEFT JOIN kept k ON k.month = m.month AND k.district = t.district
+"""
+
+# Monthly counts (yearly under 12 months) with a trailing mean over up to 12 listed periods, at least 3.
+ROLLING_TREND = f"""
+WITH {_CLEAN},
+d AS (SELECT violdttm FROM clean WHERE violdttm IS NOT NULL),
+nm AS (SELECT count(DISTINCT date_trunc('month', violdttm)) AS n FROM d),
+series AS (
+    SELECT CAST(CASE WHEN (SELECT n FROM nm) >= 12 THEN date_trunc('month', violdttm)
+                     ELSE date_trunc('year', violdttm) END AS TIMESTAMP) AS period,
+           count(*) AS violation_count
+    FROM d GROUP BY 1
+)
+SELECT period, violation_count,
+       CASE WHEN count(*) OVER w >= 3 THEN avg(violation_count) OVER w END AS rolling_mean
+FROM series
+WINDOW w AS (ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+# Per standardised violation ZIP of the property features: totals, counted once per property.
+_ZIP_TOTALS = f"""
+feats AS ({PROPERTY_FEATURES}),
+zip_totals AS (
+    SELECT violation_zip AS zip, sum(total_violations) AS total_violations, sum(open_violations) AS open_violations,
+           count(*) AS property_count
+    FROM feats WHERE violation_zip IS NOT NULL AND violation_zip <> '' GROUP BY violation_zip
+),
+students AS (
+    SELECT """ + _STD_ZIP.format(x="zip") + """ AS zip, neighborhood, undergraduates, graduates, all_students, report_year
+    FROM student_housing
+)"""
+
+STUDENT_ZIP_RATES = "WITH " + _ZIP_TOTALS + """,
+metric AS (SELECT zip, sum(all_students) AS m FROM students GROUP BY zip)
+SELECT z.zip, z.total_violations, z.open_violations, z.property_count, coalesce(s.m, 0) AS student_metric,
+       z.total_violations / nullif(z.property_count, 0) AS violations_per_property,
+       coalesce(s.m, 0) / nullif(z.property_count, 0) AS students_per_property,
+       z.open_violations / nullif(z.total_violations, 0) AS open_violation_share,
+       1000 * z.total_violations / nullif(coalesce(s.m, 0), 0) AS violations_per_1000_students,
+       coalesce(s.m, 0) > 0 AS matched
+FROM zip_totals z LEFT JOIN metric s USING (zip)
+"""
+
+STUDENT_ZIP_CONTEXT = "WITH " + _ZIP_TOTALS + """
+SELECT z.zip, z.total_violations, z.open_violations, z.property_count,
+       s.neighborhood, s.undergraduates, s.graduates, s.all_students, s.report_year
+FROM zip_totals z LEFT JOIN students s ON s.zip = z.zip
+"""
+
+LINK_CENSUS = f"""
+WITH feats AS ({PROPERTY_FEATURES}), census AS ({CENSUS_INDICATORS})
+SELECT f.property_key, c.acs_zip, c.median_household_income AS acs_median_household_income,
+       c.renter_share AS acs_renter_share, c.vacancy_rate AS acs_vacancy_rate, c.young_adult_share AS acs_young_adult_share
+FROM feats f LEFT JOIN census c ON f.violation_zip = c.acs_zip
+"""
+
+ZIP_CONTEXT_SUMMARY = "WITH " + _ZIP_TOTALS + """,
+census AS (""" + CENSUS_INDICATORS + """),
+metric AS (SELECT zip, sum(all_students) AS m FROM students GROUP BY zip)
+SELECT z.zip, z.total_violations, z.open_violations, z.property_count,
+       c.median_household_income, c.renter_share, c.vacancy_rate, coalesce(s.m, 0) AS student_metric
+FROM zip_totals z LEFT JOIN census c ON c.acs_zip = z.zip LEFT JOIN metric s ON s.zip = z.zip
+"""
+
 MISSINGNESS_COLUMNS = (
     "case_no", "status", "status_dttm", "code", "description", "violation_stno", "violation_street",
     "violation_suffix", "violation_city", "violation_zip", "violator_name", "violdttm", "ward", "district",
@@ -262,6 +434,16 @@ MISSINGNESS_PROFILE = (
 )
 
 BY_JOB: dict[str, str] = {
+    "clean_violations": CLEAN_VIOLATIONS,
+    "clean_permits": CLEAN_PERMITS,
+    "permit_rollup": PERMIT_ROLLUP,
+    "training_frame": TRAINING_FRAME,
+    "district_trends": DISTRICT_TRENDS,
+    "rolling_trend": ROLLING_TREND,
+    "student_zip_rates": STUDENT_ZIP_RATES,
+    "student_zip_context": STUDENT_ZIP_CONTEXT,
+    "link_census": LINK_CENSUS,
+    "zip_context_summary": ZIP_CONTEXT_SUMMARY,
     "status_distribution": STATUS_DISTRIBUTION,
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,
     "monthly_violation_counts": MONTHLY_VIOLATION_COUNTS,
