@@ -419,6 +419,92 @@ SELECT z.zip, z.total_violations, z.open_violations, z.property_count,
 FROM zip_totals z LEFT JOIN census c ON c.acs_zip = z.zip LEFT JOIN metric s ON s.zip = z.zip
 """
 
+# Whitespace (tabs and newlines too) trimmed from both ends.
+_STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+# Identifier text: whole numbers without '.0', else lower-case alphanumerics; NULL gives ''.
+_STD_ID = (
+    "CASE WHEN {x} IS NULL THEN '' "
+    "WHEN regexp_matches(" + _STRIP + ", '^[0-9]+\\.0+$') THEN regexp_extract(" + _STRIP + ", '^([0-9]+)\\.0+$', 1) "
+    "ELSE regexp_replace(lower(" + _STRIP + "), '[^a-z0-9]', '', 'g') END"
+)
+# Owner name: standardised text without a trailing run of legal-entity words.
+_STD_OWNER = (
+    "trim(regexp_replace(" + _STD_TEXT + ", "
+    "'(?:^| )(?:(?:llc|inc|corp|corporation|co|company|lp|l p|llp|trust|trs)(?: |$))+$', ''))"
+)
+
+CLEAN_PARCELS = """
+SELECT """ + _STD_ID.format(x="MAP_PAR_ID") + """ AS map_par_id, """ + _STD_ID.format(x="LOC_ID") + """ AS loc_id,
+       POLY_TYPE AS poly_type, SOURCE AS source, PLAN_ID AS plan_id, SHAPE_AREA AS shape_area
+FROM parcels
+"""
+
+_CLEAN_RENTAL = """
+rental AS (
+    SELECT *, coalesce(nullif(""" + _STRIP.format(x="address") + """, ''),
+                       nullif(""" + _STRIP.format(x="split_part(full_address, ',', 1)") + """, '')) AS _addr
+    FROM rental_history
+),
+clean_rental AS (
+    SELECT sam_id, """ + _STD_ID.format(x="parcel") + """ AS map_par_id,
+           concat_ws('|', nullif(""" + _STD_ADDRESS.format(x="_addr") + """, ''), nullif(""" + _STD_ZIP.format(x="zip_code") + """, ''))
+               AS address_zip_key,
+           """ + _STD_ADDRESS.format(x="_addr") + """ AS address_only_key,
+           """ + _STD_OWNER.format(x="owner") + """ AS owner_clean,
+           date AS violation_date, type AS violation_type, description AS violation_description
+    FROM rental
+)"""
+
+CLEAN_RENTAL_HISTORY = "WITH " + _CLEAN_RENTAL + "\nSELECT * FROM clean_rental\n"
+
+RENTAL_HISTORY_ROLLUP = "WITH " + _CLEAN_RENTAL + """
+SELECT address_zip_key, count(*) AS rentsmart_record_count, 1 AS rentsmart_history_flag,
+       max(CASE WHEN violation_date IS NOT NULL OR violation_type IS NOT NULL OR violation_description IS NOT NULL
+                THEN 1 ELSE 0 END) AS rentsmart_complaint_indicator
+FROM clean_rental WHERE address_zip_key IS NOT NULL AND address_zip_key <> ''
+GROUP BY address_zip_key
+"""
+
+# The address master is stored in SAM_ADDRESS_ID order, so that is its row order.
+CLEAN_ADDRESSES = """
+WITH a AS (
+    SELECT *, coalesce(
+        CASE WHEN """ + _STRIP.format(x="FULL_ADDRESS") + """ = '' THEN NULL ELSE FULL_ADDRESS END,
+        nullif(regexp_replace(concat_ws(' ',
+            nullif(regexp_replace(""" + _STRIP.format(x="STREET_NUMBER") + """, '^([0-9]+)\\.0$', '\\1'), ''),
+            nullif(""" + _STRIP.format(x="STREET_BODY") + """, ''),
+            nullif(""" + _STRIP.format(x="STREET_FULL_SUFFIX") + """, '')), '\\s+', ' ', 'g'), '')) AS sam_address
+    FROM addresses
+),
+keyed AS (
+    SELECT SAM_ADDRESS_ID AS sam_address_id, sam_address,
+        """ + _STD_ZIP.format(x="ZIP_CODE") + """ AS sam_zip,
+        concat_ws('|', nullif(""" + _STD_ADDRESS.format(x="sam_address") + """, ''), nullif(""" + _STD_ZIP.format(x="ZIP_CODE") + """, ''))
+            AS sam_address_zip_key,
+        """ + _STD_ADDRESS.format(x="sam_address") + """ AS sam_address_only_key,
+        """ + _STD_ID.format(x="PARCEL") + """ AS map_par_id, """ + _STD_ID.format(x="LOC_ID") + """ AS loc_id,
+        """ + _STD_TEXT.format(x="MAILING_NEIGHBORHOOD") + """ AS neighborhood,
+        """ + _STD_TEXT.format(x="WARD") + """ AS ward,
+        """ + _STD_TEXT.format(x="PLANNING_DISTRICT") + """ AS planning_district,
+        LATITUDE AS latitude, LONGITUDE AS longitude,
+        row_number() OVER (PARTITION BY concat_ws('|', nullif(""" + _STD_ADDRESS.format(x="sam_address") + """, ''),
+                                                  nullif(""" + _STD_ZIP.format(x="ZIP_CODE") + """, ''))
+                           ORDER BY SAM_ADDRESS_ID) AS rn
+    FROM a
+)
+SELECT * EXCLUDE (rn) FROM keyed WHERE sam_address_zip_key <> '' AND rn = 1
+"""
+
+CLEAN_STUDENT_HOUSING = """
+SELECT """ + _STD_ZIP.format(x="zip") + """ AS zip, """ + _STD_TEXT.format(x="neighborhood") + """ AS neighborhood,
+       undergraduates, graduates, all_students,
+       CASE WHEN length(regexp_replace(CAST(report_year AS VARCHAR), '[^0-9]', '', 'g')) >= 4
+            THEN CAST(substr(regexp_replace(CAST(report_year AS VARCHAR), '[^0-9]', '', 'g'), 1, 4) AS INTEGER) END
+           AS report_year,
+       'summary_level' AS grain
+FROM student_housing
+"""
+
 MISSINGNESS_COLUMNS = (
     "case_no", "status", "status_dttm", "code", "description", "violation_stno", "violation_street",
     "violation_suffix", "violation_city", "violation_zip", "violator_name", "violdttm", "ward", "district",
@@ -444,6 +530,11 @@ BY_JOB: dict[str, str] = {
     "student_zip_context": STUDENT_ZIP_CONTEXT,
     "link_census": LINK_CENSUS,
     "zip_context_summary": ZIP_CONTEXT_SUMMARY,
+    "clean_parcels": CLEAN_PARCELS,
+    "clean_rental_history": CLEAN_RENTAL_HISTORY,
+    "rental_history_rollup": RENTAL_HISTORY_ROLLUP,
+    "clean_addresses": CLEAN_ADDRESSES,
+    "clean_student_housing": CLEAN_STUDENT_HOUSING,
     "status_distribution": STATUS_DISTRIBUTION,
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,
     "monthly_violation_counts": MONTHLY_VIOLATION_COUNTS,

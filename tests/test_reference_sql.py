@@ -36,18 +36,18 @@ def test_job_matches_reference_sql(spark, sf01, duck, name):
 
 @pytest.fixture(scope="module")
 def duck_odd(data_root):
-    """Views over the odd-row copy, whose violations are not stored in landing order.
+    """Views over the odd-row copy, whose violations and addresses are not stored in key order.
 
-    The violations view carries the file row number, and the statements below
-    take "first row per case" by it instead of by ingested_at, which is what
-    row order means for a file that is not in landing order.
+    Those views carry the file row number, and the statements below take
+    "first row" by it instead of by ingested_at or SAM_ADDRESS_ID, which is
+    what row order means for files not stored in those orders.
     """
     path = f"{data_root}/odd"
     if not os.path.isdir(path):
         pytest.skip("no odd-row table copy next to the scale folders")
     con = duckdb.connect()
     for t in TABLES:
-        rn = "true" if t == "violations" else "false"
+        rn = "true" if t in ("violations", "addresses") else "false"
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet', file_row_number={rn})")
     return con, path
 
@@ -55,7 +55,10 @@ def duck_odd(data_root):
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_JOB))
 def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
     con, path = duck_odd
-    res = con.execute(reference_sql.BY_JOB[name].replace("ORDER BY ingested_at", "ORDER BY file_row_number"))
+    sql = reference_sql.BY_JOB[name]
+    for landed_order in ("ORDER BY ingested_at", "ORDER BY SAM_ADDRESS_ID"):
+        sql = sql.replace(landed_order, "ORDER BY file_row_number")
+    res = con.execute(sql)
     cols = [d[0] for d in res.description]
     expected = [dict(zip(cols, r)) for r in res.fetchall()]
     got = getattr(jobs, name)(spark, path)
