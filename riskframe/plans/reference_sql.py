@@ -466,8 +466,8 @@ GROUP BY address_zip_key
 """
 
 # The address master is stored in SAM_ADDRESS_ID order, so that is its row order.
-CLEAN_ADDRESSES = """
-WITH a AS (
+_ADDRESS_ROWS = """
+a AS (
     SELECT *, coalesce(
         CASE WHEN """ + _STRIP.format(x="FULL_ADDRESS") + """ = '' THEN NULL ELSE FULL_ADDRESS END,
         nullif(regexp_replace(concat_ws(' ',
@@ -476,7 +476,7 @@ WITH a AS (
             nullif(""" + _STRIP.format(x="STREET_FULL_SUFFIX") + """, '')), '\\s+', ' ', 'g'), '')) AS sam_address
     FROM addresses
 ),
-keyed AS (
+sam_rows AS (
     SELECT SAM_ADDRESS_ID AS sam_address_id, sam_address,
         """ + _STD_ZIP.format(x="ZIP_CODE") + """ AS sam_zip,
         concat_ws('|', nullif(""" + _STD_ADDRESS.format(x="sam_address") + """, ''), nullif(""" + _STD_ZIP.format(x="ZIP_CODE") + """, ''))
@@ -486,13 +486,44 @@ keyed AS (
         """ + _STD_TEXT.format(x="MAILING_NEIGHBORHOOD") + """ AS neighborhood,
         """ + _STD_TEXT.format(x="WARD") + """ AS ward,
         """ + _STD_TEXT.format(x="PLANNING_DISTRICT") + """ AS planning_district,
-        LATITUDE AS latitude, LONGITUDE AS longitude,
+        LATITUDE AS latitude, LONGITUDE AS longitude, SAM_ADDRESS_ID AS landed_order,
         row_number() OVER (PARTITION BY concat_ws('|', nullif(""" + _STD_ADDRESS.format(x="sam_address") + """, ''),
                                                   nullif(""" + _STD_ZIP.format(x="ZIP_CODE") + """, ''))
                            ORDER BY SAM_ADDRESS_ID) AS rn
     FROM a
+)"""
+
+CLEAN_ADDRESSES = "WITH " + _ADDRESS_ROWS + """
+SELECT * EXCLUDE (rn, landed_order) FROM sam_rows WHERE sam_address_zip_key <> '' AND rn = 1
+"""
+
+# Cascade: per pair the first address-master row (row order) with the key; per column the first non-NULL.
+LINK_ADDRESSES = "WITH " + _ADDRESS_ROWS + """,
+feats AS (""" + PROPERTY_FEATURES + """),
+props AS (
+    SELECT property_key, CASE WHEN property_key_source = 'address_zip' THEN property_key END AS address_zip_key,
+           nullif(coalesce(violation_st, ''), '') AS address_only_key
+    FROM feats
+),
+right_rows AS (SELECT * FROM sam_rows WHERE sam_address_zip_key <> ''),
+by_zip_key AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sam_address_zip_key ORDER BY landed_order) AS r
+                   FROM right_rows) WHERE r = 1
+),
+by_address AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sam_address_only_key ORDER BY landed_order) AS r
+                   FROM right_rows WHERE sam_address_only_key <> '') WHERE r = 1
 )
-SELECT * EXCLUDE (rn) FROM keyed WHERE sam_address_zip_key <> '' AND rn = 1
+SELECT p.property_key,
+       coalesce(z.map_par_id, o.map_par_id) AS sam_map_par_id,
+       coalesce(z.loc_id, o.loc_id) AS sam_loc_id,
+       coalesce(z.neighborhood, o.neighborhood) AS sam_neighborhood,
+       coalesce(z.ward, o.ward) AS sam_ward,
+       coalesce(z.latitude, o.latitude) AS sam_latitude,
+       coalesce(z.longitude, o.longitude) AS sam_longitude
+FROM props p
+LEFT JOIN by_zip_key z ON z.sam_address_zip_key = p.address_zip_key
+LEFT JOIN by_address o ON o.sam_address_only_key = p.address_only_key
 """
 
 CLEAN_STUDENT_HOUSING = """
@@ -534,6 +565,7 @@ BY_JOB: dict[str, str] = {
     "clean_rental_history": CLEAN_RENTAL_HISTORY,
     "rental_history_rollup": RENTAL_HISTORY_ROLLUP,
     "clean_addresses": CLEAN_ADDRESSES,
+    "link_addresses": LINK_ADDRESSES,
     "clean_student_housing": CLEAN_STUDENT_HOUSING,
     "status_distribution": STATUS_DISTRIBUTION,
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,

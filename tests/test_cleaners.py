@@ -155,3 +155,15 @@ def test_select_request_batches(spark):
                                "source_resource_name string")
     kept = [r[0] for r in D.select_request_batches(df).collect()]
     assert sorted(kept) == ["311 SERVICE REQUESTS - 2024", "NEW SYSTEM"]
+
+
+def test_dedupe_nullable_ids_second_pass_prefers_rows_with_earlier_ids(spark):
+    # Made-up request rows: the second id pass ranks rows whose first id is present ahead of row order.
+    df = table(spark, [
+        {"a": None, "c": "A", "b": "no first id"},
+        {"a": 5, "c": "A", "b": "has first id"},
+        {"a": None, "c": None, "b": "no ids"},
+        {"a": 5, "c": "B", "b": "repeat of first id"},
+    ], "a long, c string, b string")
+    kept = sorted(r["b"] for r in D.dedupe_nullable_ids(df, ["a", "c"]).collect())
+    assert kept == ["has first id", "no ids"]

@@ -58,6 +58,7 @@ def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
     sql = reference_sql.BY_JOB[name]
     for landed_order in ("ORDER BY ingested_at", "ORDER BY SAM_ADDRESS_ID"):
         sql = sql.replace(landed_order, "ORDER BY file_row_number")
+    sql = sql.replace("SAM_ADDRESS_ID AS landed_order", "file_row_number AS landed_order")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     expected = [dict(zip(cols, r)) for r in res.fetchall()]
