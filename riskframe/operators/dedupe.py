@@ -4,8 +4,9 @@ All variants keep "the first row per key" in the table's row order with
 ``row_number() = 1`` over the key, ordered by row order. Spark plans this as
 a partial ``WindowGroupLimit`` on each map task followed by a final one after
 the shuffle, so a key that holds a third of all rows still ships at most one
-row per map task through the shuffle. NULL keys are split off before the shuffle wherever the job's
-semantics keep them as a group of their own or pass them through.
+row per map task through the shuffle. NULL ids that must all be kept are
+partitioned by their own row position, so they pass through the shuffle
+spread out rather than as one hot group.
 """
 
 from __future__ import annotations
@@ -45,7 +46,11 @@ def dedupe_nullable_ids(
     """Per id column in turn: first row per non-null id, plus every NULL-id row.
 
     Each pass orders rows whose earlier ids were non-null ahead of the rest,
-    then by row order. NULL-id rows bypass the shuffle entirely.
+    then by row order. A NULL id is partitioned by the row's own landed
+    position instead, so every NULL-id row is a group of one (kept) and
+    those rows spread over the shuffle like any other key rather than
+    forming one hot partition. Each pass is one window over the previous
+    pass's rows, so the table is scanned once however many ids are checked.
     """
     out = df
     earlier: list[str] = []
@@ -56,9 +61,10 @@ def dedupe_nullable_ids(
             *[F.col(e).isNull().alias(f"_n{i}") for i, e in enumerate(earlier)],
             F.col(order_col).alias("_o"),
         )
-        nulls = out.filter(F.col(col).isNull())
-        firsts = _first_by_key(out.filter(F.col(col).isNotNull()), [col], order)
-        out = firsts.unionByName(nulls)
+        own_position = F.concat(F.lit("\u0000"), F.to_json(F.struct(F.col(order_col))))
+        group = F.coalesce(F.col(col).cast("string"), own_position)
+        w = Window.partitionBy(group).orderBy(order)
+        out = out.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
         earlier.append(col)
     return out
 
