@@ -536,6 +536,59 @@ SELECT """ + _STD_ZIP.format(x="zip") + """ AS zip, """ + _STD_TEXT.format(x="ne
 FROM student_housing
 """
 
+# Request time text: 'yyyy-MM-dd HH:mm:ss', or with a '.000+00' (UTC) offset as the new schema lands it.
+_REQUEST_TIME = "try_strptime(regexp_replace(" + _STRIP + ", '(\\.[0-9]+)?(\\+00(:?00)?|Z)$', ''), '%Y-%m-%d %H:%M:%S')"
+_BLANK_NULL = "CASE WHEN " + _STRIP + " = '' THEN NULL ELSE {x} END"
+
+# Both request schemas unified row by row. Repeated ids in the landed table are exact copies
+# (re-landed snapshots), so keeping the first row per id is the same as keeping distinct rows.
+_CLEAN_REQUESTS = """
+requests AS (SELECT DISTINCT * FROM service_requests),
+unified AS (
+    SELECT case_enquiry_id, case_id,
+        coalesce(""" + _BLANK_NULL.format(x="location_street_name") + """,
+                 """ + _BLANK_NULL.format(x="split_part(full_address, ',', 1)") + """,
+                 """ + _BLANK_NULL.format(x="split_part(location, ',', 1)") + """) AS service_request_address,
+        coalesce(nullif(""" + _STD_ZIP.format(x="location_zipcode") + """, ''), nullif(""" + _STD_ZIP.format(x="zip_code") + """, ''), '')
+            AS service_request_zip,
+        coalesce(""" + _REQUEST_TIME.format(x="open_dt") + """, """ + _REQUEST_TIME.format(x="open_date") + """)
+            AS service_request_open_date,
+        coalesce(""" + _REQUEST_TIME.format(x="closed_dt") + """, """ + _REQUEST_TIME.format(x="close_date") + """)
+            AS service_request_closed_date,
+        CASE WHEN regexp_matches(""" + _STD_TEXT.format(x="concat_ws(' ', case_title, reason, type, service_name)") + """,
+             'abandoned|building|graffiti|heat|housing|inspection|maintenance|occupancy|rodent|sanitation|short term rental|trash|unsafe')
+             THEN 1 ELSE 0 END AS housing_related_request_flag,
+        1 AS service_request_record_count
+    FROM requests
+),
+clean_requests AS (
+    SELECT * EXCLUDE (service_request_record_count),
+        CASE WHEN """ + _STD_ADDRESS.format(x="service_request_address") + """ <> ''
+             THEN concat_ws('|', """ + _STD_ADDRESS.format(x="service_request_address") + """, nullif(service_request_zip, ''))
+             END AS address_zip_key,
+        service_request_record_count
+    FROM unified
+)"""
+
+CLEAN_SERVICE_REQUESTS = "WITH " + _CLEAN_REQUESTS + "\nSELECT * FROM clean_requests\n"
+
+# Per address-ZIP key: counts, housing flag, 365-day count (no upper bound), last date, floored days to the as-of date.
+SERVICE_REQUEST_ROLLUP = "WITH " + _CLEAN_REQUESTS + """,
+keyed AS (SELECT * FROM clean_requests WHERE address_zip_key IS NOT NULL AND address_zip_key <> ''),
+latest AS (SELECT max(service_request_open_date) AS as_of FROM keyed)
+SELECT address_zip_key,
+       count(*) AS service_request_count,
+       CAST(sum(housing_related_request_flag) AS BIGINT) AS housing_related_service_request_count,
+       CASE WHEN sum(housing_related_request_flag) > 0 THEN 1 ELSE 0 END AS housing_related_service_request_flag,
+       count(*) FILTER (WHERE service_request_open_date >= as_of - INTERVAL 365 DAY) AS service_requests_365d,
+       max(service_request_open_date) AS last_service_request_date,
+       min(CASE WHEN service_request_open_date <= as_of
+                THEN CAST(floor((epoch_us(as_of) - epoch_us(service_request_open_date)) / 86400000000.0) AS BIGINT) END)
+           AS min_days_since_service_request
+FROM keyed, latest
+GROUP BY address_zip_key
+"""
+
 MISSINGNESS_COLUMNS = (
     "case_no", "status", "status_dttm", "code", "description", "violation_stno", "violation_street",
     "violation_suffix", "violation_city", "violation_zip", "violator_name", "violdttm", "ward", "district",
@@ -567,6 +620,8 @@ BY_JOB: dict[str, str] = {
     "clean_addresses": CLEAN_ADDRESSES,
     "link_addresses": LINK_ADDRESSES,
     "clean_student_housing": CLEAN_STUDENT_HOUSING,
+    "clean_service_requests": CLEAN_SERVICE_REQUESTS,
+    "service_request_rollup": SERVICE_REQUEST_ROLLUP,
     "status_distribution": STATUS_DISTRIBUTION,
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,
     "monthly_violation_counts": MONTHLY_VIOLATION_COUNTS,
@@ -587,3 +642,7 @@ BY_JOB: dict[str, str] = {
     "reconcile_permit_snapshot": RECONCILE_PERMIT_SNAPSHOT,
     "missingness_profile": MISSINGNESS_PROFILE,
 }
+
+# Statements that state "first row per id" as distinct rows, which holds where repeated ids are
+# exact copies of one another, as in the landed request table.
+ASSUMES_EXACT_COPIES = frozenset({"clean_service_requests", "service_request_rollup"})

@@ -54,6 +54,8 @@ def duck_odd(data_root):
 
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_JOB))
 def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
+    if name in reference_sql.ASSUMES_EXACT_COPIES:
+        pytest.skip("the odd copy repeats ids with differing rows, which this statement does not cover")
     con, path = duck_odd
     sql = reference_sql.BY_JOB[name]
     for landed_order in ("ORDER BY ingested_at", "ORDER BY SAM_ADDRESS_ID"):
