@@ -589,6 +589,52 @@ FROM keyed, latest
 GROUP BY address_zip_key
 """
 
+# Every raw violation row: assembled address (parts skipped when NULL or blank), standardised forms and key.
+STANDARDIZE_VIOLATION_ADDRESSES = """
+WITH v AS (
+    SELECT case_no, violation_zip,
+        nullif(regexp_replace(concat_ws(' ',
+            nullif(regexp_replace(""" + _STRIP.format(x="violation_stno") + """, '^([0-9]+)\\.0$', '\\1'), ''),
+            nullif(""" + _STRIP.format(x="violation_street") + """, ''),
+            nullif(""" + _STRIP.format(x="violation_suffix") + """, '')), '\\s+', ' ', 'g'), '') AS raw0
+    FROM violations
+)
+SELECT case_no, coalesce(raw0, '') AS raw_address,
+       """ + _STD_ADDRESS.format(x="raw0") + """ AS address_std,
+       """ + _STD_ZIP.format(x="violation_zip") + """ AS zip_std,
+       CASE WHEN """ + _STD_ADDRESS.format(x="raw0") + """ <> ''
+            THEN concat_ws('|', """ + _STD_ADDRESS.format(x="raw0") + """, nullif(""" + _STD_ZIP.format(x="violation_zip") + """, ''))
+            END AS address_zip_key
+FROM v
+"""
+
+# Issue dates: all-digit text is epoch milliseconds, else two text layouts; years outside 1900-2100 are NULL.
+PERMIT_ISSUE_DATES = """
+WITH p AS (
+    SELECT objectid, issued_date, """ + _STRIP.format(x="issued_date") + """ AS t FROM permits
+),
+parsed AS (
+    SELECT objectid, issued_date,
+        CASE WHEN regexp_matches(t, '^[0-9]+$') AND length(t) <= 15 THEN make_timestamp(CAST(t AS BIGINT) * 1000)
+             ELSE coalesce(try_strptime(t, '%Y-%m-%d %H:%M:%S'), try_strptime(t, '%Y-%m-%d')) END AS ts
+    FROM p
+)
+SELECT objectid, issued_date, CASE WHEN year(ts) BETWEEN 1900 AND 2100 THEN ts END AS permit_issue_date FROM parsed
+"""
+
+# violdttm is the first candidate date column and holds parseable values, so it is the event time.
+RESOLVE_EVENT_TIME = """
+SELECT case_no, violdttm AS event_time, CAST(year(violdttm) AS INTEGER) AS year,
+       CAST(month(violdttm) AS INTEGER) AS month, CAST(quarter(violdttm) AS INTEGER) AS quarter
+FROM violations
+"""
+
+# Per clean case, from its first landed row: standardised assembled address, ZIP and status date.
+SUPPLEMENT_VIOLATIONS = f"""
+WITH {_KEYED}
+SELECT case_no, violation_st, violation_zip_std AS violation_zip, status_dttm FROM keyed
+"""
+
 MISSINGNESS_COLUMNS = (
     "case_no", "status", "status_dttm", "code", "description", "violation_stno", "violation_street",
     "violation_suffix", "violation_city", "violation_zip", "violator_name", "violdttm", "ward", "district",
@@ -621,6 +667,10 @@ BY_JOB: dict[str, str] = {
     "link_addresses": LINK_ADDRESSES,
     "clean_student_housing": CLEAN_STUDENT_HOUSING,
     "clean_service_requests": CLEAN_SERVICE_REQUESTS,
+    "standardize_violation_addresses": STANDARDIZE_VIOLATION_ADDRESSES,
+    "permit_issue_dates": PERMIT_ISSUE_DATES,
+    "resolve_event_time": RESOLVE_EVENT_TIME,
+    "supplement_violations": SUPPLEMENT_VIOLATIONS,
     "service_request_rollup": SERVICE_REQUEST_ROLLUP,
     "status_distribution": STATUS_DISTRIBUTION,
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,
