@@ -635,6 +635,27 @@ WITH {_KEYED}
 SELECT case_no, violation_st, violation_zip_std AS violation_zip, status_dttm FROM keyed
 """
 
+# The tax roll, one row per record: ids, assembled property address, both keys, cleaned owner.
+CLEAN_ASSESSMENTS = """
+WITH a AS (
+    SELECT *,
+        nullif(regexp_replace(concat_ws(' ',
+            nullif(regexp_replace(""" + _STRIP.format(x="ST_NUM") + """, '^([0-9]+)\\.0$', '\\1'), ''),
+            nullif(""" + _STRIP.format(x="ST_NAME") + """, '')), '\\s+', ' ', 'g'), '') AS property_address
+    FROM assessments
+)
+SELECT """ + _STD_ID.format(x="PID") + """ AS pid, """ + _STD_ID.format(x="GIS_ID") + """ AS gis_id,
+       """ + _STD_ID.format(x="MAP_PAR_ID") + """ AS map_par_id, """ + _STD_ID.format(x="LOC_ID") + """ AS loc_id,
+       property_address,
+       concat_ws('|', nullif(""" + _STD_ADDRESS.format(x="property_address") + """, ''), nullif(""" + _STD_ZIP.format(x="ZIP_CODE") + """, ''))
+           AS address_zip_key,
+       """ + _STD_ADDRESS.format(x="property_address") + """ AS address_only_key,
+       """ + _STD_OWNER.format(x="OWNER") + """ AS owner_clean,
+       CASE WHEN """ + _STD_OWNER.format(x="OWNER") + """ <> '' THEN 1 ELSE 0 END AS owner_available_flag,
+       LU_DESC AS lu_desc, BLDG_TYPE AS bldg_type, TOTAL_VALUE AS total_value, YR_BUILT AS yr_built
+FROM a
+"""
+
 MISSINGNESS_COLUMNS = (
     "case_no", "status", "status_dttm", "code", "description", "violation_stno", "violation_street",
     "violation_suffix", "violation_city", "violation_zip", "violator_name", "violdttm", "ward", "district",
@@ -667,6 +688,7 @@ BY_JOB: dict[str, str] = {
     "link_addresses": LINK_ADDRESSES,
     "clean_student_housing": CLEAN_STUDENT_HOUSING,
     "clean_service_requests": CLEAN_SERVICE_REQUESTS,
+    "clean_assessments": CLEAN_ASSESSMENTS,
     "standardize_violation_addresses": STANDARDIZE_VIOLATION_ADDRESSES,
     "permit_issue_dates": PERMIT_ISSUE_DATES,
     "resolve_event_time": RESOLVE_EVENT_TIME,
