@@ -131,9 +131,8 @@ def property_features(
     else:
         aggs += [F.lit(0).cast("bigint").alias("open_violations"), F.lit(0).cast("bigint").alias("closed_violations")]
     type_col = next((c for c in ("violationtype", "violationtype_descr", "description") if c in events.columns), None)
-    aggs.append(F.count_distinct(F.col(type_col)).alias("distinct_violation_types") if type_col
-                else F.lit(0).cast("bigint").alias("distinct_violation_types"))
-    for out_name, src in (("property_key_source", "property_key_source"), ("primary_violation_type", type_col),
+    # Key source, street and ZIP take few values per property, so a per-key mode buffer stays small.
+    for out_name, src in (("property_key_source", "property_key_source"),
                           ("violation_st", "violation_st"), ("violation_zip", "violation_zip")):
         if src and src in events.columns:
             v = F.col(src).cast("string")
@@ -149,6 +148,13 @@ def property_features(
             F.count_if(F.col(date_col) >= since).alias("recent_violation_count_365d"),
         ]
     out = events.groupBy("property_key").agg(*aggs)
+    if type_col:
+        out = out.join(type_summary(events, "property_key", type_col), "property_key", "left")
+    else:
+        out = out.withColumns({
+            "distinct_violation_types": F.lit(0).cast("bigint"),
+            "primary_violation_type": F.lit(None).cast("string"),
+        })
     if date_col and date_col in events.columns:
         ref_lit = _ts_lit(ref)
         span = F.coalesce(S.floor_days_between(F.col("first_violation_date"), F.col("last_violation_date")), F.lit(0))
@@ -179,10 +185,39 @@ PROPERTY_FEATURE_COLUMNS: tuple[str, ...] = (
 )
 
 
+def _value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Rows per (key, value), shuffled by both, so a busy key spreads over tasks."""
+    return df.groupBy(F.col(key), F.col(value).cast("string").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _most_frequent() -> Column:
+    """From (value, count) rows: the most frequent non-empty value, ties to the smallest; NULL if none."""
+    rank = F.struct(
+        (F.col("_v").isNull() | (F.col("_v") == "")).alias("_blank"), (-F.col("_n")).alias("_m"), F.col("_v").alias("_v")
+    )
+    return F.when(F.max(F.col("_v").isNotNull() & (F.col("_v") != "")), F.min_by(F.col("_v"), rank))
+
+
 def dominant_values(df: DataFrame, key: str, value: str, out_name: str | None = None) -> DataFrame:
-    """Most frequent non-empty ``value`` per ``key``; ties to the smallest; NULL if none."""
-    v = F.col(value).cast("string")
-    return df.groupBy(key).agg(F.mode(F.when(v != "", v), True).alias(out_name or value))
+    """Most frequent non-empty ``value`` per ``key``; ties to the smallest; NULL if none.
+
+    Rows are first counted per (key, value), then each key keeps the value
+    with the highest count through ``min_by``, whose partial aggregation
+    ships one row per key per task. Unlike a per-key ``mode`` buffer, no
+    task ever holds all distinct values of a key that carries a large share
+    of the rows (free-text notes are nearly all distinct).
+    """
+    counts = _value_counts(df, key, value)
+    return counts.groupBy(key).agg(_most_frequent().alias(out_name or value))
+
+
+def type_summary(events: DataFrame, key: str, type_col: str) -> DataFrame:
+    """Per key: distinct type texts (case-sensitive, NULL not counted) and the dominant non-empty type."""
+    counts = _value_counts(events, key, type_col)
+    return counts.groupBy(key).agg(
+        F.count("_v").alias("distinct_violation_types"),
+        _most_frequent().alias("primary_violation_type"),
+    )
 
 
 def severity_pivot(events: DataFrame, *, severity_col: str = "severity", prefix: str = "history_") -> DataFrame:
