@@ -140,35 +140,6 @@ def cascade_lookup(
     return out
 
 
-def cascade_rollups(
-    left: DataFrame,
-    rollups: Sequence[tuple[KeyPair, DataFrame]],
-    columns: Sequence[str],
-    *,
-    key: str = "property_key",
-) -> DataFrame:
-    """Per column, the first non-NULL value among rollups matched key by key.
-
-    Each rollup is a table with one row per value of its pair's right column.
-    Counts are never added across keys; no match leaves NULL.
-    """
-    usable = [(i, p, r) for i, (p, r) in enumerate(rollups) if p.left in left.columns and p.right in r.columns]
-    if not usable:
-        out = left
-        for c in columns:
-            out = out.withColumn(c, F.lit(None).cast("bigint"))
-        return out
-    right_long = None
-    for i, p, r in usable:
-        part = r.select(
-            F.lit(i).alias("pair"),
-            _join_key(F.col(p.right), p.identifier).alias("jk"),
-            F.struct(*[F.col(c) for c in columns]).alias("_v"),
-        ).filter(F.col("jk").isNotNull())
-        right_long = part if right_long is None else right_long.unionByName(part)
-    return _pick_first_by_pair(left, right_long, [(i, p) for i, p, _ in usable], columns, {c: c for c in columns}, key)
-
-
 def rollups_by_pairs(
     left: DataFrame,
     source: DataFrame,
@@ -178,7 +149,9 @@ def rollups_by_pairs(
     *,
     key: str = "property_key",
 ) -> DataFrame:
-    """``cascade_rollups`` with every rollup computed from one scan of ``source``.
+    """Per column, the first non-NULL rollup value over ``pairs`` in order, from one scan of ``source``.
+
+    Counts are never added across keys; no match leaves NULL.
 
     Each source row is exploded into one row per distinct right-hand key it
     carries, tagged with that key's position, and ``rollup(rows, key_col)``

@@ -7,8 +7,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from riskframe.operators import features as FE
 from riskframe.plans import context as X
 from riskframe.sources import io
