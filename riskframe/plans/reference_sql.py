@@ -718,3 +718,73 @@ BY_JOB: dict[str, str] = {
 # Statements that state "first row per id" as distinct rows, which holds where repeated ids are
 # exact copies of one another, as in the landed request table.
 ASSUMES_EXACT_COPIES = frozenset({"clean_service_requests", "service_request_rollup"})
+
+
+def in_file_order(sql: str) -> str:
+    """A statement with "first row" taken in file row order (views must expose ``file_row_number``).
+
+    The statements above state row order through columns the landed tables
+    happen to be sorted by (``ingested_at``, ``SAM_ADDRESS_ID``); this swaps
+    in the file row number, which is row order for any file.
+    """
+    for landed in ("ORDER BY ingested_at", "ORDER BY SAM_ADDRESS_ID"):
+        sql = sql.replace(landed, "ORDER BY file_row_number")
+    return sql.replace("SAM_ADDRESS_ID AS landed_order", "file_row_number AS landed_order")
+
+
+# Identifier join key: blank is NULL; all-digit ids compare without leading zeros.
+_ID_KEY = (
+    "CASE WHEN {x} IS NULL OR {x} = '' THEN NULL "
+    "WHEN regexp_matches({x}, '^[0-9]+$') THEN coalesce(nullif(ltrim({x}, '0'), ''), '0') ELSE {x} END"
+)
+
+# Tax-roll cascade: pairs in order, first tax-roll row (file order) per key, first non-NULL per column.
+LINK_ASSESSMENTS = "WITH " + _ADDRESS_ROWS + """,
+feats AS (""" + PROPERTY_FEATURES + """),
+props AS (
+    SELECT property_key, CASE WHEN property_key_source = 'address_zip' THEN property_key END AS address_zip_key,
+           nullif(coalesce(violation_st, ''), '') AS address_only_key
+    FROM feats
+),
+sam_right AS (SELECT * FROM sam_rows WHERE sam_address_zip_key <> ''),
+sam_by_zip_key AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sam_address_zip_key ORDER BY landed_order) AS r
+                   FROM sam_right) WHERE r = 1
+),
+sam_by_address AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sam_address_only_key ORDER BY landed_order) AS r
+                   FROM sam_right WHERE sam_address_only_key <> '') WHERE r = 1
+),
+linked AS (
+    SELECT p.*, coalesce(z.map_par_id, o.map_par_id) AS sam_map_par_id, coalesce(z.loc_id, o.loc_id) AS sam_loc_id
+    FROM props p
+    LEFT JOIN sam_by_zip_key z ON z.sam_address_zip_key = p.address_zip_key
+    LEFT JOIN sam_by_address o ON o.sam_address_only_key = p.address_only_key
+),
+roll AS (""" + CLEAN_ASSESSMENTS.replace("AS yr_built\nFROM a", "AS yr_built, file_row_number AS landed_order\nFROM a") + """),
+firsts AS (
+    SELECT pair, jk, map_par_id, pid, lu_desc, owner_clean, total_value FROM (
+        SELECT *, row_number() OVER (PARTITION BY pair, jk ORDER BY landed_order) AS r FROM (
+            SELECT 1 AS pair, """ + _ID_KEY.format(x="map_par_id") + """ AS jk, * FROM roll
+            UNION ALL SELECT 2, """ + _ID_KEY.format(x="loc_id") + """, * FROM roll
+            UNION ALL SELECT 3, nullif(address_zip_key, ''), * FROM roll
+            UNION ALL SELECT 4, nullif(address_only_key, ''), * FROM roll
+        ) WHERE jk IS NOT NULL
+    ) WHERE r = 1
+)
+SELECT l.property_key,
+       coalesce(f1.map_par_id, f2.map_par_id, f3.map_par_id, f4.map_par_id) AS assessment_map_par_id,
+       coalesce(f1.pid, f2.pid, f3.pid, f4.pid) AS assessment_pid,
+       coalesce(f1.lu_desc, f2.lu_desc, f3.lu_desc, f4.lu_desc) AS assessment_lu_desc,
+       coalesce(f1.owner_clean, f2.owner_clean, f3.owner_clean, f4.owner_clean) AS assessment_owner_clean,
+       coalesce(f1.total_value, f2.total_value, f3.total_value, f4.total_value) AS assessment_total_value
+FROM linked l
+LEFT JOIN firsts f1 ON f1.pair = 1 AND f1.jk = """ + _ID_KEY.format(x="l.sam_map_par_id") + """
+LEFT JOIN firsts f2 ON f2.pair = 2 AND f2.jk = """ + _ID_KEY.format(x="l.sam_loc_id") + """
+LEFT JOIN firsts f3 ON f3.pair = 3 AND f3.jk = l.address_zip_key
+LEFT JOIN firsts f4 ON f4.pair = 4 AND f4.jk = l.address_only_key
+"""
+
+# Statements that need every view to expose ``file_row_number`` (row order no column carries).
+IN_FILE_ORDER = {"link_assessments": in_file_order(LINK_ASSESSMENTS)}
+

@@ -66,3 +66,20 @@ def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
     expected = [dict(zip(cols, r)) for r in res.fetchall()]
     got = getattr(jobs, name)(spark, path)
     assert rows_of(got, cols) == rows_of(expected, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_sql.IN_FILE_ORDER))
+def test_job_matches_file_order_reference_sql(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} table folder")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet', file_row_number=true)")
+    res = con.execute(reference_sql.IN_FILE_ORDER[name])
+    cols = [d[0] for d in res.description]
+    expected = [dict(zip(cols, r)) for r in res.fetchall()]
+    got = getattr(jobs, name)(spark, path)
+    assert sorted(got.columns) == sorted(cols)
+    assert rows_of(got, cols) == rows_of(expected, cols)
