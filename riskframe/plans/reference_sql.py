@@ -785,6 +785,56 @@ LEFT JOIN firsts f3 ON f3.pair = 3 AND f3.jk = l.address_zip_key
 LEFT JOIN firsts f4 ON f4.pair = 4 AND f4.jk = l.address_only_key
 """
 
+# Property features beside their tax-roll owner and land use.
+_WITH_ASSESSMENTS = "WITH linked_roll AS (" + LINK_ASSESSMENTS + "), feats_roll AS (" + PROPERTY_FEATURES + """),
+joined AS (
+    SELECT f.*, l.assessment_owner_clean, l.assessment_lu_desc
+    FROM feats_roll f JOIN linked_roll l USING (property_key)
+)"""
+
+# Land-use classes of at least 25 properties, the 15 with most violations per property.
+CLASS_RATES = _WITH_ASSESSMENTS + """
+SELECT assessment_lu_desc AS class, count(*) AS property_count, sum(total_violations) AS total_violations,
+       sum(open_violations) AS open_violations, sum(total_violations) / count(*) AS violations_per_property,
+       sum(open_violations) / count(*) AS open_violations_per_property
+FROM joined WHERE assessment_lu_desc IS NOT NULL
+GROUP BY assessment_lu_desc HAVING count(*) >= 25
+ORDER BY violations_per_property DESC, class ASC LIMIT 15
+"""
+
+# The 20 properties with most violations (at least two), with address, owner and land use.
+TOP_REPEAT_PROPERTIES = _WITH_ASSESSMENTS + """
+SELECT property_key, total_violations, violation_st, violation_zip, assessment_owner_clean, assessment_lu_desc
+FROM joined WHERE total_violations >= 2
+ORDER BY total_violations DESC, property_key ASC LIMIT 20
+"""
+
+# Cleaned owner names holding at least two properties with violations.
+REPEAT_OWNER_PORTFOLIOS = _WITH_ASSESSMENTS + """
+SELECT assessment_owner_clean AS owner, count(*) AS property_count, sum(total_violations) AS total_violations,
+       sum(open_violations) AS open_violations, sum(total_violations) / count(*) AS violations_per_property
+FROM joined WHERE assessment_owner_clean IS NOT NULL AND assessment_owner_clean <> ''
+GROUP BY assessment_owner_clean HAVING count(*) >= 2
+"""
+
+# Share of properties whose linked tax-roll owner is known, in percent rounded half-even to 1 decimal.
+OWNER_COVERAGE = "WITH linked_roll AS (" + LINK_ASSESSMENTS + """),
+counts AS (
+    SELECT count(*) AS total_rows,
+           count(*) FILTER (WHERE assessment_owner_clean IS NOT NULL AND assessment_owner_clean <> '') AS rows_with_owner_data
+    FROM linked_roll
+)
+SELECT total_rows, rows_with_owner_data,
+       round_even(100.0 * rows_with_owner_data / total_rows * 10, 0) / 10 AS owner_data_available_pct
+FROM counts
+"""
+
 # Statements that need every view to expose ``file_row_number`` (row order no column carries).
-IN_FILE_ORDER = {"link_assessments": in_file_order(LINK_ASSESSMENTS)}
+IN_FILE_ORDER = {
+    "link_assessments": in_file_order(LINK_ASSESSMENTS),
+    "class_rates": in_file_order(CLASS_RATES),
+    "top_repeat_properties": in_file_order(TOP_REPEAT_PROPERTIES),
+    "repeat_owner_portfolios": in_file_order(REPEAT_OWNER_PORTFOLIOS),
+    "owner_coverage": in_file_order(OWNER_COVERAGE),
+}
 
