@@ -656,6 +656,51 @@ SELECT """ + _STD_ID.format(x="PID") + """ AS pid, """ + _STD_ID.format(x="GIS_I
 FROM a
 """
 
+# Pearson r over complete pairs; NULL with fewer than two pairs or a constant side.
+_PEARSON = """CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) >= 2
+          AND stddev_pop({x}) FILTER (WHERE {y} IS NOT NULL) > 0 AND stddev_pop({y}) FILTER (WHERE {x} IS NOT NULL) > 0
+     THEN covar_pop({x}, {y}) / (stddev_pop({x}) FILTER (WHERE {y} IS NOT NULL) * stddev_pop({y}) FILTER (WHERE {x} IS NOT NULL))
+     END"""
+
+# Over ZIPs with students: count, three correlations and the median per 1,000 students, 4 decimals half-even.
+STUDENT_CORRELATIONS = "WITH rates AS (" + STUDENT_ZIP_RATES + """),
+m AS (SELECT * FROM rates WHERE matched)
+SELECT count(*) AS zip_count,
+       round_even((""" + _PEARSON.format(x="student_metric", y="total_violations") + """) * 10000, 0) / 10000 AS r_students_total,
+       round_even((""" + _PEARSON.format(x="student_metric", y="violations_per_property") + """) * 10000, 0) / 10000 AS r_students_rate,
+       round_even((""" + _PEARSON.format(x="students_per_property", y="violations_per_property") + """) * 10000, 0) / 10000 AS r_x_y,
+       round_even(median(violations_per_1000_students) * 10000, 0) / 10000 AS median_per_1000
+FROM m
+"""
+
+# Least-squares line of violations per property on students per property over matched ZIPs.
+LINEAR_TREND_FIT = "WITH rates AS (" + STUDENT_ZIP_RATES + """),
+pairs AS (SELECT students_per_property AS x, violations_per_property AS y FROM rates
+          WHERE matched AND students_per_property IS NOT NULL AND violations_per_property IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(DISTINCT x) >= 2 THEN regr_intercept(y, x) END AS intercept
+FROM pairs
+"""
+
+# Six matched ZIPs furthest from the mean in both per-property rates (population deviations, 1 if zero).
+OUTLIER_SCORES = "WITH rates AS (" + STUDENT_ZIP_RATES + """),
+pairs AS (SELECT zip, students_per_property AS x, violations_per_property AS y FROM rates
+          WHERE matched AND students_per_property IS NOT NULL AND violations_per_property IS NOT NULL),
+stats AS (SELECT avg(x) AS mx, coalesce(nullif(stddev_pop(x), 0), 1) AS sx,
+                 avg(y) AS my, coalesce(nullif(stddev_pop(y), 0), 1) AS sy FROM pairs)
+SELECT zip, abs(x - mx) / sx + abs(y - my) / sy AS score
+FROM pairs, stats ORDER BY score DESC, zip ASC LIMIT 6
+"""
+
+# Fifteen ZIPs with most violations per property among ZIPs with students (all ZIPs if none has any).
+TOP_ZIP_INTENSITY = "WITH rates AS (" + STUDENT_ZIP_RATES + """),
+any_matched AS (SELECT bool_or(matched) AS a FROM rates)
+SELECT zip, violations_per_property, total_violations, student_metric
+FROM rates, any_matched WHERE matched OR NOT coalesce(a, false)
+ORDER BY violations_per_property DESC NULLS LAST, zip ASC LIMIT 15
+"""
+
 MISSINGNESS_COLUMNS = (
     "case_no", "status", "status_dttm", "code", "description", "violation_stno", "violation_street",
     "violation_suffix", "violation_city", "violation_zip", "violator_name", "violdttm", "ward", "district",
@@ -693,6 +738,10 @@ BY_JOB: dict[str, str] = {
     "permit_issue_dates": PERMIT_ISSUE_DATES,
     "resolve_event_time": RESOLVE_EVENT_TIME,
     "supplement_violations": SUPPLEMENT_VIOLATIONS,
+    "student_correlations": STUDENT_CORRELATIONS,
+    "linear_trend_fit": LINEAR_TREND_FIT,
+    "outlier_scores": OUTLIER_SCORES,
+    "top_zip_intensity": TOP_ZIP_INTENSITY,
     "service_request_rollup": SERVICE_REQUEST_ROLLUP,
     "status_distribution": STATUS_DISTRIBUTION,
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,
