@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import table
+from riskframe.functions import standardize as S
 from riskframe.operators import features as FE
 from riskframe.operators import linkage as L
 from riskframe.operators import model as M
+from riskframe.plans import context as X
 
 
 def _props(spark, rows):
@@ -139,3 +141,19 @@ def test_model_metrics_from_confusion(spark):
     m = M.model_metrics(spark, df, frame_rows=10176, frame_positives=37).first()
     assert (m["accuracy"], m["balanced_accuracy"], m["precision"], m["recall"], m["f1"], m["majority_accuracy"]) == (
         0.8198, 0.7737, 0.0144, 0.7273, 0.0283, 0.9964)
+
+
+def test_approximate_distinct_properties_stay_within_error_bounds(spark, sf01):
+    from riskframe.plans import jobs
+
+    approx = {r["zip"]: r["approx_properties"] for r in jobs.approx_distinct_properties_by_zip(spark, sf01).collect()}
+    keyed = X.keyed_violations(spark, sf01)
+    exact = {
+        r["zip"]: r["n"]
+        for r in keyed.groupBy(S.std_zip(F.col("violation_zip")).alias("zip"))
+        .agg(F.count_distinct("property_key").alias("n")).collect()
+    }
+    assert set(approx) == set(exact)
+    errors = [abs(approx[z] - exact[z]) / exact[z] for z in exact]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
