@@ -701,6 +701,59 @@ FROM rates, any_matched WHERE matched OR NOT coalesce(a, false)
 ORDER BY violations_per_property DESC NULLS LAST, zip ASC LIMIT 15
 """
 
+# Properties found in the rental registry by address-ZIP key, and with a complaint indicator.
+RENTAL_COVERAGE = "WITH roll AS (" + RENTAL_HISTORY_ROLLUP + "), feats AS (" + PROPERTY_FEATURES + """),
+props AS (
+    SELECT property_key, CASE WHEN property_key_source = 'address_zip' THEN property_key END AS address_zip_key FROM feats
+),
+joined AS (
+    SELECT p.property_key, r.rentsmart_record_count, r.rentsmart_complaint_indicator
+    FROM props p LEFT JOIN roll r ON r.address_zip_key = p.address_zip_key
+),
+counts AS (
+    SELECT count(*) FILTER (WHERE rentsmart_record_count IS NOT NULL) AS matched, count(*) AS total,
+           count(*) FILTER (WHERE rentsmart_complaint_indicator = 1) AS complaints
+    FROM joined
+)
+SELECT matched AS matched_properties, total AS total_properties,
+       round_even(100.0 * matched / total * 10, 0) / 10 AS match_pct,
+       round_even(100.0 * complaints / total * 10, 0) / 10 AS complaint_pct
+FROM counts WHERE matched > 0
+"""
+
+# Outer rings of each polygon (holes dropped), numbered per row, labelled at the first ring's box centre.
+BOUNDARY_RINGS = """
+WITH shapes AS (
+    SELECT ZIP5, geometry_type,
+        CASE WHEN geometry_type = 'Polygon' THEN [CAST(coordinates AS DOUBLE[][][])[1]]
+             WHEN geometry_type = 'MultiPolygon' THEN list_transform(CAST(coordinates AS DOUBLE[][][][]), lambda p: p[1])
+             END AS rings
+    FROM zip_boundaries WHERE geometry_type IN ('Polygon', 'MultiPolygon')
+),
+labelled AS (
+    SELECT *,
+        (list_min(list_transform(rings[1], lambda q: q[1])) + list_max(list_transform(rings[1], lambda q: q[1]))) / 2 AS label_x,
+        (list_min(list_transform(rings[1], lambda q: q[2])) + list_max(list_transform(rings[1], lambda q: q[2]))) / 2 AS label_y
+    FROM shapes
+)
+SELECT nullif(""" + _STD_ZIP.format(x="ZIP5") + """, '') AS zip, CAST(generate_subscripts(rings, 1) - 1 AS INTEGER) AS ring_index,
+       unnest(rings) AS ring, label_x, label_y
+FROM labelled
+"""
+
+# Violations per ZIP on each boundary ring, min-max scaled over matched rings (range 1 when flat).
+ZIP_MAP_VALUES = "WITH rings AS (" + BOUNDARY_RINGS + "), feats AS (" + PROPERTY_FEATURES + """),
+per_zip AS (
+    SELECT violation_zip AS zip, sum(total_violations) AS value FROM feats
+    WHERE violation_zip IS NOT NULL AND violation_zip <> '' GROUP BY violation_zip
+),
+joined AS (SELECT r.zip, r.ring_index, z.value FROM rings r LEFT JOIN per_zip z ON z.zip = r.zip),
+bounds AS (SELECT min(value) AS lo, max(value) AS hi FROM joined)
+SELECT zip, ring_index, value,
+       CASE WHEN value IS NOT NULL THEN (value - lo) / CASE WHEN hi = lo THEN 1 ELSE hi - lo END END AS scaled
+FROM joined, bounds
+"""
+
 MISSINGNESS_COLUMNS = (
     "case_no", "status", "status_dttm", "code", "description", "violation_stno", "violation_street",
     "violation_suffix", "violation_city", "violation_zip", "violator_name", "violdttm", "ward", "district",
@@ -742,6 +795,9 @@ BY_JOB: dict[str, str] = {
     "linear_trend_fit": LINEAR_TREND_FIT,
     "outlier_scores": OUTLIER_SCORES,
     "top_zip_intensity": TOP_ZIP_INTENSITY,
+    "rental_coverage": RENTAL_COVERAGE,
+    "boundary_rings": BOUNDARY_RINGS,
+    "zip_map_values": ZIP_MAP_VALUES,
     "service_request_rollup": SERVICE_REQUEST_ROLLUP,
     "status_distribution": STATUS_DISTRIBUTION,
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,
