@@ -1,4 +1,7 @@
-"""Table cleaners and de-duplication on small hand-made tables, odd rows included."""
+"""Table cleaners and de-duplication on small hand-made tables, odd rows included.
+
+Every row here (addresses, owners, requests, permits) is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Cascade lookups, rollups, property features and the training frame."""
+"""Cascade lookups, rollups, property features and the training frame.
+
+The small tables built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

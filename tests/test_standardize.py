@@ -1,4 +1,7 @@
-"""Column standardisers: text, addresses, ZIPs, ids, owners, dates, severity."""
+"""Column standardisers: text, addresses, ZIPs, ids, owners, dates, severity.
+
+The sample values are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming case state across restarts, source readers, and plan shape checks."""
+"""Streaming case state across restarts, source readers, and plan shape checks.
+
+The landed rows and files built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
