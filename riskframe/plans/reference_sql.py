@@ -754,6 +754,27 @@ SELECT zip, ring_index, value,
 FROM joined, bounds
 """
 
+# Request rollups matched by address-ZIP key, measured at the latest violation date.
+LINK_SERVICE_REQUESTS = "WITH " + _CLEAN_REQUESTS + ", feats AS (" + PROPERTY_FEATURES + """),
+latest AS (SELECT max(reference_date) AS as_of FROM feats),
+keyed AS (SELECT * FROM clean_requests WHERE address_zip_key IS NOT NULL AND address_zip_key <> ''),
+roll AS (
+    SELECT address_zip_key,
+           count(*) AS service_request_count,
+           CAST(sum(housing_related_request_flag) AS BIGINT) AS housing_related_service_request_count,
+           count(*) FILTER (WHERE service_request_open_date >= as_of - INTERVAL 365 DAY) AS service_requests_365d,
+           max(service_request_open_date) AS last_service_request_date,
+           min(CASE WHEN service_request_open_date <= as_of
+                    THEN CAST(floor((epoch_us(as_of) - epoch_us(service_request_open_date)) / 86400000000.0) AS BIGINT) END)
+               AS min_days_since_service_request
+    FROM keyed, latest GROUP BY address_zip_key
+)
+SELECT f.property_key, r.service_request_count, r.housing_related_service_request_count, r.service_requests_365d,
+       r.last_service_request_date, r.min_days_since_service_request
+FROM feats f
+LEFT JOIN roll r ON r.address_zip_key = CASE WHEN f.property_key_source = 'address_zip' THEN f.property_key END
+"""
+
 MISSINGNESS_COLUMNS = (
     "case_no", "status", "status_dttm", "code", "description", "violation_stno", "violation_street",
     "violation_suffix", "violation_city", "violation_zip", "violator_name", "violdttm", "ward", "district",
@@ -798,6 +819,7 @@ BY_JOB: dict[str, str] = {
     "rental_coverage": RENTAL_COVERAGE,
     "boundary_rings": BOUNDARY_RINGS,
     "zip_map_values": ZIP_MAP_VALUES,
+    "link_service_requests": LINK_SERVICE_REQUESTS,
     "service_request_rollup": SERVICE_REQUEST_ROLLUP,
     "status_distribution": STATUS_DISTRIBUTION,
     "yearly_violation_counts": YEARLY_VIOLATION_COUNTS,
@@ -822,7 +844,7 @@ BY_JOB: dict[str, str] = {
 
 # Statements that state "first row per id" as distinct rows, which holds where repeated ids are
 # exact copies of one another, as in the landed request table.
-ASSUMES_EXACT_COPIES = frozenset({"clean_service_requests", "service_request_rollup"})
+ASSUMES_EXACT_COPIES = frozenset({"clean_service_requests", "service_request_rollup", "link_service_requests"})
 
 
 def in_file_order(sql: str) -> str:
