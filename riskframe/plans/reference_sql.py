@@ -956,6 +956,44 @@ SELECT total_rows, rows_with_owner_data,
 FROM counts
 """
 
+# Permit rollups through tax-roll parcel id, tax-roll id, address-master parcel id, then address-ZIP key.
+LINK_PERMITS = "WITH " + _CLEAN_PERMITS + ", linked_roll AS (" + LINK_ASSESSMENTS + "), linked_sam AS (" + LINK_ADDRESSES + """),
+feats_p AS (""" + PROPERTY_FEATURES + """),
+latest AS (SELECT max(reference_date) AS as_of FROM feats_p),
+keyed_permits AS (
+    SELECT 'parcel' AS src, """ + _ID_KEY.format(x="map_par_id") + """ AS jk, * FROM clean_permits
+    UNION ALL SELECT 'pid', """ + _ID_KEY.format(x="pid") + """, * FROM clean_permits
+    UNION ALL SELECT 'address', nullif(address_zip_key, ''), * FROM clean_permits
+),
+roll AS (
+    SELECT src, jk, count(*) AS permit_count, CAST(sum(major_permit_flag) AS BIGINT) AS major_permit_count,
+           CAST(sum(occupancy_related_permit_flag) AS BIGINT) AS occupancy_related_permit_count,
+           count(*) FILTER (WHERE permit_issue_date >= as_of - INTERVAL 730 DAY) AS permits_730d,
+           max(permit_issue_date) AS last_permit_date,
+           min(CASE WHEN permit_issue_date <= as_of
+                    THEN CAST(floor((epoch_us(as_of) - epoch_us(permit_issue_date)) / 86400000000.0) AS BIGINT) END)
+               AS min_days_since_permit
+    FROM keyed_permits, latest WHERE jk IS NOT NULL GROUP BY src, jk
+),
+props AS (
+    SELECT f.property_key, CASE WHEN f.property_key_source = 'address_zip' THEN f.property_key END AS address_zip_key,
+           r.assessment_map_par_id, r.assessment_pid, a.sam_map_par_id
+    FROM feats_p f JOIN linked_roll r USING (property_key) JOIN linked_sam a USING (property_key)
+)
+SELECT p.property_key,
+       coalesce(r1.permit_count, r2.permit_count, r3.permit_count, r4.permit_count) AS permit_count,
+       coalesce(r1.major_permit_count, r2.major_permit_count, r3.major_permit_count, r4.major_permit_count) AS major_permit_count,
+       coalesce(r1.occupancy_related_permit_count, r2.occupancy_related_permit_count, r3.occupancy_related_permit_count, r4.occupancy_related_permit_count) AS occupancy_related_permit_count,
+       coalesce(r1.permits_730d, r2.permits_730d, r3.permits_730d, r4.permits_730d) AS permits_730d,
+       coalesce(r1.last_permit_date, r2.last_permit_date, r3.last_permit_date, r4.last_permit_date) AS last_permit_date,
+       coalesce(r1.min_days_since_permit, r2.min_days_since_permit, r3.min_days_since_permit, r4.min_days_since_permit) AS min_days_since_permit
+FROM props p
+LEFT JOIN roll r1 ON r1.src = 'parcel' AND r1.jk = """ + _ID_KEY.format(x="p.assessment_map_par_id") + """
+LEFT JOIN roll r2 ON r2.src = 'pid' AND r2.jk = """ + _ID_KEY.format(x="p.assessment_pid") + """
+LEFT JOIN roll r3 ON r3.src = 'parcel' AND r3.jk = """ + _ID_KEY.format(x="p.sam_map_par_id") + """
+LEFT JOIN roll r4 ON r4.src = 'address' AND r4.jk = p.address_zip_key
+"""
+
 # Statements that need every view to expose ``file_row_number`` (row order no column carries).
 IN_FILE_ORDER = {
     "link_assessments": in_file_order(LINK_ASSESSMENTS),
@@ -963,5 +1001,6 @@ IN_FILE_ORDER = {
     "top_repeat_properties": in_file_order(TOP_REPEAT_PROPERTIES),
     "repeat_owner_portfolios": in_file_order(REPEAT_OWNER_PORTFOLIOS),
     "owner_coverage": in_file_order(OWNER_COVERAGE),
+    "link_permits": in_file_order(LINK_PERMITS),
 }
 
