@@ -43,6 +43,7 @@ class Encoder:
         self.edges: dict[bytes, tuple[list[bytes], list[bytes]]] = {}
         self.fits: dict[tuple[bytes, bytes], bool] = {}
         self.last: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.words: dict[bytes, bytes] = {}
         self.spaced: dict[str, bytes] = {}
         by_id = sorted(ranks, key=ranks.get)
@@ -52,7 +53,7 @@ class Encoder:
         self.longest = max(map(len, ranks), default=0)
         self.reach: dict[bytes, int] = {}
         for token in ranks:
-            self.reach[token[-2:]] = max(len(token), self.reach.get(token[-2:], 1))
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
         self.bytes = np.frombuffer(b"".join(by_id), np.uint8)
 
     def __reduce__(self):
@@ -97,37 +98,49 @@ class Encoder:
         return known
 
     def last_token(self, data: bytes) -> bytes:
-        """The token that ends the encoding of ``data``, remembered for every prefix looked at."""
+        """The token that ends the encoding of ``data``; those of shorter prefixes are remembered."""
         size, ranks, last, fits = len(data), self.ranks, self.last, self.fits
-        for start in range(max(0, size - self.reach.get(data[-2:], 1)), size):
+        for start in range(max(0, size - self.reach.get(data[-3:], 2)), size):
             token = data[start:]
             if token in ranks:
                 if not start:
                     break
-                before = data[:start]
-                before = last.get(before) or self.last_token(before)
+                prefix = data[:start]
+                before = last.get(prefix)
+                if before is None:
+                    before = last[prefix] = self.last_token(prefix)
                 fit = fits.get((before, token))
                 if fit or fit is None and self.follows(before, token):
                     break
-        last[data] = token
         return token
 
-    def encode_word(self, word: bytes) -> bytes:
-        """Ids of one word, as packed 32-bit integers."""
-        out = []
+    def encode_piece(self, data: bytes) -> bytes:
+        """Ids of a string that merges may cross throughout, as packed 32-bit integers."""
         packed, last = self.packed, self.last
-        for piece in reversed(self.pieces.findall(word.decode())):
-            data = piece.encode()
-            if data in packed:
-                out.append(packed[data])
-            elif len(data) > SHORT:
-                out += [packed[t] for t in reversed(Prefixes(self, data).tokens())]
-            else:
-                while data:
-                    token = last.get(data) or self.last_token(data)
-                    out.append(packed[token])
-                    data = data[: -len(token)]
-        return b"".join(reversed(out))
+        ids = packed.get(data) or self.known.get(data)
+        if ids is None:
+            if len(data) > SHORT:
+                return b"".join([packed[t] for t in Prefixes(self, data).tokens()])
+            token, rest, out = self.last_token(data), data, []
+            while True:
+                out.append(packed[token])
+                rest = rest[: -len(token)]
+                if not rest:
+                    break
+                token = last.get(rest) or self.last_token(rest)
+            out.reverse()
+            ids = self.known[data] = b"".join(out)
+        return ids
+
+    def encode_word(self, word: bytes) -> bytes:
+        """Ids of one word with the space before it."""
+        text = word.decode()
+        letters = text[1:] if text[0] == " " else text
+        if letters.isalpha():
+            return self.encode_piece(word)
+        if letters[:-1].isalpha() and letters[-1] in ".,":
+            return self.encode_piece(word[:-1]) + self.packed[word[-1:]]
+        return b"".join([self.encode_piece(p.encode()) for p in self.pieces.findall(text)])
 
     def encode(self, text: bytes) -> np.ndarray:
         """Ids of a whole text: each piece of the split pattern is encoded by itself.
@@ -137,7 +150,7 @@ class Encoder:
         """
         if not text:
             return np.empty(0, np.int32)
-        for known in (self.words, self.spaced, self.fits, self.last):
+        for known in (self.words, self.spaced, self.known, self.fits, self.last):
             if len(known) > REMEMBERED:
                 known.clear()
         words, out = self.words, []
@@ -207,7 +220,7 @@ class Prefixes:
         return len(self.data) - start
 
     def _token_at(self, end: int) -> bytes:
-        reach = self.encoder.reach.get(self.data[max(0, end - 2) : end], 1)
+        reach = self.encoder.reach.get(self.data[max(0, end - 3) : end], 2)
         for start in range(max(0, end - reach), end):
             token = self.data[start:end]
             if token in self.encoder.ranks and (not start or self._follows(self.last[start], token)):
