@@ -292,7 +292,8 @@ def fit_logistic(
     (d+1) x (d+1) Hessian, Spark sums them, and only that small matrix
     reaches the driver, where the step is solved. The objective is strictly
     convex, so a step that does not lower the loss is halved. Iteration
-    stops when no coefficient moves by ``tol``.
+    stops when no coefficient moves by ``tol``; a fit that does not get there
+    in ``max_iter`` steps raises.
     """
     import numpy as np
 
@@ -329,12 +330,16 @@ def fit_logistic(
             while True:
                 cand = beta - scale * step
                 c_loss, c_grad, c_hess = stats(cand)
-                if c_loss <= loss + 1e-12 * abs(loss) or scale < 1e-6:
+                if c_loss <= loss + 1e-10 * abs(loss):
                     break
+                if scale < 1e-6:
+                    raise RuntimeError("logistic fit failed: no step lowers the loss")
                 scale /= 2.0
             beta, loss, grad, hess = cand, c_loss, c_grad, c_hess
             if float(np.max(np.abs(scale * step))) < tol:
                 break
+        else:
+            raise RuntimeError(f"logistic fit has not converged after {max_iter} steps")
         return LogisticFit(tuple(feats), float(beta[0]), tuple(float(b) for b in beta[1:]), it)
     finally:
         rows.unpersist()

@@ -90,15 +90,15 @@ def read_feature_pages(spark: SparkSession, path: str, *, multi_line: bool = Fal
 def read_header_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Census-style responses: per file, an array of arrays whose first array is the header.
 
-    Every value stays text. Column names come from the first file's header
-    (a one-row probe); files with other headers map by name.
+    Every value stays text. Columns are those of all headers together, in
+    header order; a file without some column has NULL there.
     """
     files = spark.read.option("wholetext", True).text(path)
     arr = files.select(F.from_json("value", "array<array<string>>").alias("a"))
-    header_row = arr.select(F.col("a")[0].alias("h")).first()
-    if header_row is None or header_row["h"] is None:
+    headers = arr.select(F.posexplode(F.col("a")[0]).alias("at", "name")).groupBy("name").agg(F.min("at").alias("at"))
+    names = [r["name"] for r in headers.orderBy("at", "name").collect()]
+    if not names:
         return spark.createDataFrame([], T.StructType([]))
-    names = list(header_row["h"])
     rows = arr.select(
         F.col("a")[0].alias("h"), F.explode(F.slice("a", 2, F.size("a"))).alias("r")
     ).select(F.map_from_arrays("h", "r").alias("m"))

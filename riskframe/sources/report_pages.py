@@ -44,6 +44,8 @@ DATE_ONLY_FORMAT = "MM/dd/yyyy"
 _SPEC = "array<struct<N:string,T:int,DN:string>>"
 _SELECT = "array<struct<Value:string,Name:string,Format:string>>"
 
+#: Columns that one long of a page's repeat or null mask covers.
+MASK_BITS = 63
 
 def _pages(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     reader = spark.read.option("wholetext", True) if multi_line else spark.read
@@ -96,6 +98,8 @@ def read_report_pages(spark: SparkSession, path: str, *, multi_line: bool = Fals
     width = int(width_row["w"] or 0) if width_row else 0
     if not names or width <= 0:
         raise ValueError(f"no report pages with a column descriptor under {path}")
+    if width > 2 * MASK_BITS:
+        raise ValueError(f"report pages with more than {2 * MASK_BITS} columns are not supported: {width}")
 
     rows = pages.select(
         "page", "dicts",
@@ -105,9 +109,12 @@ def read_report_pages(spark: SparkSession, path: str, *, multi_line: bool = Fals
         "page", "pos", "dicts", "headers",
         F.call_function("try_variant_get", F.col("r"), F.lit("$.S"), F.lit(_SPEC)).alias("s"),
         F.call_function("try_variant_get", F.col("r"), F.lit("$.C"), F.lit("array<variant>")).alias("c"),
-        F.coalesce(F.call_function("try_variant_get", F.col("r"), F.lit("$.R"), F.lit("bigint")), F.lit(0)).alias("rep"),
-        F.coalesce(F.call_function("try_variant_get", F.col("r"), F.lit("$['Ø']"), F.lit("bigint")), F.lit(0)).alias("nul"),
-    )
+        F.coalesce(F.call_function("try_variant_get", F.col("r"), F.lit("$.R"), F.lit("decimal(38,0)")), F.lit(0)).alias("rep"),
+        F.coalesce(F.call_function("try_variant_get", F.col("r"), F.lit("$['Ø']"), F.lit("decimal(38,0)")), F.lit(0)).alias("nul"),
+    ).withColumns({
+        # A mask has a bit per column, so wide pages need two longs for it.
+        name: F.expr(f"array(cast({name} % {1 << MASK_BITS}BD as bigint), {name} div {1 << MASK_BITS}BD)") for name in ("rep", "nul")
+    })
     by_page = Window.partitionBy("page").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("specs", F.last("s", ignorenulls=True).over(by_page))
 
@@ -115,11 +122,16 @@ def read_report_pages(spark: SparkSession, path: str, *, multi_line: bool = Fals
         """Column ``i`` of a row: its own value (NULL when repeated) and its name."""
         spec = F.get(F.col("specs"), i)
         header = F.col("headers")[spec["N"]]
-        lower = F.call_function("shiftleft", F.lit(1).cast("bigint"), i) - 1
-        c_index = i - F.bit_count(F.col("rep").bitwiseOR(F.col("nul")).bitwiseAND(lower))
+        word, bit = F.floor(i / MASK_BITS).cast("int"), i % MASK_BITS
+        absent = [F.col("rep")[w].bitwiseOR(F.col("nul")[w]) for w in (0, 1)]
+        lower = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit) - 1
+        before = F.when(word == 0, F.bit_count(absent[0].bitwiseAND(lower))).otherwise(
+            F.bit_count(absent[0]) + F.bit_count(absent[1].bitwiseAND(lower))
+        )
+        c_index = i - before
         raw = F.get(F.col("c"), c_index)
-        repeated = F.call_function("shiftright", F.col("rep"), i).bitwiseAND(1) == 1
-        is_null = F.call_function("shiftright", F.col("nul"), i).bitwiseAND(1) == 1
+        repeated = F.call_function("shiftright", F.get(F.col("rep"), word), bit).bitwiseAND(1) == 1
+        is_null = F.call_function("shiftright", F.get(F.col("nul"), word), bit).bitwiseAND(1) == 1
         value = F.when(is_null | raw.isNull(), F.lit(None).cast("string")).otherwise(
             _display(raw, spec, header, F.col("dicts"))
         )

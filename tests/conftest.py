@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -46,20 +45,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf01(data_root) -> str:
     return f"{data_root}/sf0.01"
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    return v
-
-
-def rows_of(df_or_rows, cols=None):
-    """Sorted list of tuples with floats rounded, for multiset comparison."""
-    rows = df_or_rows.collect() if hasattr(df_or_rows, "collect") else df_or_rows
-    out = []
-    for r in rows:
-        d = r.asDict() if hasattr(r, "asDict") else dict(r)
-        keys = cols or list(d)
-        out.append(tuple(_norm(d[k]) for k in keys))
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))

@@ -39,9 +39,9 @@ def test_conform_rejects_colliding_headers(spark):
 
 def test_clean_addresses_keys_ids_and_dedupe(spark):
     raw = table(spark, [
-        {"SAM_ADDRESS_ID": 1, "FULL_ADDRESS": "12 Main Street", "ZIP_CODE": "2118", "PARCEL": "0001", "LOC_ID": "L1",
-         "MAILING_NEIGHBORHOOD": "South End"},
-        {"SAM_ADDRESS_ID": 2, "FULL_ADDRESS": "12 MAIN ST", "ZIP_CODE": "02118", "PARCEL": "0002", "LOC_ID": "L2",
+        {"SAM_ADDRESS_ID": 1, "FULL_ADDRESS": "27 Orchard Street", "ZIP_CODE": "2136", "PARCEL": "0815", "LOC_ID": "Q7",
+         "MAILING_NEIGHBORHOOD": "Mill Hill"},
+        {"SAM_ADDRESS_ID": 2, "FULL_ADDRESS": "27 ORCHARD ST", "ZIP_CODE": "02136", "PARCEL": "0002", "LOC_ID": "L2",
          "MAILING_NEIGHBORHOOD": "Other"},
         {"SAM_ADDRESS_ID": 3, "FULL_ADDRESS": None, "STREET_NUMBER": "4", "STREET_BODY": "Elm", "STREET_FULL_SUFFIX": "Road",
          "ZIP_CODE": "2119", "PARCEL": None, "LOC_ID": "L3", "MAILING_NEIGHBORHOOD": None},
@@ -49,21 +49,21 @@ def test_clean_addresses_keys_ids_and_dedupe(spark):
     ], "SAM_ADDRESS_ID long, FULL_ADDRESS string, STREET_NUMBER string, STREET_BODY string, STREET_FULL_SUFFIX string, "
        "ZIP_CODE string, PARCEL string, LOC_ID string, MAILING_NEIGHBORHOOD string")
     out = {r["sam_address_zip_key"]: r for r in C.clean_addresses(raw).collect()}
-    assert set(out) == {"12 main st|02118", "4 elm rd|02119"}
-    first = out["12 main st|02118"]
-    assert (first["sam_address_id"], first["map_par_id"], first["loc_id"], first["neighborhood"]) == (1, "0001", "l1", "south end")
+    assert set(out) == {"27 orchard st|02136", "4 elm rd|02119"}
+    first = out["27 orchard st|02136"]
+    assert (first["sam_address_id"], first["map_par_id"], first["loc_id"], first["neighborhood"]) == (1, "0815", "q7", "mill hill")
     assert out["4 elm rd|02119"]["sam_address"] == "4 Elm Road"
 
 
 def test_clean_assessments_owner_and_keys(spark):
     raw = table(spark, [
-        {"PID": "1", "MAP_PAR_ID": "0001", "ST_NUM": "195.0", "ST_NAME": "Lexington ST", "ZIP_CODE": 2128.0, "OWNER": "ACME LLC"},
+        {"PID": "1", "MAP_PAR_ID": "0001", "ST_NUM": "48.0", "ST_NAME": "Quarry LN", "ZIP_CODE": 2131.0, "OWNER": "Birch Homes LLC"},
         {"PID": "2", "MAP_PAR_ID": None, "ST_NUM": None, "ST_NAME": "Main St", "ZIP_CODE": None, "OWNER": None},
     ], "PID string, MAP_PAR_ID string, ST_NUM string, ST_NAME string, ZIP_CODE double, OWNER string")
     out = {r["pid"]: r for r in C.clean_assessments(raw).collect()}
-    assert out["1"]["property_address"] == "195 Lexington ST"
-    assert out["1"]["address_zip_key"] == "195 lexington st|02128"
-    assert (out["1"]["owner_clean"], out["1"]["owner_available_flag"]) == ("acme", 1)
+    assert out["1"]["property_address"] == "48 Quarry LN"
+    assert out["1"]["address_zip_key"] == "48 quarry ln|02131"
+    assert (out["1"]["owner_clean"], out["1"]["owner_available_flag"]) == ("birch homes", 1)
     assert (out["2"]["owner_clean"], out["2"]["owner_available_flag"]) == ("", 0)
     assert out["2"]["address_zip_key"] == "main st" and out["2"]["map_par_id"] == ""
 
@@ -74,8 +74,8 @@ def test_clean_service_requests_unifies_both_schemas(spark):
         {"case_enquiry_id": 1, "open_dt": "2024-02-01 10:00:00", "reason": "Housing Complaint",
          "location_street_name": "12 Main St", "location_zipcode": "2118"},
         {"case_enquiry_id": 1, "open_dt": "2024-02-03 10:00:00", "reason": "Parking"},
-        {"case_id": "SR-1", "open_date": "2026-02-22 10:34:58.338+00", "service_name": "Trash pickup",
-         "full_address": "30 B St, Boston, MA, 02127", "zip_code": "02127"},
+        {"case_id": "SR-1", "open_date": "2025-11-05 09:12:44.120+00", "service_name": "Trash pickup",
+         "full_address": "7 Juniper St, Boston, MA, 02134", "zip_code": "02134"},
         {"case_id": None, "open_date": None, "service_name": "Parking"},
         {"case_id": None, "open_date": None, "service_name": "Parking"},
     ], "case_enquiry_id long, case_id string, open_dt string, open_date string, reason string, service_name string, "
@@ -86,21 +86,21 @@ def test_clean_service_requests_unifies_both_schemas(spark):
     assert legacy["address_zip_key"] == "12 main st|02118" and legacy["housing_related_request_flag"] == 1
     assert str(legacy["service_request_open_date"]) == "2024-02-01 10:00:00"
     new = next(r for r in rows if r["case_id"] == "SR-1")
-    assert new["address_zip_key"] == "30 b st|02127" and new["service_request_open_date"].year == 2026
+    assert new["address_zip_key"] == "7 juniper st|02134" and new["service_request_open_date"].year == 2025
     assert new["housing_related_request_flag"] == 1
     assert sum(1 for r in rows if r["case_id"] is None and r["case_enquiry_id"] is None) == 2
 
 
 def test_clean_permits_epoch_and_ids(spark):
     raw = table(spark, [
-        {"objectid": 1, "address": "1 Main St", "zip": 2118.0, "issued_date": "1611851366000", "parcel_id": 303807000.0,
+        {"objectid": 1, "address": "1 Main St", "zip": 2118.0, "issued_date": "1651363200000", "parcel_id": 412093000.0,
          "worktype": "Structural Renovation"},
         {"objectid": 2, "address": "", "zip": None, "issued_date": "2021-01-10 00:00:00", "parcel_id": None,
          "worktype": "Minor Repair", "comments": "Certificate of occupancy"},
     ], "objectid long, address string, zip double, issued_date string, parcel_id double, worktype string, comments string")
     out = {r["objectid"]: r for r in C.clean_permits(raw).collect()}
-    assert out[1]["permit_zip"] == "02118" and out[1]["map_par_id"] == "303807000"
-    assert str(out[1]["permit_issue_date"]).startswith("2021-01-28")
+    assert out[1]["permit_zip"] == "02118" and out[1]["map_par_id"] == "412093000"
+    assert str(out[1]["permit_issue_date"]).startswith("2022-05-01")
     assert (out[1]["major_permit_flag"], out[1]["occupancy_related_permit_flag"]) == (1, 0)
     assert out[2]["address_zip_key"] is None and out[2]["occupancy_related_permit_flag"] == 1
 

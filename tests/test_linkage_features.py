@@ -55,35 +55,35 @@ def test_cascade_preserves_rows_under_skew(spark):
 
 
 def test_rollup_recency_bounds(spark):
-    asof = dt.datetime(2024, 3, 1)
+    asof = dt.datetime(2022, 10, 15)
     df = spark.createDataFrame([
-        ("k", dt.datetime(2024, 2, 1), 1), ("k", dt.datetime(2023, 1, 1), 0), ("late", dt.datetime(2024, 3, 1, 2), 0),
-        (None, dt.datetime(2024, 1, 1), 1),
+        ("k", dt.datetime(2022, 10, 3), 1), ("k", dt.datetime(2020, 5, 6), 0), ("late", dt.datetime(2022, 10, 15, 2), 0),
+        (None, dt.datetime(2022, 9, 1), 1),
     ], "address_zip_key string, service_request_open_date timestamp_ntz, housing_related_request_flag int")
     out = {r["address_zip_key"]: r for r in FE.service_request_rollup(df, as_of=asof).collect()}
     assert set(out) == {"k", "late"}
     k = out["k"]
     assert (k["service_request_count"], k["housing_related_service_request_count"], k["service_requests_365d"]) == (2, 1, 1)
-    assert k["min_days_since_service_request"] == 29
+    assert k["min_days_since_service_request"] == 12
     # A request after the as-of time is recent but has no days-since value.
     assert (out["late"]["service_requests_365d"], out["late"]["min_days_since_service_request"]) == (1, None)
 
 
 def test_property_features_fixture(spark):
     events = spark.createDataFrame([
-        ("12 main st|02118", "address_zip", "open", dt.datetime(2024, 1, 1), "Trash", "12 main st", "02118"),
-        ("12 main st|02118", "address_zip", "closed", dt.datetime(2024, 6, 1), "Heat", "12 main st", "02118"),
-        ("12 main st|02118", "address_zip", "open", dt.datetime(2024, 12, 31), "Heat", "12 main st", "02118"),
+        ("40 canal rd|02129", "address_zip", "open", dt.datetime(2022, 3, 5), "Noise", "40 canal rd", "02129"),
+        ("40 canal rd|02129", "address_zip", "closed", dt.datetime(2022, 8, 20), "Leak", "40 canal rd", "02129"),
+        ("40 canal rd|02129", "address_zip", "open", dt.datetime(2023, 2, 18), "Leak", "40 canal rd", "02129"),
         ("c", "case_no", "unknown", None, None, None, None),
-        ("two", "address_only", "open", dt.datetime(2024, 1, 1), "", "two", None),
-        ("two", "address_only", "open", dt.datetime(2024, 1, 5), "", "two", None),
+        ("two", "address_only", "open", dt.datetime(2022, 3, 5), "", "two", None),
+        ("two", "address_only", "open", dt.datetime(2022, 3, 9), "", "two", None),
     ], "property_key string, property_key_source string, status string, violdttm timestamp_ntz, description string, "
        "violation_st string, violation_zip string")
     out = {r["property_key"]: r for r in FE.property_features(events).collect()}
-    a = out["12 main st|02118"]
+    a = out["40 canal rd|02129"]
     assert (a["total_violations"], a["open_violations"], a["closed_violations"]) == (3, 2, 1)
-    assert (a["active_span_days"], a["recent_violation_count_365d"], a["distinct_violation_types"]) == (365, 3, 2)
-    assert a["primary_violation_type"] == "Heat" and a["days_since_last_violation"] == 0
+    assert (a["active_span_days"], a["recent_violation_count_365d"], a["distinct_violation_types"]) == (350, 3, 2)
+    assert a["primary_violation_type"] == "Leak" and a["days_since_last_violation"] == 0
     c = out["c"]
     assert (c["active_span_days"], c["days_since_last_violation"], c["violations_per_year"]) == (0, 0, 365.25)
     # Two violations four days apart: 182.625 a year, rounded half to even.
@@ -100,8 +100,8 @@ def _model_events(spark):
     rows = []
     for i in range(10):
         key = f"p{i}"
-        rows.append((key, "open", dt.datetime(2024, 1, 10), "Maintenance issue"))
-        rows.append((key, "closed", dt.datetime(2025, 2, 10), "Unsafe and Dangerous" if i < 4 else "Permit missing"))
+        rows.append((key, "open", dt.datetime(2024, 1, 10), "Rodent droppings in hall"))
+        rows.append((key, "closed", dt.datetime(2025, 2, 10), "Hazard beside the stairwell" if i < 4 else "No permit on display"))
     rows.append(("future-only", "open", dt.datetime(2025, 2, 11), "Unsafe"))
     df = spark.createDataFrame(rows, "property_key string, status string, violdttm timestamp_ntz, description string")
     return FE.with_severity(df)
@@ -139,11 +139,11 @@ def test_exact_auc_with_ties(spark):
 
 
 def test_model_metrics_from_confusion(spark):
-    rows = [(1, 1, 0.9)] * 8 + [(1, 0, 0.1)] * 3 + [(0, 1, 0.8)] * 547 + [(0, 0, 0.2)] * 2495
+    rows = [(1, 1, 0.9)] * 6 + [(1, 0, 0.1)] * 2 + [(0, 1, 0.8)] * 30 + [(0, 0, 0.2)] * 162
     df = spark.createDataFrame(rows, "label int, predicted_class int, score double")
-    m = M.model_metrics(spark, df, frame_rows=10176, frame_positives=37).first()
+    m = M.model_metrics(spark, df, frame_rows=500, frame_positives=20).first()
     assert (m["accuracy"], m["balanced_accuracy"], m["precision"], m["recall"], m["f1"], m["majority_accuracy"]) == (
-        0.8198, 0.7737, 0.0144, 0.7273, 0.0283, 0.9964)
+        0.84, 0.7969, 0.1667, 0.75, 0.2727, 0.96)
 
 
 def test_approximate_distinct_properties_stay_within_error_bounds(spark, sf01):

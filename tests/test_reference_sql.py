@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import rows_of
+from helpers import rows_of
 from riskframe.plans import jobs, reference_sql
 
 TABLES = (

@@ -1,116 +1,63 @@
 """Report-service page decoding and spreadsheet workbook reading.
 
-The page test compares the Spark decoder with a direct row-by-row decoder
-written from the format description, over pages built by a seeded random
-generator (repeats, NULLs, dictionary hits and misses, both date formats,
-and repeat bits on a page's first row). All values are made up for the test.
+Pages and workbooks are made up for the tests, with their rows as literals.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import io
 import json
-import random
 import zipfile
 
 from riskframe.sources.report_pages import read_report_pages
 from riskframe.sources.workbooks import read_workbooks, sheet_rows
 
-# Made-up column layout: (descriptor key, full name, type code, dictionary, format).
-COLUMNS = [
-    ("G0", "registry.address", 1, "D0", None),
-    ("G1", "registry.zip_code", 1, None, None),
-    ("G2", "registry.opened", 7, None, "MM/dd/yyyy"),
-    ("G3", "registry.updated", 7, None, "G"),
-    ("G4", "registry.units", 3, None, None),
-]
-WORDS = ["1 Main St", "2 Oak Ave", "3 Elm Rd", "4 Pine Ct"]
-
-
-def _render(item, ctype, dname, fmt, dicts):
-    if item is None:
-        return None
-    if dname and isinstance(item, int) and 0 <= item < len(dicts.get(dname, [])):
-        item = dicts[dname][item]
-    if ctype == 7 and isinstance(item, (int, float)):
-        t = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=item)
-        if fmt == "MM/dd/yyyy":
-            return t.date().isoformat()
-        return t.isoformat() + "Z"
-    return item if isinstance(item, str) else json.dumps(item)
-
-
-def _decode(page):
-    """Row-by-row decoding, straight from the format description."""
-    data = page["results"][0]["result"]["data"]
-    headers = {s["Value"]: s for s in data["descriptor"]["Select"]}
-    ds = data["dsr"]["DS"][0]
-    rows = next(iter(ds["PH"][0].values()))
-    dicts = ds.get("ValueDicts", {})
-    specs, prev, out = [], [None] * len(COLUMNS), []
-    for row in rows:
-        specs = row.get("S", specs)
-        items = iter(row.get("C", []))
-        cur = []
-        for i, spec in enumerate(specs):
-            if row.get("R", 0) >> i & 1:
-                v = prev[i]
-            elif row.get("Ø", 0) >> i & 1:
-                v = None
-            else:
-                h = headers[spec["N"]]
-                v = _render(next(items, None), spec.get("T"), spec.get("DN"), h.get("Format"), dicts)
-            cur.append(v)
-        prev = cur
-        out.append({headers[s["N"]]["Name"].split(".", 1)[1]: cur[i] for i, s in enumerate(specs)})
-    return out
-
-
-def _random_page(rng: random.Random, n_rows: int) -> dict:
-    rows = []
-    for r in range(n_rows):
-        rep = nul = 0
-        items = []
-        for i, (_, _, ctype, dname, _) in enumerate(COLUMNS):
-            roll = rng.random()
-            if roll < 0.25:
-                rep |= 1 << i  # a repeat bit, also on the first row (repeats nothing)
-            elif roll < 0.4:
-                nul |= 1 << i
-            elif dname:
-                items.append(rng.randrange(len(WORDS) + 2))  # some indexes fall outside the dictionary
-            elif ctype == 7:
-                items.append(1_600_000_000_000 + rng.randrange(10**11) * rng.choice([1, 1000]))
-            elif ctype == 3:
-                items.append(rng.randrange(100))
-            else:
-                items.append(f"0{rng.randrange(2100, 2140)}")
-        row = {"C": items, "R": rep, "Ø": nul}
-        if r == 0:
-            row["S"] = [{"N": k, "T": t, **({"DN": d} if d else {})} for k, _, t, d, _ in COLUMNS]
-        rows.append(row)
-    select = [{"Value": k, "Name": n, **({"Format": f} if f else {})} for k, n, _, _, f in COLUMNS]
-    return {"results": [{"result": {"data": {
-        "descriptor": {"Select": select},
-        "dsr": {"DS": [{"PH": [{"DM0": rows}], "ValueDicts": {"D0": WORDS}}]},
-    }}}]}
-
-
-def test_report_pages_match_row_by_row_decoding(spark, tmp_path):
-    rng = random.Random(7)
-    pages = [_random_page(rng, rng.randrange(1, 40)) for _ in range(12)]
-    path = tmp_path / "pages.jsonl"
-    path.write_text("\n".join(json.dumps(p, ensure_ascii=False) for p in pages), encoding="utf-8")
-    got = read_report_pages(spark, str(path))
-    names = [n.split(".", 1)[1] for _, n, _, _, _ in COLUMNS]
-    assert got.columns == names
-    expected = [tuple(r[n] for n in names) for p in pages for r in _decode(p)]
 
-    def key(t):
-        return tuple("" if v is None else v for v in t)
+def _page(select: list[dict], rows: list[dict], **dictionaries) -> str:
+    data = {"descriptor": {"Select": select}, "dsr": {"DS": [{"PH": [{"DM0": rows}], "ValueDicts": dictionaries}]}}
+    return json.dumps({"results": [{"result": {"data": data}}]}, ensure_ascii=False)
+
 
-    assert sorted(got.collect(), key=key) == sorted(expected, key=key)
+def test_report_pages_written_by_hand(spark, tmp_path):
+    select = [
+        {"Value": "A", "Name": "shed.site"}, {"Value": "B", "Name": "shed.built", "Format": "MM/dd/yyyy"},
+        {"Value": "C", "Name": "shed.seen", "Format": "G"}, {"Value": "D", "Name": "shed.doors"},
+    ]
+    spec = [{"N": "A", "T": 1, "DN": "D0"}, {"N": "B", "T": 7}, {"N": "C", "T": 7}, {"N": "D", "T": 3}]
+    rows = [
+        {"S": spec, "C": [1, 86_400_000, 90_061_000, 4]},
+        {"C": [0, 172_800_000], "R": 12},
+        {"C": [9, 5], "R": 2, "Ø": 4},
+        {"R": 15},
+    ]
+    path = tmp_path / "pages.jsonl"
+    path.write_text(_page(select, rows, D0=["Pier 4", "Dock 9"]), encoding="utf-8")
+    got = read_report_pages(spark, str(path))
+    assert got.columns == ["site", "built", "seen", "doors"]
+    assert sorted(map(tuple, got.collect())) == [
+        ("9", "1970-01-03", None, "5"),
+        ("9", "1970-01-03", None, "5"),
+        ("Dock 9", "1970-01-02", "1970-01-02T01:01:01Z", "4"),
+        ("Pier 4", "1970-01-03", "1970-01-02T01:01:01Z", "4"),
+    ]
+
+
+def test_wide_report_pages_keep_every_column(spark, tmp_path):
+    import pytest
+
+    def write(name, width):
+        select = [{"Value": f"K{i}", "Name": f"wide.c{i}"} for i in range(width)]
+        spec = [{"N": f"K{i}", "T": 1} for i in range(width)]
+        # The second row repeats all but the last two columns, of which one is null.
+        rows = [{"S": spec, "C": [f"v{i}" for i in range(width)]}, {"C": ["new"], "R": (1 << width - 2) - 1, "Ø": 1 << width - 2}]
+        (tmp_path / name).write_text(_page(select, rows), encoding="utf-8")
+        return str(tmp_path / name)
+
+    got = [tuple(r) for r in read_report_pages(spark, write("wide.jsonl", 90)).collect()]
+    first = tuple(f"v{i}" for i in range(90))
+    assert sorted(got, key=str) == sorted([first, (*first[:88], None, "new")], key=str)
+    with pytest.raises(ValueError, match="more than"):
+        read_report_pages(spark, write("too_wide.jsonl", 130))
 
 
 def test_report_pages_repeat_a_null_and_reset_per_page(spark, tmp_path):

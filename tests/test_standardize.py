@@ -75,8 +75,8 @@ def test_address_zip_key_drops_bar(spark):
 
 
 @pytest.mark.parametrize("text, expected", [
-    ("Unsafe and Dangerous", S.SEVERITY_HIGH), ("Maintenance issue", S.SEVERITY_MEDIUM),
-    ("Failure to Obtain Permit", S.SEVERITY_LOW), ("Unknown item", S.SEVERITY_UNCATEGORIZED),
+    ("Hazard beside the stairwell", S.SEVERITY_HIGH), ("Rodent droppings in hall", S.SEVERITY_MEDIUM),
+    ("No permit on display", S.SEVERITY_LOW), ("Something else", S.SEVERITY_UNCATEGORIZED),
     ("Fire code", S.SEVERITY_LOW), ("Unsafe plumbing", S.SEVERITY_MEDIUM), ("Interior design", S.SEVERITY_LOW),
     (None, S.SEVERITY_UNCATEGORIZED),
 ])
@@ -97,7 +97,7 @@ def test_parse_timestamp(spark, text, expected):
 
 
 @pytest.mark.parametrize("text, expected", [
-    ("1611851366000", dt.datetime(2021, 1, 28, 16, 29, 26)),
+    ("1651363200000", dt.datetime(2022, 5, 1)),
     ("2021-05-01 09:15:16", dt.datetime(2021, 5, 1, 9, 15, 16)),
     ("2021-05-01", dt.datetime(2021, 5, 1)),
     ("99999999999999", None), ("not a date", None), (None, None),

@@ -86,3 +86,10 @@ def test_feature_plan_prunes_columns_and_stays_native(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
     assert "violation_city" not in plan.split("ReadSchema")[-1]
+
+
+def test_header_arrays_keep_columns_that_only_some_files_have(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[["NAME","A"],["x","1"]]')
+    (tmp_path / "b.json").write_text('[["NAME","B"],["y","2"]]')
+    got = io.read_header_arrays(spark, str(tmp_path))
+    assert sorted(map(tuple, got.select("NAME", "A", "B").collect())) == [("x", "1", None), ("y", None, "2")]
