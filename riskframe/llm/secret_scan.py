@@ -38,7 +38,7 @@ FEATURES = [
 
 def candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``value`` and its neighbours ``earlier``, ``before`` and ``after``, for each candidate."""
-    long_run = F.col(text_col).rlike(r"[A-Za-z0-9+/_.~-]{16}")
+    long_run = F.col(text_col).rlike(r"(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{16}")
     words = docs.where(long_run).select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), BETWEEN).alias("words"))
     at = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.length(F.try_element_at("words", i)) >= 16)
     word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
@@ -82,16 +82,20 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     return found.withColumns(columns)
 
 
-def scan_secrets(
-    docs: DataFrame, findings: DataFrame, *, max_findings: int = 20_000, dictionary_size: int = 2_000, trees: int = 20,
-    id_col: str = "doc_id", text_col: str = "text",
+def scan_secrets(docs: DataFrame, findings: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
+    """Secrets in ``docs``: their candidates without false positives."""
+    found = stored(candidates(docs, id_col=id_col, text_col=text_col), "secret_candidates")
+    return remove_false_positives(found, findings, **limits)
+
+
+def remove_false_positives(
+    found: DataFrame, findings: DataFrame, *, max_findings: int = 20_000, dictionary_size: int = 2_000, trees: int = 20
 ) -> DataFrame:
     """``doc_id``, ``value``, ``before`` and ``probability`` of every candidate that the forest takes for a secret.
 
-    ``findings`` are labelled candidates: ``value``, ``earlier``, ``before``,
-    ``after`` and ``is_secret`` (0 or 1).
+    ``found`` are stored ``candidates``. ``findings`` are labelled ones:
+    ``value``, ``earlier``, ``before``, ``after`` and ``is_secret`` (0 or 1).
     """
-    found = stored(candidates(docs, id_col=id_col, text_col=text_col), "secret_candidates")
     dictionary = frequent_words(found, dictionary_size)
     kinds = {r["is_secret"]: r["count"] for r in findings.where("is_secret in (0, 1)").groupBy("is_secret").count().collect()}
     if len(kinds) < 2:
