@@ -216,7 +216,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
     text = {n: pa.string() for n in ("record_type", "record_id", "url", "refers_to")}
     schema = pa.schema(text | {"payload": pa.binary(), "payload_bytes": pa.int64(), "payload_digest": pa.string()})
     runs = packages.select("path").mapInArrow(ranges, "path string, start long, size long")
-    return runs.repartition("path", "start").mapInArrow(read, RECORD)
+    # A fixed number of tasks: the ranges are small rows, but what they stand for is not.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartition(tasks, "path", "start").mapInArrow(read, RECORD)
 
 
 def _page_id(urn: str):
