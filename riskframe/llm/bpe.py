@@ -27,7 +27,7 @@ from riskframe.llm.tables import text_values
 #: Pieces that merges never cross, as the public rank files expect them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 #: Bytes up to which a piece's prefixes are remembered across words.
 SHORT = 48
 
