@@ -27,7 +27,7 @@ from riskframe.llm.tables import text_values
 #: Pieces that merges never cross, as the public rank files expect them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 #: Bytes up to which a piece's prefixes are remembered across words.
 SHORT = 48
 
@@ -150,9 +150,11 @@ class Encoder:
         """
         if not text:
             return np.empty(0, np.int32)
-        for known in (self.words, self.spaced, self.known, self.fits, self.last):
+        for known in (self.words, self.spaced, self.known, self.last):
             if len(known) > REMEMBERED:
                 known.clear()
+        if len(self.fits) > 4 * REMEMBERED:
+            self.fits.clear()
         words, out = self.words, []
         parts = text.replace(b" ", b"\0 ").split(b"\0") if b"\0" not in text else [text]
         for part in parts if parts[0] else parts[1:]:

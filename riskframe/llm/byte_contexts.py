@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.tables import text_values
 
 #: Bytes of text that are looked at together; longer texts go alone.
-CHUNK = 1 << 22
+CHUNK = 1 << 19
 
 
 def grams(column: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
