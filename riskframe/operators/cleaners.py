@@ -34,6 +34,11 @@ def _first_nonblank(df: DataFrame, names: Sequence[str]) -> Column:
     return F.coalesce(*cols) if cols else F.lit(None).cast("string")
 
 
+def _is_clean(df: DataFrame, name: str, sources: Sequence[str]) -> bool:
+    """Whether ``df`` comes from a cleaner: it has ``name`` but nothing left to derive it from."""
+    return name in df.columns and not first_present(df, sources)
+
+
 def _keep(df: DataFrame, order_col: str) -> list[str]:
     return [order_col] if order_col in df.columns else []
 
@@ -90,9 +95,13 @@ def standardize_violation_addresses(
     is NULL when the standardised address is empty.
     """
     df = conform_columns(df)
-    parts = [_col_or_null(df, c) for c in ("violation_stno", "violation_street", "violation_suffix")]
-    raw = F.coalesce(S.assemble_address(parts, missing_tokens=missing_tokens), F.lit(""))
-    out = df.withColumns({"raw_address": raw, "zip_std": S.std_zip(_col_or_null(df, "violation_zip"))})
+    names = ("violation_stno", "violation_street", "violation_suffix")
+    if _is_clean(df, "raw_address", names):
+        raw = F.col("raw_address")
+    else:
+        raw = F.coalesce(S.assemble_address([_col_or_null(df, c) for c in names], missing_tokens=missing_tokens), F.lit(""))
+    zip_name = first_present(df, ("violation_zip", "zip_std"))
+    out = df.withColumns({"raw_address": raw, "zip_std": S.std_zip(_col_or_null(df, zip_name))})
     out = out.withColumn("address_std", S.std_address("raw_address"))
     key = S.address_zip_key(F.col("address_std"), F.col("zip_std"))
     return out.withColumn("address_zip_key", F.when(F.col("address_std") != "", key))
@@ -167,7 +176,8 @@ def clean_assessments(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFrame
     full = first_present(df, ("full_address", "property_address"))
     prop_addr = F.coalesce(parts_addr, _blank_to_null(F.col(full))) if full else parts_addr
     zip_col = first_present(df, ("zip_code", "zipcode", "zip"))
-    owner = first_present(df, ("owner",))
+    owner = first_present(df, ("owner", "owner_clean"))
+    keyed = _is_clean(df, "address_zip_key", ("zip_code", "zipcode", "zip"))
     passthrough = [
         c for c in (
             "cm_id", "lu_desc", "bldg_type", "own_occ", "land_sf", "gross_area", "total_value",
@@ -178,13 +188,15 @@ def clean_assessments(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFrame
         *[v.alias(k) for k, v in ids.items()],
         prop_addr.alias("property_address"),
         S.std_zip(_col_or_null(df, zip_col)).alias("_zip_std"),
-        (S.std_owner(F.col(owner)) if owner else F.lit("")).alias("owner_clean"),
+        (F.lit("") if not owner else F.col(owner) if owner == "owner_clean" else S.std_owner(F.col(owner))).alias("owner_clean"),
+        *([F.col("address_zip_key").alias("_key")] if keyed else []),
         *passthrough,
         *_keep(df, order_col),
     )
     addr = S.std_address(F.col("property_address"))
     out = out.withColumn("address_only_key", addr)
-    out = out.withColumn("address_zip_key", S.address_zip_key(F.col("address_only_key"), F.col("_zip_std")))
+    key = F.col("_key") if keyed else S.address_zip_key(F.col("address_only_key"), F.col("_zip_std"))
+    out = out.withColumn("address_zip_key", key)
     out = out.withColumn("owner_available_flag", (F.col("owner_clean") != "").cast("int"))
     for c, t in (("lu_desc", "string"), ("bldg_type", "string"), ("total_value", "bigint"), ("yr_built", "bigint")):
         if c not in out.columns:
@@ -239,9 +251,9 @@ def clean_rental_history(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFr
     addr_std = S.std_address(address)
     zip_std = S.std_zip(_col_or_null(df, first_present(df, ("zip_code", "zip"))))
     owner_cols = [c for c in df.columns if ("owner" in c or "landlord" in c) and not c.endswith("_clean")]
-    out = df.withColumn("map_par_id", map_par)
-    out = out.withColumn("address_only_key", addr_std)
-    out = out.withColumn("address_zip_key", S.address_zip_key(addr_std, zip_std))
+    keys = {"address_only_key": addr_std, "address_zip_key": S.address_zip_key(addr_std, zip_std)}
+    made = {k: v for k, v in keys.items() if not _is_clean(df, k, ("address", "full_address"))}
+    out = df.withColumns({"map_par_id": map_par} | made)
     for c in owner_cols:
         out = out.withColumn(f"{c}_clean", S.std_owner(F.col(c)))
     return out
@@ -276,8 +288,10 @@ def clean_service_requests(df: DataFrame, *, order_col: str = ORDER_COL, dedupe:
         number_street,
         _first_nonblank(df, ["address", "street_address", "address_line_1"]),
         *[before_comma(n) for n in ("full_address", "location") if n in df.columns],
+        _first_nonblank(df, ["service_request_address"]),
     )
-    zip_cols = [S.std_zip(F.col(n)) for n in ("location_zipcode", "zip_code", "zipcode", "zip") if n in df.columns]
+    zip_names = ("location_zipcode", "zip_code", "zipcode", "zip", "service_request_zip")
+    zip_cols = [S.std_zip(F.col(n)) for n in zip_names if n in df.columns]
     zip_std = F.coalesce(*[F.when(z != "", z) for z in zip_cols], F.lit("")) if zip_cols else F.lit("")
 
     def dt(names: Sequence[str]) -> Column:
@@ -285,12 +299,15 @@ def clean_service_requests(df: DataFrame, *, order_col: str = ORDER_COL, dedupe:
         return F.coalesce(*cols) if cols else F.lit(None).cast("timestamp_ntz")
 
     text_cols = [c for c in ("case_title", "reason", "type", "service_name", "subject", "queue") if c in df.columns]
-    flag = S.keyword_flag(S.joined_text(text_cols), S.HOUSING_REQUEST_TERMS) if text_cols else F.lit(0)
+    if _is_clean(df, "housing_related_request_flag", text_cols):
+        flag = F.col("housing_related_request_flag")
+    else:
+        flag = S.keyword_flag(S.joined_text(text_cols), S.HOUSING_REQUEST_TERMS) if text_cols else F.lit(0)
     out = df.withColumns({
         "service_request_address": address,
         "service_request_zip": zip_std,
-        "service_request_open_date": dt(["open_dt", "open_date", "opened", "date"]),
-        "service_request_closed_date": dt(["closed_dt", "close_date", "closed_date"]),
+        "service_request_open_date": dt(["open_dt", "open_date", "opened", "date", "service_request_open_date"]),
+        "service_request_closed_date": dt(["closed_dt", "close_date", "closed_date", "service_request_closed_date"]),
         "housing_related_request_flag": flag.cast("int"),
         "service_request_record_count": F.lit(1),
     })
@@ -325,6 +342,10 @@ def clean_permits(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFrame:
     zip_std = S.std_zip(_col_or_null(df, zip_name))
     key = S.address_zip_key(addr_std, zip_std)
     text = S.joined_text(text_cols)
+    flags = {
+        "major_permit_flag": S.keyword_flag(text, S.MAJOR_PERMIT_TERMS),
+        "occupancy_related_permit_flag": S.keyword_flag(text, S.OCCUPANCY_PERMIT_TERMS),
+    }
     out = df.withColumns({
         "map_par_id": S.std_id_of(df, par) if par else F.lit(""),
         "pid": S.std_id_of(df, pid) if pid else F.lit(""),
@@ -333,9 +354,8 @@ def clean_permits(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFrame:
         "address_zip_key": F.when(addr_std != "", key),
         "permit_issue_date": S.parse_epoch_or_text(F.col(date_name), df.schema[date_name].dataType)
         if date_name else F.lit(None).cast("timestamp_ntz"),
-        "major_permit_flag": S.keyword_flag(text, S.MAJOR_PERMIT_TERMS),
-        "occupancy_related_permit_flag": S.keyword_flag(text, S.OCCUPANCY_PERMIT_TERMS),
         "permit_record_count": F.lit(1),
+        **{name: flag for name, flag in flags.items() if not _is_clean(df, name, text_cols)},
     })
     if "objectid" not in out.columns:
         out = out.withColumn("objectid", F.lit(None).cast("bigint"))
@@ -379,6 +399,10 @@ def census_indicators(df: DataFrame) -> DataFrame:
         c = F.col(name).try_cast("bigint") if name else F.lit(None).cast("bigint")
         return F.when(c >= 0, c)
 
+    def share(name: str, part: Column, whole: str) -> Column:
+        made = _is_clean(df, name, (whole, CENSUS_CODES[whole]))
+        return (F.col(name) if made else S.safe_ratio(part, num(whole))).alias(name)
+
     zip_name = first_present(df, ("acs_zip", "zip_code_tabulation_area", "zcta", "zip", "zip_code"))
     from_name = F.regexp_extract(_col_or_null(df, first_present(df, ("name",))), r"(\d{5})", 1)
     raw_zip = F.coalesce(_blank_to_null(_col_or_null(df, zip_name)), _blank_to_null(from_name))
@@ -388,9 +412,9 @@ def census_indicators(df: DataFrame) -> DataFrame:
         S.std_zip(raw_zip).alias("acs_zip"),
         num("median_household_income").alias("median_household_income"),
         num("median_gross_rent").alias("median_gross_rent"),
-        S.safe_ratio(num("renter_occupied"), num("total_tenure")).alias("renter_share"),
-        S.safe_ratio(num("vacant_housing_units"), num("total_housing_units")).alias("vacancy_rate"),
-        S.safe_ratio(young, num("total_population")).alias("young_adult_share"),
+        share("renter_share", num("renter_occupied"), "total_tenure"),
+        share("vacancy_rate", num("vacant_housing_units"), "total_housing_units"),
+        share("young_adult_share", young, "total_population"),
     )
     return out.filter(F.col("acs_zip") != "")
 

@@ -73,8 +73,9 @@ def assign_property_keys(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFr
     """Add ``property_key`` and ``property_key_source`` to supplemented violations.
 
     First that applies: ``address|zip``, address alone, the case number
-    lower-cased with non-alphanumerics removed, else ``row_<position>``. A
-    ZIP alone is never a key.
+    lower-cased with non-alphanumerics removed, else ``row_<position>_<file>``
+    with a hash of the file, so that no two rows share it. A ZIP alone is
+    never a key.
     """
     st = F.coalesce(F.col("violation_st"), F.lit(""))
     zip_std = F.coalesce(F.col("violation_zip"), F.lit(""))
@@ -83,7 +84,11 @@ def assign_property_keys(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFr
         if "case_no" in df.columns else F.lit("")
     )
     case = F.coalesce(case, F.lit(""))
-    row_key = F.concat(F.lit("row_"), F.col(f"{order_col}.row").cast("string")) if order_col in df.columns else F.lit("row_0")
+    if order_col in df.columns:
+        position = (F.col(f"{order_col}.row").cast("string"), F.lower(F.hex(F.xxhash64(f"{order_col}.file"))))
+    else:
+        position = (F.uuid(),)
+    row_key = F.concat_ws("_", F.lit("row"), *position)
     key = (
         F.when((st != "") & (zip_std != ""), F.concat_ws("|", st, zip_std))
         .when(st != "", st)

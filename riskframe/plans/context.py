@@ -114,13 +114,17 @@ def features_from(spark: SparkSession, base_dir: str) -> Features:
     return property_features(stored_keyed_violations(spark, base_dir))
 
 
-def clean_layer(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
-    """A cleaned context layer, or None when the landed table is absent."""
+def clean_layer(spark: SparkSession, base_dir: str, name: str, *, one_per_address: bool = False) -> DataFrame | None:
+    """A cleaned context layer, or None when the landed table is absent.
+
+    Linkage looks addresses up by several keys and needs all their rows;
+    ``one_per_address`` gives the address master as it is published.
+    """
     if not has_table(spark, base_dir, name):
         return None
     raw = load(spark, base_dir, name)
     cleaners = {
-        "addresses": lambda d: C.clean_addresses(d, dedupe=False),
+        "addresses": lambda d: C.clean_addresses(d, dedupe=one_per_address),
         "assessments": C.clean_assessments,
         "parcels": C.clean_parcels,
         "rental_history": C.clean_rental_history,

@@ -24,14 +24,20 @@ from riskframe.sources import io
 LAYERS = ("addresses", "assessments", "parcels", "rental_history", "service_requests", "permits", "census_zip", "student_housing")
 
 
-def prepare_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame | None]:
-    """Clean violations and each present layer; write each and return them reloaded."""
+def prepare_tables(
+    spark: SparkSession, base_dir: str, out_dir: str, *, keep_order: bool = False
+) -> dict[str, DataFrame | None]:
+    """Clean violations and each present layer; write each and return them reloaded.
+
+    ``keep_order`` stores the landed row order too, for stages that take the
+    first row per key from these tables.
+    """
     tables: dict[str, DataFrame | None] = {}
     clean = C.clean_violations(X.load(spark, base_dir, "violations"))
-    tables["violations"] = X.publish(spark, clean, "clean_violations", out_dir=out_dir, keep_order=True)
+    tables["violations"] = X.publish(spark, clean, "clean_violations", out_dir=out_dir, keep_order=keep_order)
     for name in LAYERS:
-        layer = X.clean_layer(spark, base_dir, name)
-        tables[name] = None if layer is None else X.publish(spark, layer, f"clean_{name}", out_dir=out_dir, keep_order=True)
+        layer = X.clean_layer(spark, base_dir, name, one_per_address=True)
+        tables[name] = None if layer is None else X.publish(spark, layer, f"clean_{name}", out_dir=out_dir, keep_order=keep_order)
     return tables
 
 
@@ -63,13 +69,16 @@ def _figures(section: str, df: DataFrame, metrics: list[str]) -> DataFrame:
 def end_to_end_risk_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every stage, write each output, and return the figures table."""
     out = io.output_root(spark, "end_to_end")
-    tables = prepare_tables(spark, base_dir, out)
+    tables = prepare_tables(spark, base_dir, out, keep_order=True)
     keyed = X.keyed_violations(spark, base_dir, clean=tables["violations"])
     keyed = X.publish(spark, keyed, "keyed_violations", out_dir=out, keep_order=True)
     feats = X.property_features(keyed)
     feats = X.Features(X.publish(spark, feats.table, "property_features", out_dir=out), feats.reference_date)
     diag = X.publish(spark, A.key_diagnostics(keyed), "key_diagnostics", out_dir=out)
     layers = {n: tables.get(n) for n in LAYERS if n != "student_housing"}
+    if layers["addresses"] is not None:
+        every_address = X.clean_layer(spark, base_dir, "addresses")
+        layers["addresses"] = X.publish(spark, every_address, "address_links", out_dir=out, keep_order=True)
     risk, _ = X.risk_table(spark, base_dir, feats, layers)
     risk = X.publish(spark, risk, "property_risk_table", out_dir=out)
     figures = [
