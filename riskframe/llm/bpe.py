@@ -27,11 +27,29 @@ from riskframe.llm.tables import text_values
 #: Pieces that merges never cross, as the public rank files expect them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
+#: Lengths of the tokens that any string may end in.
+SHORTEST = (3, 2, 1)
 #: Bytes up to which a piece's prefixes are remembered across words.
 SHORT = 48
 
 
+class SpaceRun(Exception):
+    """A text where white space follows a space cannot be cut at its spaces."""
+
+
+class Words(dict):
+    """Ids of words; one that is asked for the first time is encoded and remembered."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class Encoder:
     """Tokens of byte strings under a table of merge ranks (token bytes to id)."""
 
@@ -41,19 +59,21 @@ class Encoder:
         self.pieces = regex.compile(split)
         self.packed = {t: np.int32(i).tobytes() for t, i in ranks.items()}
         self.edges: dict[bytes, tuple[list[bytes], list[bytes]]] = {}
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
-        self.last: dict[bytes, bytes] = {}
+        self.tokens = {i: t for t, i in self.packed.items()}
+        self.fits: dict[bytes, bool] = {}
         self.known: dict[bytes, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
+        self.words = Words(self._encode_cut)
         self.spaced: dict[str, bytes] = {}
         by_id = sorted(ranks, key=ranks.get)
         self.sizes = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
         self.sizes[[ranks[t] for t in by_id]] = [len(t) for t in by_id]
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.longest = max(map(len, ranks), default=0)
-        self.reach: dict[bytes, int] = {}
+        lengths: dict[bytes, set[int]] = {}
         for token in ranks:
-            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 2))
+            lengths.setdefault(token[-4:], {1, 2, 3}).add(len(token))
+        #: Token lengths, longest first, by the four bytes that a string ends in.
+        self.lengths = {end: tuple(sorted(sizes, reverse=True)) for end, sizes in lengths.items() if len(end) == 4}
         self.bytes = np.frombuffer(b"".join(by_id), np.uint8)
 
     def __reduce__(self):
@@ -94,43 +114,34 @@ class Encoder:
                 end, next_end = next_end, next(ends, None)
             else:
                 head, next_head = next_head, next(heads, None)
-        self.fits[left, right] = known
+        self.fits[self.packed[left] + self.packed[right]] = known
         return known
 
-    def last_token(self, data: bytes) -> bytes:
-        """The token that ends the encoding of ``data``; those of shorter prefixes are remembered."""
-        size, ranks, last, fits = len(data), self.ranks, self.last, self.fits
-        for start in range(max(0, size - self.reach.get(data[-3:], 2)), size):
-            token = data[start:]
-            if token in ranks:
-                if not start:
+    def prefix(self, data: bytes) -> bytes:
+        """Ids of ``data``, packed as 32-bit integers; the last one is the token that ends its encoding.
+
+        They are remembered for ``data`` and for the shorter prefixes they rest on.
+        """
+        size, packed, known, fits = len(data), self.packed, self.known, self.fits
+        for length in self.lengths.get(data[-4:], SHORTEST):
+            token = packed.get(data[-length:])
+            if token and length <= size:
+                if length == size:
+                    ids = token
                     break
-                prefix = data[:start]
-                before = last.get(prefix)
-                if before is None:
-                    before = last[prefix] = self.last_token(prefix)
-                fit = fits.get((before, token))
-                if fit or fit is None and self.follows(before, token):
+                before = known.get(data[:-length]) or self.prefix(data[:-length])
+                fit = fits.get(before[-4:] + token)
+                if fit or fit is None and self.follows(self.tokens[before[-4:]], data[-length:]):
+                    ids = before + token
                     break
-        return token
+        known[data] = ids
+        return ids
 
     def encode_piece(self, data: bytes) -> bytes:
         """Ids of a string that merges may cross throughout, as packed 32-bit integers."""
-        packed, last = self.packed, self.last
-        ids = packed.get(data) or self.known.get(data)
-        if ids is None:
-            if len(data) > SHORT:
-                return b"".join([packed[t] for t in Prefixes(self, data).tokens()])
-            token, rest, out = self.last_token(data), data, []
-            while True:
-                out.append(packed[token])
-                rest = rest[: -len(token)]
-                if not rest:
-                    break
-                token = last.get(rest) or self.last_token(rest)
-            out.reverse()
-            ids = self.known[data] = b"".join(out)
-        return ids
+        if len(data) > SHORT:
+            return self.packed.get(data) or b"".join([self.packed[t] for t in Prefixes(self, data).tokens()])
+        return self.known.get(data) or self.prefix(data)
 
     def encode_word(self, word: bytes) -> bytes:
         """Ids of one word with the space before it."""
@@ -150,21 +161,22 @@ class Encoder:
         """
         if not text:
             return np.empty(0, np.int32)
-        for known in (self.words, self.spaced, self.known, self.last):
+        for known in (self.words, self.spaced, self.known):
             if len(known) > REMEMBERED:
                 known.clear()
         if len(self.fits) > 4 * REMEMBERED:
             self.fits.clear()
-        words, out = self.words, []
         parts = text.replace(b" ", b"\0 ").split(b"\0") if b"\0" not in text else [text]
-        for part in parts if parts[0] else parts[1:]:
-            ids = words.get(part)
-            if ids is None:
-                if part[:1] == b" " and not part[1:].decode()[:1].strip():
-                    return self._encode_spaced(text)
-                ids = words[part] = self.encode_word(part)
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        try:
+            return np.frombuffer(b"".join(map(self.words.__getitem__, parts)), np.int32)
+        except SpaceRun:
+            return self._encode_spaced(text)
+
+    def _encode_cut(self, part: bytes) -> bytes:
+        """Ids of a part of a text that was cut before each space."""
+        if part[:1] == b" " and not part[1:].decode()[:1].strip():
+            raise SpaceRun
+        return self.encode_word(part) if part else b""
 
     def _encode_spaced(self, text: bytes) -> np.ndarray:
         """Like ``encode``, for texts where white space follows a space."""
@@ -222,15 +234,14 @@ class Prefixes:
         return len(self.data) - start
 
     def _token_at(self, end: int) -> bytes:
-        reach = self.encoder.reach.get(self.data[max(0, end - 3) : end], 2)
-        for start in range(max(0, end - reach), end):
-            token = self.data[start:end]
-            if token in self.encoder.ranks and (not start or self._follows(self.last[start], token)):
+        for length in self.encoder.lengths.get(self.data[max(0, end - 4) : end], SHORTEST):
+            start, token = end - length, self.data[max(0, end - length) : end]
+            if start >= 0 and token in self.encoder.ranks and (not start or self._follows(self.last[start], token)):
                 return token
         raise ValueError("the vocabulary lacks single bytes")
 
     def _follows(self, left: bytes, right: bytes) -> bool:
-        known = self.encoder.fits.get((left, right))
+        known = self.encoder.fits.get(self.encoder.packed[left] + self.encoder.packed[right])
         return self.encoder.follows(left, right) if known is None else known
 
     def tokens(self) -> list[bytes]:
