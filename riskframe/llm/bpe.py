@@ -15,6 +15,7 @@ repeated and an empty table stays empty.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +51,28 @@ class Words(dict):
         return ids
 
 
-class Encoder:
-    """Tokens of byte strings under a table of merge ranks (token bytes to id)."""
+class Decoder:
+    """The bytes that token ids stand for under a table of merge ranks (token bytes to id)."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_id = sorted(ranks, key=ranks.get)
+        self.sizes = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
+        self.sizes[[ranks[t] for t in by_id]] = [len(t) for t in by_id]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(by_id), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that an array of ids stands for."""
+        sizes = self.sizes[ids]
+        at = np.repeat(self.starts[ids] - (np.cumsum(sizes) - sizes), sizes)
+        return self.bytes[at + np.arange(len(at))].tobytes()
+
+
+class Encoder(Decoder):
+    """Tokens of byte strings under a table of merge ranks."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
+        super().__init__(ranks)
         self.ranks = ranks
         self.split = split
         self.pieces = regex.compile(split)
@@ -64,17 +83,12 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
         self.words = Words(self._encode_cut)
         self.spaced: dict[str, bytes] = {}
-        by_id = sorted(ranks, key=ranks.get)
-        self.sizes = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
-        self.sizes[[ranks[t] for t in by_id]] = [len(t) for t in by_id]
-        self.starts = np.cumsum(self.sizes) - self.sizes
         self.longest = max(map(len, ranks), default=0)
         lengths: dict[bytes, set[int]] = {}
         for token in ranks:
             lengths.setdefault(token[-4:], {1, 2, 3}).add(len(token))
         #: Token lengths, longest first, by the four bytes that a string ends in.
         self.lengths = {end: tuple(sorted(sizes, reverse=True)) for end, sizes in lengths.items() if len(end) == 4}
-        self.bytes = np.frombuffer(b"".join(by_id), np.uint8)
 
     def __reduce__(self):
         return Encoder, (self.ranks, self.split)
@@ -188,11 +202,10 @@ class Encoder:
             out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that an array of ids stands for."""
-        sizes = self.sizes[ids]
-        at = np.repeat(self.starts[ids] - (np.cumsum(sizes) - sizes), sizes)
-        return self.bytes[at + np.arange(len(at))].tobytes()
+    def forget(self) -> None:
+        """Give back the memory of all that was remembered."""
+        for known in (self.words, self.spaced, self.known, self.fits):
+            known.clear()
 
 
 class Prefixes:
@@ -264,17 +277,20 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     @F.arrow_udf("array<int>")
-    def encode(text: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(t) for t in text_values(text)]
-        starts = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, np.concatenate([*ids, np.empty(0, np.int32)]))
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = shared.value
+        for text in texts:
+            ids = [encoder.encode(t) for t in text_values(text)]
+            starts = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
+            yield pa.ListArray.from_arrays(starts, np.concatenate([*ids, np.empty(0, np.int32)]))
+        encoder.forget()
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
 
 def decode_ids(docs: DataFrame, ranks: dict[bytes, int], *, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the token ids stand for as a binary column."""
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(Decoder(ranks))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

@@ -19,28 +19,36 @@ from riskframe.llm.tables import text_values
 CHUNK = 1 << 19
 
 
+def _runs(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Texts in their order, in lists of up to ``CHUNK`` bytes."""
+    run, size = [], 0
+    for text in texts:
+        if run and size + len(text) > CHUNK:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
+
+
 def grams(column: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield first row, text boundaries and codes of runs of rows.
 
     A code is a byte with the ``depth`` bytes before it, first byte highest.
     Codes of row ``first + i`` lie between boundaries ``2 * i`` and ``2 * i + 1``.
     """
-    texts, pad = text_values(column), b"\n" * depth
-    first = 0
-    while first < len(texts):
-        last, size = first, 0
-        while last < len(texts) and (last == first or size + len(texts[last]) <= CHUNK):
-            size += len(texts[last])
-            last += 1
-        data = np.frombuffer(pad + pad.join(texts[first:last]), np.uint8)
+    pad, first = b"\n" * depth, 0
+    for texts in _runs(text_values(column)):
+        data = np.frombuffer(pad + pad.join(texts), np.uint8)
         codes = np.zeros(len(data) - depth, np.uint32)
         for at in range(depth + 1):
             codes <<= np.uint32(8)
             codes |= data[at : at + len(codes)]
-        ends = np.cumsum([len(t) + depth for t in texts[first:last]]) - depth
-        starts = ends - [len(t) for t in texts[first:last]]
-        yield first, np.stack((starts, ends), 1).ravel(), codes
-        first = last
+        lengths = np.array([len(t) for t in texts])
+        ends = np.cumsum(lengths + depth) - depth
+        yield first, np.stack((ends - lengths, ends), 1).ravel(), codes
+        first += len(texts)
 
 
 def gram_counts(docs: DataFrame, text_col: str, group_col: str, *, depth: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from riskframe.sources import io
 
+ROWS_HELD = 256
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
@@ -33,6 +37,10 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def text_values(column: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each row of a text column; a null text counts as empty."""
-    return pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
+def text_values(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each row of a text column; a null text counts as empty.
+
+    Few rows are held at a time, so that a worker needs little more than the column.
+    """
+    for start in range(0, len(column), ROWS_HELD):
+        yield from pc.fill_null(column.slice(start, ROWS_HELD).cast(pa.large_binary()), b"").to_pylist()
