@@ -15,7 +15,6 @@ repeated and an empty table stays empty.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -272,18 +271,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
 
 
+def _encoded(encoder: Encoder, text: pa.Array) -> pa.Array:
+    """Token ids of each text; the encoder forgets the words of the batch."""
+    ids, ends = bytearray(), [0]
+    for t in text_values(text):
+        ids += encoder.encode(t).data
+        ends.append(len(ids) // 4)
+    encoder.forget()
+    flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+
+
+def _decoded(decoder: Decoder, ids: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for; a null list stands for none."""
+    data, ends, nothing = bytearray(), [0], np.empty(0, np.int32)
+    for row in ids:
+        data += decoder.decode(row.values.to_numpy() if row.is_valid else nothing)
+        ends.append(len(data))
+    offsets = pa.py_buffer(np.array(ends, np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, pa.py_buffer(data)])
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of every whole text as an array column."""
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = shared.value
-        for text in texts:
-            ids = [encoder.encode(t) for t in text_values(text)]
-            starts = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(starts, np.concatenate([*ids, np.empty(0, np.int32)]))
-        encoder.forget()
+    def encode(text: pa.Array) -> pa.Array:
+        return _encoded(shared.value, text)
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
@@ -294,7 +309,23 @@ def decode_ids(docs: DataFrame, ranks: dict[bytes, int], *, ids_col: str = "ids"
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        decoder, nothing = shared.value, np.empty(0, np.int32)
-        return pa.array([decoder.decode(row.values.to_numpy() if row.is_valid else nothing) for row in ids], pa.binary())
+        return _decoded(shared.value, ids)
 
     return docs.withColumn(bytes_col, decode(F.col(ids_col)))
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and the bytes that they decode to as ``decoded``.
+
+    One call does both, as Spark would encode a second time to feed a decoder
+    while the ids are also kept.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(text: pa.Array) -> pa.Array:
+        ids = _encoded(shared.value, text)
+        return pa.StructArray.from_arrays([ids, _decoded(shared.value, ids)], names=["ids", "decoded"])
+
+    found = both(F.col(text_col))
+    return docs.withColumns({"ids": found["ids"], "decoded": found["decoded"]})

@@ -49,7 +49,7 @@ def tokenize_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str |
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every row of ``docs``."""
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "text"), ranks), ranks)
+    encoded = bpe.encode_and_decode(docs.select("doc_id", "text"), ranks)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
