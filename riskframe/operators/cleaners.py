@@ -181,7 +181,7 @@ def clean_assessments(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFrame
     passthrough = [
         c for c in (
             "cm_id", "lu_desc", "bldg_type", "own_occ", "land_sf", "gross_area", "total_value",
-            "yr_built", "yr_remodel", "overall_cond", "unit_num",
+            "yr_built", "yr_remodel", "overall_cond", "unit_num", "st_num", "st_name", "zip_code", "owner",
         ) if c in df.columns
     ]
     out = df.select(
@@ -207,6 +207,12 @@ def clean_assessments(df: DataFrame, *, order_col: str = ORDER_COL) -> DataFrame
 
 
 # Published columns of the clean tax roll; the other attributes stay available to linkage.
+ASSESSMENT_PUBLISHED_COLUMNS: tuple[str, ...] = (
+    "pid", "gis_id", "map_par_id", "loc_id", "st_num", "st_name", "zip_code", "property_address", "address_zip_key",
+    "address_only_key", "owner", "owner_clean", "owner_available_flag", "lu_desc", "bldg_type", "own_occ", "land_sf",
+    "gross_area", "total_value", "yr_built", "yr_remodel", "overall_cond",
+)
+# Columns that every clean tax roll has, whatever its source lacks.
 ASSESSMENT_OUTPUT_COLUMNS: tuple[str, ...] = (
     "pid", "gis_id", "map_par_id", "loc_id", "property_address", "address_zip_key", "address_only_key",
     "owner_clean", "owner_available_flag", "lu_desc", "bldg_type", "total_value", "yr_built",

@@ -23,11 +23,6 @@ from riskframe.operators import model as M
 from riskframe.operators import quality as Q
 from riskframe.plans import context as X
 
-# Columns of the de-duplicated rental registry report (rows are distinct over all columns).
-RENTAL_HISTORY_REPORT_COLUMNS = (
-    "full_address", "address", "zip_code", "owner", "sam_id", "parcel", "date", "type", "description",
-)
-
 # ------------------------------------------------------------------ cleaners
 
 
@@ -42,7 +37,7 @@ def clean_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tax roll with normalised ids, owner name and flag, address keys; published."""
     df = C.clean_assessments(X.load(spark, base_dir, "assessments"))
-    return X.publish(spark, X.select_cols(df, C.ASSESSMENT_OUTPUT_COLUMNS), "clean_assessments")
+    return X.publish(spark, X.select_cols(df, C.ASSESSMENT_PUBLISHED_COLUMNS), "clean_assessments")
 
 
 @X.job
@@ -107,15 +102,13 @@ def reconcile_permit_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 @X.job
 def select_request_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request rows of the new system and of the last year's batches, with their batch name."""
-    kept = D.select_request_batches(X.load(spark, base_dir, "service_requests", ordered=False))
-    return kept.select("case_enquiry_id", "case_id", "source_resource_name")
+    return D.select_request_batches(X.load(spark, base_dir, "service_requests", ordered=False))
 
 
 @X.job
 def distinct_rental_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental registry without whole-row repeats from overlapping export pages."""
-    distinct = D.distinct_rows(X.load(spark, base_dir, "rental_history")).drop("_ord")
-    return distinct.select(*RENTAL_HISTORY_REPORT_COLUMNS)
+    return D.distinct_rows(X.load(spark, base_dir, "rental_history", ordered=False))
 
 
 # ------------------------------------------------------------------ standardisation reports

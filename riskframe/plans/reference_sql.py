@@ -228,14 +228,13 @@ FROM assessments
 """
 
 SELECT_REQUEST_BATCHES = """
-SELECT case_enquiry_id, case_id, source_resource_name FROM service_requests
+SELECT * FROM service_requests
 WHERE trim(source_resource_name) = 'NEW SYSTEM'
    OR TRY_CAST(nullif(regexp_extract(source_resource_name, '([0-9]{4})', 1), '') AS INTEGER) BETWEEN 2024 AND 2025
 """
 
 DISTINCT_RENTAL_HISTORY = """
-SELECT full_address, address, zip_code, owner, sam_id, parcel, date, type, description
-FROM (SELECT DISTINCT * FROM rental_history)
+SELECT DISTINCT * FROM rental_history
 """
 
 RECONCILE_PERMIT_SNAPSHOT = """
@@ -652,6 +651,8 @@ SELECT """ + _STD_ID.format(x="PID") + """ AS pid, """ + _STD_ID.format(x="GIS_I
        """ + _STD_ADDRESS.format(x="property_address") + """ AS address_only_key,
        """ + _STD_OWNER.format(x="OWNER") + """ AS owner_clean,
        CASE WHEN """ + _STD_OWNER.format(x="OWNER") + """ <> '' THEN 1 ELSE 0 END AS owner_available_flag,
+       ST_NUM AS st_num, ST_NAME AS st_name, ZIP_CODE AS zip_code, OWNER AS owner, OWN_OCC AS own_occ,
+       LAND_SF AS land_sf, GROSS_AREA AS gross_area, YR_REMODEL AS yr_remodel, OVERALL_COND AS overall_cond,
        LU_DESC AS lu_desc, BLDG_TYPE AS bldg_type, TOTAL_VALUE AS total_value, YR_BUILT AS yr_built
 FROM a
 """
