@@ -434,3 +434,47 @@ def approx_distinct_by_zip(keyed: DataFrame, *, rsd: float = 0.02) -> DataFrame:
     return keyed.groupBy(S.std_zip(F.col("violation_zip")).alias("zip")).agg(
         F.approx_count_distinct("property_key", rsd).alias("approx_properties")
     )
+
+
+# ------------------------------------------------------------------ compliance
+
+
+def _group_medians(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median of ``value`` per group as ``median``.
+
+    Values are counted by whole number first; only those that share a whole
+    number with a middle value are then ranked, so no task sorts a group.
+    """
+    values = values.select(*keys, value, F.floor(value).alias("_whole"))
+    group = Window.partitionBy(*keys)
+    counts = values.groupBy(*keys, "_whole").agg(F.count(F.lit(1)).alias("_n")).select(
+        "*", F.sum("_n").over(group).alias("_total"), F.sum("_n").over(group.orderBy("_whole")).alias("_upto")
+    )
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    middle = counts.where((F.col("_upto") >= low) & (F.col("_upto") - F.col("_n") < high))
+    rank = F.col("_upto") - F.col("_n") + F.row_number().over(Window.partitionBy(*keys, "_whole").orderBy(value))
+    ranked = values.join(middle, [*keys, "_whole"]).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank").isin(low, high)).groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
+def compliance_by_district(violations: DataFrame, *, order_col: str = "_ord") -> DataFrame:
+    """Cases, closures and days to close per district and year, by each case's latest landing."""
+    row = F.struct("district", "status", "status_dttm", "violdttm")
+    latest = violations.groupBy("case_no").agg(F.max_by(row, F.struct("ingested_at", order_col)).alias("r")).select("r.*")
+    named = F.when(S.strip_ws(F.col("district")) != "", F.col("district")).otherwise("unknown")
+    status = S.std_status(F.col("status"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("violdttm"), F.col("status_dttm"))
+    cases = latest.where(F.col("violdttm").isNotNull()).select(
+        named.alias("district"), F.year("violdttm").alias("year"),
+        status.isin(*S.OPEN_STATUSES).alias("is_open"), status.isin(*S.CLOSED_STATUSES).alias("is_closed"),
+        (micros / 86_400_000_000).alias("days"),
+    )
+    keys = ["district", "year"]
+    totals = cases.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if("is_open").alias("open_cases"), F.count_if("is_closed").alias("closed_cases")
+    )
+    medians = _group_medians(cases.where("is_closed AND days >= 0"), keys, "days")
+    return totals.join(medians, keys, "left").select(
+        *keys, "cases", "open_cases", "closed_cases", (F.lit(100.0) * F.col("closed_cases") / F.col("cases")).alias("closed_pct"),
+        F.col("median").alias("median_days_to_close"),
+    )

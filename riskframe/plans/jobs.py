@@ -396,6 +396,12 @@ def top_named_violation_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.top_values(X.clean_violations(spark, base_dir), "description", k=10, null_label=None)
 
 
+@X.job
+def compliance_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cases, closures and median days to close per district and year."""
+    return A.compliance_by_district(X.load(spark, base_dir, "violations"))
+
+
 @X.job
 def district_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly counts of the five busiest districts, zero-filled."""

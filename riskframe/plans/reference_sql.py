@@ -996,7 +996,24 @@ LEFT JOIN roll r4 ON r4.src = 'address' AND r4.jk = p.address_zip_key
 """
 
 # Statements that need every view to expose ``file_row_number`` (row order no column carries).
+# Per district and year, the cases by their latest landing, closures and median days to close.
+COMPLIANCE_BY_DISTRICT = """
+WITH latest AS (
+    SELECT *, lower(trim(status, ' ' || chr(9) || chr(10) || chr(13))) AS s,
+           (epoch_us(status_dttm) - epoch_us(violdttm)) / 86400000000.0::DOUBLE AS days
+    FROM (SELECT *, row_number() OVER (PARTITION BY case_no ORDER BY ingested_at DESC, file_row_number DESC) AS rn FROM violations)
+    WHERE rn = 1 AND violdttm IS NOT NULL
+)
+SELECT CASE WHEN trim(district) <> '' THEN district ELSE 'unknown' END AS district, year(violdttm)::INTEGER AS year,
+       count(*) AS cases, count(*) FILTER (WHERE s IN ('open', 'pending', 'active')) AS open_cases,
+       count(*) FILTER (WHERE s IN ('closed', 'resolved')) AS closed_cases,
+       100.0::DOUBLE * count(*) FILTER (WHERE s IN ('closed', 'resolved')) / count(*) AS closed_pct,
+       median(days) FILTER (WHERE s IN ('closed', 'resolved') AND days >= 0) AS median_days_to_close
+FROM latest GROUP BY ALL
+"""
+
 IN_FILE_ORDER = {
+    "compliance_by_district": COMPLIANCE_BY_DISTRICT,
     "link_assessments": in_file_order(LINK_ASSESSMENTS),
     "class_rates": in_file_order(CLASS_RATES),
     "top_repeat_properties": in_file_order(TOP_REPEAT_PROPERTIES),
