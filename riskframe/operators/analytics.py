@@ -478,3 +478,26 @@ def compliance_by_district(violations: DataFrame, *, order_col: str = "_ord") ->
         *keys, "cases", "open_cases", "closed_cases", (F.lit(100.0) * F.col("closed_cases") / F.col("cases")).alias("closed_pct"),
         F.col("median").alias("median_days_to_close"),
     )
+
+
+def student_rental_concentration(students: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Student records and addresses per planning district and year, beside all addresses of the district.
+
+    ``addresses`` is the clean address master. Records are counted per address
+    and year before the join, so an address with many students is one row in it.
+    """
+    digits = F.regexp_replace("academic_year", "[^0-9]", "")
+    street, zip_std = S.std_address(F.col("street_address")), S.std_zip(F.col("postal_code"))
+    key = F.when((street != "") & (zip_std != ""), S.address_zip_key(street, zip_std))
+    counted = students.groupBy(
+        key.alias("_key"), F.when(F.length(digits) >= 4, F.substring(digits, 1, 4).cast("int")).alias("year")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    placed = counted.join(addresses.select(F.col("sam_address_zip_key").alias("_key"), "planning_district"), "_key", "left")
+    found = placed.groupBy(F.coalesce("planning_district", F.lit("unmatched")).alias("planning_district"), "year").agg(
+        F.sum("_n").alias("students"), F.count("planning_district").alias("student_addresses")
+    )
+    sizes = addresses.groupBy("planning_district").agg(F.count(F.lit(1)).alias("district_addresses"))
+    share = F.lit(100.0) * F.col("student_addresses") / F.col("district_addresses")
+    return found.join(sizes, "planning_district", "left").select(
+        "planning_district", "year", "students", "student_addresses", "district_addresses", share.alias("student_address_pct")
+    )

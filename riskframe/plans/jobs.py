@@ -402,6 +402,13 @@ def compliance_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.compliance_by_district(X.load(spark, base_dir, "violations"))
 
 
+@X.job
+def student_rental_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many addresses of each planning district house students, by academic year."""
+    addresses = C.clean_addresses(X.load(spark, base_dir, "addresses"))
+    return A.student_rental_concentration(X.load(spark, base_dir, "student_residences", ordered=False), addresses)
+
+
 @X.job
 def district_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly counts of the five busiest districts, zero-filled."""
