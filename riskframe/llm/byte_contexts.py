@@ -36,11 +36,12 @@ def grams(column: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray, np.nd
     """Yield first row, text boundaries and codes of runs of rows.
 
     A code is a byte with the ``depth`` bytes before it, first byte highest.
-    Codes of row ``first + i`` lie between boundaries ``2 * i`` and ``2 * i + 1``.
+    Codes of row ``first + i`` lie between boundaries ``2 * i`` and ``2 * i + 1``;
+    those of ``depth`` line feeds follow each row.
     """
     pad, first = b"\n" * depth, 0
     for texts in _runs(text_values(column)):
-        data = np.frombuffer(pad + pad.join(texts), np.uint8)
+        data = np.frombuffer(pad + pad.join([*texts, b""]), np.uint8)
         codes = np.zeros(len(data) - depth, np.uint32)
         for at in range(depth + 1):
             codes <<= np.uint32(8)

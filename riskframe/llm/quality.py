@@ -1,15 +1,23 @@
 """Quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
-Documents that are labelled good train an n-gram model over bytes with
-interpolated modified Kneser-Ney smoothing: seen n-grams give up one of three
-discounts by their count, and what they give up goes to the next shorter
-n-gram, which counts in how many different places it occurred. The count
-tables are joined by their contexts, in shards, to give the probabilities. A
-document is rejected when its perplexity is above a high quantile of the
-trusted documents of its language.
-
-The n-grams are trigrams of bytes, so the model stays below 2^24 entries
-whatever the corpus, while its counts cover all trusted text.
+Documents that are labelled good train a model of pairs of words with
+modified Kneser-Ney smoothing: seen pairs give up one of three discounts by
+their count, and what they give up goes to the single words, which count in
+how many different places they occurred. Words that trusted text never uses
+are spelled by the same kind of model over trigrams of bytes. A document is
+rejected when its perplexity is above a high quantile of the trusted documents
+of its language, or when that of its spelling alone is: word pairs forgive a
+known word in any place, while spelling sees where capitals and signs belong.
+
+The table of words and pairs grows with the trusted text and is never gathered
+in one place: the words and pairs of each document are counted and joined with
+it in shards. Only grams that make up at least one in ``HOT`` of the trusted
+text, which are few whatever the corpus, are looked up where the documents
+lie, so that no shard has to serve them. The spelling model stays below 2^24
+entries and is handed to every worker.
+
+A trusted document is scored without the words and pairs that only it has, so
+that its perplexity compares with that of documents the model does not know.
 
 Defined cases: a null or empty text has no perplexity and is rejected; a null
 language is a language of its own, and a language without trusted text is held
@@ -22,14 +30,15 @@ result.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.byte_contexts import ContextTable, gram_counts
-from riskframe.llm.tables import stored, text_values
+from riskframe.llm.tables import stored
+from riskframe.llm.word_pairs import DEPTH, GRAM_ROWS, count_pairs, document_grams, pair_column
 
-DEPTH = 2
+#: Grams with at least this part of the trusted text are looked up without a join.
+HOT = 1 << 15
 #: Every context passes something on, so that no text is impossible.
 LEAST_DISCOUNT = 0.1
 
@@ -104,17 +113,86 @@ def _trusted_ids(labels: DataFrame, id_col: str, quality_col: str) -> DataFrame:
     return labels.groupBy(F.col(id_col).alias("trusted_id")).agg(F.min(quality_col).alias("least")).where("least = 1").drop("least")
 
 
-def _perplexity(table: ContextTable, docs: DataFrame):
-    """A function of a text column: its perplexity for each byte, null if it has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+def _discounted(n, discounts: list[float]):
+    one, two, more = discounts
+    return F.when(n == 1, one).when(n == 2, two).otherwise(more)
+
+
+def word_model(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """``gram``, count ``n``, ``cost`` and ``less`` of all words and pairs, and the bits that announce a new word.
+
+    ``pairs`` has ``before``, ``word`` and ``n``. A text costs as much as
+    if all its words were new and spelled; each known word replaces that by its
+    own cost, which includes that of being followed by an unexpected word, and
+    each known pair takes off what it makes less surprising. ``less`` is the cost
+    if the gram had been seen once less.
+    """
+    n = F.col("n")
+    of_pairs = _discounts(pairs)
+    given = _discounted(n, of_pairs)
+    # Every word is followed by another, so its count as a word is that as a context.
+    after = pairs.groupBy(F.col("before").alias("context")).agg((F.sum(given) / F.sum(n)).alias("rest"))
+    places = pairs.groupBy("word").agg(F.sum(n).alias("total"), F.count("*").alias("n"))
+    places = stored(places.join(after, F.col("word") == F.col("context")).drop("context"), "trusted_words")
+    # Every known word keeps something, so that it is never impossible.
+    of_words = _discounts(places)
+    kept = lambda n: n - F.least(_discounted(n, of_words), n - LEAST_DISCOUNT)
+    total, left = places.agg(F.sum("n"), F.sum(n - kept(n))).first()
+    new_word = -float(np.log2(left / total))
+    fewer = F.greatest(n - 1, F.lit(1))
+    words = places.select("word", "total", "rest", (kept(n) / total).alias("p"), (kept(fewer) / total).alias("p_less"))
+    before = words.select(F.col("word").alias("context"), (F.col("total") * F.col("rest")).alias("passed"))
+    known = pairs.join(before, F.col("before") == F.col("context")).join(words.select("word", "p", "p_less"), "word")
+    of_pair = lambda n, p: (-F.log2(1 + (n - _discounted(n, of_pairs)) / (F.col("passed") * F.col(p)))).cast("float")
+    of_word = lambda p: (-F.log2(p) - F.log2("rest") - new_word).cast("float")
+    word_costs = words.select(
+        F.col("word").alias("gram"), F.col("total").alias("n"), of_word("p").alias("cost"), of_word("p_less").alias("less")
+    )
+    pair_costs = known.select(
+        pair_column("before", "word").alias("gram"), "n", of_pair(n, "p").alias("cost"), of_pair(fewer, "p_less").alias("less")
+    )
+    return word_costs.unionByName(pair_costs), new_word
+
+
+def _scores(docs: DataFrame, texts: DataFrame, key, text_col: str) -> DataFrame:
+    """``key`` and, for each byte, ``perplexity``, ``own`` and ``spelling``.
+
+    ``own`` leaves out what only this text has taught, ``spelling`` all words.
+    """
+    spelling = perplexity_table(*kneser_ney(stored(gram_counts(texts, "text", "model", depth=DEPTH), "trusted_grams")))
+    pairs = texts.select("text").mapInArrow(count_pairs, "before long, word long, n long")
+    pairs = stored(pairs.groupBy("before", "word").agg(F.sum("n").alias("n")), "trusted_pairs")
+    model, new_word = word_model(pairs)
+    model = stored(model, "word_model")
+    least = pairs.agg(F.sum("n")).first()[0] / HOT
+    hot = model.where(F.col("n") >= least).toPandas().sort_values("gram")
+    hot = tuple(hot[c].to_numpy() for c in ("gram", "n", "cost", "less"))
+    shared = docs.sparkSession.sparkContext.broadcast((spelling, hot))
+    found = docs.where(F.length(text_col) > 0).select(key.alias("key"), text_col).mapInArrow(
+        lambda batches: document_grams(batches, *shared.value, new_word), GRAM_ROWS
+    )
+    table = model.where(F.col("n") < least).select(F.col("gram").alias("known"), F.col("n").alias("seen"), "cost", "less")
+    joined = found.join(table, F.col("gram") == F.col("known"), "left")
+    whole, change = F.col("size").isNotNull(), lambda cost: F.coalesce(F.col("n") * F.col(cost) - F.col("bits"), F.lit(0.0))
+    sums = joined.groupBy("key").agg(
+        F.sum("size").alias("size"),
+        F.sum(F.when(whole, F.col("bits")).otherwise(change("cost"))).alias("bits"),
+        F.sum(F.when(whole, F.col("own")).when(F.col("seen") > F.col("n"), change("less"))).alias("own"),
+        F.sum("spelled").alias("spelled"),
+    )
+    # Words also tell where a text ends, which is two line feeds more to predict.
+    each = lambda bits, more, name: F.pow(F.lit(2.0), F.col(bits) / (F.col("size") + more)).alias(name)
+    return sums.select("key", each("bits", DEPTH, "perplexity"), each("own", DEPTH, "own"), each("spelled", 0, "spelling"))
 
-    @F.arrow_udf("double")
-    def perplexity(text: pa.Array) -> pa.Array:
-        lengths = np.array([len(t) for t in text_values(text)], float)
-        bits = shared.value.cost(text)[:, 0]
-        return pa.array(np.exp2(bits / np.maximum(lengths, 1)), mask=lengths == 0)
 
-    return perplexity
+def _limit(trusted: DataFrame, measure: str, quantile: float):
+    """The limit of ``measure`` for each ``lang``, as a column."""
+    at = F.percentile_approx(measure, quantile, 10_000).alias("limit")
+    general = trusted.agg(at).first()["limit"]
+    limit = F.lit(general)
+    for lang, own in sorted(trusted.groupBy("lang").agg(at).collect(), key=str):
+        limit = F.when(F.col("lang").eqNullSafe(F.lit(lang)), own).otherwise(limit)
+    return limit
 
 
 def score_quality(
@@ -129,31 +207,36 @@ def score_quality(
 ) -> tuple[DataFrame, object]:
     """Perplexity and limit of each document, and the test that a good document passes.
 
-    The first result has ``doc_id``, ``lang``, ``perplexity``, ``threshold``
-    and ``accepted``. The second is a condition on the rows of ``docs`` that
-    needs no join, for filtering whole documents where they lie.
+    The first result has ``doc_id``, ``lang``, ``perplexity``, ``threshold``,
+    ``spelling``, ``spelling_threshold`` and ``accepted``. The second is a condition on the rows of ``docs``, for
+    filtering whole documents.
     """
-    trusted = _trusted_ids(labels, id_col, quality_col)
-    texts = docs.join(trusted, F.col(id_col) == F.col("trusted_id")).select(text_col, F.lit("all").alias("model"))
-    counts = stored(gram_counts(texts, text_col, "model", depth=DEPTH), "trusted_grams")
-    if counts.isEmpty():
-        perplexity = F.when(F.length(text_col) > 0, F.lit(1.0))
-        limits, general = {}, float("inf")
-    else:
-        perplexity = _perplexity(perplexity_table(*kneser_ney(counts)), docs)(F.col(text_col))
-    scored = stored(
-        docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), perplexity.alias("perplexity")),
-        "perplexities",
+    trusted = stored(_trusted_ids(labels, id_col, quality_col), "trusted_ids")
+    texts = docs.where(F.length(text_col) > 0).join(trusted, F.col(id_col) == F.col("trusted_id"))
+    texts = texts.select(F.col(text_col).alias("text"), F.lit("all").alias("model"))
+    # Rows with the same key are alike in all that counts here.
+    key = F.xxhash64(*[part for c in (id_col, lang_col, text_col) for part in (F.col(c), F.col(c).isNull())])
+    rows = docs.select(
+        F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), key.alias("row_key"), (F.length(text_col) > 0).alias("filled")
     )
-    if not counts.isEmpty():
-        known = scored.join(trusted, F.col("doc_id") == F.col("trusted_id"))
-        at = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
-        limits = {r["lang"]: r["limit"] for r in known.groupBy("lang").agg(at).collect() if r["limit"] is not None}
-        general = known.agg(at).first()["limit"]
-    threshold = F.lit(general)
-    for lang, limit in sorted(limits.items(), key=str):
-        threshold = F.when(F.col(lang_col).eqNullSafe(F.lit(lang)), limit).otherwise(threshold)
-    accepted = F.coalesce(perplexity <= threshold, F.lit(False))
-    named = scored.withColumnRenamed("lang", lang_col) if lang_col != "lang" else scored
-    report = named.withColumn("threshold", threshold)
-    return report.withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))), accepted
+    if texts.isEmpty():
+        one, endless = F.when(F.col("filled"), F.lit(1.0)), F.lit(float("inf"))
+        scored = rows.withColumns({"perplexity": one, "spelling": one})
+        limits = {"threshold": endless, "spelling_threshold": endless}
+    else:
+        scores = _scores(docs, texts, key, text_col)
+        rows = rows.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
+        known = F.col("trusted_id").isNotNull()
+        scored = rows.join(scores, F.col("row_key") == F.col("key"), "left").select(
+            "doc_id", "lang", "row_key", known.alias("known"),
+            F.when(known, F.col("own")).otherwise(F.col("perplexity")).alias("perplexity"),
+            "spelling",
+        )
+        scored = stored(scored, "perplexities")
+        known = scored.where("known and perplexity is not null")
+        limits = {"threshold": _limit(known, "perplexity", quantile), "spelling_threshold": _limit(known, "spelling", quantile)}
+    passed = (F.col("perplexity") <= F.col("threshold")) & (F.col("spelling") <= F.col("spelling_threshold"))
+    report = scored.withColumns(limits).withColumn("accepted", F.coalesce(passed, F.lit(False)))
+    accepted = key.isin(report.where("accepted").select("row_key"))
+    measures = ["perplexity", "threshold", "spelling", "spelling_threshold", "accepted"]
+    return report.select("doc_id", F.col("lang").alias(lang_col), *measures), accepted

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -111,3 +113,53 @@ def test_empty_tables(spark, schema):
     assert language_id.identify_language(none, F.lit(True)).isEmpty()
     assert quality.score_quality(none, spark.createDataFrame([], "doc_id long, quality int"))[0].isEmpty()
     assert secret_scan.candidates(none).isEmpty()
+
+
+def test_quality_sees_words_and_not_only_their_spelling(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choice("abcde") for _ in range(6)) for _ in range(400)]
+    after = {w: rng.sample(words, 3) for w in words}
+
+    def chain(n):
+        found = [rng.choice(words)]
+        while len(found) < n:
+            found.append(rng.choice(after[found[-1]]))
+        return " ".join(found)
+
+    good = [(i, chain(60), "aa") for i in range(300)]
+    # Made up for the test: the same words, but one of them repeated or all in any order.
+    bad = [(1000 + i, " ".join([w] * 60), "aa") for i, w in enumerate(words[:20])]
+    bad += [(1100 + i, " ".join(rng.choices(words, k=60)), "aa") for i in range(20)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int")
+    passed = {r.doc_id for r in quality.score_quality(docs, labels)[0].where("accepted").collect()}
+    assert len(passed & set(range(200, 300))) >= 95
+    assert not passed & {i for i, _, _ in bad}
+
+
+def test_perplexity_follows_from_the_counts_of_words_and_pairs(spark):
+    rng = random.Random(13)
+    texts = [" ".join(rng.choice(["ab", "cd", "ef", "gh", "ij", "kl"]) for _ in range(9)) for _ in range(12)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate([*texts, texts[3][:11]])], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(12)], "doc_id long, quality int")
+    found = {r.doc_id: r.perplexity for r in quality.score_quality(docs, labels)[0].collect()}[12]
+
+    cut = lambda t: ["\n", *[w + " " for w in t.split()[:-1]], t.split()[-1] + "\n", "\n"]
+    pairs = Counter(p for t in texts for p in pairwise(cut(t)))
+    places = Counter(w for _, w in pairs)
+
+    def discount(counts):
+        n1, n2, n3, n4 = (sum(n == i for n in counts.values()) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 else 0.5
+        d = [max(i - (i + 1) * y * m / n, 0.1) if n else i / 2 for i, n, m in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        return lambda n: min(d[min(n, 3) - 1], min(n, 3))
+
+    of_pair, of_word = discount(pairs), discount(places)
+    bits = 0
+    for before, word in pairwise(cut(texts[3][:11])):
+        after = {w: n for (b, w), n in pairs.items() if b == before}
+        p = (places[word] - min(of_word(places[word]), places[word] - 0.1)) / len(pairs) * sum(map(of_pair, after.values())) / sum(after.values())
+        if word in after:
+            p += (after[word] - of_pair(after[word])) / sum(after.values())
+        bits -= np.log2(p)
+    assert found == pytest.approx(2 ** (bits / 13), rel=1e-5)
