@@ -20,8 +20,9 @@ A trusted document is scored without the words and pairs that only it has, so
 that its perplexity compares with that of documents the model does not know.
 
 Defined cases: a null or empty text has no perplexity and is rejected; a null
-language is a language of its own, and a language without trusted text is held
-to the quantile over all of it; without any trusted text nothing but empty
+language is a language of its own; a language without trusted text is held to
+the quantile over all of it, and one with too few trusted documents to tell its
+own quantile to the looser of the two; without any trusted text nothing but empty
 texts is rejected; an id with several labels is trusted if all of them are
 good; repeated rows count as often as they come; an empty table gives an empty
 result.
@@ -39,6 +40,8 @@ from riskframe.llm.word_pairs import DEPTH, GRAM_ROWS, count_pairs, document_gra
 
 #: Grams with at least this part of the trusted text are looked up without a join.
 HOT = 1 << 15
+#: Trusted documents that a quantile must leave above it to count as known.
+ABOVE = 2
 #: Every context passes something on, so that no text is impossible.
 LEAST_DISCOUNT = 0.1
 
@@ -190,8 +193,9 @@ def _limit(trusted: DataFrame, measure: str, quantile: float):
     at = F.percentile_approx(measure, quantile, 10_000).alias("limit")
     general = trusted.agg(at).first()["limit"]
     limit = F.lit(general)
-    for lang, own in sorted(trusted.groupBy("lang").agg(at).collect(), key=str):
-        limit = F.when(F.col("lang").eqNullSafe(F.lit(lang)), own).otherwise(limit)
+    for lang, own, n in sorted(trusted.groupBy("lang").agg(at, F.count("*")).collect(), key=str):
+        known = n * (1 - quantile) >= ABOVE
+        limit = F.when(F.col("lang").eqNullSafe(F.lit(lang)), own if known else max(own, general)).otherwise(limit)
     return limit
 
 

@@ -163,3 +163,12 @@ def test_perplexity_follows_from_the_counts_of_words_and_pairs(spark):
             p += (after[word] - of_pair(after[word])) / sum(after.values())
         bits -= np.log2(p)
     assert found == pytest.approx(2 ** (bits / 13), rel=1e-5)
+
+
+def test_few_trusted_documents_do_not_set_a_limit_of_their_own(spark):
+    rng = random.Random(14)
+    rows = [(i, _prose(rng, "abcde", 40), "aa" if i < 300 else "bb") for i in range(340)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(302)], "doc_id long, quality int")
+    report, _ = quality.score_quality(docs, labels)
+    assert report.where("lang = 'bb' and accepted").count() >= 38
