@@ -1,6 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Long runs of key characters are candidates. A forest trained on labelled
+Long runs of key characters are candidates, whatever stands around them, and
+so are shorter ones right after a credential's name. A forest trained on labelled
 findings then tells credentials from long words, numbers, paths and the like
 by length, transitions between kinds of characters, how much of the run
 dictionary words cover, whether it looks like a path, and the words around it.
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.tables import stored
 
-#: What separates words; the rest of the punctuation can be part of a credential.
-BETWEEN = r"""[\s"'`,;:=<>()\[\]{}|!#$%&*?]+"""
-CANDIDATE = r"^[A-Za-z0-9+/_.~-]{16,}=*$"
+#: A whole run of characters that credentials are made of, without full stops around it.
+RUN = r"[A-Za-z0-9+/_~-][A-Za-z0-9+/_.~-]*(?<!\.)"
+#: Characters of a candidate, and of one after a credential's name.
+LONG, SHORT = 16, 4
 #: Words that often name a credential.
 NAMES = r"(?i)(token|secret|passw|pwd|key|auth|credential|bearer|api)"
 FEATURES = [
@@ -38,14 +40,17 @@ FEATURES = [
 
 def candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``value`` and its neighbours ``earlier``, ``before`` and ``after``, for each candidate."""
-    long_run = F.col(text_col).rlike(r"(?<![A-Za-z0-9+/_.~-])[A-Za-z0-9+/_.~-]{16}")
-    words = docs.where(long_run).select(F.col(id_col).alias("doc_id"), F.split(F.col(text_col), BETWEEN).alias("words"))
-    at = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.length(F.try_element_at("words", i)) >= 16)
+    likely = F.col(text_col).rlike(r"[A-Za-z0-9+/_.~-]{%d}" % LONG) | F.col(text_col).rlike(NAMES)
+    runs = F.regexp_extract_all(text_col, F.lit(RUN), F.lit(0))
+    words = docs.where(likely).select(F.col(id_col).alias("doc_id"), runs.alias("words")).where(F.size("words") > 0)
+    size = lambda i: F.length(F.get("words", i - 1))
+    named = lambda i: F.coalesce(F.get("words", i - 2).rlike(NAMES), F.lit(False))
+    at = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: (size(i) >= LONG) | ((size(i) >= SHORT) & named(i)))
     word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
     found = F.transform(at, lambda i: F.struct(
         word(i - 1).alias("value"), word(i - 3).alias("earlier"), word(i - 2).alias("before"), word(i).alias("after")
     ))
-    return words.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*").where(F.col("value").rlike(CANDIDATE))
+    return words.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
 
 
 def frequent_words(found: DataFrame, size: int) -> list[str]:

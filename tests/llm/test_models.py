@@ -172,3 +172,12 @@ def test_few_trusted_documents_do_not_set_a_limit_of_their_own(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(302)], "doc_id long, quality int")
     report, _ = quality.score_quality(docs, labels)
     assert report.where("lang = 'bb' and accepted").count() >= 38
+
+
+def test_candidates_are_found_whatever_stands_around_them(spark):
+    # The credentials are made up for this test.
+    key = "0a1b2c3d4e" * 4
+    around = ["https://user:{}@host", "{}\\n", "„{}“", "« {} »", "密码{}。", "^{}^", "It is {}.", "{}"]
+    rows = [(i, text.format(key)) for i, text in enumerate(around)] + [(50, "password = hunter2"), (51, "a hunter2 ... . é")]
+    found = secret_scan.candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.value) for r in found) == [(i, key) for i in range(len(around))] + [(50, "hunter2")]
