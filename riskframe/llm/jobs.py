@@ -11,9 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, exact_dedup, language_id, mixing, quality, simhash, suffix_dedup, topk, warc
+from riskframe.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    mixing,
+    quality,
+    simhash,
+    suffix_dedup,
+    token_alignment,
+    topk,
+    warc,
+)
 
 RANKS = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -90,3 +103,10 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return simhash.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, BYTE_LEVEL), os.path.join(folder, PIECES)
+    return token_alignment.score_alignments(token_alignment.align_documents(_table(spark, base_dir, "documents"), *files))
