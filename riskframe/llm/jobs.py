@@ -16,6 +16,7 @@ from riskframe.llm import (
     exact_dedup,
     language_id,
     mixing,
+    prefix_trie,
     quality,
     simhash,
     suffix_dedup,
@@ -110,3 +111,13 @@ def align_tokenizers(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     files = os.path.join(folder, BYTE_LEVEL), os.path.join(folder, PIECES)
     return token_alignment.score_alignments(token_alignment.align_documents(_table(spark, base_dir, "documents"), *files))
+
+
+def conversation_trie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shared beginnings of all conversations, each taking up to three turns from the first of its twenty."""
+    turns = _table(spark, base_dir, "conversations")
+    conv = F.col("conv_id")
+    head = (F.crc32(conv.cast("string")) % 4).cast("long")
+    splices = turns.where(conv.isNotNull()).select("conv_id").distinct()
+    splices = splices.select("conv_id", (conv - conv % 20).alias("base_id"), head.alias("head"))
+    return prefix_trie.prefix_trie(turns, splices)
