@@ -22,12 +22,20 @@ from riskframe.llm import (
     suffix_dedup,
     token_alignment,
     topk,
+    url_filter,
     warc,
 )
 
 RANKS = "byte_bpe_50k.tiktoken"
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -121,3 +129,13 @@ def conversation_trie(spark: SparkSession, base_dir: str) -> DataFrame:
     splices = turns.where(conv.isNotNull()).select("conv_id").distinct()
     splices = splices.select("conv_id", (conv - conv % 20).alias("base_id"), head.alias("head"))
     return prefix_trie.prefix_trie(turns, splices)
+
+
+def judge_urls(spark: SparkSession, base_dir: str, referrals: DataFrame | None = None) -> DataFrame:
+    """Whether each page's address is allowed, by the rules or by the links around its host.
+
+    ``referrals`` may add links that are known from elsewhere, as ``source`` and ``target`` hosts.
+    """
+    pages = _table(spark, base_dir, "pages")
+    links = url_filter.page_links(pages)
+    return url_filter.judge_urls(pages, URL_RULES, links if referrals is None else links.union(referrals.select("source", "target")))
