@@ -13,7 +13,8 @@ The table of words and pairs grows with the trusted text and is never gathered
 in one place: the words and pairs of each document are counted and joined with
 it in shards. Only grams that make up at least one in ``HOT`` of the trusted
 text, which are few whatever the corpus, are looked up where the documents
-lie, so that no shard has to serve them. The spelling model stays below 2^24
+lie, so that no shard has to serve them, and a bitmap there leaves out most grams
+that no shard has. The spelling model stays below 2^24
 entries and is handed to every worker.
 
 A trusted document is scored without the words and pairs that only it has, so
@@ -21,8 +22,8 @@ that its perplexity compares with that of documents the model does not know.
 
 Defined cases: a null or empty text has no perplexity and is rejected; a null
 language is a language of its own; a language without trusted text is held to
-the quantile over all of it, and one with too few trusted documents to tell its
-own quantile to the looser of the two; without any trusted text nothing but empty
+the quantile over all of it, and one with few trusted documents moves from the
+looser of the two towards its own as they become more; without any trusted text nothing but empty
 texts is rejected; an id with several labels is trusted if all of them are
 good; repeated rows count as often as they come; an empty table gives an empty
 result.
@@ -39,8 +40,10 @@ from riskframe.llm.tables import stored
 from riskframe.llm.word_pairs import DEPTH, GRAM_ROWS, count_pairs, document_grams, pair_column
 
 #: Grams with at least this part of the trusted text are looked up without a join.
-HOT = 1 << 15
-#: Trusted documents that a quantile must leave above it to count as known.
+HOT = 1 << 20
+#: Most bits of the filter that keeps grams which the model doesn't know out of the shuffle.
+FILTER_BITS = 1 << 29
+#: With so many trusted documents above it, a language's own quantile makes half of its limit.
 ABOVE = 2
 #: Every context passes something on, so that no text is impossible.
 LEAST_DISCOUNT = 0.1
@@ -157,6 +160,21 @@ def word_model(pairs: DataFrame) -> tuple[DataFrame, float]:
     return word_costs.unionByName(pair_costs), new_word
 
 
+def known_bits(grams: DataFrame) -> np.ndarray:
+    """A bitmap with the last bits of each ``gram`` set: what it lacks, the table lacks too.
+
+    It has 8 to 16 bits for each gram, up to ``FILTER_BITS``; beyond that more unknown
+    grams are shuffled in vain.
+    """
+    bits = 1 << min(max(15, (8 * grams.count()).bit_length()), FILTER_BITS.bit_length() - 1)
+    at = F.col("gram").bitwiseAND(F.lit(bits - 1))
+    pages = grams.groupBy(F.shiftright(at, 15).alias("page")).agg(F.bitmap_construct_agg(at.bitwiseAND(F.lit(32767))).alias("bitmap"))
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for page in pages.toLocalIterator():
+        bitmap[page["page"] * 4096 : (page["page"] + 1) * 4096] = np.frombuffer(page["bitmap"], np.uint8)
+    return bitmap
+
+
 def _scores(docs: DataFrame, texts: DataFrame, key, text_col: str) -> DataFrame:
     """``key`` and, for each byte, ``perplexity``, ``own`` and ``spelling``.
 
@@ -170,11 +188,12 @@ def _scores(docs: DataFrame, texts: DataFrame, key, text_col: str) -> DataFrame:
     least = pairs.agg(F.sum("n")).first()[0] / HOT
     hot = model.where(F.col("n") >= least).toPandas().sort_values("gram")
     hot = tuple(hot[c].to_numpy() for c in ("gram", "n", "cost", "less"))
-    shared = docs.sparkSession.sparkContext.broadcast((spelling, hot))
+    cold = model.where(F.col("n") < least)
+    shared = docs.sparkSession.sparkContext.broadcast((spelling, hot, known_bits(cold)))
     found = docs.where(F.length(text_col) > 0).select(key.alias("key"), text_col).mapInArrow(
         lambda batches: document_grams(batches, *shared.value, new_word), GRAM_ROWS
     )
-    table = model.where(F.col("n") < least).select(F.col("gram").alias("known"), F.col("n").alias("seen"), "cost", "less")
+    table = cold.select(F.col("gram").alias("known"), F.col("n").alias("seen"), "cost", "less")
     joined = found.join(table, F.col("gram") == F.col("known"), "left")
     whole, change = F.col("size").isNotNull(), lambda cost: F.coalesce(F.col("n") * F.col(cost) - F.col("bits"), F.lit(0.0))
     sums = joined.groupBy("key").agg(
@@ -189,13 +208,18 @@ def _scores(docs: DataFrame, texts: DataFrame, key, text_col: str) -> DataFrame:
 
 
 def _limit(trusted: DataFrame, measure: str, quantile: float):
-    """The limit of ``measure`` for each ``lang``, as a column."""
+    """The limit of ``measure`` for each ``lang``, as a column.
+
+    A language's own quantile counts the more, the more trusted documents lie above
+    it; the rest of its limit is the looser of its own and the general one.
+    """
     at = F.percentile_approx(measure, quantile, 10_000).alias("limit")
     general = trusted.agg(at).first()["limit"]
     limit = F.lit(general)
     for lang, own, n in sorted(trusted.groupBy("lang").agg(at, F.count("*")).collect(), key=str):
-        known = n * (1 - quantile) >= ABOVE
-        limit = F.when(F.col("lang").eqNullSafe(F.lit(lang)), own if known else max(own, general)).otherwise(limit)
+        above = n * (1 - quantile)
+        part = above**2 / (above**2 + ABOVE**2)
+        limit = F.when(F.col("lang").eqNullSafe(F.lit(lang)), part * own + (1 - part) * max(own, general)).otherwise(limit)
     return limit
 
 
@@ -216,8 +240,8 @@ def score_quality(
     filtering whole documents.
     """
     trusted = stored(_trusted_ids(labels, id_col, quality_col), "trusted_ids")
-    texts = docs.where(F.length(text_col) > 0).join(trusted, F.col(id_col) == F.col("trusted_id"))
-    texts = texts.select(F.col(text_col).alias("text"), F.lit("all").alias("model"))
+    texts = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = texts.join(trusted, F.col("doc_id") == F.col("trusted_id")).select("text", F.lit("all").alias("model"))
     # Rows with the same key are alike in all that counts here.
     key = F.xxhash64(*[part for c in (id_col, lang_col, text_col) for part in (F.col(c), F.col(c).isNull())])
     rows = docs.select(

@@ -71,15 +71,17 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "n"])
 
 
-def document_grams(batches: Iterator[pa.RecordBatch], spelling: ContextTable, hot: tuple, new_word: float) -> Iterator[pa.RecordBatch]:
+def document_grams(
+    batches: Iterator[pa.RecordBatch], spelling: ContextTable, hot: tuple, rare: np.ndarray, new_word: float
+) -> Iterator[pa.RecordBatch]:
     """What each text (second column, after its key) costs by its spelling, and the grams that may correct this.
 
     A row with ``size`` stands for a text of that many bytes: ``bits`` is its
     cost so far, ``own`` the same without what only this text could have
     taught, ``spelled`` the cost of spelling all of it. Other rows are words and
     pairs, ``n`` times in the text, that ``hot`` (sorted hashes, counts, costs
-    and costs if seen once less) does not have; for words, ``bits`` is the cost
-    of their spelling.
+    and costs if seen once less) does not have but the bitmap ``rare`` may; for
+    words, ``bits`` is the cost of their spelling.
     """
     known, counts, costs, less = hot
     for batch in batches:
@@ -105,6 +107,8 @@ def document_grams(batches: Iterator[pa.RecordBatch], spelling: ContextTable, ho
                     cold = known[place] != gram
                     total += np.bincount(doc, np.where(cold, 0, n * costs[place] - cost), rows)
                     own += np.bincount(doc, np.where(cold | (counts[place] <= n), 0, n * less[place] - cost), rows)
+                bit = gram & (8 * len(rare) - 1)
+                cold &= rare[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
                 yield _rows(keys[first + doc[cold]], gram[cold], n[cold], cost[cold])
             yield _rows(keys[first : first + rows], keys[first : first + rows], np.ones(rows, int), total, own, np.bincount(row, spelled, rows), lengths)
 

@@ -137,7 +137,9 @@ def test_quality_sees_words_and_not_only_their_spelling(spark):
     assert not passed & {i for i, _, _ in bad}
 
 
-def test_perplexity_follows_from_the_counts_of_words_and_pairs(spark):
+@pytest.mark.parametrize("hot", [1, quality.HOT])
+def test_perplexity_follows_from_the_counts_of_words_and_pairs(spark, monkeypatch, hot):
+    monkeypatch.setattr(quality, "HOT", hot)
     rng = random.Random(13)
     texts = [" ".join(rng.choice(["ab", "cd", "ef", "gh", "ij", "kl"]) for _ in range(9)) for _ in range(12)]
     docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate([*texts, texts[3][:11]])], "doc_id long, text string, lang string")
