@@ -27,7 +27,6 @@ from riskframe.llm import (
 )
 
 RANKS = "byte_bpe_50k.tiktoken"
-BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 URL_RULES = [
     url_filter.Rule("allow", "org", "/"),
@@ -117,7 +116,7 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    files = os.path.join(folder, BYTE_LEVEL), os.path.join(folder, PIECES)
+    files = os.path.join(folder, RANKS), os.path.join(folder, PIECES)
     return token_alignment.score_alignments(token_alignment.align_documents(_table(spark, base_dir, "documents"), *files))
 
 

@@ -6,9 +6,11 @@ into groups, and every token of a group is linked with every token of the other
 side. How many documents link two ids tells how well they correspond.
 
 Tasks work on Arrow columns: token lists are flattened with their parent
-indices, sums that start anew in each document give byte offsets, and a hash
-join on document and end finds the places where both tokenizers end. Each task
-counts the links of its own documents; Spark merges the counts. Documents then
+indices, sums that start anew in each text give byte offsets, and a hash join on
+text and end finds the places where both tokenizers end. Both always end before a
+single space between two words, so documents are cut there first, and each
+distinct piece that a task meets is encoded and aligned once. Each task counts the
+links of its own documents; Spark merges the counts. Documents then
 look up pairs that at least one in ``HOT`` documents holds, a table that is
 bounded by the pairs of an average document, without a shuffle; only rare
 pairs are joined.
@@ -35,14 +37,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.bpe import SPLIT, read_ranks
 from riskframe.llm.tables import stored
 
 #: Pairs in at least one of so many documents are looked up without a join.
 HOT = 1 << 10
 #: Characters of text that are aligned together; longer texts go alone.
-CHUNK = 1 << 19
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+CHUNK = 1 << 18
+#: Pieces that a worker remembers.
+REMEMBERED = 200_000
 #: Rows that a join of tokens or a table of counts may reach in a task.
 JOINED = 1 << 21
 #: No token of either side reaches over a single space between two words.
@@ -51,13 +54,6 @@ BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 DOCUMENTS = "doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a array<int>, b array<int>, n array<long>"
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The printable characters that byte-level vocabularies write bytes as."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Vocabulary:
     """Bytes, byte length and decimal text of every id of a tokenizer."""
 
@@ -68,51 +64,24 @@ class Vocabulary:
 
 
 class TokenizerPair:
-    """A byte-level BPE (A) and a SentencePiece model (B), which cut `` text`` into ids."""
+    """A byte-level BPE (A, from its merge ranks) and a SentencePiece model (B)."""
 
-    def __init__(self, byte_level: str, pieces: bytes):
+    def __init__(self, ranks: dict[bytes, int], pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.first = Tokenizer.from_str(byte_level)
-        # Special tokens are plain text where they stand in a text.
-        self.first.encode_special_tokens = True
+        self.first = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_proto=pieces)
-        alphabet, names = _byte_alphabet(), [self.first.id_to_token(i) for i in range(self.first.get_vocab_size())]
-        self.a = Vocabulary([bytes(alphabet[c] for c in n) if set(n) <= alphabet.keys() else n.encode() for n in names])
+        self.a = Vocabulary(sorted(ranks, key=ranks.get))
         piece, ids = self.second.id_to_piece, range(self.second.get_piece_size())
         self.b = Vocabulary(
             [bytes([int(piece(i)[3:-1], 16)]) if self.second.is_byte(i) else piece(i).replace("▁", " ").encode() for i in ids]
         )
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = [pa.array([], pa.list_(pa.int32()))] * 2
-
-    def learn(self, words: set[str]) -> None:
-        """Encode words that are not known yet."""
-        new = list(words - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.forget()
-            new = list(words)
-        first = _lists(e.ids for e in self.first.encode_batch(new, add_special_tokens=False))
-        # B sets the leading space itself.
-        second = _lists(self.second.encode([w[1:] for w in new], num_threads=1))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.ids = [pa.concat_arrays(both) for both in zip(self.ids, (first, second), strict=True)]
 
-    def encode(self, texts: list[str]) -> list[pa.ListArray]:
-        """Ids of each text under A and B; words are encoded once and remembered."""
-        words = [BETWEEN_WORDS.split(" " + t) if t else [] for t in texts]
-        starts = np.cumsum([0, *map(len, words)])
-        words = list(chain.from_iterable(words))
-        self.learn(set(words))
-        at, sides = pa.array([self.known[w] for w in words], pa.int64()), []
-        for ids in self.ids:
-            of_words = pc.take(ids, at)
-            sides.append(pa.ListArray.from_arrays(pc.take(of_words.offsets, pa.array(starts)), of_words.values))
-        return sides
+    def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
+        """Ids under A and B of texts that start with a space, which B sets itself."""
+        second = self.second.encode([t[1:] for t in texts], num_threads=1)
+        return _lists(map(self.first.encode_ordinary, texts)), _lists(second)
 
 
 def _lists(ids: Iterable[list[int]]) -> pa.ListArray:
@@ -123,21 +92,16 @@ def _lists(ids: Iterable[list[int]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.array(ends)), pa.array(np.array(flat, np.int32)))
 
 
-def _kept(ids: pa.ListArray, exact: np.ndarray) -> pa.ListArray:
-    """``ids`` with empty lists for the documents that are not ``exact``."""
-    return ids if exact.all() else pc.if_else(pa.array(exact), ids, pa.scalar([], ids.type))
-
-
 def _spells(texts: list[str], ids: pa.ListArray, vocabulary: Vocabulary) -> np.ndarray:
-    """Whether the ids of each text stand for exactly a space and the text."""
+    """Whether the ids of each text stand for exactly its bytes."""
     flat = pc.take(vocabulary.tokens, pc.list_flatten(ids))
-    ends = np.concatenate(([0], pc.cumulative_sum(pc.binary_length(flat)).to_numpy()))[ids.offsets.to_numpy()]
+    ends = np.concatenate(([0], pc.cumulative_sum(pc.binary_length(flat)).to_numpy()))[ids.offsets.to_numpy()].tolist()
     data = (flat.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
-    return np.array([not t or data[a:b] == b" " + t.encode() for t, a, b in zip(texts, ends, ends[1:], strict=False)], bool)
+    return np.array([data[a:b] == t.encode() for t, a, b in zip(texts, ends, ends[1:], strict=False)], bool)
 
 
 def _tokens(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Table:
-    """One row per token: its document, its end in the document's bytes, its place and its id."""
+    """One row per token: its text, its end in the text's bytes, its place and its id."""
     flat, doc = pc.list_flatten(ids), pc.list_parent_indices(ids)
     total = pa.concat_arrays([pa.array([0]), pc.cumulative_sum(pc.take(vocabulary.sizes, flat)).cast(pa.int64())])
     start = pc.take(pc.take(total, ids.offsets[:-1]), doc)
@@ -165,7 +129,7 @@ def _linked(a: pa.Table, b: pa.Table) -> pa.Table:
         parts.append(pa.table({"doc": pairs["doc"], "a": pairs["id"], "b": pairs["b"], "n": n}))
         if len(parts) > 2:
             parts = [_summed(parts)]
-    return _summed(parts).sort_by([("doc", "ascending"), ("a", "ascending")]).combine_chunks()
+    return _summed(parts).sort_by("doc")
 
 
 def _summed(parts: list[pa.Table]) -> pa.Table:
@@ -173,38 +137,79 @@ def _summed(parts: list[pa.Table]) -> pa.Table:
     return found.rename_columns(["doc", "a", "b", "n"])
 
 
-def align(texts: list[str], pair: TokenizerPair) -> dict[str, pa.Array]:
-    """Token counts, groups and links of each text, named as in ``DOCUMENTS``."""
-    ids_a, ids_b = pair.encode(texts)
-    exact = _spells(texts, ids_a, pair.a) & _spells(texts, ids_b, pair.b)
-    ids_a, ids_b = _kept(ids_a, exact), _kept(ids_b, exact)
-    a, b = _tokens(ids_a, pair.a), _tokens(ids_b, pair.b)
+def _bounds(parents: np.ndarray, n: int) -> np.ndarray:
+    """Where the rows of each of ``n`` parents start and end, if they are sorted by parent."""
+    return np.concatenate(([0], np.cumsum(np.bincount(parents, minlength=n))))
+
+
+def align(texts: list[str], pair: TokenizerPair) -> pa.Table:
+    """For texts that start with a space: token counts, groups and links, and the groups as text.
+
+    ``exact`` tells whether both tokenizers give the text back.
+    """
+    ids = pair.encode(texts)
+    exact = _spells(texts, ids[0], pair.a) & _spells(texts, ids[1], pair.b)
+    if not exact.all():
+        ids = [pc.if_else(pa.array(exact), i, pa.scalar([], i.type)) for i in ids]
+    a, b = _tokens(ids[0], pair.a), _tokens(ids[1], pair.b)
     ends = a.select(["doc", "end", "place"]).join(
         b.select(["doc", "end", "place"]), ["doc", "end"], join_type="inner", right_suffix="_b", use_threads=False
     ).sort_by("place")
-    doc, n_docs = ends["doc"].to_numpy(), len(texts)
     names, sides = [], []
     for tokens, place, vocabulary in ((a, "place", pair.a), (b, "place_b", pair.b)):
-        last = ends[place].to_numpy()
-        starts = np.concatenate(([0], last + 1))
-        group = np.repeat(np.arange(len(last)), np.diff(starts))
+        starts = np.concatenate(([0], ends[place].to_numpy() + 1))
+        group = np.repeat(np.arange(len(ends)), np.diff(starts))
         sides.append(tokens.select(["doc", "id"]).append_column("group", pa.array(group)))
-        text = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pc.take(vocabulary.names, tokens["id"].combine_chunks()))
-        names.append(pc.binary_join(text, ","))
+        text = pc.take(vocabulary.names, tokens["id"].combine_chunks())
+        names.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), text), ","))
     links = _linked(*sides)
-    groups = np.concatenate(([0], np.cumsum(np.bincount(doc, minlength=n_docs))))
+    groups, at = _bounds(ends["doc"].to_numpy(), len(texts)), _bounds(links["doc"].to_numpy(), len(texts))
     listed = pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pc.binary_join_element_wise(*names, "|"))
-    listed = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in pc.binary_join(listed, ";").to_pylist()]
-    at = np.concatenate(([0], np.cumsum(np.bincount(links["doc"].to_numpy(), minlength=n_docs))))
-    n_links = np.diff(np.concatenate(([0], np.cumsum(links["n"].to_numpy())))[at])
-    as_lists = {c: pa.ListArray.from_arrays(pa.array(at, pa.int32()), links[c].combine_chunks()) for c in ("a", "b", "n")}
-    return {
-        "n_a": pc.list_value_length(ids_a).cast(pa.int64()),
-        "n_b": pc.list_value_length(ids_b).cast(pa.int64()),
-        "n_groups": pa.array(np.diff(groups)),
-        "n_links": pa.array(n_links),
-        "groups_sha256": pa.array(listed, pa.string()),
-    } | as_lists
+    return pa.table({
+        "exact": pa.array(exact),
+        "n_a": pc.list_value_length(ids[0]),
+        "n_b": pc.list_value_length(ids[1]),
+        "n_groups": np.diff(groups),
+        "n_links": np.diff(np.concatenate(([0], np.cumsum(links["n"].to_numpy())))[at]),
+        "groups": pc.binary_join(listed, ";"),
+    } | {c: pa.ListArray.from_arrays(pa.array(at, pa.int32()), links[c].combine_chunks()) for c in ("a", "b", "n")})
+
+
+class Aligner:
+    """Aligns documents piece by piece and remembers the pieces that came first."""
+
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
+        self.known: dict[str, int] = {}
+        self.pieces = align([], pair)
+
+    def align(self, texts: list[str]) -> dict[str, pa.Array]:
+        """Token counts, groups and links of each document, named as in ``DOCUMENTS``."""
+        cut = [BETWEEN_WORDS.split(" " + t) if t else [] for t in texts]
+        doc = np.repeat(np.arange(len(texts)), list(map(len, cut)))
+        pieces = list(chain.from_iterable(cut))
+        new = list(set(pieces) - self.known.keys())
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        table = pa.concat_tables([self.pieces, align(new, self.pair)]).combine_chunks()
+        at = np.array([self.known[p] for p in pieces], np.int64)
+        for piece in new[max(0, REMEMBERED - len(self.pieces)) :]:
+            del self.known[piece]
+        self.pieces = table.slice(0, len(self.known))
+        whole = np.ones(len(texts), bool)
+        whole[doc[~table["exact"].to_numpy()[at]]] = False
+        at, doc = at[whole[doc]], doc[whole[doc]]
+        found = {c: pa.array(np.bincount(doc, table[c].to_numpy()[at], len(texts)).astype(np.int64)) for c in ("n_a", "n_b", "n_groups", "n_links")}
+        text = pc.take(table["groups"], pa.array(at)).combine_chunks()
+        listed = pc.binary_join(pa.ListArray.from_arrays(pa.array(_bounds(doc, len(texts)), pa.int32()), text), ";")
+        found["groups_sha256"] = pa.array([hashlib.sha256(t.encode()).hexdigest() if t else "" for t in listed.to_pylist()], pa.string())
+        # Each piece of a document gives its links as often as it comes.
+        piece, times = np.unique(doc << 32 | at, return_counts=True)
+        links = {c: pc.take(table[c], pa.array(piece & 0xFFFFFFFF)).combine_chunks() for c in ("a", "b", "n")}
+        parent = pc.list_parent_indices(links["a"]).to_numpy()
+        links = {c: pc.list_flatten(v) for c, v in links.items()} | {"doc": (piece >> 32)[parent]}
+        links = _summed([pa.table(links | {"n": links["n"].to_numpy() * times[parent]})]).sort_by("doc")
+        at = pa.array(_bounds(links["doc"].to_numpy(), len(texts)), pa.int32())
+        return found | {c: pa.ListArray.from_arrays(at, links[c].combine_chunks()) for c in ("a", "b", "n")}
 
 
 def _chunks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -221,17 +226,16 @@ def _chunks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
 
 
 def align_documents(
-    docs: DataFrame, byte_level_file: str, piece_file: str, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_file: str, piece_file: str, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Token counts, groups and linked id pairs (``a``, ``b``, ``n`` times) of each document."""
-    files = docs.sparkSession.sparkContext.broadcast((Path(byte_level_file).read_text("utf-8"), Path(piece_file).read_bytes()))
+    files = docs.sparkSession.sparkContext.broadcast((read_ranks(rank_file), Path(piece_file).read_bytes()))
 
     def run(batches):
-        pair = None
+        aligner = Aligner(TokenizerPair(*files.value))
         for batch in batches:
-            pair = pair or TokenizerPair(*files.value)
             for start, texts in _chunks(batch.column(1)):
-                found = {"doc_id": batch.column(0)[start : start + len(texts)]} | align(texts, pair)
+                found = {"doc_id": batch.column(0)[start : start + len(texts)]} | aligner.align(texts)
                 yield pa.RecordBatch.from_pydict(found)
 
     columns = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))

@@ -1,14 +1,16 @@
-"""Token alignment against a plain walk over both token lists."""
+"""Token alignment against a plain walk over the token lists of two other library calls."""
 
 from __future__ import annotations
 
 import hashlib
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from riskframe.llm import token_alignment
+from riskframe.llm.bpe import read_ranks
 
 SCHEMA = "doc_id long, text string, docs long, row long"
 #: Made-up texts: white space in odd places, other scripts, special tokens as text, one character repeated.
@@ -22,7 +24,7 @@ TEXTS = [
 @pytest.fixture(scope="module")
 def files():
     folder = os.environ["TOKENIZER_DIR"]
-    return [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken")]
 
 
 def by_walking(texts, files):
@@ -32,7 +34,8 @@ def by_walking(texts, files):
 
     first, second = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
     first.encode_special_tokens = True
-    letters = token_alignment._byte_alphabet()
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     links, rows = [], []
     for text in texts:
         a = first.encode(" " + text, add_special_tokens=False).ids if text else []
@@ -69,21 +72,26 @@ def by_walking(texts, files):
 def test_equals_a_walk_over_both_token_lists(spark, files, monkeypatch, hot):
     monkeypatch.setattr(token_alignment, "HOT", hot)
     docs = spark.createDataFrame([(i, t, 0, 0) for i, t in enumerate(TEXTS)], SCHEMA)
-    found = token_alignment.score_alignments(token_alignment.align_documents(docs, *files)).orderBy("doc_id").collect()
+    found = token_alignment.score_alignments(token_alignment.align_documents(docs, files[2], files[1])).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in found] == by_walking(TEXTS, files)
 
 
-def test_large_groups_are_joined_in_parts(files, monkeypatch):
-    pair = token_alignment.TokenizerPair(open(files[0], encoding="utf-8").read(), open(files[1], "rb").read())
-    whole = token_alignment.align([t or "" for t in TEXTS], pair)
-    monkeypatch.setattr(token_alignment, "JOINED", 3)
-    parts = token_alignment.align([t or "" for t in TEXTS], pair)
-    assert parts["n_links"] == whole["n_links"]
-    for at in range(len(TEXTS)):
-        pairs = lambda found: sorted(zip(*(found[c][at].as_py() for c in ("a", "b", "n")), strict=True))
-        assert pairs(parts) == pairs(whole)
+@pytest.mark.parametrize("limit", ["JOINED", "REMEMBERED"])
+def test_limits_of_a_task_change_nothing(files, monkeypatch, limit):
+    """Few rows to a join, or few remembered pieces."""
+    pair = token_alignment.TokenizerPair(read_ranks(files[2]), Path(files[1]).read_bytes())
+    texts = [t or "" for t in TEXTS]
+    whole = token_alignment.Aligner(pair).align(texts)
+    monkeypatch.setattr(token_alignment, limit, 3)
+    aligner = token_alignment.Aligner(pair)
+    for _ in range(2):
+        parts = aligner.align(texts)
+        assert parts["n_links"] == whole["n_links"] and parts["groups_sha256"] == whole["groups_sha256"]
+        for at in range(len(texts)):
+            pairs = lambda found: sorted(zip(*(found[c][at].as_py() for c in ("a", "b", "n")), strict=True))
+            assert pairs(parts) == pairs(whole)
 
 
 def test_no_documents(spark, files):
     empty = spark.createDataFrame([], SCHEMA)
-    assert token_alignment.score_alignments(token_alignment.align_documents(empty, *files)).collect() == []
+    assert token_alignment.score_alignments(token_alignment.align_documents(empty, files[2], files[1])).collect() == []
