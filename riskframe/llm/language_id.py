@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.byte_contexts import ContextTable, gram_counts
+from riskframe.llm.tables import free_name
 
 DEPTH = 2
 UNKNOWN = "und"
@@ -94,6 +95,7 @@ def identify_language(
     unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     result = F.when(has_letter, F.coalesce(found, unknown)).otherwise(unknown)
-    return docs.withColumn("_found", result).withColumns(
-        {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}
-    ).drop("_found")
+    found = free_name(docs, "found")
+    return docs.withColumn(found, result).withColumns(
+        {"lang_pred": F.col(found).lang_pred, "score": F.col(found).score}
+    ).drop(found)

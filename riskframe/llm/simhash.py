@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.tables import stored, text_values
+from riskframe.llm.tables import free_name, stored, text_values
 
 SEED = 42
 #: Distinct fingerprints that a shard holds on average before finer blocks are taken.
@@ -199,17 +199,24 @@ def near_links(prints: DataFrame, *, max_distance: int = 3, max_shard: int = 50_
     return dealt.repartition("shard").mapInArrow(link, "a long, b long")
 
 
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``print`` and ``root`` for each distinct ``fingerprint``; linked ones share a root."""
+    classes = stored(prints.select("fingerprint").distinct(), "fingerprint_classes")
+    roots = connected_components(near_links(classes, max_distance=max_distance))
+    return classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("print"), F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, *, shingle: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id reachable."""
     prints = stored(fingerprints(docs, shingle=shingle, id_col=id_col, text_col=text_col), "fingerprints")
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low")), "fingerprint_classes")
-    roots = connected_components(near_links(classes.select("fingerprint"), max_distance=max_distance))
-    rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("print"), "low", F.coalesce("root", "fingerprint").alias("root")
-    )
-    lowest = rooted.groupBy(F.col("root").alias("top")).agg(F.min("low").alias("component_id"))
+    rooted = stored(_components(prints, max_distance), "fingerprint_roots")
+    low = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
+    low = rooted.join(low, F.col("print") == F.col("fingerprint"))
+    lowest = low.groupBy(F.col("root").alias("top")).agg(F.min("low").alias("component_id"))
     component = rooted.join(lowest, F.col("root") == F.col("top")).select("print", "component_id")
     return prints.join(component, F.col("fingerprint") == F.col("print")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
@@ -219,11 +226,21 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with the document of the smallest id from each component, columns unchanged.
+    """``docs`` with one document from each component, columns unchanged.
 
-    Only ids are shuffled to find the groups; the rows that go are then
-    removed by id. Rows that share an id stand or fall together.
+    The smallest id stays, null last. Rows are told apart by id and text, so
+    another text with the same id is not lost, and of rows that are equal in both
+    one stays. Only fingerprints and hashes are shuffled to find the groups.
     """
-    found = near_duplicates(docs, shingle=shingle, max_distance=max_distance, id_col=id_col, text_col=text_col)
-    gone = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("gone")).distinct(), "near_copies")
-    return docs.join(gone, F.col(id_col) == F.col("gone"), "left_anti")
+    key = F.xxhash64(F.col(id_col), F.col(id_col).isNull(), F.coalesce(text_col, F.lit("")))
+    keyed = docs.withColumn(row := free_name(docs, "row_key"), key)
+    prints = fingerprints(keyed.withColumn(row, F.struct(F.col(id_col).isNull(), F.col(id_col), row)), shingle=shingle, id_col=row, text_col=text_col)
+    prints = stored(prints, "fingerprints")
+    rooted = prints.join(_components(prints, max_distance), F.col("fingerprint") == F.col("print"))
+    stays = rooted.groupBy("root").agg(F.min("doc_id").alias("first")).select("root", f"first.{row}")
+    of_rows = rooted.groupBy("root", F.col(f"doc_id.{row}").alias("row")).count()
+    found = of_rows.join(stays, "root").where((F.col("row") != F.col(row)) | (F.col("count") > 1))
+    found = stored(found.select(F.col("row").alias(row), (F.col("row") == F.col(row)).alias("stays")), "near_copies")
+    kept = keyed.join(found.select(row), row, "left_anti")
+    once = keyed.join(found.where("stays").select(row), row, "left_semi").dropDuplicates([row])
+    return kept.unionByName(once).drop(row)

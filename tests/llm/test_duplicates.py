@@ -138,3 +138,15 @@ def test_empty_tables(spark):
     assert exact_dedup.mark_duplicates(none).isEmpty() and exact_dedup.drop_duplicates(none).isEmpty()
     assert simhash.near_duplicates(none).isEmpty()
     assert suffix_dedup.remove_repeated(none).isEmpty()
+
+
+def test_near_copies_go_and_other_texts_stay(spark):
+    """Ids repeat, are null, or belong to different texts; a column has the name of a helper."""
+    text, other = "a b c d e f g", "quite another text stands here"
+    rows = [(1, text, 0), (2, text, 1), (2, other, 2), (None, text, 3), (None, "and one without an id", 4), (7, None, 5), (7, None, 6), (8, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    kept = kept.collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, text), (2, other), (None, "and one without an id"), (7, None)}
+    assert len(kept) == 4
