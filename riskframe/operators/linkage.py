@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import standardize as S
 from riskframe.operators import features as FE
+from riskframe.operators.joins import left_join_known
 from riskframe.sources.tables import ORDER_COL
 
 
@@ -299,7 +300,8 @@ def link_rental_history(
             out = out.withColumn(c, F.lit(None).cast("bigint" if c.endswith("count") else "int"))
         return out, "skipped"
     rollup = FE.rental_history_rollup(rental.withColumn("_jk", _join_key(F.col(pair.right), pair.identifier)), key="_jk")
-    joined = properties.withColumn("_jk", _join_key(F.col(pair.left), pair.identifier)).join(rollup, "_jk", "left").drop("_jk")
+    joined = properties.withColumn("_jk", _join_key(F.col(pair.left), pair.identifier))
+    joined = left_join_known(joined, rollup, "_jk").drop("_jk")
     kind = "identifier_exact" if pair.identifier else f"{pair.left.replace('_key', '')}_approximate"
     return joined, kind
 
@@ -365,7 +367,7 @@ def link_census(properties: DataFrame, census: DataFrame, *, zip_col: str = "vio
         F.col("acs_zip"), *[F.col(c).alias(f"acs_{c}") for c in CENSUS_COLUMNS if c in census.columns]
     ).withColumn("_jz", S.key_or_null(S.std_zip(F.col("acs_zip"))))
     left = properties.withColumn("_jz", S.key_or_null(S.std_zip(F.col(zip_col))))
-    return left.join(right, "_jz", "left").drop("_jz")
+    return left_join_known(left, right, "_jz").drop("_jz")
 
 
 def coverage_flags(df: DataFrame) -> DataFrame:
@@ -430,6 +432,44 @@ def match_rates(flags: DataFrame, flag_cols: Sequence[str] = COVERAGE_FLAGS) ->
     return agg.select(rows.alias("r")).select("r.*")
 
 
+#: Each layer's name in the diagnostics, its table and its coverage flag.
+LAYERS = (
+    ("sam", "addresses", "sam_match_flag"),
+    ("property_assessment", "assessments", "assessment_match_flag"),
+    ("parcels", "parcels", "parcel_context_flag"),
+    ("rentsmart", "rental_history", "rentsmart_match_flag"),
+    ("service_requests", "service_requests", "service_request_context_flag"),
+    ("permits", "permits", "permit_context_flag"),
+    ("acs", "census_zip", "acs_context_flag"),
+)
+EXACT_JOINS = {
+    "property_assessment": "identifier_exact_via_sam_or_address_fallback",
+    "parcels": "identifier_exact_via_assessment_or_sam",
+    "acs": "zip_exact",
+}
+
+
+def linkage_diagnostics(table: DataFrame, joins: dict[str, str], supplied: set[str]) -> DataFrame:
+    """Per context layer: whether its table was supplied, how it was joined and the percent of properties matched.
+
+    ``table`` has the coverage flags, ``joins`` the way each table was joined.
+    """
+    found = {r["layer"]: r for r in match_rates(table).collect()}
+    rows = []
+    for layer, name, flag in LAYERS:
+        matched = found[flag]["matched_properties"] if name in supplied else 0
+        kind = EXACT_JOINS.get(layer)
+        if layer == "rentsmart" and joins[name] in ("identifier_exact", "address_zip_approximate"):
+            kind = joins[name]
+        elif layer in ("service_requests", "permits") and matched:
+            kind = "identifier_or_address_joined"
+        elif kind is None and layer != "sam":
+            kind = "identifier_or_address_fallback"
+        rate = found[flag]["match_pct"] if name in supplied else None
+        rows.append((layer, name in supplied, kind, float(rate or 0)))
+    return table.sparkSession.createDataFrame(rows, "layer string, loaded boolean, join_type string, match_rate_pct double")
+
+
 def link_students_by_address(properties: DataFrame, students: DataFrame) -> DataFrame:
     """One-to-many left join of row-level student records on the address-ZIP key.
 
@@ -440,7 +480,7 @@ def link_students_by_address(properties: DataFrame, students: DataFrame) -> Data
         if c != "address_zip_key" and c in properties.columns:
             right = right.withColumnRenamed(c, f"{c}_student")
     right = right.filter(F.col("address_zip_key").isNotNull() & (F.col("address_zip_key") != ""))
-    return properties.join(right, "address_zip_key", "left")
+    return left_join_known(properties, right, "address_zip_key")
 
 
 def zip_violation_totals(features: DataFrame, *, zip_col: str = "violation_zip") -> DataFrame:

@@ -34,6 +34,21 @@ SCALED_FEATURES: tuple[str, ...] = (
 LABEL = "label"
 
 
+def history_features(history: DataFrame, *, date_col: str = "violdttm", with_model_features: bool = True) -> DataFrame:
+    """Per property, what the model knows of its cases: features, severity counts and shares."""
+    if with_model_features:
+        base = FE.property_features(history, date_col=date_col)
+    else:
+        base = history.groupBy("property_key").agg(
+            F.count(F.lit(1)).alias("total_violations"),
+            F.count_if(F.col("is_open_violation") == 1).alias("open_violations"),
+        )
+    return base.join(FE.severity_pivot(history), "property_key", "left").withColumns({
+        "history_open_share": S.safe_ratio(F.col("open_violations"), F.col("total_violations")),
+        "history_high_risk_share": S.safe_ratio(F.col("history_high_risk_violations"), F.col("total_violations")),
+    })
+
+
 def training_frame(
     events: DataFrame,
     *,
@@ -49,37 +64,26 @@ def training_frame(
     Recency features are measured from the latest history date.
     """
     dated = events.filter(F.col(date_col).isNotNull())
-    latest = FE.max_timestamp(dated, date_col)
+    # The first date tells whether there is history, so one aggregate answers all questions.
+    seen = dated.agg(F.min(date_col).alias("first"), F.max(date_col).alias("latest")).first()
+    latest = seen["latest"]
     if latest is None:
         raise ValueError("no dated violations to build a training frame")
     cutoff = latest - dt.timedelta(days=window_days)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    hist = dated.filter(F.col(date_col) <= cut)
-    fut = dated.filter(F.col(date_col) > cut)
-    if hist.isEmpty():
+    if seen["first"] > cutoff:
         raise ValueError("no history rows before the cutoff")
-    if fut.isEmpty():
+    if window_days <= 0:
         raise ValueError("no future rows after the cutoff")
-    sev = F.col("severity")
-    is_high = sev == S.SEVERITY_HIGH
-    if with_model_features:
-        base = FE.property_features(hist, date_col=date_col)
-    else:
-        base = hist.groupBy("property_key").agg(
-            F.count(F.lit(1)).alias("total_violations"),
-            F.count_if(F.col("is_open_violation") == 1).alias("open_violations"),
-        )
-    pivot = FE.severity_pivot(hist)
-    future = fut.groupBy("property_key").agg(
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    hist = dated.filter(F.col(date_col) <= cut)
+    future = dated.filter(F.col(date_col) > cut).groupBy("property_key").agg(
         F.count(F.lit(1)).alias("future_violation_count"),
-        F.count_if(is_high).alias("future_high_risk_violation_count"),
+        F.count_if(F.col("severity") == S.SEVERITY_HIGH).alias("future_high_risk_violation_count"),
     )
-    out = base.join(pivot, "property_key", "left").join(future, "property_key", "left")
+    out = history_features(hist, date_col=date_col, with_model_features=with_model_features).join(future, "property_key", "left")
     out = out.withColumns({
         "future_violation_count": F.coalesce(F.col("future_violation_count"), F.lit(0)).cast("bigint"),
         "future_high_risk_violation_count": F.coalesce(F.col("future_high_risk_violation_count"), F.lit(0)).cast("bigint"),
-        "history_open_share": S.safe_ratio(F.col("open_violations"), F.col("total_violations")),
-        "history_high_risk_share": S.safe_ratio(F.col("history_high_risk_violations"), F.col("total_violations")),
         "cutoff_date": cut,
         "reference_date": F.lit(latest).cast("timestamp_ntz"),
         "prediction_window_days": F.lit(window_days),
@@ -446,3 +450,23 @@ def feature_effects(spark: SparkSession, model, features: Sequence[str], *, k: i
         F.exp("coefficient").alias("odds_ratio"),
         F.when(F.row_number().over(up) <= k, "largest").when(F.row_number().over(down) <= k, "smallest").alias("effect"),
     ).orderBy(F.col("abs_coefficient").desc(), F.col("feature"))
+
+
+def score_properties(events: DataFrame, frame: DataFrame, *, date_col: str = "violdttm") -> DataFrame:
+    """The chance of a high-risk violation in the coming window for all properties with a dated case.
+
+    The model is fitted on all of ``frame``, a stored ``training_frame`` of the same
+    ``events``. Properties are then scored by all their cases so far, scaled as the
+    frame was.
+    """
+    if frame.select(LABEL).distinct().count() < 2:
+        raise ValueError("training needs properties with and without a later high-risk violation")
+    params = fit_scaler(frame, MODEL_FEATURES)
+    model = fit_logistic(apply_scaler(frame, params), MODEL_FEATURES)
+    today = history_features(events.filter(F.col(date_col).isNotNull()), date_col=date_col)
+    counts = today.select(
+        "property_key", F.col("total_violations").alias("_total"), F.col("history_high_risk_violations").alias("_high"), *[F.col(f) for f in MODEL_FEATURES]
+    )
+    return score(model, apply_scaler(counts, params), MODEL_FEATURES).select(
+        "property_key", F.col("_total").alias("total_violations"), F.col("_high").alias("high_risk_violations"), "score"
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions import standardize as S
 from riskframe.operators.dedupe import dedupe_keep_first
 from riskframe.sources import io
-from riskframe.sources.tables import ORDER_COL
+from riskframe.sources.tables import ORDER_COL, first_present
 
 EVENT_TIME_CANDIDATES = ("violdttm", "violation_date", "status_dttm", "date")
 
@@ -81,3 +81,17 @@ def resolve_event_time(
         "month": F.month("event_time").cast("int"),
         "quarter": F.quarter("event_time").cast("int"),
     })
+
+
+def dated_by_event_time(violations: DataFrame, *, date_col: str = "violdttm") -> DataFrame:
+    """``violations`` whose ``date_col`` is the first candidate column that holds any date.
+
+    Tables that are dated by another column then go through all that reads
+    ``date_col``. The search stops at the first date that it finds.
+    """
+    for name in EVENT_TIME_CANDIDATES:
+        if found := first_present(violations, (name,)):
+            parsed = S.parse_timestamp(F.col(found), violations.schema[found].dataType)
+            if not violations.where(parsed.isNotNull()).isEmpty():
+                return violations if found.lower() == date_col else violations.withColumn(first_present(violations, (date_col,)) or date_col, parsed)
+    return violations

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from riskframe.operators import cleaners as C
 from riskframe.operators import features as FE
 from riskframe.operators import linkage as L
+from riskframe.operators import quality as Q
 from riskframe.sources import io
 from riskframe.sources.tables import read_table, table_path
 
@@ -74,8 +75,8 @@ def publish(
 
 
 def clean_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First row per case with normalised status and open flag (all raw columns kept)."""
-    return C.clean_violations(load(spark, base_dir, "violations"))
+    """First row per case with normalised status, open flag and the date column that holds dates (all raw columns kept)."""
+    return C.clean_violations(Q.dated_by_event_time(load(spark, base_dir, "violations")))
 
 
 def keyed_violations(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
@@ -84,6 +85,17 @@ def keyed_violations(spark: SparkSession, base_dir: str, clean: DataFrame | None
     return FE.with_severity(FE.assign_property_keys(FE.supplement_violations(clean)))
 
 
+#: What features, diagnostics and the model read of a keyed violation.
+CASE_COLUMNS = (
+    "case_no", "property_key", "property_key_source", "violation_st", "violation_zip", "status", "is_open_violation",
+    "violdttm", "severity", "violationtype", "violationtype_descr", "description",
+)
+
+
+def case_columns(keyed: DataFrame) -> DataFrame:
+    return keyed.select(*[c for c in CASE_COLUMNS if c in keyed.columns])
+
+
 @dataclass
 class Features:
     """Property features and the reference date they were measured at."""
@@ -104,9 +116,9 @@ def stored_keyed_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     The reference-date probe, the feature aggregate and any diagnostics
     each need the keyed rows; reading them back from one written table
     avoids repeating the case de-duplication shuffle and the address
-    standardisation for every action.
+    standardisation for every action. Only ``CASE_COLUMNS`` are stored.
     """
-    return publish(spark, keyed_violations(spark, base_dir), "keyed_violations", keep_order=True)
+    return publish(spark, case_columns(keyed_violations(spark, base_dir)), "keyed_violations")
 
 
 def features_from(spark: SparkSession, base_dir: str) -> Features:

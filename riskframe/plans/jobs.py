@@ -18,9 +18,11 @@ from riskframe.operators import cleaners as C
 from riskframe.operators import dedupe as D
 from riskframe.operators import features as FE
 from riskframe.operators import geo as G
+from riskframe.operators import joins as J
 from riskframe.operators import linkage as L
 from riskframe.operators import model as M
 from riskframe.operators import quality as Q
+from riskframe.operators import spatial as SP
 from riskframe.plans import context as X
 
 # ------------------------------------------------------------------ cleaners
@@ -340,6 +342,13 @@ def coverage_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select(*cols)
 
 
+@X.job
+def linkage_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each context layer, whether it was supplied, how it was joined and how many properties it matched."""
+    table, joins = X.risk_table(spark, base_dir, X.features_from(spark, base_dir))
+    return L.linkage_diagnostics(table, joins, {name for _, name, _ in L.LAYERS if X.has_table(spark, base_dir, name)})
+
+
 @X.job
 def match_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percent of properties matched by each context layer."""
@@ -456,7 +465,7 @@ def rental_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = X.features_from(spark, base_dir)
     props = L.with_address_keys(feats.table)
     rollup = FE.rental_history_rollup(X.clean_layer(spark, base_dir, "rental_history"))
-    return A.rental_coverage(props.join(rollup, "address_zip_key", "left"))
+    return A.rental_coverage(J.left_join_known(props, rollup, "address_zip_key"))
 
 
 def _student_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -518,10 +527,17 @@ def zip_map_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.zip_map_values(rings, feats.table, zip_col="violation_zip")
 
 
+@X.job
+def locate_violation_zips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ZIP area that each case lies in beside its stated ZIP, to fill missing ZIPs and expose wrong ones."""
+    cases = FE.supplement_violations(X.clean_violations(spark, base_dir))
+    return SP.fill_zips(cases, X.load(spark, base_dir, "zip_boundaries", ordered=False))
+
+
 # ------------------------------------------------------------------ model
 
 def _frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.training_frame(X.keyed_violations(spark, base_dir))
+    return M.training_frame(X.stored_keyed_violations(spark, base_dir))
 
 
 def _stored_frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -586,6 +602,15 @@ def feature_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.feature_effects(spark, model, M.MODEL_FEATURES)
 
 
+@X.job
+def inspection_priorities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All properties ranked by their chance of a high-risk violation in the coming year; published."""
+    cases = X.stored_keyed_violations(spark, base_dir)
+    scored = M.score_properties(cases, X.publish(spark, M.training_frame(cases), "model_frame"))
+    scored = X.publish(spark, scored, "property_scores")
+    return X.publish(spark, J.with_rank(scored, "score", "risk_rank"), "inspection_priorities")
+
+
 @X.job
 def baseline_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end baseline: frame, split, scale, fit, held-out metrics; published."""
