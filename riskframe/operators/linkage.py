@@ -12,9 +12,10 @@ table once per key), all pairs are resolved together:
 2. the left side is unpivoted to ``(pair, key, property_key)`` with NULL and
    empty keys dropped before the shuffle (blank keys never link and would be
    the worst skew);
-3. one equi-join on ``(pair, key)``, one ``groupBy(property_key)`` choosing
-   each column from the lowest pair that has it, and one left join back to
-   the properties, so the row count never changes.
+3. one equi-join on ``(pair, key)`` and one ``groupBy(property_key)`` choosing
+   each column from the lowest pair that has it. A row of the left side travels
+   along under a key of its own, so the row count never changes; callers pass
+   only the columns that later layers link by.
 
 The number of shuffles is constant in the number of pairs, and AQE may turn
 any of the joins into a broadcast join when the measured side is small.

@@ -122,8 +122,9 @@ def stored_keyed_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def features_from(spark: SparkSession, base_dir: str) -> Features:
-    """Property features over the stored keyed violations."""
-    return property_features(stored_keyed_violations(spark, base_dir))
+    """Property features over the stored keyed violations, stored too."""
+    feats = property_features(stored_keyed_violations(spark, base_dir))
+    return Features(publish(spark, feats.table, "property_features"), feats.reference_date)
 
 
 def clean_layer(spark: SparkSession, base_dir: str, name: str, *, one_per_address: bool = False) -> DataFrame | None:
@@ -148,16 +149,56 @@ def clean_layer(spark: SparkSession, base_dir: str, name: str, *, one_per_addres
     return cleaners[name](raw)
 
 
+#: What layers find properties by; ids of one layer lead to the next.
+LINK_KEYS = (
+    "property_key", "address_zip_key", "address_only_key", "violation_zip",
+    *[f"{layer}_{name}" for layer in ("sam", "assessment") for name in ("map_par_id", "loc_id", "gis_id", "pid")],
+)
+CONTEXT_LAYERS = ("addresses", "assessments", "parcels", "rental_history", "service_requests", "permits", "census_zip")
+
+
+def link_layers(
+    spark: SparkSession, feats: DataFrame, layers: dict[str, DataFrame | None], *, as_of: dt.datetime | None = None
+) -> tuple[DataFrame, dict[str, str]]:
+    """Stored features with the columns of each given layer, and how each layer was joined.
+
+    Only ``LINK_KEYS`` go through the layers. What a layer finds is stored by property,
+    and the features meet it all at the end, in joins on the property key that shuffle
+    them once.
+    """
+    links = {
+        "addresses": lambda keys, layer: (L.link_addresses(keys, layer), "address_cascade"),
+        "assessments": lambda keys, layer: (L.link_assessments(keys, layer), "identifier_then_address_cascade"),
+        "parcels": lambda keys, layer: (L.link_parcels(keys, layer), "identifier_cascade"),
+        "rental_history": L.link_rental_history,
+        "service_requests": lambda keys, layer: (L.link_service_requests(keys, layer, as_of=as_of), "key_cascade"),
+        "permits": lambda keys, layer: (L.link_permits(keys, layer, as_of=as_of), "key_cascade"),
+        "census_zip": lambda keys, layer: (L.link_census(keys, layer), "zip_exact"),
+    }
+    out = L.with_address_keys(feats)
+    keys = out.select(*[c for c in LINK_KEYS if c in out.columns])
+    joins = dict.fromkeys(CONTEXT_LAYERS, "skipped")
+    for name in CONTEXT_LAYERS:
+        if layers.get(name) is None:
+            continue
+        found, joins[name] = links[name](keys, layers[name])
+        found = publish(spark, found, f"links_{name}")
+        out = out.join(found.drop(*[c for c in keys.columns if c != "property_key"]), "property_key", "left")
+        if name in ("addresses", "assessments"):
+            keys = found.select(*[c for c in LINK_KEYS if c in found.columns])
+    return out, joins
+
+
+def _clean_layers(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame | None]:
+    return {name: clean_layer(spark, base_dir, name) for name in names}
+
+
 def linked_addresses(spark: SparkSession, base_dir: str, feats: DataFrame) -> DataFrame:
-    props = L.with_address_keys(feats)
-    addresses = clean_layer(spark, base_dir, "addresses")
-    return L.link_addresses(props, addresses) if addresses is not None else props
+    return link_layers(spark, feats, _clean_layers(spark, base_dir, ("addresses",)))[0]
 
 
 def linked_assessments(spark: SparkSession, base_dir: str, feats: DataFrame) -> DataFrame:
-    props = linked_addresses(spark, base_dir, feats)
-    assessments = clean_layer(spark, base_dir, "assessments")
-    return L.link_assessments(props, assessments) if assessments is not None else props
+    return link_layers(spark, feats, _clean_layers(spark, base_dir, ("addresses", "assessments")))[0]
 
 
 def risk_table(spark: SparkSession, base_dir: str, feats: Features, layers: dict[str, DataFrame | None] | None = None) -> tuple[DataFrame, dict[str, str]]:
@@ -166,36 +207,8 @@ def risk_table(spark: SparkSession, base_dir: str, feats: Features, layers: dict
     Returns the table and, per layer, how it was joined (``skipped`` when
     the layer is absent).
     """
-    layers = layers if layers is not None else {
-        n: clean_layer(spark, base_dir, n)
-        for n in ("addresses", "assessments", "parcels", "rental_history", "service_requests", "permits", "census_zip")
-    }
-    joins: dict[str, str] = {}
-    out = L.with_address_keys(feats.table)
-    if layers.get("addresses") is not None:
-        out = L.link_addresses(out, layers["addresses"])
-        joins["addresses"] = "address_cascade"
-    if layers.get("assessments") is not None:
-        out = L.link_assessments(out, layers["assessments"])
-        joins["assessments"] = "identifier_then_address_cascade"
-    if layers.get("parcels") is not None:
-        out = L.link_parcels(out, layers["parcels"])
-        joins["parcels"] = "identifier_cascade"
-    if layers.get("rental_history") is not None:
-        out, kind = L.link_rental_history(out, layers["rental_history"])
-        joins["rental_history"] = kind
-    as_of = feats.reference_date
-    if layers.get("service_requests") is not None:
-        out = L.link_service_requests(out, layers["service_requests"], as_of=as_of)
-        joins["service_requests"] = "key_cascade"
-    if layers.get("permits") is not None:
-        out = L.link_permits(out, layers["permits"], as_of=as_of)
-        joins["permits"] = "key_cascade"
-    if layers.get("census_zip") is not None:
-        out = L.link_census(out, layers["census_zip"])
-        joins["census_zip"] = "zip_exact"
-    for n in ("addresses", "assessments", "parcels", "rental_history", "service_requests", "permits", "census_zip"):
-        joins.setdefault(n, "skipped")
+    layers = layers if layers is not None else _clean_layers(spark, base_dir, CONTEXT_LAYERS)
+    out, joins = link_layers(spark, feats.table, layers, as_of=feats.reference_date)
     return L.coverage_flags(out), joins
 
 

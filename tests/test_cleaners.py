@@ -37,72 +37,59 @@ def test_conform_rejects_colliding_headers(spark):
         C.conform_columns(df)
 
 
-def test_clean_addresses_keys_ids_and_dedupe(spark):
-    raw = table(spark, [
-        {"SAM_ADDRESS_ID": 1, "FULL_ADDRESS": "27 Orchard Street", "ZIP_CODE": "2136", "PARCEL": "0815", "LOC_ID": "Q7",
-         "MAILING_NEIGHBORHOOD": "Mill Hill"},
-        {"SAM_ADDRESS_ID": 2, "FULL_ADDRESS": "27 ORCHARD ST", "ZIP_CODE": "02136", "PARCEL": "0002", "LOC_ID": "L2",
-         "MAILING_NEIGHBORHOOD": "Other"},
-        {"SAM_ADDRESS_ID": 3, "FULL_ADDRESS": None, "STREET_NUMBER": "4", "STREET_BODY": "Elm", "STREET_FULL_SUFFIX": "Road",
-         "ZIP_CODE": "2119", "PARCEL": None, "LOC_ID": "L3", "MAILING_NEIGHBORHOOD": None},
-        {"SAM_ADDRESS_ID": 4, "FULL_ADDRESS": None, "ZIP_CODE": None, "PARCEL": "9", "LOC_ID": "L4"},
-    ], "SAM_ADDRESS_ID long, FULL_ADDRESS string, STREET_NUMBER string, STREET_BODY string, STREET_FULL_SUFFIX string, "
-       "ZIP_CODE string, PARCEL string, LOC_ID string, MAILING_NEIGHBORHOOD string")
-    out = {r["sam_address_zip_key"]: r for r in C.clean_addresses(raw).collect()}
-    assert set(out) == {"27 orchard st|02136", "4 elm rd|02119"}
-    first = out["27 orchard st|02136"]
-    assert (first["sam_address_id"], first["map_par_id"], first["loc_id"], first["neighborhood"]) == (1, "0815", "q7", "mill hill")
-    assert out["4 elm rd|02119"]["sam_address"] == "4 Elm Road"
-
-
-def test_clean_assessments_owner_and_keys(spark):
-    raw = table(spark, [
-        {"PID": "1", "MAP_PAR_ID": "0001", "ST_NUM": "48.0", "ST_NAME": "Quarry LN", "ZIP_CODE": 2131.0, "OWNER": "Birch Homes LLC"},
-        {"PID": "2", "MAP_PAR_ID": None, "ST_NUM": None, "ST_NAME": "Main St", "ZIP_CODE": None, "OWNER": None},
-    ], "PID string, MAP_PAR_ID string, ST_NUM string, ST_NAME string, ZIP_CODE double, OWNER string")
-    out = {r["pid"]: r for r in C.clean_assessments(raw).collect()}
-    assert out["1"]["property_address"] == "48 Quarry LN"
-    assert out["1"]["address_zip_key"] == "48 quarry ln|02131"
-    assert (out["1"]["owner_clean"], out["1"]["owner_available_flag"]) == ("birch homes", 1)
-    assert (out["2"]["owner_clean"], out["2"]["owner_available_flag"]) == ("", 0)
-    assert out["2"]["address_zip_key"] == "main st" and out["2"]["map_par_id"] == ""
-
-
-def test_clean_service_requests_unifies_both_schemas(spark):
-    # Made-up requests in the legacy and the new schema, plus a repeated id.
-    raw = table(spark, [
-        {"case_enquiry_id": 1, "open_dt": "2024-02-01 10:00:00", "reason": "Housing Complaint",
-         "location_street_name": "12 Main St", "location_zipcode": "2118"},
-        {"case_enquiry_id": 1, "open_dt": "2024-02-03 10:00:00", "reason": "Parking"},
-        {"case_id": "SR-1", "open_date": "2025-11-05 09:12:44.120+00", "service_name": "Trash pickup",
-         "full_address": "7 Juniper St, Boston, MA, 02134", "zip_code": "02134"},
-        {"case_id": None, "open_date": None, "service_name": "Parking"},
-        {"case_id": None, "open_date": None, "service_name": "Parking"},
-    ], "case_enquiry_id long, case_id string, open_dt string, open_date string, reason string, service_name string, "
-       "location_street_name string, location_zipcode string, full_address string, zip_code string")
-    rows = C.clean_service_requests(raw).collect()
-    assert len(rows) == 4
-    legacy = next(r for r in rows if r["case_enquiry_id"] == 1)
-    assert legacy["address_zip_key"] == "12 main st|02118" and legacy["housing_related_request_flag"] == 1
-    assert str(legacy["service_request_open_date"]) == "2024-02-01 10:00:00"
-    new = next(r for r in rows if r["case_id"] == "SR-1")
-    assert new["address_zip_key"] == "7 juniper st|02134" and new["service_request_open_date"].year == 2025
-    assert new["housing_related_request_flag"] == 1
-    assert sum(1 for r in rows if r["case_id"] is None and r["case_enquiry_id"] is None) == 2
-
-
-def test_clean_permits_epoch_and_ids(spark):
-    raw = table(spark, [
-        {"objectid": 1, "address": "1 Main St", "zip": 2118.0, "issued_date": "1651363200000", "parcel_id": 412093000.0,
-         "worktype": "Structural Renovation"},
-        {"objectid": 2, "address": "", "zip": None, "issued_date": "2021-01-10 00:00:00", "parcel_id": None,
-         "worktype": "Minor Repair", "comments": "Certificate of occupancy"},
-    ], "objectid long, address string, zip double, issued_date string, parcel_id double, worktype string, comments string")
-    out = {r["objectid"]: r for r in C.clean_permits(raw).collect()}
-    assert out[1]["permit_zip"] == "02118" and out[1]["map_par_id"] == "412093000"
-    assert str(out[1]["permit_issue_date"]).startswith("2022-05-01")
-    assert (out[1]["major_permit_flag"], out[1]["occupancy_related_permit_flag"]) == (1, 0)
-    assert out[2]["address_zip_key"] is None and out[2]["occupancy_related_permit_flag"] == 1
+ADDRESSES = (
+    "SAM_ADDRESS_ID long, FULL_ADDRESS string, STREET_NUMBER string, STREET_BODY string, STREET_FULL_SUFFIX string, "
+    "ZIP_CODE string, PARCEL string, LOC_ID string, MAILING_NEIGHBORHOOD string"
+)
+
+
+def test_units_of_a_building_become_one_address(spark):
+    units = [{"SAM_ADDRESS_ID": 70 + i, "FULL_ADDRESS": f"310 Tannery Blvd #{i}", "ZIP_CODE": " 2109-0001", "LOC_ID": f"U{i}"} for i in range(5)]
+    parts = {"SAM_ADDRESS_ID": 90, "STREET_NUMBER": "8", "STREET_BODY": "Kiln", "STREET_FULL_SUFFIX": "Court", "ZIP_CODE": "none"}
+    found = C.clean_addresses(table(spark, [*units, parts, {"SAM_ADDRESS_ID": 91}], ADDRESSES)).collect()
+    keys = [r["sam_address_zip_key"] for r in found]
+    assert len(keys) == len(set(keys))
+    # Without any address part there is nothing to link by.
+    assert 91 not in {r["sam_address_id"] for r in found}
+    kiln = next(r for r in found if r["sam_address_id"] == 90)
+    assert kiln["sam_address_only_key"] == "8 kiln ct" and kiln["loc_id"] in (None, "")
+
+
+def test_condo_units_keep_their_records_and_share_a_parcel(spark):
+    rows = [
+        {"PID": f"0900{u:03d}", "MAP_PAR_ID": "0900", "ST_NUM": "12-14", "ST_NAME": "Weir Terrace", "ZIP_CODE": 2101.0, "OWNER": owner}
+        for u, owner in enumerate(["Weir Terrace Trust", "  ", None, "O'Dell, Pat"])
+    ]
+    found = C.clean_assessments(table(spark, rows, "PID string, MAP_PAR_ID string, ST_NUM string, ST_NAME string, ZIP_CODE double, OWNER string")).collect()
+    assert len(found) == 4 and {r["map_par_id"] for r in found} == {"0900"}
+    assert {r["address_zip_key"] for r in found} == {"12 14 weir ter|02101"}
+    assert [r["owner_available_flag"] for r in sorted(found, key=lambda r: r["pid"])] == [1, 0, 0, 1]
+
+
+def test_each_request_row_is_read_by_its_own_schema(spark):
+    """Made-up requests: an intersection, a request landed twice, and one whose address is all in one text."""
+    fields = "case_enquiry_id long, case_id string, open_dt string, open_date string, reason string, service_name string, " \
+             "location_street_name string, location_zipcode string, full_address string, zip_code string"
+    rows = [
+        {"case_id": "N-7", "open_date": "2025-08-30 23:59:59.000+00", "service_name": "Bed bugs", "full_address": "55 Cooper Ave, Boston, MA, 02111", "zip_code": "2111"},
+        {"case_id": "N-7", "open_date": "2025-08-30 23:59:59.000+00", "service_name": "Bed bugs", "full_address": "55 Cooper Ave, Boston, MA, 02111", "zip_code": "2111"},
+        {"case_enquiry_id": 31, "open_dt": "2013-06-01 00:00:01", "reason": "Street Lights", "location_street_name": "INTERSECTION Kiln Ct & Weir Ter"},
+    ]
+    found = {r["case_id"] or r["case_enquiry_id"]: r for r in C.clean_service_requests(table(spark, rows, fields)).collect()}
+    assert found.keys() == {"N-7", 31}
+    assert found["N-7"]["address_zip_key"] == "55 cooper ave|02111"
+    assert found["N-7"]["service_request_open_date"].date().isoformat() == "2025-08-30"
+    assert (found[31]["service_request_open_date"].year, found[31]["housing_related_request_flag"]) == (2013, 0)
+
+
+def test_permit_dates_come_as_text_or_digits(spark):
+    """The same day twice, once as epoch milliseconds; then a date that is none."""
+    texts = ["2019-12-31 00:00:00", "1577750400000", "soon", None]
+    rows = [{"objectid": i, "address": "6 Ropewalk Rd", "zip": 2125.0, "issued_date": t} for i, t in enumerate(texts)]
+    found = C.clean_permits(table(spark, rows, "objectid long, address string, zip double, issued_date string")).orderBy("objectid").collect()
+    dates = [r["permit_issue_date"] and r["permit_issue_date"].date().isoformat() for r in found]
+    assert dates == ["2019-12-31", "2019-12-31", None, None]
+    assert {r["address_zip_key"] for r in found} == {"6 ropewalk rd|02125"}
 
 
 def test_census_indicators_ratios_and_sentinels(spark):

@@ -14,6 +14,7 @@ from riskframe.functions import standardize as S
 from riskframe.operators import features as FE
 from riskframe.operators import linkage as L
 from riskframe.operators import model as M
+from riskframe.operators import quality as Q
 from riskframe.plans import context as X
 
 
@@ -54,40 +55,36 @@ def test_cascade_preserves_rows_under_skew(spark):
     assert out.filter(F.col("v") == 0).count() == 200
 
 
-def test_rollup_recency_bounds(spark):
-    asof = dt.datetime(2022, 10, 15)
-    df = spark.createDataFrame([
-        ("k", dt.datetime(2022, 10, 3), 1), ("k", dt.datetime(2020, 5, 6), 0), ("late", dt.datetime(2022, 10, 15, 2), 0),
-        (None, dt.datetime(2022, 9, 1), 1),
-    ], "address_zip_key string, service_request_open_date timestamp_ntz, housing_related_request_flag int")
-    out = {r["address_zip_key"]: r for r in FE.service_request_rollup(df, as_of=asof).collect()}
-    assert set(out) == {"k", "late"}
-    k = out["k"]
-    assert (k["service_request_count"], k["housing_related_service_request_count"], k["service_requests_365d"]) == (2, 1, 1)
-    assert k["min_days_since_service_request"] == 12
-    # A request after the as-of time is recent but has no days-since value.
-    assert (out["late"]["service_requests_365d"], out["late"]["min_days_since_service_request"]) == (1, None)
-
-
-def test_property_features_fixture(spark):
-    events = spark.createDataFrame([
-        ("40 canal rd|02129", "address_zip", "open", dt.datetime(2022, 3, 5), "Noise", "40 canal rd", "02129"),
-        ("40 canal rd|02129", "address_zip", "closed", dt.datetime(2022, 8, 20), "Leak", "40 canal rd", "02129"),
-        ("40 canal rd|02129", "address_zip", "open", dt.datetime(2023, 2, 18), "Leak", "40 canal rd", "02129"),
-        ("c", "case_no", "unknown", None, None, None, None),
-        ("two", "address_only", "open", dt.datetime(2022, 3, 5), "", "two", None),
-        ("two", "address_only", "open", dt.datetime(2022, 3, 9), "", "two", None),
-    ], "property_key string, property_key_source string, status string, violdttm timestamp_ntz, description string, "
-       "violation_st string, violation_zip string")
-    out = {r["property_key"]: r for r in FE.property_features(events).collect()}
-    a = out["40 canal rd|02129"]
-    assert (a["total_violations"], a["open_violations"], a["closed_violations"]) == (3, 2, 1)
-    assert (a["active_span_days"], a["recent_violation_count_365d"], a["distinct_violation_types"]) == (350, 3, 2)
-    assert a["primary_violation_type"] == "Leak" and a["days_since_last_violation"] == 0
-    c = out["c"]
-    assert (c["active_span_days"], c["days_since_last_violation"], c["violations_per_year"]) == (0, 0, 365.25)
-    # Two violations four days apart: 182.625 a year, rounded half to even.
-    assert out["two"]["violations_per_year"] == 182.62 and out["two"]["primary_violation_type"] is None
+def test_recent_requests_include_the_first_day_of_the_year_back(spark):
+    as_of = dt.datetime(2020, 6, 30, 12)
+    days = [365, 366, 0, -2]
+    rows = [("key", as_of - dt.timedelta(days=d), d % 2) for d in days] + [("undated", None, 1)]
+    found = FE.service_request_rollup(spark.createDataFrame(
+        rows, "address_zip_key string, service_request_open_date timestamp_ntz, housing_related_request_flag int"
+    ), as_of=as_of)
+    found = {r["address_zip_key"]: r for r in found.collect()}
+    # 365 days back is recent, 366 is not; what lies ahead is recent too.
+    assert (found["key"]["service_request_count"], found["key"]["service_requests_365d"]) == (4, 3)
+    assert (found["key"]["min_days_since_service_request"], found["key"]["housing_related_service_request_count"]) == (0, 1)
+    assert (found["undated"]["service_request_count"], found["undated"]["min_days_since_service_request"]) == (1, None)
+
+
+def test_features_of_a_property_with_a_case_each_week(spark):
+    start = dt.datetime(2021, 1, 4)
+    types = ["Mold", "mold", "", None]
+    rows = [("weekly", "address_only", ["Open", "Closed", "Hold"][i % 3], start + dt.timedelta(weeks=i), types[i % 4]) for i in range(105)]
+    rows += [("once", "case_no", "Pending", start, "Mold")]
+    found = FE.property_features(spark.createDataFrame(
+        rows, "property_key string, property_key_source string, status string, violdttm timestamp_ntz, description string"
+    ))
+    found = {r["property_key"]: r for r in found.collect()}
+    weekly, once = found["weekly"], found["once"]
+    assert (weekly["total_violations"], weekly["open_violations"], weekly["closed_violations"]) == (105, 35, 35)
+    # 104 weeks are 728 days; the last 365 of them hold 53 cases.
+    assert (weekly["active_span_days"], weekly["recent_violation_count_365d"]) == (728, 53)
+    assert weekly["violations_per_year"] == round(105 / (728 / 365.25), 2)
+    assert (weekly["distinct_violation_types"], weekly["primary_violation_type"]) == (3, "Mold")
+    assert (once["days_since_last_violation"], once["recent_violation_count_365d"], once["open_violations"]) == (728, 0, 1)
 
 
 def test_dominant_values_ties_go_to_smallest(spark):
@@ -96,32 +93,46 @@ def test_dominant_values_ties_go_to_smallest(spark):
     assert out == {"k": "a", "e": None}
 
 
-def _model_events(spark):
-    rows = []
-    for i in range(10):
-        key = f"p{i}"
-        rows.append((key, "open", dt.datetime(2024, 1, 10), "Rodent droppings in hall"))
-        rows.append((key, "closed", dt.datetime(2025, 2, 10), "Hazard beside the stairwell" if i < 4 else "No permit on display"))
-    rows.append(("future-only", "open", dt.datetime(2025, 2, 11), "Unsafe"))
-    df = spark.createDataFrame(rows, "property_key string, status string, violdttm timestamp_ntz, description string")
-    return FE.with_severity(df)
-
-
-def test_training_frame_labels_and_exclusions(spark):
-    frame = M.training_frame(_model_events(spark))
-    out = {r["property_key"]: r for r in frame.collect()}
-    assert "future-only" not in out and len(out) == 10
-    assert sum(r["label"] for r in out.values()) == 4
-    assert out["p0"]["history_medium_risk_violations"] == 1 and out["p0"]["future_high_risk_violation_count"] == 1
-
-
-def test_stratified_split_exact_counts_and_reproducible(spark):
-    frame = M.training_frame(_model_events(spark))
-    a = {r["property_key"]: (r["label"], r["split"]) for r in M.stratified_split(frame).collect()}
-    b = {r["property_key"]: (r["label"], r["split"]) for r in M.stratified_split(frame.repartition(3)).collect()}
-    assert a == b
-    test = [lab for lab, s in a.values() if s == "test"]
-    assert len(test) == 3 and test.count(1) == 1
+def _cases(spark, *properties):
+    """Made-up cases: for each property, days before the last case of all and their descriptions."""
+    last = dt.datetime(2018, 9, 1)
+    rows = [(key, "open", last - dt.timedelta(days=d), text) for key, cases in properties for d, text in cases]
+    return FE.with_severity(spark.createDataFrame(rows, "property_key string, status string, violdttm timestamp_ntz, description string"))
+
+
+def test_the_window_begins_after_the_cutoff(spark):
+    high, low = "Unsafe and dangerous structure", "No permit on display"
+    frame = M.training_frame(_cases(
+        spark, ("at the cutoff", [(365, high)]), ("a day later", [(900, low), (364, high)]), ("low only", [(400, high), (3, low)]), ("late", [(0, high)]),
+    ))
+    found = {r["property_key"]: (r["label"], r["total_violations"], r["future_violation_count"]) for r in frame.collect()}
+    assert found == {"at the cutoff": (0, 1, 0), "a day later": (1, 1, 1), "low only": (0, 1, 1)}
+
+
+def test_split_takes_a_part_of_each_label_whatever_the_partitions(spark):
+    frame = spark.range(170).select(F.concat(F.lit("k"), "id").alias("property_key"), (F.col("id") < 20).cast("int").alias("label"))
+    first, again = ({tuple(r) for r in M.stratified_split(f).collect()} for f in (frame, frame.repartition(7)))
+    assert first == again and len(first) == 170
+    held = [label for _, label, split in first if split == "test"]
+    assert (len(held), sum(held)) == (51, 6)
+
+
+def test_all_properties_are_scored_also_new_ones(spark):
+    high, low = "Unsafe and dangerous structure", "No permit on display"
+    known = [(f"k{i}", [(500 + i, high if i % 3 else low), (450, low)] + ([(30, high)] if i % 3 else [])) for i in range(12)]
+    cases = _cases(spark, *known, ("new", [(0, high)]))
+    found = {r["property_key"]: r for r in M.score_properties(cases, M.training_frame(cases)).collect()}
+    assert len(found) == 13 and all(0 < r["score"] < 1 for r in found.values())
+    assert (found["new"]["total_violations"], found["new"]["high_risk_violations"]) == (1, 1)
+    assert found["k1"]["score"] > found["k3"]["score"]
+
+
+def test_tables_may_be_dated_by_another_column(spark):
+    rows = [("a", None, dt.datetime(2020, 1, 1)), ("b", None, None)]
+    undated = spark.createDataFrame(rows, "case_no string, violdttm timestamp_ntz, status_dttm timestamp_ntz")
+    assert [r["violdttm"] for r in Q.dated_by_event_time(undated).collect()] == [dt.datetime(2020, 1, 1), None]
+    dated = undated.withColumn("violdttm", F.lit(dt.datetime(2019, 1, 1)))
+    assert Q.dated_by_event_time(dated).first()["violdttm"] == dt.datetime(2019, 1, 1)
 
 
 def test_scaler_uses_training_statistics(spark):
