@@ -18,6 +18,8 @@ from riskframe.llm import (
     mixing,
     prefix_trie,
     quality,
+    secret_labels,
+    secret_scan,
     simhash,
     suffix_dedup,
     token_alignment,
@@ -25,6 +27,7 @@ from riskframe.llm import (
     url_filter,
     warc,
 )
+from riskframe.llm.tables import stored
 
 RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
@@ -138,3 +141,9 @@ def judge_urls(spark: SparkSession, base_dir: str, referrals: DataFrame | None =
     pages = _table(spark, base_dir, "pages")
     links = url_filter.page_links(pages)
     return url_filter.judge_urls(pages, URL_RULES, links if referrals is None else links.union(referrals.select("source", "target")))
+
+
+def scan_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in all documents, after a forest has removed false positives."""
+    found = stored(secret_scan.candidates(_table(spark, base_dir, "documents")), "secret_candidates")
+    return secret_scan.remove_false_positives(found, found.withColumn("is_secret", secret_labels.label(F.col("value"), F.col("before"))))
