@@ -125,8 +125,8 @@ def stratified_split(
     hash of the key; the first ones by that order go to test. The cut is
     found without a global sort: the top ``buckets_bits`` of the hash give a
     small histogram (read back to the driver), whose running counts locate
-    the bucket holding each label's cut, and only rows inside that bucket
-    are ranked, by a window partitioned by (label, bucket).
+    the bucket holding each label's cut, and rows are ranked within their
+    (label, bucket).
     """
     counts = {r[label]: r["n"] for r in frame.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2 or any(v == 0 for v in counts.values()):

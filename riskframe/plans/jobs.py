@@ -24,6 +24,7 @@ from riskframe.operators import model as M
 from riskframe.operators import quality as Q
 from riskframe.operators import spatial as SP
 from riskframe.plans import context as X
+from riskframe.sources.report_pages import export_completeness
 
 # ------------------------------------------------------------------ cleaners
 
@@ -511,6 +512,12 @@ def zip_context_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.zip_context_summary(X.zip_totals(feats.table), census, X.load(spark, base_dir, "student_housing", ordered=False))
 
 
+@X.job
+def report_export_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each landed report export, whether all its pages and rows are there."""
+    return export_completeness(X.load(spark, base_dir, "report_pages", ordered=False))
+
+
 # ------------------------------------------------------------------ geometry
 
 @X.job

@@ -150,3 +150,42 @@ def read_report_pages(spark: SparkSession, path: str, *, multi_line: bool = Fals
     )
     by_name = rows.select(F.map_from_entries(entries).alias("m"))
     return by_name.select(*[F.col("m")[n].alias(n) for n in names])
+
+
+def export_completeness(pages: DataFrame) -> DataFrame:
+    """For each export, whether all its pages and rows have landed.
+
+    ``pages`` has ``export_id``, ``page_number`` from 1 and ``response``. A page says
+    how many rows it should have, and the last one that the data ends there. An
+    export is complete when its pages are numbered without a gap up to such a last
+    page and each has its rows. A page that landed twice counts once.
+    """
+    data = F.call_function("try_variant_get", F.try_parse_json("response"), F.lit("$.results[0].result.data"), F.lit("variant"))
+    get = lambda path, kind: F.call_function("try_variant_get", F.col("data"), F.lit(path), F.lit(kind))
+    read = pages.select("export_id", "page_number", data.alias("data")).select(
+        "export_id", "page_number",
+        F.aggregate(
+            get("$.metrics.Events", "array<struct<Metrics:struct<RowCount:bigint>>>"), F.lit(None).cast("bigint"),
+            lambda found, event: F.coalesce(found, event.Metrics.RowCount),
+        ).alias("expected"),
+        F.greatest(F.size(get("$.dsr.DS[0].PH[0].DM0", "array<variant>")), F.lit(0)).cast("bigint").alias("landed"),
+        F.coalesce(get("$.dsr.DS[0].IC", "boolean"), F.lit(False)).alias("last"),
+    )
+    once = read.groupBy("export_id", "page_number").agg(F.max("expected").alias("expected"), F.max("landed").alias("landed"), F.max("last").alias("last"))
+    exports = once.groupBy("export_id").agg(
+        F.count("*").alias("pages"),
+        F.max("page_number").alias("last_page"),
+        F.sum("expected").alias("expected_rows"),
+        F.sum("landed").alias("landed_rows"),
+        F.count_if(~F.col("expected").eqNullSafe(F.col("landed"))).alias("broken_pages"),
+        F.max(F.when(F.col("last"), F.col("page_number"))).alias("ends_at"),
+    )
+    whole = (F.col("pages") == F.col("last_page")) & F.col("ends_at").eqNullSafe(F.col("last_page")) & (F.col("broken_pages") == 0)
+    return exports.select("export_id", "pages", "last_page", "expected_rows", "landed_rows", "broken_pages", F.coalesce(whole, F.lit(False)).alias("complete"))
+
+
+def require_complete(pages: DataFrame) -> None:
+    """Raise if an export lacks a page or rows."""
+    broken = export_completeness(pages).where("not complete").select("export_id").limit(5).collect()
+    if broken:
+        raise ValueError(f"incomplete report exports, such as {[r['export_id'] for r in broken]}")
