@@ -1,24 +1,31 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every source gets a target number of words. Among all ways to reweight the
-corpus that meet the targets, entropy balancing takes the one that stays
-closest to it: each document is taken at a rate that is the exponential of its
-source's multiplier. Newton iterations on the convex dual find the
-multipliers; Spark adds up the moments that each step needs.
-
-Rates then become whole copies. Documents of a source are ordered by size and
-the fraction of a copy is carried along that order, so neighbours of similar
-size balance each other; a last step moves copies of a few documents of
+documents that meet the targets, entropy balancing takes the one that stays
+closest to taking each document once: a document of ``size`` words is taken at
+the rate exp(multiplier * size), with one multiplier for each source, up to a
+limit. A source that has to shrink thus loses its longest documents first, and
+one that has to grow repeats them. Newton iterations on the convex dual find
+the multipliers; Spark adds up the moments that each step needs, from counts
+of documents by source and size.
+
+Rates then become whole copies. Documents of a source and similar size are
+ordered by size and the fraction of a copy is carried along that order, so
+neighbours balance each other; a last step moves copies of a few documents of
 assorted sizes to meet the target closely.
 
-Defined cases: a null text or one without words has size 0, and 0 words are
-taken of it; a null source is a source of its own, after all others; repeated
-rows count as documents of their own; a corpus without words has targets of 0;
-an empty table gives an empty result; other columns are not read.
+Sources stay in tables throughout, so there may be as many as web hosts.
+
+Defined cases: a null text or one without words has size 0, and is kept once;
+a null source is a source of its own, after all others; repeated rows count as
+documents of their own; a corpus without words has targets of 0; an empty
+table gives an empty result; other columns are not read.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,9 +34,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.llm.tables import stored, text_values
+from riskframe.operators.joins import with_rank
 
 #: Parts that documents of one source and size are ranked in.
 RANK_PARTS = 64
+#: Bands of document sizes, for each doubling of the size, along which fractions of copies are carried.
+BANDS = 8
 #: Documents for each source, power of two of the size, and fate that the last step may move.
 MOVABLE = 8
 
@@ -40,42 +50,74 @@ def word_count(text: pa.Array) -> pa.Array:
     return pa.array([len(t.split()) for t in text_values(text)], pa.int64())
 
 
-def token_targets(sizes: np.ndarray, weights: np.ndarray, max_repeat: float) -> np.ndarray:
-    """Shares of ``sizes.sum()`` by weight, none above ``max_repeat`` times its size.
-
-    What a full source can't take goes to the others by weight, until none is
-    above its limit.
-    """
-    total, full = float(sizes.sum()), np.zeros(len(sizes), bool)
-    while True:
-        open_weight = weights[~full].sum()
-        left = total - max_repeat * sizes[full].sum()
-        targets = np.where(full, max_repeat * sizes, left * weights / open_weight if open_weight else 0.0)
-        above = ~full & (targets > max_repeat * sizes)
-        if not above.any():
-            return targets
-        full |= above
+def weigh_sources(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """``sources`` with a ``weight``: ``weights`` in turn, by code point of ``source``, null last."""
+    # Ranks count from the last source, so the number of named ones turns them round.
+    named = sources.where("source is not null").count()
+    number = F.coalesce(named - F.col("from_last"), F.lit(named))
+    turn = F.element_at(F.array(*map(F.lit, map(float, weights))), (F.pmod(number, F.lit(len(weights))) + 1).cast("int"))
+    return with_rank(sources, "source", "from_last").select("source", "source_size", number.alias("source_no"), turn.alias("weight"))
 
 
-def balance(groups: DataFrame, targets: dict[int, float], *, tolerance: float = 1e-12) -> dict[int, float]:
-    """Rates that meet ``targets`` words for each ``group``, from rows of ``group`` and ``size``.
+def token_targets(sources: DataFrame, max_repeat: float) -> DataFrame:
+    """``sources`` with the ``target`` of each: all words shared by ``weight``, none above ``max_repeat`` times its ``source_size``.
 
-    Newton's method on the dual sum(size * exp(m)) - sum(target * m), whose
-    Hessian is diagonal because groups don't overlap.
+    What a full source can't take goes to the others by weight. All sources
+    that aren't full get the same number of words for each unit of weight, so
+    that number is all there is to find; it only grows, and stops when no
+    further source is full.
     """
-    keys = [k for k, t in targets.items() if t > 0]
-    goal = np.array([targets[k] for k in keys])
-    m = np.zeros(len(keys))
-    while len(keys):
-        rate = F.create_map(*[F.lit(x) for k, v in zip(keys, np.exp(m), strict=True) for x in (k, float(v))])
-        sums = groups.groupBy("group").agg(F.sum(F.col("size") * F.try_element_at(rate, F.col("group"))).alias("taken"))
-        found = {r["group"]: r["taken"] for r in sums.collect()}
-        taken = np.array([found[k] for k in keys])
-        if (abs(taken - goal) <= tolerance * goal + 1e-9).all():
-            break
-        # Far below the minimum a full step overshoots: the exponential grows faster than its tangent.
-        m += np.where(goal > taken, np.log(goal / taken).clip(max=1), 0) + np.where(goal <= taken, goal / taken - 1, 0)
-    return dict.fromkeys(targets, 0.0) | dict(zip(keys, np.exp(m).tolist(), strict=True))
+    share, before = F.lit(0.0), -1
+    while True:
+        full = share * F.col("weight") > max_repeat * F.col("source_size")
+        found = sources.agg(
+            F.count_if(full).alias("full"),
+            (F.sum("source_size") - max_repeat * F.sum(F.when(full, F.col("source_size")).otherwise(0))).alias("left"),
+            F.sum(F.when(~full, F.col("weight"))).alias("open"),
+        ).first()
+        if found["full"] == before or not found["open"]:
+            return sources.withColumn("target", F.when(full, max_repeat * F.col("source_size")).otherwise(share * F.col("weight")).cast("double"))
+        share, before = F.lit(found["left"] / found["open"]), found["full"]
+
+
+def balance(counts: DataFrame, sources: DataFrame, max_repeat: float, *, tolerance: float = 1e-7) -> DataFrame:
+    """``sources`` with the ``multiplier`` at which each takes its ``target`` words.
+
+    ``counts`` has the number ``n`` of documents for each ``source_no`` and
+    ``size`` above 0. The dual of a source has the slope target - words taken,
+    which Newton's method brings to 0. Its root lies between bounds known from
+    the start; a step that would leave them halves the distance instead.
+    """
+    ratio = F.col("target") / F.col("source_size")
+    state = sources.where("target > 0").select(
+        "source_no", "target",
+        F.when(ratio >= max_repeat, math.log(max_repeat)).otherwise(0.0).alias("multiplier"),
+        F.least(F.log(ratio), F.lit(0.0)).alias("low"),
+        F.when(ratio > 1, math.log(max_repeat)).otherwise(0.0).alias("high"),
+        F.lit(False).alias("met"),
+    )
+    m, gap = F.col("multiplier"), F.col("target") - F.col("taken")
+    rate = F.exp(m * F.col("size"))
+    words = F.col("n") * F.col("size") * F.least(rate, F.lit(float(max_repeat)))
+    change = F.when(rate < max_repeat, F.col("n") * F.col("size") * F.col("size") * rate).otherwise(0.0)
+    # Decimal sums don't depend on the order of their rows, so that reruns agree.
+    sums = [F.sum(c.cast("decimal(38,6)")).cast("double").alias(name) for c, name in ((words, "taken"), (change, "change"))]
+    low, high = F.when(gap > 0, m).otherwise(F.col("low")), F.when(gap > 0, F.col("high")).otherwise(m)
+    # The logarithm of the words taken is nearly straight where the words themselves grow exponentially.
+    step = m + F.log(F.col("target") / F.col("taken")) * F.col("taken") / F.col("change")
+    while True:
+        moments = counts.join(state.where("not met"), "source_no").groupBy("source_no").agg(*sums)
+        known = state.join(moments, "source_no", "left").withColumn(
+            "met", F.col("met") | (F.abs(gap) <= tolerance * F.col("target")) | (F.col("high") - F.col("low") < 1e-15)
+        )
+        inside = (step > low) & (step < high)
+        following = F.when(F.col("met"), m).when(inside, step).otherwise((low + high) / 2)
+        state = stored(
+            known.select("source_no", "target", following.alias("multiplier"), low.alias("low"), high.alias("high"), "met"),
+            "multipliers",
+        )
+        if state.where("not met").isEmpty():
+            return sources.join(state.select("source_no", "multiplier"), "source_no", "left").fillna(0.0, ["multiplier"])
 
 
 def _settle(rows: pd.DataFrame, max_copies: int) -> pd.DataFrame:
@@ -116,64 +158,59 @@ def mix_sources(
         ).withColumn("row", F.monotonically_increasing_id()),
         "document_sizes",
     )
-    sources = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.asc_nulls_last("source")).collect()
-    totals = np.array([r["size"] for r in sources], np.int64)
-    shares = np.resize(np.array(weights, float), len(sources))
-    targets = token_targets(totals, shares, max_repeat)
-    plan = docs.sparkSession.createDataFrame(
-        [(i, r["source"], r["size"], float(t)) for i, (r, t) in enumerate(zip(sources, targets, strict=True))],
-        "group int, name string, source_size long, target double",
-    )
-    sized = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    rates = balance(sized, dict(enumerate(targets.tolist())))
-    rate_rows = docs.sparkSession.createDataFrame(
-        [(g, min(float(max_repeat), round(r, 9))) for g, r in rates.items()], "rated int, rate double"
-    )
-    sized = sized.join(F.broadcast(rate_rows), F.col("group") == F.col("rated")).drop("rated")
-
+    sources = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source_sizes")
+    sources = stored(token_targets(stored(weigh_sources(sources, weights), "source_weights"), max_repeat), "source_targets")
+    by_source = sources.withColumnRenamed("source", "name")
+    counts = sized.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
+    counts = stored(counts.join(by_source, F.col("source").eqNullSafe(F.col("name"))).select("source_no", "size", "n"), "size_counts")
+    by_source = stored(balance(counts, by_source, max_repeat), "source_rates")
+
+    rate = F.round(F.least(F.exp(F.col("multiplier") * F.col("size")), F.lit(float(max_repeat))), 9)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(RANK_PARTS))
-    classes = sized.groupBy("group", F.col("size").alias("class_size"), part.alias("class_part")).count()
-    before = F.sum("count").over(
-        Window.partitionBy("group").orderBy("class_size", "class_part").rowsBetween(Window.unboundedPreceding, -1)
+    sized = (
+        sized.join(by_source, F.col("source").eqNullSafe(F.col("name")))
+        .select("doc_id", "row", "source_no", "size", "source_size", "target", rate.alias("rate"), part.alias("part"))
     )
-    classes = classes.select(
-        F.col("group").alias("class_group"), "class_size", "class_part", F.coalesce(before, F.lit(0)).alias("before")
-    )
-    rank = F.row_number().over(Window.partitionBy("group", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
-    at = F.col("before") + F.col("rank")
-    copies = F.floor(at * F.col("rate") + 0.5) - F.floor((at - 1) * F.col("rate") + 0.5)
+    classes = sized.where("size > 0").groupBy("source_no", "size", "part").agg((F.count("*") * F.first("rate")).alias("copies"))
+    band = Window.partitionBy("source_no", F.floor(F.log2("size") * BANDS)).orderBy("size", "part")
+    before = F.coalesce(F.sum("copies").over(band.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    classes = classes.select("source_no", "size", "part", before.alias("before"))
+    rank = F.row_number().over(Window.partitionBy("source_no", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    upto = F.col("before") + F.col("rank") * F.col("rate") + 0.5
+    copies = F.least(F.floor(upto) - F.floor(F.col("before") + (F.col("rank") - 1) * F.col("rate") + 0.5), F.lit(max_repeat))
+    columns = ["doc_id", "row", "source_no", "size", "source_size", "target"]
     rounded = stored(
-        sized.withColumn("part", part)
-        .withColumn("rank", rank)
-        .join(
-            classes,
-            (F.col("group") == F.col("class_group")) & (F.col("size") == F.col("class_size")) & (F.col("part") == F.col("class_part")),
-        )
-        .select("doc_id", "row", "group", "size", "source_size", "target", F.least(copies, F.lit(max_repeat)).alias("copies")),
+        sized.where("size > 0").withColumn("rank", rank).join(classes, ["source_no", "size", "part"])
+        .select(*columns, copies.alias("copies"))
+        .unionByName(sized.where("size = 0").select(*columns, F.lit(1).cast("long").alias("copies"))),
         "rounded_copies",
     )
 
-    gaps = rounded.groupBy(F.col("group").alias("gap_group")).agg(
-        (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")
-    )
-    kind = Window.partitionBy("group", F.floor(F.log2("size")), "copies").orderBy(F.xxhash64("doc_id"), "row")
+    gaps = rounded.groupBy("source_no").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+    kind = Window.partitionBy("source_no", F.floor(F.log2("size")), "copies").orderBy(F.xxhash64("doc_id"), "row")
     movable = (
         rounded.where("size > 0")
         .withColumn("nth", F.row_number().over(kind))
         .where(F.col("nth") <= MOVABLE)
-        .join(gaps, F.col("group") == F.col("gap_group"))
-        .select("group", "row", "size", "copies", "gap")
+        .join(gaps, "source_no")
+        .select("source_no", "row", "size", "copies", "gap")
     )
-    moves = movable.groupBy("group").applyInPandas(lambda rows: _settle(rows, max_repeat), "row long, moved long")
+    moves = movable.groupBy("source_no").applyInPandas(lambda rows: _settle(rows, max_repeat), "row long, moved long")
     final = F.col("copies") + F.coalesce("moved", F.lit(0))
     return (
-        rounded.join(moves.withColumnRenamed("row", "moved_row"), F.col("row") == F.col("moved_row"), "left")
+        rounded.join(moves, "row", "left")
         .select("doc_id", "size", "source_size", "target", final.alias("copies"), (final * F.col("size")).alias("taken"))
     )
 
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with every row as often as ``mixed`` has copies of its id, columns unchanged."""
-    copies = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("mixed_copies"))
-    rows = docs.select(F.struct("*").alias("doc")).join(copies, F.col(f"doc.{id_col}").eqNullSafe(F.col("mixed_id")))
-    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("mixed_copies")))).select("doc.*")
+    """``docs`` with every row as often as ``mixed`` has copies of its id, columns unchanged.
+
+    Rows that share an id share its copies: each gets their mean, rounded up or
+    down by its place in the table.
+    """
+    copies = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.avg("copies").alias("mixed_copies"))
+    place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 20)) / float(1 << 20)
+    rows = docs.select(F.struct("*").alias("doc"), place.alias("place")).join(copies, F.col(f"doc.{id_col}").eqNullSafe(F.col("mixed_id")))
+    times = F.floor(F.col("mixed_copies") + F.col("place")).cast("int")
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")

@@ -82,11 +82,40 @@ def test_secrets_are_kept_and_false_positives_go(spark):
     assert secret_scan.scan_secrets(docs, labelled.where("false")).count() == found.count() >= 120
 
 
-def test_targets_stop_at_the_limit_and_the_rest_is_shared():
-    sizes = np.array([10, 100, 1000])
-    targets = mixing.token_targets(sizes, np.array([5.0, 2.0, 1.0]), 3)
-    assert targets.tolist() == [30, 300, 780]
-    assert mixing.token_targets(np.array([0, 0]), np.array([5.0, 2.0]), 3).tolist() == [0, 0]
+def test_targets_stop_at_the_limit_and_the_rest_is_shared(spark):
+    def targets(*sizes):
+        sources = spark.createDataFrame(list(zip("abc", sizes)), "source string, source_size long")
+        found = mixing.token_targets(mixing.weigh_sources(sources, (5, 2, 1)), 3)
+        return [r.target for r in found.orderBy("source").collect()]
+
+    assert targets(10, 100, 1000) == [30, 300, 780]
+    assert targets(0, 0) == [0, 0]
+
+
+def test_sources_take_the_weights_in_turn_with_null_last(spark):
+    names = ["b", None, "Z", "é", "a"]
+    sources = spark.createDataFrame([(n, 1) for n in names], "source string, source_size long")
+    found = {r.source: (r.source_no, r.weight) for r in mixing.weigh_sources(sources, (5, 2, 1)).collect()}
+    assert found == {"Z": (0, 5), "a": (1, 2), "b": (2, 1), "é": (3, 5), None: (4, 2)}
+
+
+def test_rates_are_the_closest_to_one_that_meet_the_targets(spark):
+    rng, cap = np.random.default_rng(3), np.log(3)
+    sizes = {i: np.unique(np.append(rng.lognormal(4, 2, 60).astype(int) + 1, 90_000)) for i in range(5)}
+    goals = {i: share * int(s.sum()) for (i, s), share in zip(sizes.items(), (0.01, 0.6, 1.0, 2.2, 3.0))}
+    counts = spark.createDataFrame([(i, int(x), 2) for i, s in sizes.items() for x in s], "source_no long, size long, n long")
+    sources = [(i, 2 * int(s.sum()), 2.0 * goals[i]) for i, s in sizes.items()]
+    found = mixing.balance(counts, spark.createDataFrame(sources, "source_no long, source_size long, target double"), 3).collect()
+    for row in found:
+        size = sizes[row.source_no]
+        low, high = -10.0, 2.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            few = (size * np.exp(np.minimum(cap, middle * size))).sum() < goals[row.source_no]
+            low, high = (middle, high) if few else (low, middle)
+        rates = np.exp(np.minimum(cap, row.multiplier * size))
+        assert rates @ size == pytest.approx(goals[row.source_no], rel=1e-6)
+        assert rates == pytest.approx(np.exp(np.minimum(cap, high * size)), abs=1e-3)
 
 
 def test_mix_meets_targets_with_whole_copies(spark):
@@ -106,6 +135,16 @@ def test_mix_meets_targets_with_whole_copies(spark):
     assert repeated.columns == docs.columns and repeated.count() == plan.agg(F.sum("copies")).first()[0]
 
 
+def test_shrinking_sources_lose_long_documents_and_rows_with_one_id_share_its_copies(spark):
+    rows = [(None, "w " * (1 + i % 40), "a") for i in range(400)] + [(i, "w " * (1 + i % 40), "b") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, weights=(1, 1)).cache()
+    short, long = (mixed.where("doc_id is not null").where(c).agg(F.avg("copies")).first()[0] for c in ("size < 10", "size > 30"))
+    assert short > long + 0.1
+    copies = mixed.where("doc_id is null").agg(F.sum("copies")).first()[0]
+    assert mixing.repeat_documents(docs, mixed).where("doc_id is null").count() == pytest.approx(copies, rel=0.1)
+
+
 @pytest.mark.parametrize("schema", ["doc_id long, text string, lang string, source string"])
 def test_empty_tables(spark, schema):
     none = spark.createDataFrame([], schema)
