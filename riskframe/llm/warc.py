@@ -1,9 +1,12 @@
 """WARC records in ZIP packages: writing web pages, and reading records by range.
 
-A package is a ZIP file with two stored members: the records, each compressed
-by itself, and an index of where each one lies. A reader fetches the end of
-the file, follows the central directory (with its ZIP64 fields) to the index,
-and then reads only the byte ranges it wants; nothing is unpacked to disk.
+A package is a ZIP file whose stored members under ``archive/`` hold records,
+each compressed by itself, and whose members under ``indexes/`` say in CDXJ
+lines where each record lies. A reader fetches the end of the file, follows the
+central directory (with its ZIP64 fields) to the indexes, and then reads only
+the byte ranges it wants; nothing is unpacked to disk. Packages from other
+writers may have several archives and indexes, and records that aren't
+compressed; a record that no index names is not read.
 
 Of pages with equal payloads of at least ``min_revisit`` bytes, the one with
 the largest id is stored as a response and the others as revisits of it.
@@ -12,12 +15,15 @@ Defined cases: a null payload is an empty one; a page without a URL has no
 target header; a null id ranks below all others, so such a page is a revisit
 wherever a page with an id has its payload; rows that share both payload and
 the largest id are all responses; an empty table gives no packages and an
-empty result; other columns are not stored.
+empty result; other columns are not stored. Of records from other writers, a
+payload is what follows the HTTP header, as it was transferred, or the whole
+content where there is none; a digest other than SHA-1 is null.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import json
 import re
 import struct
@@ -33,9 +39,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import stored
+from riskframe.operators.joins import left_join_known
 from riskframe.sources import io
 
-RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+RECORDS, INDEX = "data.warc.gz", "index.cdxj"
 #: Bytes of neighbouring records that one read fetches.
 RANGE = 8 << 20
 #: Bytes of records after which a writer starts another package.
@@ -48,6 +56,17 @@ def _urn(page_id) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
+def _target(url: str) -> str:
+    return quote(url, safe="%/:=&?~#+!$,;'@()*[]")
+
+
+def sort_key(url: str) -> str:
+    """The address with its host turned round, as index lines begin: ``com,example)/page``."""
+    host, _, path = url.rpartition("://")[2].partition("/")
+    name, colon, port = host.lower().partition(":")
+    return ",".join(reversed(name.split("."))) + colon + port + ")/" + path
+
+
 def record(page: dict) -> bytes:
     """One WARC record, compressed as a gzip member of its own."""
     payload = page["payload"]
@@ -55,7 +74,7 @@ def record(page: dict) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {"WARC-Type": "revisit" if page["revisit"] else "response", "WARC-Record-ID": _urn(page["page_id"]), "WARC-Date": page["date"]}
     if page["url"] is not None:
-        fields["WARC-Target-URI"] = quote(page["url"], safe="%/:=&?~#+!$,;'@()*[]")
+        fields["WARC-Target-URI"] = _target(page["url"])
     if page["revisit"]:
         fields |= {
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -68,18 +87,22 @@ def record(page: dict) -> bytes:
     return pack.compress(head.encode() + body + b"\r\n\r\n") + pack.flush()
 
 
-def write_package(path: str, records: Iterator[tuple[str, bytes]]) -> int:
-    """Write (id, record) pairs as a package and return how many there were."""
+def write_package(path: str, records: Iterator[tuple[dict, bytes]]) -> int:
+    """Write records, each after the fields of its index line, as a package; returns how many there were.
+
+    Of the fields, ``url`` and ``timestamp`` also begin the line.
+    """
     files, name = fs.FileSystem.from_uri(path)
     files.create_dir(name.rpartition("/")[0], recursive=True)
     at, index = 0, []
     with files.open_output_stream(name) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-        with package.open(RECORDS, "w", force_zip64=True) as member:
-            for key, data in records:
+        with package.open(ARCHIVES + RECORDS, "w", force_zip64=True) as member:
+            for fields, data in records:
                 member.write(data)
-                index.append(json.dumps({"id": key, "offset": at, "length": len(data)}))
+                place = {"filename": RECORDS, "offset": str(at), "length": str(len(data))}
+                index.append(f"{sort_key(fields['url'])} {fields['timestamp']} {json.dumps(fields | place)}\n")
                 at += len(data)
-        package.writestr(INDEX, "\n".join(index))
+        package.writestr(INDEXES + INDEX, "".join(sorted(index)))
     return len(index)
 
 
@@ -94,13 +117,15 @@ def write_pages(
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload")).withColumn("large", F.octet_length("payload") >= min_revisit)
+    rows = rows.withColumn("digest", F.sha1("payload"))
+    # Small payloads have no key, so that the many equal ones among them don't meet in one task.
+    rows = rows.withColumn("large_digest", F.when(F.octet_length("payload") >= min_revisit, F.col("digest")))
     repeated = (
-        rows.where("large").groupBy(F.col("digest").alias("first_digest"))
-        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("times")).where("times > 1").drop("times")
+        rows.where("large_digest is not null").groupBy("large_digest")
+        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("times")).where("times > 1")
     )
-    rows = rows.join(repeated, F.col("large") & (F.col("digest") == F.col("first_digest")), "left")
-    revisit = F.col("first_digest").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
+    rows = left_join_known(rows, repeated, "large_digest")
+    revisit = F.col("times").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     rows = rows.select("page_id", "url", "payload", "digest", "first_id", revisit.alias("revisit"))
 
     def write(batches):
@@ -113,7 +138,10 @@ def write_pages(
                 nonlocal page, size
                 while page is not None and size < PACKAGE:
                     data = record(page | {"date": date})
-                    yield _urn(page["page_id"]), data
+                    yield {
+                        "url": _target(page["url"] or _urn(page["page_id"])), "timestamp": re.sub(r"\D", "", date),
+                        "mime": "warc/revisit" if page["revisit"] else "text/html", "status": "200",
+                    }, data
                     size += len(data)
                     page = next(pages, None)
 
@@ -158,64 +186,94 @@ def zip_members(path: str) -> list[tuple[str, int, int]]:
     return members
 
 
-def record_ranges(path: str) -> Iterator[tuple[int, int]]:
-    """First byte and size of runs of neighbouring records, from the package's index."""
+def _inflated(data: bytes) -> bytes:
+    """``data`` with its gzip members unpacked, if it has any."""
+    return gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
+
+
+def record_ranges(path: str) -> Iterator[dict]:
+    """Runs of neighbouring records, from all indexes of a package.
+
+    Each has the ``start`` and ``size`` of the bytes to read and, within them,
+    the first byte (``at``) and length (``n``) of every record.
+    """
     members = {name: (start, size) for name, start, size in zip_members(path)}
     files, name = fs.FileSystem.from_uri(path)
+    found = set()
     with files.open_input_file(name) as file:
-        start, size = members[INDEX]
-        index = [json.loads(line) for line in file.read_at(size, start).splitlines()]
-    base, first, length = members[RECORDS][0], None, 0
-    for entry in index:
-        if first is None or length + entry["length"] > RANGE:
-            if first is not None:
-                yield base + first, length
-            first, length = entry["offset"], 0
-        length += entry["length"]
-    if first is not None:
-        yield base + first, length
-
-
-def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of a run of gzip members."""
-    while data:
-        unpack = zlib.decompressobj(wbits=31)
-        text = unpack.decompress(data)
-        data = unpack.unused_data
-        head, _, rest = text.partition(b"\r\n\r\n")
-        fields = dict(re.findall(r"^([\w-]+): (.*?)\r?$", head.decode(), re.M))
-        http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-        revisit = fields["WARC-Type"] == "revisit"
-        yield {
-            "record_type": fields["WARC-Type"], "record_id": fields["WARC-Record-ID"], "url": fields.get("WARC-Target-URI"),
-            "refers_to": fields.get("WARC-Refers-To"), "payload": None if revisit else payload,
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-            "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
-        }
+        for member, (start, size) in members.items():
+            if member.startswith(INDEXES) and re.search(r"\.cdxj?(\.gz)?$", member):
+                for line in _inflated(file.read_at(size, start)).splitlines():
+                    _, brace, fields = line.partition(b" {")
+                    if brace:
+                        entry = json.loads(b"{" + fields)
+                        found.add((members[ARCHIVES + entry["filename"]][0] + int(entry["offset"]), int(entry["length"])))
+    run = None
+    for first, length in sorted(found):
+        if run is None or first + length - run["start"] > RANGE:
+            if run is not None:
+                yield run
+            run = {"start": first, "size": 0, "records": []}
+        run["records"].append({"at": first - run["start"], "n": length})
+        run["size"] = first + length - run["start"]
+    if run is not None:
+        yield run
+
+
+def _sha1_hex(digest: str | None) -> str | None:
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
+def parse_record(data: bytes) -> dict:
+    """One record, compressed or not."""
+    head, _, rest = _inflated(data).partition(b"\r\n\r\n")
+    fields = {k.lower(): v for k, v in re.findall(r"^([\w-]+):[ \t]*(.*?)\r?$", head.decode(errors="replace"), re.M)}
+    http, payload = b"", rest[: int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = fields["warc-type"] == "revisit"
+    stated = re.search(rb"^Content-Length:\s*(\d+)", http, re.M | re.I)
+    return {
+        "record_type": fields["warc-type"], "record_id": fields["warc-record-id"], "url": fields.get("warc-target-uri"),
+        "refers_to": fields.get("warc-refers-to"), "payload": None if revisit else payload,
+        "payload_bytes": len(payload) if not revisit else int(stated[1]) if stated else None,
+        "payload_digest": _sha1_hex(fields.get("warc-payload-digest")),
+    }
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """Every record of the packages in column ``path``, read by range."""
+    """Every record that the packages in column ``path`` list, read by range."""
+    place = pa.list_(pa.struct({"at": pa.int64(), "n": pa.int64()}))
+    run_schema = pa.schema({"path": pa.string(), "start": pa.int64(), "size": pa.int64(), "records": place})
 
     def ranges(batches):
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                runs = list(record_ranges(path))
-                yield pa.RecordBatch.from_pydict(
-                    {"path": [path] * len(runs), "start": [r[0] for r in runs], "size": [r[1] for r in runs]},
-                    schema=pa.schema({"path": pa.string(), "start": pa.int64(), "size": pa.int64()}),
-                )
+                for run in record_ranges(path):
+                    yield pa.RecordBatch.from_pylist([run | {"path": path}], schema=run_schema)
 
     def read(batches):
         for batch in batches:
-            for run in batch.to_pylist():
+            for row in range(batch.num_rows):
+                run = batch.slice(row, 1).to_pylist()[0]
                 files, name = fs.FileSystem.from_uri(run["path"])
                 with files.open_input_file(name) as file:
-                    yield pa.RecordBatch.from_pylist(list(parse_records(file.read_at(run["size"], run["start"]))), schema=schema)
+                    data = file.read_at(run["size"], run["start"])
+                held, size = [], 0
+                for record in run["records"]:
+                    held.append(parse_record(data[record["at"] : record["at"] + record["n"]]))
+                    size += len(held[-1]["payload"] or b"")
+                    if size > RANGE:
+                        yield pa.RecordBatch.from_pylist(held, schema=schema)
+                        held, size = [], 0
+                yield pa.RecordBatch.from_pylist(held, schema=schema)
 
     text = {n: pa.string() for n in ("record_type", "record_id", "url", "refers_to")}
     schema = pa.schema(text | {"payload": pa.binary(), "payload_bytes": pa.int64(), "payload_digest": pa.string()})
-    runs = packages.select("path").mapInArrow(ranges, "path string, start long, size long")
+    runs = packages.select("path").mapInArrow(ranges, "path string, start long, size long, records array<struct<at: long, n: long>>")
     # A fixed number of tasks: the ranges are small rows, but what they stand for is not.
     tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return runs.repartition(tasks, "path", "start").mapInArrow(read, RECORD)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
+import zipfile
 from collections import defaultdict
 
 import numpy as np
@@ -96,12 +98,50 @@ def test_pages_round_trip_through_packages(spark):
 
 
 def test_directories_with_zip64_fields_are_read(tmp_path):
-    records = [(str(i), warc.record({"page_id": i, "url": "u", "payload": b"x" * i, "digest": "00" * 20, "revisit": False, "date": "d"})) for i in range(50)]
+    records = [({"url": f"http://a.b/{i}", "timestamp": "2020"}, warc.record({"page_id": i, "url": "u", "payload": b"x" * i, "digest": "00" * 20, "revisit": False, "date": "d"})) for i in range(50)]
     path = str(tmp_path / "pages.wacz")
     assert warc.write_package(path, iter(records)) == 50
     members = {name: (start, size) for name, start, size in warc.zip_members(path)}
     with open(path, "rb") as file:
         data = file.read()
-    start, size = members[warc.RECORDS]
+    start, size = members[warc.ARCHIVES + warc.RECORDS]
     assert data[start : start + size] == b"".join(r for _, r in records)
-    assert [len(r["payload"]) for a, n in warc.record_ranges(path) for r in warc.parse_records(data[a : a + n])] == list(range(50))
+    found = [
+        warc.parse_record(data[run["start"] + r["at"] : run["start"] + r["at"] + r["n"]])
+        for run in warc.record_ranges(path) for r in run["records"]
+    ]
+    assert [len(r["payload"]) for r in found] == list(range(50))
+
+
+def _foreign_record(kind, content, **fields):
+    lines = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{kind}>", "Content-Length": len(content)} | fields
+    return ("WARC/1.0\r\n" + "".join(f"{k}:{v}\r\n" for k, v in lines.items()) + "\r\n").encode() + content + b"\r\n\r\n"
+
+
+def test_packages_of_other_writers_are_read_whole(spark, tmp_path, monkeypatch):
+    """Made up for the test: two archives, one of them not compressed, and two indexes that overlap."""
+    http = {"content-type": "application/http;msgtype=response"}
+    page = _foreign_record("response", b"HTTP/1.1 200\r\nServer: x\r\n\r\nbody\r\n\r\nmore", **http)
+    copy = _foreign_record("revisit", b"HTTP/1.1 200\r\n\r\n", **http, **{"WARC-Payload-Digest": "sha256:00"})
+    note = _foreign_record("resource", b"a\r\n\r\nb", **{"WARC-Payload-Digest": "sha1:" + "A" * 32})
+    skipped = _foreign_record("request", b"GET /" + b"x" * 5000)
+    first = [gzip.compress(r) for r in (page, skipped, copy)]
+    line = '{} 2020 {{"url": "u", "filename": "{}", "offset": "{}", "length": "{}", "other": {{"x": 1}}}}\n'
+    at = len(first[0]) + len(first[1])
+    one = line.format("com,a)/", "one.warc.gz", 0, len(first[0])) + line.format("com,b)/", "one.warc.gz", at, len(first[2]))
+    two = line.format("com,a)/", "one.warc.gz", 0, len(first[0])) + line.format("com,c)/", "two.warc", 0, len(note))
+    path = str(tmp_path / "foreign.wacz")
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("datapackage.json", "{}")
+        package.writestr("indexes/a.cdxj", "!meta 0 -\n" + one)
+        package.writestr("archive/two.warc", note)
+        package.writestr("indexes/b.cdx.gz", gzip.compress(two.encode()))
+        package.writestr("archive/one.warc.gz", b"".join(first))
+    found = warc.read_packages(spark.createDataFrame([(path,)], "path string")).collect()
+    assert sorted((r.record_type, r.payload and bytes(r.payload), r.payload_bytes, r.payload_digest) for r in found) == [
+        ("resource", b"a\r\n\r\nb", 6, "00" * 20),
+        ("response", b"body\r\n\r\nmore", 12, None),
+        ("revisit", None, None, None),
+    ]
+    monkeypatch.setattr(warc, "RANGE", 100)
+    assert sum(len(run["records"]) for run in warc.record_ranges(path)) == 3 == len(list(warc.record_ranges(path)))
