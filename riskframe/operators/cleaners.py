@@ -447,12 +447,13 @@ def clean_student_housing(df: DataFrame) -> DataFrame:
             out = out.withColumn(f"{c}_clean", S.std_text(F.col(c)))
         if "year" in c:
             out = out.withColumn(c, S.std_year(F.col(c)))
-        if "zip" in c and not isinstance(df.schema[c].dataType, T.StructType):
+        if ("zip" in c or c == "postal_code") and not isinstance(df.schema[c].dataType, T.StructType):
             out = out.withColumn(c, S.std_zip(F.col(c)))
     if "neighborhood" in out.columns:
         out = out.withColumn("neighborhood", S.std_text(F.col("neighborhood")))
     addr = first_present(out, ("address", "street_address", "full_address"))
-    if addr and "zip" in out.columns:
-        key = S.address_zip_key(S.std_address(F.col(addr)), F.col("zip"))
+    zip_col = first_present(out, ("zip", "zip_code", "zipcode", "postal_code"))
+    if addr and zip_col:
+        key = S.address_zip_key(S.std_address(F.col(addr)), F.col(zip_col))
         out = out.withColumn("address_zip_key", F.when(S.std_address(F.col(addr)) != "", key))
     return out.withColumn("grain", F.lit(grain))
