@@ -22,12 +22,14 @@ and each row is ``{"S": [column specs], "C": [values], "R": mask, "Ø": mask}``:
   UTC ISO timestamp ending in ``Z``.
 * Repeat state starts afresh on every page.
 
-The decoder is a Spark plan: pages are parsed as variants, rows are
-exploded with their position, the C index is computed with ``bit_count``,
-and repeats are resolved by carrying the last non-repeated value forward
-with ``last(struct(value), ignorenulls)`` over a window partitioned by page
-(the struct lets a NULL be repeated). A page is bounded by the service's
-page size, so every window partition is small and pages spread over tasks.
+The decoder is a Spark plan: pages are parsed as variants, and the rows' own
+values are looked up where their page is read, with C indices computed by
+``bit_count``. So a page's dictionaries serve all its rows and are not shuffled.
+Then rows are exploded with their position, and repeats are resolved by
+carrying the last non-repeated value forward with ``last(struct(value),
+ignorenulls)`` over a window partitioned by page (the struct lets a NULL be
+repeated). A page is bounded by the service's page size, so every window
+partition is small and pages spread over tasks.
 Values come out as text, named by the descriptor with the entity prefix cut.
 """
 
@@ -101,47 +103,61 @@ def read_report_pages(spark: SparkSession, path: str, *, multi_line: bool = Fals
     if width > 2 * MASK_BITS:
         raise ValueError(f"report pages with more than {2 * MASK_BITS} columns are not supported: {width}")
 
-    rows = pages.select(
+    def get(row: Column, path: str, kind: str) -> Column:
+        return F.call_function("try_variant_get", row, F.lit(path), F.lit(kind))
+
+    def words(mask: Column) -> Column:
+        """A mask as two longs: it has a bit per column, so wide pages need both."""
+        size = F.lit(str(1 << MASK_BITS)).cast("decimal(38,0)")
+        return F.array((mask % size).cast("bigint"), F.call_function("div", mask, size))
+
+    none = F.lit(0).cast("decimal(38,0)")
+    decoded = pages.select(
         "page", "dicts",
         F.map_from_entries(F.transform("select", lambda s: F.struct(s["Value"], F.struct(s["Name"], s["Format"])))).alias("headers"),
-        F.posexplode("rows").alias("pos", "r"),
-    ).select(
-        "page", "pos", "dicts", "headers",
-        F.call_function("try_variant_get", F.col("r"), F.lit("$.S"), F.lit(_SPEC)).alias("s"),
-        F.call_function("try_variant_get", F.col("r"), F.lit("$.C"), F.lit("array<variant>")).alias("c"),
-        F.coalesce(F.call_function("try_variant_get", F.col("r"), F.lit("$.R"), F.lit("decimal(38,0)")), F.lit(0)).alias("rep"),
-        F.coalesce(F.call_function("try_variant_get", F.col("r"), F.lit("$['Ø']"), F.lit("decimal(38,0)")), F.lit(0)).alias("nul"),
-    ).withColumns({
-        # A mask has a bit per column, so wide pages need two longs for it.
-        name: F.expr(f"array(cast({name} % {1 << MASK_BITS}BD as bigint), {name} div {1 << MASK_BITS}BD)") for name in ("rep", "nul")
-    })
-    by_page = Window.partitionBy("page").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("specs", F.last("s", ignorenulls=True).over(by_page))
+        F.transform("rows", lambda r: F.struct(
+            get(r, "$.S", _SPEC).alias("s"),
+            get(r, "$.C", "array<variant>").alias("c"),
+            F.coalesce(get(r, "$.R", "decimal(38,0)"), none).alias("rep"),
+            F.coalesce(get(r, "$['Ø']", "decimal(38,0)"), none).alias("nul"),
+        )).alias("rows"),
+    ).withColumn(
+        "given", F.filter(F.transform("rows", lambda r, pos: F.struct(pos.alias("pos"), r["s"].alias("s"))), lambda g: g["s"].isNotNull())
+    ).withColumn(
+        # Column specs hold until a later row gives others.
+        "rows", F.transform("rows", lambda r, pos: F.struct(
+            r["c"].alias("c"), words(r["rep"]).alias("rep"), words(r["nul"]).alias("nul"),
+            F.try_element_at(F.filter("given", lambda g: g["pos"] <= pos), F.lit(-1))["s"].alias("specs"),
+        ))
+    )
+    known = F.array(*[F.lit(n) for n in names])
 
-    def cell(i: Column) -> Column:
-        """Column ``i`` of a row: its own value (NULL when repeated) and its name."""
-        spec = F.get(F.col("specs"), i)
+    def cell(row: Column, i: Column) -> Column:
+        """Column ``i`` of a row: its own value (NULL when repeated) and the place of its name in ``names``."""
+        spec = F.get(row["specs"], i)
         header = F.col("headers")[spec["N"]]
         word, bit = F.floor(i / MASK_BITS).cast("int"), i % MASK_BITS
-        absent = [F.col("rep")[w].bitwiseOR(F.col("nul")[w]) for w in (0, 1)]
+        absent = [row["rep"][w].bitwiseOR(row["nul"][w]) for w in (0, 1)]
         lower = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit) - 1
         before = F.when(word == 0, F.bit_count(absent[0].bitwiseAND(lower))).otherwise(
             F.bit_count(absent[0]) + F.bit_count(absent[1].bitwiseAND(lower))
         )
-        c_index = i - before
-        raw = F.get(F.col("c"), c_index)
-        repeated = F.call_function("shiftright", F.get(F.col("rep"), word), bit).bitwiseAND(1) == 1
-        is_null = F.call_function("shiftright", F.get(F.col("nul"), word), bit).bitwiseAND(1) == 1
+        raw = F.get(row["c"], i - before)
+        repeated = F.call_function("shiftright", F.get(row["rep"], word), bit).bitwiseAND(1) == 1
+        is_null = F.call_function("shiftright", F.get(row["nul"], word), bit).bitwiseAND(1) == 1
         value = F.when(is_null | raw.isNull(), F.lit(None).cast("string")).otherwise(
             _display(raw, spec, header, F.col("dicts"))
         )
         return F.struct(
             F.when(~repeated, F.struct(value.alias("v"))).alias("own"),
-            _strip_entity(header["Name"]).alias("name"),
+            F.array_position(known, _strip_entity(header["Name"])).alias("name"),
         )
 
     positions = F.sequence(F.lit(0), F.lit(width - 1))
-    rows = rows.select("page", "pos", F.transform(positions, cell).alias("cells"))
+    rows = decoded.select(
+        "page", F.posexplode(F.transform("rows", lambda r: F.transform(positions, lambda i: cell(r, i)))).alias("pos", "cells")
+    )
+    by_page = Window.partitionBy("page").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = [F.last(F.col("cells")[i]["own"], ignorenulls=True).over(by_page)["v"].alias(f"_v{i}") for i in range(width)]
     rows = rows.select("cells", *filled)
     entries = F.filter(
@@ -149,7 +165,7 @@ def read_report_pages(spark: SparkSession, path: str, *, multi_line: bool = Fals
         lambda e: e["k"].isNotNull(),
     )
     by_name = rows.select(F.map_from_entries(entries).alias("m"))
-    return by_name.select(*[F.col("m")[n].alias(n) for n in names])
+    return by_name.select(*[F.col("m")[F.lit(at).cast("bigint")].alias(n) for at, n in enumerate(names, start=1)])
 
 
 def export_completeness(pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import zipfile
 
 from riskframe.sources.report_pages import read_report_pages
@@ -77,6 +78,26 @@ def test_report_pages_repeat_a_null_and_reset_per_page(spark, tmp_path):
     assert rows == [("x", None), ("y", None), ("z", None)]
 
 
+def test_report_pages_shuffle_no_dictionaries(spark, tmp_path, capsys):
+    """A page's dictionaries are as long as its rows together, so they must not go along with each."""
+    select = [{"Value": "G0", "Name": "e.a"}]
+    path = tmp_path / "p.jsonl"
+    path.write_text(_page(select, [{"S": [{"N": "G0", "T": 1, "DN": "D0"}], "C": [1]}, {"C": [0]}], D0=["x", "y"]), encoding="utf-8")
+    got = read_report_pages(spark, str(path))
+    assert sorted(r["a"] for r in got.collect()) == ["x", "y"]
+    got.explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "dicts" in columns or "headers" in columns]
+
+
+def test_report_pages_change_their_columns_between_rows(spark, tmp_path):
+    select = [{"Value": "G0", "Name": "e.a"}, {"Value": "G1", "Name": "e.b"}]
+    a, b = {"N": "G0", "T": 1}, {"N": "G1", "T": 1}
+    path = tmp_path / "p.jsonl"
+    path.write_text(_page(select, [{"S": [a, b], "C": ["1", "2"]}, {"C": ["3", "4"]}, {"S": [b, a], "C": ["5", "6"]}, {"C": ["7"], "R": 1}]), encoding="utf-8")
+    assert sorted(map(tuple, read_report_pages(spark, str(path)).collect())) == [("1", "2"), ("3", "4"), ("6", "5"), ("7", "5")]
+
+
 # ------------------------------------------------------------------ workbooks
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
