@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from helpers import table
 from riskframe.operators import cleaners
 from riskframe.operators import linkage as L
+from riskframe.plans import context
 
 
 def test_parcels_come_by_the_tax_roll_before_the_address_master(spark):
@@ -52,3 +55,29 @@ def test_students_join_the_properties_at_their_address(spark, zip_name):
     properties = spark.createDataFrame([("a", key), ("b", None), ("c", "elsewhere")], "property_key string, address_zip_key string")
     found = L.link_students_by_address(properties, students).select("property_key", "students").collect()
     assert sorted(found, key=str) == sorted([("a", 3), ("a", 4), ("b", None), ("c", None)], key=str)
+
+
+def _shuffled(frame, capsys) -> set[str]:
+    """Names of the columns that the plan of ``frame`` sends between tasks."""
+    capsys.readouterr()
+    frame.explain("formatted")
+    inputs = re.findall(r"\) (?:Broadcast)?Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert inputs
+    return {re.sub(r"#\d+L?$", "", c.strip()) for columns in inputs for c in columns.split(", ")}
+
+
+def test_a_link_sends_keys_and_finds_but_no_other_columns(spark, capsys):
+    properties = spark.createDataFrame([("a", "71", "a long note")], "property_key string, sam_map_par_id string, note string")
+    parcels = table(spark, [{"map_par_id": "71", "poly_type": "FEE"}], "map_par_id string, poly_type string")
+    sent = _shuffled(L.link_parcels(properties, parcels).select("property_key", "parcel_poly_type"), capsys)
+    assert {c for c in sent if not c.startswith(("value", "extremum", "max", "min"))} <= {"property_key", "pair", "jk", "_v", "parcel_poly_type"}
+
+
+def test_requests_for_links_drop_repeats_without_their_text(spark, tmp_path, capsys):
+    rows = [(1, "Elm Street 1", "02111", "Rodent Activity"), (1, "Oak Street 2", "02111", "Noise"), (None, "Oak Street 2", "02111", "Noise")]
+    requests = spark.createDataFrame(rows, "case_enquiry_id long, location_street_name string, location_zipcode string, case_title string")
+    requests.coalesce(1).write.parquet(str(tmp_path / "service_requests.parquet"))
+    found = context.clean_layer(spark, str(tmp_path), "service_requests")
+    kept = found.select("case_enquiry_id", "address_zip_key", "housing_related_request_flag").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "elm st 1|02111", 1), (None, "oak st 2|02111", 0)]
+    assert not {"case_title", "location_street_name", "location_zipcode"} & _shuffled(found, capsys)
