@@ -81,3 +81,14 @@ def test_requests_for_links_drop_repeats_without_their_text(spark, tmp_path, cap
     kept = found.select("case_enquiry_id", "address_zip_key", "housing_related_request_flag").collect()
     assert sorted(map(tuple, kept), key=str) == [(1, "elm st 1|02111", 1), (None, "oak st 2|02111", 0)]
     assert not {"case_title", "location_street_name", "location_zipcode"} & _shuffled(found, capsys)
+
+
+def test_match_rates_need_only_keys_and_owner_of_the_tax_roll(spark):
+    columns = "map_par_id string, owner_clean string, lu_desc string, total_value long"
+    roll = table(spark, [{"map_par_id": "7", "owner_clean": "ann", "lu_desc": "R1", "total_value": 5}], columns)
+    narrow = context.layer_keys(roll, "owner_clean")
+    assert not {"lu_desc", "total_value"} & set(narrow.columns)
+    properties = spark.createDataFrame([("a", "7"), ("b", "8")], "property_key string, sam_map_par_id string")
+    rates = [L.match_rates(L.coverage_flags(L.link_assessments(properties, r))).collect() for r in (roll, narrow)]
+    assert rates[0] == rates[1]
+    assert {r.layer: r.match_pct for r in rates[0]}["owner_data_available_flag"] == 50.0
