@@ -92,3 +92,22 @@ def test_match_rates_need_only_keys_and_owner_of_the_tax_roll(spark):
     rates = [L.match_rates(L.coverage_flags(L.link_assessments(properties, r))).collect() for r in (roll, narrow)]
     assert rates[0] == rates[1]
     assert {r.layer: r.match_pct for r in rates[0]}["owner_data_available_flag"] == 50.0
+
+
+def test_coverage_flags_need_only_a_mark_of_what_a_layer_holds(spark):
+    properties = spark.createDataFrame([("a", "1 elm st"), ("b", "2 elm st"), ("c", "3 elm st")], "property_key string, address_only_key string")
+    streets = [("1 elm st", "7", None, 42.3), ("2 elm st", None, None, None)]
+    names = ("sam_address_only_key", "map_par_id", "neighborhood", "latitude")
+    layers = {
+        "addresses": table(spark, [dict(zip(names, row)) for row in streets], "sam_address_only_key string, map_par_id string, neighborhood string, latitude double"),
+        "assessments": table(spark, [{"map_par_id": "7", "owner_clean": "ann"}], "map_par_id string, owner_clean string"),
+        "parcels": table(spark, [{"map_par_id": "7", "poly_type": None, "shape_area": 4.0}], "map_par_id string, poly_type string, shape_area double"),
+    }
+    narrow = context.flag_layers(layers)
+    assert "latitude" not in narrow["addresses"].columns and "shape_area" not in narrow["parcels"].columns
+
+    def flags(layers):
+        found = L.link_assessments(L.link_addresses(properties, layers["addresses"]), layers["assessments"])
+        return sorted(L.coverage_flags(L.link_parcels(found, layers["parcels"])).select("property_key", *L.COVERAGE_FLAGS[:4]).collect())
+
+    assert flags(narrow) == flags(layers) == [("a", 1, 1, 1, 1), ("b", 0, 0, 0, 0), ("c", 0, 0, 0, 0)]
