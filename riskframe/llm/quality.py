@@ -14,8 +14,9 @@ in one place: the words and pairs of each document are counted and joined with
 it in shards. Only grams that make up at least one in ``HOT`` of the trusted
 text, which are few whatever the corpus, are looked up where the documents
 lie, so that no shard has to serve them, and a bitmap there leaves out most grams
-that no shard has. The spelling model stays below 2^24
-entries and is handed to every worker.
+that no shard has. Pairs, which are by far the most, are counted and looked up in a
+few parts, and each part leaves the disks before the next. The spelling model stays
+below 2^24 entries and is handed to every worker.
 
 A trusted document is scored without the words and pairs that only it has, so
 that its perplexity compares with that of documents the model does not know.
@@ -31,16 +32,25 @@ result.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.byte_contexts import ContextTable, gram_counts
-from riskframe.llm.tables import stored
-from riskframe.llm.word_pairs import DEPTH, GRAM_ROWS, count_pairs, document_grams, pair_column
+from riskframe.llm.tables import brief_shuffles, held, stored
+from riskframe.llm.word_pairs import (
+    DEPTH, PAIR_ROWS, WORD_ROWS, KnownGrams, count_pairs, document_pairs, document_words, pair_column,
+)
 
 #: Grams with at least this part of the trusted text are looked up without a join.
-HOT = 1 << 20
+HOT = 1 << 22
+#: Parts in which pairs are counted and looked up. More parts need less disk, but read the texts more often.
+PARTS = 4
+#: Up to so many ids of trusted documents are handed to every worker, so that no text is shuffled to meet them.
+IDS_SENT = 1 << 24
 #: Most bits of the filter that keeps grams which the model doesn't know out of the shuffle.
 FILTER_BITS = 1 << 29
 #: With so many trusted documents above it, a language's own quantile makes half of its limit.
@@ -50,8 +60,13 @@ LEAST_DISCOUNT = 0.1
 
 
 def _discounts(counts: DataFrame) -> list[float]:
-    """What an n-gram seen once, twice or more often gives up, from the counts of counts."""
-    n1, n2, n3, n4 = (float(x or 0) for x in counts.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first())
+    """What an n-gram seen once, twice or more often gives up."""
+    return _given_up(*counts.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first())
+
+
+def _given_up(*seen: int | None) -> list[float]:
+    """The discounts by how many n-grams were seen once, twice, three and four times."""
+    n1, n2, n3, n4 = (float(x or 0) for x in seen)
     y = n1 / (n1 + 2 * n2) if n1 else 0.5
     pairs = ((1, n1, n2), (2, n2, n3), (3, n3, n4))
     return [min(max(i - (i + 1) * y * more / n if n else i * 0.5, LEAST_DISCOUNT), float(i)) for i, n, more in pairs]
@@ -124,87 +139,129 @@ def _discounted(n, discounts: list[float]):
     return F.when(n == 1, one).when(n == 2, two).otherwise(more)
 
 
-def word_model(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """``gram``, count ``n``, ``cost`` and ``less`` of all words and pairs, and the bits that announce a new word.
+def _pairs(texts: DataFrame, part: int) -> DataFrame:
+    """``before``, ``word`` and count ``n`` of one part of the pairs in ``texts``."""
+    counted = texts.select("text").mapInArrow(lambda batches: count_pairs(batches, part, PARTS), "before long, word long, n long")
+    return counted.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
-    ``pairs`` has ``before``, ``word`` and ``n``. A text costs as much as
-    if all its words were new and spelled; each known word replaces that by its
-    own cost, which includes that of being followed by an unexpected word, and
-    each known pair takes off what it makes less surprising. ``less`` is the cost
-    if the gram had been seen once less.
-    """
-    n = F.col("n")
-    of_pairs = _discounts(pairs)
-    given = _discounted(n, of_pairs)
+
+def _followers(pairs: DataFrame) -> DataFrame:
+    """Per word its ``total`` count, its pairs with next words, also by count, and in how many ``places`` it occurs."""
+    n, none = F.col("n"), F.lit(0)
+    seen = {name: (n == i).cast("int") for i, name in enumerate(("one", "two", "three", "four"), 1)}
     # Every word is followed by another, so its count as a word is that as a context.
-    after = pairs.groupBy(F.col("before").alias("context")).agg((F.sum(given) / F.sum(n)).alias("rest"))
-    places = pairs.groupBy("word").agg(F.sum(n).alias("total"), F.count("*").alias("n"))
-    places = stored(places.join(after, F.col("word") == F.col("context")).drop("context"), "trusted_words")
+    first = F.struct(F.col("before").alias("word"), n.alias("total"), F.lit(1).alias("after"), *[c.alias(k) for k, c in seen.items()], none.alias("places"))
+    second = F.struct("word", F.lit(0).cast("long").alias("total"), none.alias("after"), *[none.alias(k) for k in seen], F.lit(1).alias("places"))
+    return _added(pairs.select(F.inline(F.array(first, second))))
+
+
+def _added(followers: DataFrame) -> DataFrame:
+    return followers.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("total", "after", "one", "two", "three", "four", "places")])
+
+
+def _word_values(followers: DataFrame) -> tuple[DataFrame, list[float], float]:
+    """Probability and what is passed on for each word, the discounts of pairs, and the bits that announce a new word."""
+    of_pairs = _given_up(*followers.agg(*[F.sum(c) for c in ("one", "two", "three", "four")]).first())
+    places = followers.withColumn("n", F.col("places"))
     # Every known word keeps something, so that it is never impossible.
     of_words = _discounts(places)
     kept = lambda n: n - F.least(_discounted(n, of_words), n - LEAST_DISCOUNT)
+    n = F.col("n")
     total, left = places.agg(F.sum("n"), F.sum(n - kept(n))).first()
-    new_word = -float(np.log2(left / total))
+    once, twice, more = of_pairs
+    passed = once * F.col("one") + twice * F.col("two") + more * (F.col("after") - F.col("one") - F.col("two"))
     fewer = F.greatest(n - 1, F.lit(1))
-    words = places.select("word", "total", "rest", (kept(n) / total).alias("p"), (kept(fewer) / total).alias("p_less"))
-    before = words.select(F.col("word").alias("context"), (F.col("total") * F.col("rest")).alias("passed"))
-    known = pairs.join(before, F.col("before") == F.col("context")).join(words.select("word", "p", "p_less"), "word")
-    of_pair = lambda n, p: (-F.log2(1 + (n - _discounted(n, of_pairs)) / (F.col("passed") * F.col(p)))).cast("float")
-    of_word = lambda p: (-F.log2(p) - F.log2("rest") - new_word).cast("float")
-    word_costs = words.select(
-        F.col("word").alias("gram"), F.col("total").alias("n"), of_word("p").alias("cost"), of_word("p_less").alias("less")
-    )
-    pair_costs = known.select(
-        pair_column("before", "word").alias("gram"), "n", of_pair(n, "p").alias("cost"), of_pair(fewer, "p_less").alias("less")
-    )
-    return word_costs.unionByName(pair_costs), new_word
+    values = places.select("word", "total", passed.alias("passed"), (kept(n) / total).alias("p"), (kept(fewer) / total).alias("p_less"))
+    return values, of_pairs, -float(np.log2(left / total))
+
 
+def _word_costs(values: DataFrame, new_word: float) -> DataFrame:
+    """``gram``, count ``n``, ``cost`` and ``less`` of all words.
 
-def known_bits(grams: DataFrame) -> np.ndarray:
-    """A bitmap with the last bits of each ``gram`` set: what it lacks, the table lacks too.
+    A text costs as much as if all its words were new and spelled; each known word
+    replaces that by its own cost, which includes that of being followed by an
+    unexpected word. ``less`` is the cost if the word had been seen once less.
+    """
+    cost = lambda p: (-F.log2(p) - F.log2(F.col("passed") / F.col("total")) - new_word).cast("float")
+    return values.select(F.col("word").alias("gram"), F.col("total").alias("n"), cost("p").alias("cost"), cost("p_less").alias("less"))
+
+
+def _pair_costs(pairs: DataFrame, values: DataFrame, discounts: list[float]) -> DataFrame:
+    """The same for pairs: each known pair takes off what it makes less surprising."""
+    n = F.col("n")
+    # Each word has one row there, so looking it up in a hash table saves sorting the pairs.
+    before = values.select(F.col("word").alias("context"), "passed").hint("shuffle_hash")
+    after = values.select("word", "p", "p_less").hint("shuffle_hash")
+    known = pairs.join(before, F.col("before") == F.col("context")).join(after, "word")
+    cost = lambda n, p: (-F.log2(1 + (n - _discounted(n, discounts)) / (F.col("passed") * F.col(p)))).cast("float")
+    fewer = F.greatest(n - 1, F.lit(1))
+    return known.select(pair_column("before", "word").alias("gram"), "n", cost(n, "p").alias("cost"), cost(fewer, "p_less").alias("less"))
+
+
+def known_bits(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two bitmaps with the last bits of each ``gram`` set, and of each with ``n`` above 1: what they lack, the table lacks too.
 
-    It has 8 to 16 bits for each gram, up to ``FILTER_BITS``; beyond that more unknown
+    They have 8 to 16 bits for each gram, up to ``FILTER_BITS``; beyond that more unknown
     grams are shuffled in vain.
     """
     bits = 1 << min(max(15, (8 * grams.count()).bit_length()), FILTER_BITS.bit_length() - 1)
     at = F.col("gram").bitwiseAND(F.lit(bits - 1))
-    pages = grams.groupBy(F.shiftright(at, 15).alias("page")).agg(F.bitmap_construct_agg(at.bitwiseAND(F.lit(32767))).alias("bitmap"))
-    bitmap = np.zeros(bits // 8, np.uint8)
+    inside = at.bitwiseAND(F.lit(32767))
+    pages = grams.groupBy(F.shiftright(at, 15).alias("page")).agg(
+        F.bitmap_construct_agg(inside).alias("once"), F.bitmap_construct_agg(F.when(F.col("n") > 1, inside)).alias("twice")
+    )
+    once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
     for page in pages.toLocalIterator():
-        bitmap[page["page"] * 4096 : (page["page"] + 1) * 4096] = np.frombuffer(page["bitmap"], np.uint8)
-    return bitmap
+        place = slice(page["page"] * 4096, (page["page"] + 1) * 4096)
+        once[place], twice[place] = np.frombuffer(page["once"], np.uint8), np.frombuffer(page["twice"], np.uint8)
+    return once, twice
 
 
-def _scores(docs: DataFrame, texts: DataFrame, key, text_col: str) -> DataFrame:
-    """``key`` and, for each byte, ``perplexity``, ``own`` and ``spelling``.
+def _corrected(docs: DataFrame, model: DataFrame, least: float, find, schema: str) -> DataFrame:
+    """``key`` and sums of ``bits`` and what else ``find`` tells of each text, once ``model`` has corrected them.
 
-    ``own`` leaves out what only this text has taught, ``spelling`` all words.
+    ``find`` gets batches of ``docs`` and the ``KnownGrams`` of the model.
     """
-    spelling = perplexity_table(*kneser_ney(stored(gram_counts(texts, "text", "model", depth=DEPTH), "trusted_grams")))
-    pairs = texts.select("text").mapInArrow(count_pairs, "before long, word long, n long")
-    pairs = stored(pairs.groupBy("before", "word").agg(F.sum("n").alias("n")), "trusted_pairs")
-    model, new_word = word_model(pairs)
-    model = stored(model, "word_model")
-    least = pairs.agg(F.sum("n")).first()[0] / HOT
     hot = model.where(F.col("n") >= least).toPandas().sort_values("gram")
-    hot = tuple(hot[c].to_numpy() for c in ("gram", "n", "cost", "less"))
     cold = model.where(F.col("n") < least)
-    shared = docs.sparkSession.sparkContext.broadcast((spelling, hot, known_bits(cold)))
-    found = docs.where(F.length(text_col) > 0).select(key.alias("key"), text_col).mapInArrow(
-        lambda batches: document_grams(batches, *shared.value, new_word), GRAM_ROWS
-    )
-    table = cold.select(F.col("gram").alias("known"), F.col("n").alias("seen"), "cost", "less")
+    known = KnownGrams(tuple(hot[c].to_numpy() for c in ("gram", "n", "cost", "less")), *known_bits(cold))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    found = docs.mapInArrow(lambda batches: find(batches, shared.value), schema)
+    table = cold.select(F.col("gram").alias("known"), F.col("n").alias("seen"), "cost", "less").hint("shuffle_hash")
     joined = found.join(table, F.col("gram") == F.col("known"), "left")
-    whole, change = F.col("size").isNotNull(), lambda cost: F.coalesce(F.col("n") * F.col(cost) - F.col("bits"), F.lit(0.0))
-    sums = joined.groupBy("key").agg(
-        F.sum("size").alias("size"),
-        F.sum(F.when(whole, F.col("bits")).otherwise(change("cost"))).alias("bits"),
-        F.sum(F.when(whole, F.col("own")).when(F.col("seen") > F.col("n"), change("less"))).alias("own"),
-        F.sum("spelled").alias("spelled"),
-    )
-    # Words also tell where a text ends, which is two line feeds more to predict.
-    each = lambda bits, more, name: F.pow(F.lit(2.0), F.col(bits) / (F.col("size") + more)).alias(name)
-    return sums.select("key", each("bits", DEPTH, "perplexity"), each("own", DEPTH, "own"), each("spelled", 0, "spelling"))
+    change = lambda cost: F.col("n") * F.col(cost) - F.col("bits")
+    corrected = F.when(F.col("n").isNull(), F.col("bits")).when(~F.col("trusted"), change("cost")).when(F.col("seen") > F.col("n"), change("less"))
+    more = [c for c in ("spelled", "size") if c in found.columns]
+    return joined.groupBy("key").agg(F.sum(corrected).alias("bits"), *[F.sum(c).alias(c) for c in more])
+
+
+def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key`` and, for each byte, ``perplexity`` and ``spelling``, which leaves out all words.
+
+    ``docs`` has ``key``, ``trusted`` and ``text``. What only a trusted text itself has taught
+    doesn't count for it. Pairs are counted and looked up in ``PARTS``
+    parts, one after the other, and what a part has stored is removed before the next.
+    """
+    with ExitStack() as kept:
+        keep = lambda df, name: kept.enter_context(held(df, name))
+        spelling = perplexity_table(*kneser_ney(keep(gram_counts(texts, "text", "model", depth=DEPTH), "trusted_grams")))
+        spelling = docs.sparkSession.sparkContext.broadcast(spelling)
+        with ExitStack() as parts:
+            counted = [parts.enter_context(held(_followers(_pairs(texts, part)), "followers")) for part in range(PARTS)]
+            followers = keep(_added(reduce(DataFrame.unionByName, counted)), "trusted_words")
+        values, discounts, new_word = _word_values(followers)
+        least = followers.agg(F.sum("total")).first()[0] / HOT
+        by_word = lambda batches, known: document_words(batches, spelling.value, known, new_word)
+        sums = [keep(_corrected(docs, _word_costs(values, new_word), least, by_word, WORD_ROWS), "word_bits")]
+        for part in range(PARTS):
+            by_pair = lambda batches, known, part=part: document_pairs(batches, known, part, PARTS)
+            with held(_pair_costs(_pairs(texts, part), values, discounts), "pair_costs") as model:
+                sums.append(keep(_corrected(docs, model, least, by_pair, PAIR_ROWS), "pair_bits"))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sums)
+        total = rows.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("bits", "spelled", "size")])
+        # Words also tell where a text ends, which is two line feeds more to predict.
+        each = lambda bits, more, name: F.pow(F.lit(2.0), F.col(bits) / (F.col("size") + more)).alias(name)
+        return stored(total.select("key", each("bits", DEPTH, "perplexity"), each("spelled", 0, "spelling")), "scores")
 
 
 def _limit(trusted: DataFrame, measure: str, quantile: float):
@@ -240,6 +297,8 @@ def score_quality(
     filtering whole documents.
     """
     trusted = stored(_trusted_ids(labels, id_col, quality_col), "trusted_ids")
+    if trusted.count() <= IDS_SENT:
+        trusted = F.broadcast(trusted)
     texts = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.join(trusted, F.col("doc_id") == F.col("trusted_id")).select("text", F.lit("all").alias("model"))
     # Rows with the same key are alike in all that counts here.
@@ -252,13 +311,14 @@ def score_quality(
         scored = rows.withColumns({"perplexity": one, "spelling": one})
         limits = {"threshold": endless, "spelling_threshold": endless}
     else:
-        scores = _scores(docs, texts, key, text_col)
+        filled = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("doc_id"), key.alias("key"), F.col(text_col).alias("text"))
+        filled = filled.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
+        with brief_shuffles(docs.sparkSession):
+            scores = _scores(filled.select("key", F.col("trusted_id").isNotNull().alias("trusted"), "text"), texts)
         rows = rows.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
         known = F.col("trusted_id").isNotNull()
         scored = rows.join(scores, F.col("row_key") == F.col("key"), "left").select(
-            "doc_id", "lang", "row_key", known.alias("known"),
-            F.when(known, F.col("own")).otherwise(F.col("perplexity")).alias("perplexity"),
-            "spelling",
+            "doc_id", "lang", "row_key", known.alias("known"), "perplexity", "spelling"
         )
         scored = stored(scored, "perplexities")
         known = scored.where("known and perplexity is not null")

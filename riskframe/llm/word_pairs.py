@@ -7,6 +7,7 @@ words too, so each word of a text is followed by another as often as it comes.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,13 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@functools.lru_cache(4)
+def _powers_below(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n - 1, base, np.uint64))))
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, base, np.uint64))))
+    return _powers_below(base, 1 << n.bit_length())[: n + 1]
 
 
 EMPTY_LINE = _mixed(np.array([11], np.uint64))
@@ -62,31 +68,73 @@ def words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         yield first, len(bounds) // 2, row, found, np.concatenate((EMPTY_LINE, found[:-1])), starts, codes
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``before``, ``word`` and count ``n`` of the texts in the first column."""
+def _in_part(pair: np.ndarray, part: int, parts: int) -> np.ndarray:
+    """Where the pairs of one of ``parts`` equal parts of all hashes are."""
+    return np.flatnonzero((pair >> np.uint64(40)) % np.uint64(parts) == part)
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch], part: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """``before``, ``word`` and count ``n`` of the texts in the first column, for one part of all pairs."""
     for batch in batches:
         for _, _, _, word, before, _, _ in words(batch.column(0)):
-            _, at, n = np.unique(pair_hash(before, word), return_index=True, return_counts=True)
-            columns = [before[at].view(np.int64), word[at].view(np.int64), n]
+            pair = pair_hash(before, word)
+            mine = _in_part(pair, part, parts)
+            _, at, n = np.unique(pair[mine], return_index=True, return_counts=True)
+            columns = [before[mine[at]].view(np.int64), word[mine[at]].view(np.int64), n]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "n"])
 
 
-def document_grams(
-    batches: Iterator[pa.RecordBatch], spelling: ContextTable, hot: tuple, rare: np.ndarray, new_word: float
-) -> Iterator[pa.RecordBatch]:
-    """What each text (second column, after its key) costs by its spelling, and the grams that may correct this.
+class KnownGrams:
+    """What workers know of a model: its frequent grams, and which others it may have.
+
+    ``hot`` has sorted hashes, counts, costs and costs if seen once less. The
+    bitmaps tell by the last bits of a hash whether the model may have it
+    at all, and whether more than once.
+    """
 
-    A row with ``size`` stands for a text of that many bytes: ``bits`` is its
-    cost so far, ``own`` the same without what only this text could have
-    taught, ``spelled`` the cost of spelling all of it. Other rows are words and
-    pairs, ``n`` times in the text, that ``hot`` (sorted hashes, counts, costs
-    and costs if seen once less) does not have but the bitmap ``rare`` may; for
-    words, ``bits`` is the cost of their spelling.
+    def __init__(self, hot: tuple[np.ndarray, ...], once: np.ndarray, twice: np.ndarray):
+        self.hot = hot
+        self.once = once
+        self.twice = twice
+
+    def look_up(self, gram: np.ndarray, row: np.ndarray, trusted: np.ndarray, cost: np.ndarray | None = None):
+        """What frequent grams change in the cost of each text, and text, gram, count and cost of those to look up elsewhere.
+
+        ``cost`` is what each gram has cost so far. A trusted text has taught its own
+        grams, so only those that occur elsewhere too count for it.
+        """
+        salt = _mixed(np.arange(1, len(trusted) + 1, dtype=np.uint64))
+        _, one, of, n = np.unique(gram ^ salt[row], return_index=True, return_inverse=True, return_counts=True)
+        gram, doc = gram[one].view(np.int64), row[one]
+        cost = np.zeros(len(n)) if cost is None else np.bincount(of, cost, len(n))
+        known, counts, costs, less = self.hot
+        changed, cold = np.zeros(len(trusted)), np.ones(len(n), bool)
+        if len(known):
+            place = np.minimum(np.searchsorted(known, gram), len(known) - 1)
+            cold = known[place] != gram
+            new = n * np.where(trusted[doc], less[place], costs[place]) - cost
+            changed = np.bincount(doc, np.where(cold | (trusted[doc] & (counts[place] <= n)), 0, new), len(trusted))
+        bit = gram & (8 * len(self.once) - 1)
+        held = np.where(trusted[doc], self.twice[bit >> 3], self.once[bit >> 3])
+        cold &= held >> (bit & 7).astype(np.uint8) & 1 == 1
+        return changed, doc[cold], gram[cold], n[cold], cost[cold]
+
+
+WORD_ROWS = "key long, trusted boolean, gram long, n int, bits float, spelled float, size long"
+PAIR_ROWS = "key long, trusted boolean, gram long, n int, bits float"
+
+
+def document_words(batches: Iterator[pa.RecordBatch], spelling: ContextTable, known: KnownGrams, new_word: float) -> Iterator[pa.RecordBatch]:
+    """What each text costs by its spelling and frequent words, and the other words that may correct this.
+
+    Batches have a key, whether the text is trusted, and the text. A row
+    without ``n`` stands for a text of ``size`` bytes: ``bits`` is its cost so far,
+    ``spelled`` that of spelling all of it. Other rows are words, ``n`` times in the
+    text, and the cost of their spelling.
     """
-    known, counts, costs, less = hot
     for batch in batches:
-        keys = batch.column(0).to_numpy(zero_copy_only=False)
-        for first, rows, row, word, before, starts, codes in words(batch.column(1)):
+        keys, trusted = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        for first, rows, row, word, _, starts, codes in words(batch.column(2)):
             at = spelling.rows[codes >> 8].astype(np.int64) << 8 | (codes & 255)
             lengths = np.bincount(row, np.diff(np.append(starts, len(codes))), rows).astype(int) - DEPTH
             bits = spelling.bits[at, 0].astype(np.float64)
@@ -94,32 +142,35 @@ def document_grams(
             closing = np.cumsum(lengths + DEPTH) - DEPTH
             bits[(closing[:, None] + np.arange(DEPTH)).ravel()] = 0
             spelled = np.add.reduceat(bits, starts)
-            total = np.bincount(row, spelled + new_word, rows)
-            own = total.copy()
-            salt = _mixed(np.arange(1, rows + 1, dtype=np.uint64))
-            for gram, cost in ((word, spelled), (pair_hash(before, word), None)):
-                _, one, of, n = np.unique(gram ^ salt[row], return_index=True, return_inverse=True, return_counts=True)
-                gram, doc = gram[one].view(np.int64), row[one]
-                cost = np.zeros(len(n)) if cost is None else np.bincount(of, cost, len(n))
-                cold = np.ones(len(n), bool)
-                if len(known):
-                    place = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-                    cold = known[place] != gram
-                    total += np.bincount(doc, np.where(cold, 0, n * costs[place] - cost), rows)
-                    own += np.bincount(doc, np.where(cold | (counts[place] <= n), 0, n * less[place] - cost), rows)
-                bit = gram & (8 * len(rare) - 1)
-                cold &= rare[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
-                yield _rows(keys[first + doc[cold]], gram[cold], n[cold], cost[cold])
-            yield _rows(keys[first : first + rows], keys[first : first + rows], np.ones(rows, int), total, own, np.bincount(row, spelled, rows), lengths)
-
-
-GRAM_ROWS = "key long, gram long, n int, bits float, own float, spelled float, size long"
-
-
-def _rows(key, gram, n, bits, own=None, spelled=None, size=None) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.float32(), pa.float32(), pa.float32(), pa.int64()]
-    columns = [
-        pa.nulls(len(key), kind) if c is None else pa.array(c.astype(kind.to_pandas_dtype()))
-        for c, kind in zip((key, gram, n, bits, own, spelled, size), kinds, strict=True)
+            key, mine = keys[first : first + rows], trusted[first : first + rows]
+            changed, doc, gram, n, cost = known.look_up(word, row, mine, spelled)
+            yield _rows(WORD_ROWS, key[doc], mine[doc], gram, n, cost)
+            total = np.bincount(row, spelled + new_word, rows) + changed
+            yield _rows(WORD_ROWS, key, mine, key, None, total, np.bincount(row, spelled, rows), lengths)
+
+
+def document_pairs(batches: Iterator[pa.RecordBatch], known: KnownGrams, part: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """What frequent pairs change in the cost of each text, and the other pairs that may do so, for one part of all pairs.
+
+    Batches and rows are like those of ``document_words``.
+    """
+    for batch in batches:
+        keys, trusted = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        for first, rows, row, word, before, _, _ in words(batch.column(2)):
+            pair = pair_hash(before, word)
+            mine = _in_part(pair, part, parts)
+            key, own = keys[first : first + rows], trusted[first : first + rows]
+            changed, doc, gram, n, cost = known.look_up(pair[mine], row[mine], own)
+            yield _rows(PAIR_ROWS, key[doc], own[doc], gram, n, cost)
+            yield _rows(PAIR_ROWS, key, own, key, None, changed)
+
+
+def _rows(schema: str, *columns: np.ndarray | None) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "float": pa.float32(), "boolean": pa.bool_()}
+    names, types = zip(*[c.split() for c in schema.split(", ")], strict=True)
+    given = [*columns, *[None] * (len(names) - len(columns))]
+    arrays = [
+        pa.nulls(len(columns[0]), kinds[t]) if c is None else pa.array(c.astype(kinds[t].to_pandas_dtype()))
+        for c, t in zip(given, types, strict=True)
     ]
-    return pa.RecordBatch.from_arrays(columns, names=["key", "gram", "n", "bits", "own", "spelled", "size"])
+    return pa.RecordBatch.from_arrays(arrays, names=list(names))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -206,6 +207,17 @@ def test_perplexity_follows_from_the_counts_of_words_and_pairs(spark, monkeypatc
     assert found == pytest.approx(2 ** (bits / 13), rel=1e-5)
 
 
+def test_quality_leaves_no_table_of_its_model_behind(spark):
+    rng = random.Random(15)
+    docs = spark.createDataFrame([(i, _prose(rng, "abcde", 20), "aa") for i in range(30)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    tables = lambda: {p.parent for p in Path(base.removeprefix("file:")).glob("riskframe/*/*/*.parquet")}
+    before = tables()
+    assert quality.score_quality(docs, labels)[0].count() == 30
+    assert {p.parent.name for p in tables() - before} <= {"trusted_ids", "scores", "perplexities"}
+
+
 def test_few_trusted_documents_do_not_set_a_limit_of_their_own(spark):
     rng = random.Random(14)
     rows = [(i, _prose(rng, "abcde", 40), "aa" if i < 300 else "bb") for i in range(340)]
