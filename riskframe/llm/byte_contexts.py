@@ -52,6 +52,11 @@ def grams(column: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray, np.nd
         first += len(texts)
 
 
+def _added(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    codes, at = np.unique(np.concatenate([c for c, _ in counts]), return_inverse=True)
+    return codes, np.bincount(at, np.concatenate([n for _, n in counts]), len(codes)).astype(np.int64)
+
+
 def gram_counts(docs: DataFrame, text_col: str, group_col: str, *, depth: int) -> DataFrame:
     """``grp``, ``context``, ``byte`` and count ``n`` over all texts of each group.
 
@@ -60,21 +65,21 @@ def gram_counts(docs: DataFrame, text_col: str, group_col: str, *, depth: int) -
     texts = docs.select(F.col(group_col).cast("string").alias("grp"), F.col(text_col).alias("text"))
 
     def count(batches):
-        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        totals: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             names, of = np.unique(np.array(batch.column(0).to_pylist(), object).astype(str), return_inverse=True)
             for i, name in enumerate(names.tolist()):
                 rows = batch.column(1).take(pa.array(np.flatnonzero(of == i)))
                 for _, bounds, codes in grams(rows, depth):
-                    inside = np.zeros(len(codes) + 1, np.int8)
-                    np.add.at(inside, bounds[::2], 1)
-                    np.add.at(inside, bounds[1::2], -1)
-                    found, n = np.unique(codes[np.cumsum(inside[:-1]) > 0], return_counts=True)
-                    if name in totals:
-                        found, at = np.unique(np.concatenate((totals[name][0], found)), return_inverse=True)
-                        n = np.bincount(at, np.concatenate((totals[name][1], n)), len(found)).astype(np.int64)
-                    totals[name] = found, n
-        for name, (found, n) in totals.items():
+                    inside = np.ones(len(codes), bool)
+                    inside[(bounds[1::2, None] + np.arange(depth)).ravel()] = False
+                    found = totals.setdefault(name, [])
+                    found.append(np.unique(codes[inside], return_counts=True))
+                    # Adding up costs a sort of all that is known so far, so new counts wait until they are as many.
+                    if sum(len(c) for c, _ in found[1:]) > max(len(found[0][0]), CHUNK):
+                        found[:] = [_added(found)]
+        for name, counts in totals.items():
+            found, n = _added(counts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * len(found)), pa.array((found >> 8).astype(np.int64)),
                  pa.array((found & 255).astype(np.int32)), pa.array(n)],

@@ -36,19 +36,23 @@ from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.llm.byte_contexts import ContextTable, gram_counts
-from riskframe.llm.tables import brief_shuffles, held, stored
+from riskframe.llm.packed import MOST_SHARDS, names, shard_column, sums
+from riskframe.llm.tables import brief_shuffles, held, shared, stored
 from riskframe.llm.word_pairs import (
-    DEPTH, PAIR_ROWS, WORD_ROWS, KnownGrams, count_pairs, document_pairs, document_words, pair_column,
+    COUNTED, DEPTH, FOLLOWERS, PAIR_ROWS, WORD_ROWS, KnownGrams, corrections, count_pairs, document_pairs, document_words, followers,
+    pair_column, total_pairs,
 )
 
 #: Grams with at least this part of the trusted text are looked up without a join.
-HOT = 1 << 22
+HOT = 1 << 20
 #: Parts in which pairs are counted and looked up. More parts need less disk, but read the texts more often.
 PARTS = 4
+#: Bytes of text whose words and pairs make a shard.
+SHARD_BYTES = 1 << 23
 #: Up to so many ids of trusted documents are handed to every worker, so that no text is shuffled to meet them.
 IDS_SENT = 1 << 24
 #: Most bits of the filter that keeps grams which the model doesn't know out of the shuffle.
@@ -139,24 +143,22 @@ def _discounted(n, discounts: list[float]):
     return F.when(n == 1, one).when(n == 2, two).otherwise(more)
 
 
-def _pairs(texts: DataFrame, part: int) -> DataFrame:
-    """``before``, ``word`` and count ``n`` of one part of the pairs in ``texts``."""
-    counted = texts.select("text").mapInArrow(lambda batches: count_pairs(batches, part, PARTS), "before long, word long, n long")
-    return counted.groupBy("before", "word").agg(F.sum("n").alias("n"))
+def _packed_pairs(texts: DataFrame, part: int, shards: int) -> GroupedData:
+    """The pairs of one part in ``texts``, counted and packed in shards."""
+    return texts.select("text").mapInArrow(lambda batches: count_pairs(batches, part, PARTS, shards), COUNTED).groupBy("shard")
 
 
-def _followers(pairs: DataFrame) -> DataFrame:
-    """Per word its ``total`` count, its pairs with next words, also by count, and in how many ``places`` it occurs."""
-    n, none = F.col("n"), F.lit(0)
-    seen = {name: (n == i).cast("int") for i, name in enumerate(("one", "two", "three", "four"), 1)}
-    # Every word is followed by another, so its count as a word is that as a context.
-    first = F.struct(F.col("before").alias("word"), n.alias("total"), F.lit(1).alias("after"), *[c.alias(k) for k, c in seen.items()], none.alias("places"))
-    second = F.struct("word", F.lit(0).cast("long").alias("total"), none.alias("after"), *[none.alias(k) for k in seen], F.lit(1).alias("places"))
-    return _added(pairs.select(F.inline(F.array(first, second))))
+def _followers(texts: DataFrame, part: int, shards: int) -> DataFrame:
+    """Per word its ``total`` count, its pairs with next words, also by count, and in how many ``places`` it occurs.
+
+    Every word is followed by another, so its count as a word is that as a context.
+    """
+    packed = _packed_pairs(texts, part, shards).applyInArrow(lambda table: followers(table, shards), FOLLOWERS)
+    return sums(packed, FOLLOWERS.replace("shard int, ", "").replace("array<long>", "double").replace("word double", "word long"))
 
 
 def _added(followers: DataFrame) -> DataFrame:
-    return followers.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("total", "after", "one", "two", "three", "four", "places")])
+    return followers.groupBy("word").agg(*[F.sum(c).cast("long").alias(c) for c in followers.columns[1:]])
 
 
 def _word_values(followers: DataFrame) -> tuple[DataFrame, list[float], float]:
@@ -217,22 +219,23 @@ def known_bits(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return once, twice
 
 
-def _corrected(docs: DataFrame, model: DataFrame, least: float, find, schema: str) -> DataFrame:
+def _corrected(docs: DataFrame, model: DataFrame, least: float, shards: int, find, schema: str, keep) -> DataFrame:
     """``key`` and sums of ``bits`` and what else ``find`` tells of each text, once ``model`` has corrected them.
 
-    ``find`` gets batches of ``docs`` and the ``KnownGrams`` of the model.
+    ``find`` gets batches of ``docs`` and the ``KnownGrams`` of the model; ``keep`` stores the result.
     """
-    hot = model.where(F.col("n") >= least).toPandas().sort_values("gram")
+    hot = model.where(F.col("n") >= least).toArrow().sort_by("gram")
     cold = model.where(F.col("n") < least)
-    known = KnownGrams(tuple(hot[c].to_numpy() for c in ("gram", "n", "cost", "less")), *known_bits(cold))
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-    found = docs.mapInArrow(lambda batches: find(batches, shared.value), schema)
-    table = cold.select(F.col("gram").alias("known"), F.col("n").alias("seen"), "cost", "less").hint("shuffle_hash")
-    joined = found.join(table, F.col("gram") == F.col("known"), "left")
-    change = lambda cost: F.col("n") * F.col(cost) - F.col("bits")
-    corrected = F.when(F.col("n").isNull(), F.col("bits")).when(~F.col("trusted"), change("cost")).when(F.col("seen") > F.col("n"), change("less"))
-    more = [c for c in ("spelled", "size") if c in found.columns]
-    return joined.groupBy("key").agg(F.sum(corrected).alias("bits"), *[F.sum(c).alias(c) for c in more])
+    known = KnownGrams(tuple(hot[c].to_numpy() for c in ("gram", "n", "cost", "less")), *known_bits(model))
+    with shared(docs.sparkSession, known) as known:
+        found = docs.mapInArrow(lambda batches: find(batches, known.value), schema)
+        table = cold.select(shard_column("gram", shards).alias("shard"), "gram", "n", "cost", "less")
+        measures = [c for c in names(schema) if c in ("bits", "spelled", "size")]
+        changes = "shard int, key array<long>, " + ", ".join(f"{c} array<float>" for c in measures)
+        changed = table.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(
+            lambda model, found: corrections(model, found, shards, changes), changes
+        )
+        return keep(sums(changed, "key long, " + ", ".join(f"{c} double" for c in measures)), "text_bits")
 
 
 def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -242,22 +245,27 @@ def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
     doesn't count for it. Pairs are counted and looked up in ``PARTS``
     parts, one after the other, and what a part has stored is removed before the next.
     """
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    shards = min(max(size // SHARD_BYTES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), MOST_SHARDS)
     with ExitStack() as kept:
         keep = lambda df, name: kept.enter_context(held(df, name))
-        spelling = perplexity_table(*kneser_ney(keep(gram_counts(texts, "text", "model", depth=DEPTH), "trusted_grams")))
-        spelling = docs.sparkSession.sparkContext.broadcast(spelling)
+        with held(gram_counts(texts, "text", "model", depth=DEPTH), "trusted_grams") as counts:
+            spelling = perplexity_table(*kneser_ney(counts))
         with ExitStack() as parts:
-            counted = [parts.enter_context(held(_followers(_pairs(texts, part)), "followers")) for part in range(PARTS)]
-            followers = keep(_added(reduce(DataFrame.unionByName, counted)), "trusted_words")
-        values, discounts, new_word = _word_values(followers)
-        least = followers.agg(F.sum("total")).first()[0] / HOT
-        by_word = lambda batches, known: document_words(batches, spelling.value, known, new_word)
-        sums = [keep(_corrected(docs, _word_costs(values, new_word), least, by_word, WORD_ROWS), "word_bits")]
+            counted = [parts.enter_context(held(_followers(texts, part, shards), "followers")) for part in range(PARTS)]
+            words = keep(_added(reduce(DataFrame.unionByName, counted)), "trusted_words")
+        values, discounts, new_word = _word_values(words)
+        least = words.agg(F.sum("total")).first()[0] / HOT
+        with shared(spark, spelling) as spelling:
+            by_word = lambda batches, known: document_words(batches, known, shards, spelling.value, new_word)
+            found = [_corrected(docs, _word_costs(values, new_word), least, shards, by_word, WORD_ROWS, keep)]
         for part in range(PARTS):
-            by_pair = lambda batches, known, part=part: document_pairs(batches, known, part, PARTS)
-            with held(_pair_costs(_pairs(texts, part), values, discounts), "pair_costs") as model:
-                sums.append(keep(_corrected(docs, model, least, by_pair, PAIR_ROWS), "pair_bits"))
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sums)
+            by_pair = lambda batches, known, part=part: document_pairs(batches, known, shards, part, PARTS)
+            pairs = _packed_pairs(texts, part, shards).applyInArrow(total_pairs, "before long, word long, n long")
+            with held(_pair_costs(pairs, values, discounts), "pair_costs") as model:
+                found.append(_corrected(docs, model, least, shards, by_pair, PAIR_ROWS, keep))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
         total = rows.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("bits", "spelled", "size")])
         # Words also tell where a text ends, which is two line feeds more to predict.
         each = lambda bits, more, name: F.pow(F.lit(2.0), F.col(bits) / (F.col("size") + more)).alias(name)

@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.llm.byte_contexts import ContextTable, grams
+from riskframe.llm.packed import pack, packed, unpack
 
 DEPTH = 2
 _BASE = 0x9E3779B97F4A7C15
@@ -73,15 +74,49 @@ def _in_part(pair: np.ndarray, part: int, parts: int) -> np.ndarray:
     return np.flatnonzero((pair >> np.uint64(40)) % np.uint64(parts) == part)
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch], part: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """``before``, ``word`` and count ``n`` of the texts in the first column, for one part of all pairs."""
-    for batch in batches:
-        for _, _, _, word, before, _, _ in words(batch.column(0)):
-            pair = pair_hash(before, word)
-            mine = _in_part(pair, part, parts)
-            _, at, n = np.unique(pair[mine], return_index=True, return_counts=True)
-            columns = [before[mine[at]].view(np.int64), word[mine[at]].view(np.int64), n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "n"])
+COUNTED = "shard int, before array<long>, word array<long>, n array<int>"
+FOLLOWERS = "shard int, word array<long>, " + ", ".join(f"{c} array<long>" for c in ("total", "after", "one", "two", "three", "four", "places"))
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch], part: int, parts: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Word before, word and count of the pairs in the first column's texts, packed by pair, for one part of all pairs."""
+
+    def counted():
+        for batch in batches:
+            for _, _, _, word, before, _, _ in words(batch.column(0)):
+                pair = pair_hash(before, word)
+                mine = _in_part(pair, part, parts)
+                pair, at, n = np.unique(pair[mine], return_index=True, return_counts=True)
+                yield pair, before[mine[at]].view(np.int64), word[mine[at]].view(np.int64), n.astype(np.int32)
+
+    return pack(counted(), shards, COUNTED)
+
+
+def _total_pairs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    before, word, n = unpack(table)
+    _, at, of = np.unique(pair_hash(before.view(np.uint64), word.view(np.uint64)), return_index=True, return_inverse=True)
+    return before[at], word[at], np.bincount(of, n).astype(np.int64)
+
+
+def total_pairs(table: pa.Table) -> pa.Table:
+    """``before``, ``word`` and count ``n`` of all pairs of a shard that ``count_pairs`` has packed."""
+    return pa.table([pa.array(c) for c in _total_pairs(table)], names=["before", "word", "n"])
+
+
+def followers(table: pa.Table, shards: int) -> pa.Table:
+    """What the pairs of such a shard tell of each word, packed by word.
+
+    That is its count, the number of its pairs with next words, of those that came one
+    to four times, and of those with words before it.
+    """
+    before, word, n = _total_pairs(table)
+    first, of = np.unique(before, return_inverse=True)
+    seen = [np.bincount(of, w, len(first)) for w in (n, n > 0, n == 1, n == 2, n == 3, n == 4)]
+    second, places = np.unique(word, return_counts=True)
+    none = np.zeros(len(second), np.int64)
+    columns = [np.concatenate((c.astype(np.int64), none)) for c in seen]
+    every, places = np.concatenate((first, second)), np.concatenate((np.zeros(len(first), np.int64), places))
+    return pa.Table.from_batches([packed(every, [every, *columns, places], shards, FOLLOWERS)])
 
 
 class KnownGrams:
@@ -103,10 +138,16 @@ class KnownGrams:
         ``cost`` is what each gram has cost so far. A trusted text has taught its own
         grams, so only those that occur elsewhere too count for it.
         """
+        bit = gram.view(np.int64) & (8 * len(self.once) - 1)
+        at, own = bit >> 3, trusted[row]
+        held = self.once[at]
+        held[own] = self.twice[at[own]]
+        mine = np.flatnonzero(held >> (bit & 7).astype(np.uint8) & 1)
+        gram, row = gram[mine], row[mine]
         salt = _mixed(np.arange(1, len(trusted) + 1, dtype=np.uint64))
         _, one, of, n = np.unique(gram ^ salt[row], return_index=True, return_inverse=True, return_counts=True)
         gram, doc = gram[one].view(np.int64), row[one]
-        cost = np.zeros(len(n)) if cost is None else np.bincount(of, cost, len(n))
+        cost = np.zeros(len(n)) if cost is None else np.bincount(of, cost[mine], len(n))
         known, counts, costs, less = self.hot
         changed, cold = np.zeros(len(trusted)), np.ones(len(n), bool)
         if len(known):
@@ -114,63 +155,85 @@ class KnownGrams:
             cold = known[place] != gram
             new = n * np.where(trusted[doc], less[place], costs[place]) - cost
             changed = np.bincount(doc, np.where(cold | (trusted[doc] & (counts[place] <= n)), 0, new), len(trusted))
-        bit = gram & (8 * len(self.once) - 1)
-        held = np.where(trusted[doc], self.twice[bit >> 3], self.once[bit >> 3])
-        cold &= held >> (bit & 7).astype(np.uint8) & 1 == 1
         return changed, doc[cold], gram[cold], n[cold], cost[cold]
 
 
-WORD_ROWS = "key long, trusted boolean, gram long, n int, bits float, spelled float, size long"
-PAIR_ROWS = "key long, trusted boolean, gram long, n int, bits float"
+#: Packed by gram: text, whether it is trusted, gram, its count in the text and its cost so far.
+PAIR_ROWS = "shard int, key array<long>, trusted array<boolean>, gram array<long>, n array<int>, bits array<float>"
+#: The same with what it costs to spell the text, and its bytes.
+WORD_ROWS = PAIR_ROWS + ", spelled array<float>, size array<float>"
+
+
+def _entries(key: np.ndarray, trusted: np.ndarray, gram: np.ndarray, n: np.ndarray, *measures: np.ndarray) -> tuple[np.ndarray, ...]:
+    return gram, key, trusted, gram, n.astype(np.int32), *[m.astype(np.float32) for m in measures]
 
 
-def document_words(batches: Iterator[pa.RecordBatch], spelling: ContextTable, known: KnownGrams, new_word: float) -> Iterator[pa.RecordBatch]:
+def document_words(
+    batches: Iterator[pa.RecordBatch], known: KnownGrams, shards: int, spelling: ContextTable, new_word: float
+) -> Iterator[pa.RecordBatch]:
     """What each text costs by its spelling and frequent words, and the other words that may correct this.
 
-    Batches have a key, whether the text is trusted, and the text. A row
-    without ``n`` stands for a text of ``size`` bytes: ``bits`` is its cost so far,
-    ``spelled`` that of spelling all of it. Other rows are words, ``n`` times in the
-    text, and the cost of their spelling.
+    Batches have a key, whether the text is trusted, and the text. An entry with
+    ``n`` 0 stands for a text: ``bits`` is its cost so far. Other entries are words,
+    ``n`` times in the text, and the cost of their spelling.
     """
-    for batch in batches:
-        keys, trusted = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        for first, rows, row, word, _, starts, codes in words(batch.column(2)):
-            at = spelling.rows[codes >> 8].astype(np.int64) << 8 | (codes & 255)
-            lengths = np.bincount(row, np.diff(np.append(starts, len(codes))), rows).astype(int) - DEPTH
-            bits = spelling.bits[at, 0].astype(np.float64)
-            # The line feeds that close a text are no part of its spelling.
-            closing = np.cumsum(lengths + DEPTH) - DEPTH
-            bits[(closing[:, None] + np.arange(DEPTH)).ravel()] = 0
-            spelled = np.add.reduceat(bits, starts)
-            key, mine = keys[first : first + rows], trusted[first : first + rows]
-            changed, doc, gram, n, cost = known.look_up(word, row, mine, spelled)
-            yield _rows(WORD_ROWS, key[doc], mine[doc], gram, n, cost)
-            total = np.bincount(row, spelled + new_word, rows) + changed
-            yield _rows(WORD_ROWS, key, mine, key, None, total, np.bincount(row, spelled, rows), lengths)
-
-
-def document_pairs(batches: Iterator[pa.RecordBatch], known: KnownGrams, part: int, parts: int) -> Iterator[pa.RecordBatch]:
+
+    def found():
+        for batch in batches:
+            keys, trusted = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for first, rows, row, word, _, starts, codes in words(batch.column(2)):
+                at = spelling.rows[codes >> 8].astype(np.int64) << 8 | (codes & 255)
+                lengths = np.bincount(row, np.diff(np.append(starts, len(codes))), rows).astype(int) - DEPTH
+                bits = spelling.bits[at, 0].astype(np.float64)
+                # The line feeds that close a text are no part of its spelling.
+                closing = np.cumsum(lengths + DEPTH) - DEPTH
+                bits[(closing[:, None] + np.arange(DEPTH)).ravel()] = 0
+                spelled = np.add.reduceat(bits, starts)
+                key, mine = keys[first : first + rows], trusted[first : first + rows]
+                changed, doc, gram, n, cost = known.look_up(word, row, mine, spelled)
+                none = np.zeros(len(doc))
+                yield _entries(key[doc], mine[doc], gram, n, cost, none, none)
+                total = np.bincount(row, spelled + new_word, rows) + changed
+                yield _entries(key, mine, key, np.zeros(rows), total, np.bincount(row, spelled, rows), lengths)
+
+    return pack(found(), shards, WORD_ROWS)
+
+
+def document_pairs(batches: Iterator[pa.RecordBatch], known: KnownGrams, shards: int, part: int, parts: int) -> Iterator[pa.RecordBatch]:
     """What frequent pairs change in the cost of each text, and the other pairs that may do so, for one part of all pairs.
 
-    Batches and rows are like those of ``document_words``.
+    Batches and entries are like those of ``document_words``.
+    """
+
+    def found():
+        for batch in batches:
+            keys, trusted = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for first, rows, row, word, before, _, _ in words(batch.column(2)):
+                pair = pair_hash(before, word)
+                mine = _in_part(pair, part, parts)
+                key, own = keys[first : first + rows], trusted[first : first + rows]
+                changed, doc, gram, n, cost = known.look_up(pair[mine], row[mine], own)
+                yield _entries(key[doc], own[doc], gram, n, cost)
+                yield _entries(key, own, key, np.zeros(rows), changed)
+
+    return pack(found(), shards, PAIR_ROWS)
+
+
+def corrections(model: pa.Table, found: pa.Table, shards: int, schema: str) -> pa.Table:
+    """What the grams of a shard change in the cost of each text, packed by text.
+
+    ``model`` has ``gram``, ``seen``, ``cost`` and ``less`` after the shard; ``found`` is what
+    ``document_words`` or ``document_pairs`` has packed.
     """
-    for batch in batches:
-        keys, trusted = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        for first, rows, row, word, before, _, _ in words(batch.column(2)):
-            pair = pair_hash(before, word)
-            mine = _in_part(pair, part, parts)
-            key, own = keys[first : first + rows], trusted[first : first + rows]
-            changed, doc, gram, n, cost = known.look_up(pair[mine], row[mine], own)
-            yield _rows(PAIR_ROWS, key[doc], own[doc], gram, n, cost)
-            yield _rows(PAIR_ROWS, key, own, key, None, changed)
-
-
-def _rows(schema: str, *columns: np.ndarray | None) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "float": pa.float32(), "boolean": pa.bool_()}
-    names, types = zip(*[c.split() for c in schema.split(", ")], strict=True)
-    given = [*columns, *[None] * (len(names) - len(columns))]
-    arrays = [
-        pa.nulls(len(columns[0]), kinds[t]) if c is None else pa.array(c.astype(kinds[t].to_pandas_dtype()))
-        for c, t in zip(given, types, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(arrays, names=list(names))
+    if not len(found):
+        return pa.table({})
+    key, trusted, gram, n, bits, *more = unpack(found)
+    use = n == 0
+    if len(model):
+        known, seen, costs, less = (c.to_numpy() for c in model.columns[1:])
+        order = np.argsort(known)
+        place = order[np.minimum(np.searchsorted(known, gram, sorter=order), len(known) - 1)]
+        held = ~use & (known[place] == gram) & (~trusted | (seen[place] > n))
+        bits = np.where(held, n * np.where(trusted, less[place], costs[place]) - bits, bits).astype(np.float32)
+        use |= held
+    return pa.Table.from_batches([packed(key[use], [c[use] for c in (key, bits, *more)], shards, schema)])

@@ -218,6 +218,16 @@ def test_quality_leaves_no_table_of_its_model_behind(spark):
     assert {p.parent.name for p in tables() - before} <= {"trusted_ids", "scores", "perplexities"}
 
 
+def test_quality_takes_its_model_back_from_the_workers(spark):
+    rng = random.Random(16)
+    docs = spark.createDataFrame([(i, _prose(rng, "abcde", 20), "aa") for i in range(30)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    sent = lambda: set(Path(spark.sparkContext._temp_dir).iterdir())
+    before = sent()
+    assert quality.score_quality(docs, labels)[0].count() == 30
+    assert not sent() - before
+
+
 def test_few_trusted_documents_do_not_set_a_limit_of_their_own(spark):
     rng = random.Random(14)
     rows = [(i, _prose(rng, "abcde", 40), "aa" if i < 300 else "bb") for i in range(340)]
