@@ -51,6 +51,8 @@ from riskframe.llm.word_pairs import (
 HOT = 1 << 20
 #: Parts in which pairs are counted and looked up. More parts need less disk, but read the texts more often.
 PARTS = 4
+#: The same while pairs are only counted for what they tell of words, when no document is looked up yet.
+WORD_PARTS = 2
 #: Bytes of text whose words and pairs make a shard.
 SHARD_BYTES = 1 << 23
 #: Up to so many ids of trusted documents are handed to every worker, so that no text is shuffled to meet them.
@@ -143,9 +145,9 @@ def _discounted(n, discounts: list[float]):
     return F.when(n == 1, one).when(n == 2, two).otherwise(more)
 
 
-def _packed_pairs(texts: DataFrame, part: int, shards: int) -> GroupedData:
+def _packed_pairs(texts: DataFrame, part: int, parts: int, shards: int) -> GroupedData:
     """The pairs of one part in ``texts``, counted and packed in shards."""
-    return texts.select("text").mapInArrow(lambda batches: count_pairs(batches, part, PARTS, shards), COUNTED).groupBy("shard")
+    return texts.select("text").mapInArrow(lambda batches: count_pairs(batches, part, parts, shards), COUNTED).groupBy("shard")
 
 
 def _followers(texts: DataFrame, part: int, shards: int) -> DataFrame:
@@ -153,7 +155,7 @@ def _followers(texts: DataFrame, part: int, shards: int) -> DataFrame:
 
     Every word is followed by another, so its count as a word is that as a context.
     """
-    packed = _packed_pairs(texts, part, shards).applyInArrow(lambda table: followers(table, shards), FOLLOWERS)
+    packed = _packed_pairs(texts, part, WORD_PARTS, shards).applyInArrow(lambda table: followers(table, shards), FOLLOWERS)
     return sums(packed, FOLLOWERS.replace("shard int, ", "").replace("array<long>", "double").replace("word double", "word long"))
 
 
@@ -253,7 +255,7 @@ def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
         with held(gram_counts(texts, "text", "model", depth=DEPTH), "trusted_grams") as counts:
             spelling = perplexity_table(*kneser_ney(counts))
         with ExitStack() as parts:
-            counted = [parts.enter_context(held(_followers(texts, part, shards), "followers")) for part in range(PARTS)]
+            counted = [parts.enter_context(held(_followers(texts, part, shards), "followers")) for part in range(WORD_PARTS)]
             words = keep(_added(reduce(DataFrame.unionByName, counted)), "trusted_words")
         values, discounts, new_word = _word_values(words)
         least = words.agg(F.sum("total")).first()[0] / HOT
@@ -262,7 +264,7 @@ def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
             found = [_corrected(docs, _word_costs(values, new_word), least, shards, by_word, WORD_ROWS, keep)]
         for part in range(PARTS):
             by_pair = lambda batches, known, part=part: document_pairs(batches, known, shards, part, PARTS)
-            pairs = _packed_pairs(texts, part, shards).applyInArrow(total_pairs, "before long, word long, n long")
+            pairs = _packed_pairs(texts, part, PARTS, shards).applyInArrow(total_pairs, "before long, word long, n long")
             with held(_pair_costs(pairs, values, discounts), "pair_costs") as model:
                 found.append(_corrected(docs, model, least, shards, by_pair, PAIR_ROWS, keep))
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
