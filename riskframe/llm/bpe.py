@@ -15,6 +15,7 @@ repeated and an empty table stays empty.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import text_values
+from riskframe.llm.tables import ROWS_HELD, text_values
 
 #: Pieces that merges never cross, as the public rank files expect them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -271,15 +272,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
 
 
-def _encoded(encoder: Encoder, text: pa.Array) -> pa.Array:
-    """Token ids of each text; the encoder forgets the words of the batch."""
-    ids, ends = bytearray(), [0]
-    for t in text_values(text):
-        ids += encoder.encode(t).data
-        ends.append(len(ids) // 4)
-    encoder.forget()
-    flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+def _encoded(encoder: Encoder, texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Token ids of each text, for few texts at a time; the encoder forgets the words of each batch."""
+    for text in texts:
+        for start in range(0, len(text), ROWS_HELD):
+            ids, ends = bytearray(), [0]
+            for t in text_values(text.slice(start, ROWS_HELD)):
+                ids += encoder.encode(t).data
+                ends.append(len(ids) // 4)
+            flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+        encoder.forget()
 
 
 def _decoded(decoder: Decoder, ids: pa.Array) -> pa.Array:
@@ -297,8 +300,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     @F.arrow_udf("array<int>")
-    def encode(text: pa.Array) -> pa.Array:
-        return _encoded(shared.value, text)
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encoded(shared.value, texts)
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
@@ -323,9 +326,9 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], *, text_col: str
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
-    def both(text: pa.Array) -> pa.Array:
-        ids = _encoded(shared.value, text)
-        return pa.StructArray.from_arrays([ids, _decoded(shared.value, ids)], names=["ids", "decoded"])
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(shared.value, texts):
+            yield pa.StructArray.from_arrays([ids, _decoded(shared.value, ids)], names=["ids", "decoded"])
 
     found = both(F.col(text_col))
     return docs.withColumns({"ids": found["ids"], "decoded": found["decoded"]})

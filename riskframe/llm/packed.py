@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Values of a column that a task collects before it hands them on.
-ENTRIES = 1 << 19
+ENTRIES = 1 << 18
 #: Shards are numbered in 16 bits.
 MOST_SHARDS = 1 << 16
 _LOW = (1 << 31) - 1

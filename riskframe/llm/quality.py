@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.byte_contexts import ContextTable, gram_counts
 from riskframe.llm.packed import MOST_SHARDS, names, shard_column, sums
-from riskframe.llm.tables import brief_shuffles, held, shared, stored
+from riskframe.llm.tables import brief_shuffles, held, shared, small_batches, stored
 from riskframe.llm.word_pairs import (
     COUNTED, DEPTH, FOLLOWERS, PAIR_ROWS, WORD_ROWS, KnownGrams, corrections, count_pairs, document_pairs, document_words, followers,
     pair_column, total_pairs,
@@ -323,7 +323,7 @@ def score_quality(
     else:
         filled = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("doc_id"), key.alias("key"), F.col(text_col).alias("text"))
         filled = filled.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-        with brief_shuffles(docs.sparkSession):
+        with brief_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
             scores = _scores(filled.select("key", F.col("trusted_id").isNotNull().alias("trusted"), "text"), texts)
         rows = rows.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
         known = F.col("trusted_id").isNotNull()

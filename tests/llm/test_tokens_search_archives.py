@@ -10,6 +10,7 @@ import zipfile
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def test_ids_equal_another_encoder(ranks, other):
         assert encoder.decode(ids) == text.encode()
 
 
+def test_a_large_batch_of_texts_comes_back_in_small_ones(ranks, other):
+    texts = [f"The {i} ends." if i % 7 else None for i in range(3 * bpe.ROWS_HELD + 5)]
+    found = list(bpe._encoded(bpe.Encoder(ranks), iter([pa.array(texts), pa.array([], pa.string())])))
+    assert max(map(len, found)) <= bpe.ROWS_HELD
+    assert [ids for some in found for ids in some.to_pylist()] == [other.encode_ordinary(t or "") for t in texts]
+
+
 def test_appends_and_edits_equal_a_fresh_encoding(ranks):
     rng, encoder = random.Random(2), bpe.Encoder(ranks)
     table = bpe.Prefixes(encoder, b"internationalisation" * 40)
