@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 ENTRIES = 1 << 18
 #: Shards are numbered in 16 bits.
 MOST_SHARDS = 1 << 16
+#: What shards tell of texts or words is added up in so many groups. Each shard hands a row to
+#: each group, so their number is fixed: if it grew too, rows would grow with the square of the input.
+GROUPS = 64
 _LOW = (1 << 31) - 1
 
 
@@ -58,17 +61,41 @@ def pack(found: Iterator[tuple[np.ndarray, ...]], shards: int, schema: str) -> I
         yield packed(by, joined, shards, schema)
 
 
-def unpack(table: pa.Table) -> list[np.ndarray]:
+def unpack(table: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     """The columns of a shard's rows, each as one array."""
-    return [np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks]) for column in table.columns[1:]]
+    chunks = [c.chunks if isinstance(c, pa.ChunkedArray) else [c] for c in table.columns[1:]]
+    return [np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column]) for column in chunks]
 
 
-def sums(rows: DataFrame, schema: str) -> DataFrame:
-    """For each value of the first packed column the sums of the others."""
+def added(key: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each key once, and the sums of its values in each column."""
+    key, of = np.unique(key, return_inverse=True)
+    return key, [np.bincount(of, c, len(key)) for c in columns]
+
 
-    def add(table: pa.Table) -> pa.Table:
-        key, *columns = unpack(table)
-        key, of = np.unique(key, return_inverse=True)
-        return pa.table([pa.array(key), *[pa.array(np.bincount(of, c, len(key))) for c in columns]], names=names(schema))
+def sums(rows: DataFrame, schema: str) -> DataFrame:
+    """For each value of the first packed column the sums of the others.
+
+    Workers hold the sums and few of the rows, however many there are.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, kept, size = None, [], 0
+        for batch in batches:
+            for at in range(len(batch)):
+                kept.append(unpack(batch.slice(at, 1)))
+                size += len(kept[-1][0])
+                # Adding up costs a sort of all sums so far, so new values wait until they are as many.
+                if size >= max(ENTRIES, len(total[0]) if total else 0):
+                    total, kept, size = _joined(total, kept), [], 0
+        key, *columns = _joined(total, kept)
+        for at in range(0, len(key), ENTRIES):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + ENTRIES]) for c in (key, *columns)], names=names(schema))
 
     return rows.groupBy("shard").applyInArrow(add, schema)
+
+
+def _joined(total: list[np.ndarray] | None, kept: list[list[np.ndarray]]) -> list[np.ndarray]:
+    key, *columns = map(np.concatenate, zip(*([total] if total else []), *kept, strict=True))
+    key, columns = added(key, columns)
+    return [key, *columns]

@@ -55,6 +55,8 @@ PARTS = 4
 WORD_PARTS = 2
 #: Bytes of text whose words and pairs make a shard.
 SHARD_BYTES = 1 << 23
+#: Shards of a small corpus, so that all workers have some.
+FEWEST_SHARDS = 64
 #: Up to so many ids of trusted documents are handed to every worker, so that no text is shuffled to meet them.
 IDS_SENT = 1 << 24
 #: Most bits of the filter that keeps grams which the model doesn't know out of the shuffle.
@@ -155,7 +157,7 @@ def _followers(texts: DataFrame, part: int, shards: int) -> DataFrame:
 
     Every word is followed by another, so its count as a word is that as a context.
     """
-    packed = _packed_pairs(texts, part, WORD_PARTS, shards).applyInArrow(lambda table: followers(table, shards), FOLLOWERS)
+    packed = _packed_pairs(texts, part, WORD_PARTS, shards).applyInArrow(followers, FOLLOWERS)
     return sums(packed, FOLLOWERS.replace("shard int, ", "").replace("array<long>", "double").replace("word double", "word long"))
 
 
@@ -235,7 +237,7 @@ def _corrected(docs: DataFrame, model: DataFrame, least: float, shards: int, fin
         measures = [c for c in names(schema) if c in ("bits", "spelled", "size")]
         changes = "shard int, key array<long>, " + ", ".join(f"{c} array<float>" for c in measures)
         changed = table.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(
-            lambda model, found: corrections(model, found, shards, changes), changes
+            lambda model, found: corrections(model, found, changes), changes
         )
         return keep(sums(changed, "key long, " + ", ".join(f"{c} double" for c in measures)), "text_bits")
 
@@ -249,7 +251,7 @@ def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    shards = min(max(size // SHARD_BYTES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), MOST_SHARDS)
+    shards = min(max(size // SHARD_BYTES, FEWEST_SHARDS), MOST_SHARDS)
     with ExitStack() as kept:
         keep = lambda df, name: kept.enter_context(held(df, name))
         with held(gram_counts(texts, "text", "model", depth=DEPTH), "trusted_grams") as counts:

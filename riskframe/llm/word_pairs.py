@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.llm.byte_contexts import ContextTable, grams
-from riskframe.llm.packed import pack, packed, unpack
+from riskframe.llm.packed import GROUPS, added, pack, packed, unpack
 
 DEPTH = 2
 _BASE = 0x9E3779B97F4A7C15
@@ -103,7 +103,7 @@ def total_pairs(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c) for c in _total_pairs(table)], names=["before", "word", "n"])
 
 
-def followers(table: pa.Table, shards: int) -> pa.Table:
+def followers(table: pa.Table) -> pa.Table:
     """What the pairs of such a shard tell of each word, packed by word.
 
     That is its count, the number of its pairs with next words, of those that came one
@@ -116,7 +116,8 @@ def followers(table: pa.Table, shards: int) -> pa.Table:
     none = np.zeros(len(second), np.int64)
     columns = [np.concatenate((c.astype(np.int64), none)) for c in seen]
     every, places = np.concatenate((first, second)), np.concatenate((np.zeros(len(first), np.int64), places))
-    return pa.Table.from_batches([packed(every, [every, *columns, places], shards, FOLLOWERS)])
+    every, columns = added(every, [*columns, places])
+    return pa.Table.from_batches([packed(every, [every, *[c.astype(np.int64) for c in columns]], GROUPS, FOLLOWERS)])
 
 
 class KnownGrams:
@@ -219,8 +220,8 @@ def document_pairs(batches: Iterator[pa.RecordBatch], known: KnownGrams, shards:
     return pack(found(), shards, PAIR_ROWS)
 
 
-def corrections(model: pa.Table, found: pa.Table, shards: int, schema: str) -> pa.Table:
-    """What the grams of a shard change in the cost of each text, packed by text.
+def corrections(model: pa.Table, found: pa.Table, schema: str) -> pa.Table:
+    """What the grams of a shard change in the cost of each text, once for each text and packed by text.
 
     ``model`` has ``gram``, ``seen``, ``cost`` and ``less`` after the shard; ``found`` is what
     ``document_words`` or ``document_pairs`` has packed.
@@ -236,4 +237,5 @@ def corrections(model: pa.Table, found: pa.Table, shards: int, schema: str) -> p
         held = ~use & (known[place] == gram) & (~trusted | (seen[place] > n))
         bits = np.where(held, n * np.where(trusted, less[place], costs[place]) - bits, bits).astype(np.float32)
         use |= held
-    return pa.Table.from_batches([packed(key[use], [c[use] for c in (key, bits, *more)], shards, schema)])
+    key, measures = added(key[use], [c[use] for c in (bits, *more)])
+    return pa.Table.from_batches([packed(key, [key, *[c.astype(np.float32) for c in measures]], GROUPS, schema)])

@@ -8,10 +8,11 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import language_id, mixing, quality, secret_scan
+from riskframe.llm import language_id, mixing, packed, quality, secret_scan, word_pairs
 
 LETTERS = {"aa": "abcde", "bb": "vwxyzé"}
 
@@ -207,6 +208,17 @@ def test_perplexity_follows_from_the_counts_of_words_and_pairs(spark, monkeypatc
     assert found == pytest.approx(2 ** (bits / 13), rel=1e-5)
 
 
+def test_shards_hand_on_few_rows_however_many_shards_there_are():
+    rng, shards = np.random.default_rng(17), 4000
+    key, gram = rng.integers(0, 1 << 60, 5000).repeat(2), rng.integers(0, 1 << 60, 10_000)
+    columns = [gram, key, np.zeros(len(key), bool), gram, np.zeros(len(key), np.int32), np.full(len(key), 1.5, np.float32)]
+    found = pa.Table.from_batches(packed.pack(iter([tuple(columns)]), shards, word_pairs.PAIR_ROWS))
+    changed = word_pairs.corrections(pa.table({}), found, "shard int, key array<long>, bits array<float>")
+    assert len(changed) <= packed.GROUPS
+    keys, bits = packed.unpack(changed)
+    assert sorted(keys) == sorted(set(key)) and set(bits) == {3.0}
+
+
 def test_quality_leaves_no_table_of_its_model_behind(spark):
     rng = random.Random(15)
     docs = spark.createDataFrame([(i, _prose(rng, "abcde", 20), "aa") for i in range(30)], "doc_id long, text string, lang string")
